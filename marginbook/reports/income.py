@@ -20,7 +20,8 @@ from marginbook.rules import HALF_CENT, STANDARD, Rules
 from marginbook.sources.inputs import Source
 
 
-def _income_per(ledger: DataFrame, *keys: str) -> DataFrame:
+def totals_per(ledger: DataFrame, *keys: str) -> DataFrame:
+    """``income`` and ``line_count`` for each combination of non-null keys."""
     groups = ledger.dropna(subset=list(keys)).groupBy(*keys)
     return groups.agg(total("line_income").alias("income"), F.count("*").alias("line_count"))
 
@@ -28,27 +29,27 @@ def _income_per(ledger: DataFrame, *keys: str) -> DataFrame:
 def by_currency(ledger: DataFrame) -> DataFrame:
     """Ranked income for each of the two currencies."""
     standing = Window.orderBy(*largest_first("income", "currency"))
-    totals = _income_per(ledger, "currency").drop("line_count")
+    totals = totals_per(ledger, "currency").drop("line_count")
     return totals.withColumn("rank_no", F.row_number().over(standing))
 
 
 def by_location(ledger: DataFrame) -> DataFrame:
     """Ranked income and the number of lines for each branch."""
-    totals = _income_per(ledger, "location")
+    totals = totals_per(ledger, "location")
     ranked = number_rows(totals, largest_first("income", "location"), "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def by_salesperson(ledger: DataFrame) -> DataFrame:
     """Ranked income for each salesperson."""
-    totals = _income_per(ledger, "salesperson").drop("line_count")
+    totals = totals_per(ledger, "salesperson").drop("line_count")
     return number_rows(totals, largest_first("income", "salesperson"), "rank_no")
 
 
 def by_day(ledger: DataFrame) -> DataFrame:
     """Income for each day with sales, in date order, labelled with the day of the month."""
     label = F.date_format("sale_date", "dd").alias("day_label")
-    days = _income_per(ledger, "sale_date")
+    days = totals_per(ledger, "sale_date")
     return days.select("sale_date", label, "income").orderBy("sale_date")
 
 
@@ -105,7 +106,7 @@ def daily_series(ledger: DataFrame, first: date, last: date) -> DataFrame:
     in_span = ledger.where(F.col("sale_date").between(first, last))
     day = F.struct("sale_date", F.struct("income", "line_count"))
     return (
-        _income_per(in_span, "location", "sale_date")
+        totals_per(in_span, "location", "sale_date")
         .groupBy("location")
         .agg(F.map_from_entries(F.collect_list(day)).alias("days"))
         .withColumn("sale_date", periods.each_day(first, last))

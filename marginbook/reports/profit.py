@@ -27,11 +27,16 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     return months.unionByName(overall).orderBy(F.col("sale_month") == "total", "sale_month")
 
 
-def by_location(ledger: DataFrame) -> DataFrame:
-    """Ranked gross profit for each branch; lines without a cost or an income add nothing."""
+def branch_totals(ledger: DataFrame) -> DataFrame:
+    """Gross profit for each branch; lines without a cost or an income add nothing."""
     branches = ledger.dropna(subset="location").groupBy("location")
-    totals = branches.agg(total("real_gross_profit").alias("gross_profit"))
-    ranked = number_rows(totals, largest_first("gross_profit", "location"), "rank_no")
+    return branches.agg(total("real_gross_profit").alias("gross_profit"))
+
+
+def by_location(ledger: DataFrame) -> DataFrame:
+    """The branches ranked by gross profit."""
+    order = largest_first("gross_profit", "location")
+    ranked = number_rows(branch_totals(ledger), order, "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
