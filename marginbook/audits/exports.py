@@ -18,13 +18,7 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.sources import layouts
 from marginbook.sources.inputs import Source
 
-PROFILED_INPUTS = (
-    layouts.REPORT_ROWS,
-    layouts.FLAT_SALES,
-    layouts.USD_REGISTER,
-    layouts.EXCHANGE_RATES,
-    layouts.PRODUCT_COSTS,
-)
+PROFILED_INPUTS = (layouts.REPORT_ROWS, layouts.FLAT_SALES, *layouts.LOOKUP_INPUTS)
 
 
 def checked_subtotals(report_rows: DataFrame, rules: Rules) -> DataFrame:
@@ -143,12 +137,13 @@ def column_profile(books: Books, inputs: Sequence[layouts.Layout] = PROFILED_INP
 
     Each input is scanned once, and all figures come from one count per distinct value.
     """
+    books.open(*inputs)
     all_cells = reduce(
         DataFrame.unionByName, (_cells_of(books.input(layout).rows, layout) for layout in inputs)
     )
     value = F.col("value")
     return (
-        all_cells.groupBy("table_name", "column_name", "value")
+        all_cells.groupBy("table_name", "column_name", cells.present("value").alias("value"))
         .agg(F.sum("weight").alias("cells"))
         .groupBy("table_name", "column_name")
         .agg(

@@ -11,7 +11,7 @@ from marginbook.plans.flat_ledger import lenient_costs, lenient_payments, post_f
 from marginbook.plans.ledger import Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources import layouts
-from marginbook.sources.inputs import Input, Source, open_input
+from marginbook.sources.inputs import Input, Source, open_inputs
 from marginbook.sources.layouts import Layout
 from marginbook.storage.scratch import materialize
 
@@ -29,10 +29,14 @@ class Books:
         self.rules = rules
         self._opened: dict[str, Input] = {}
 
+    def open(self, *wanted: Layout) -> None:
+        """Open inputs now; those that are CSV are read together, in one pass."""
+        unopened = [layout for layout in wanted if layout.name not in self._opened]
+        self._opened |= open_inputs(self.spark, self.source, unopened)
+
     def input(self, layout: Layout) -> Input:
         """The input of the given layout."""
-        if layout.name not in self._opened:
-            self._opened[layout.name] = open_input(self.spark, self.source, layout)
+        self.open(layout)
         return self._opened[layout.name]
 
     @property
@@ -111,18 +115,19 @@ class Books:
     @cached_property
     def income_ledger(self) -> DataFrame:
         """The ledger of the banded report without cost and profit."""
-        payments = self.payments
-        return post_income(self.stored_lines, payments, self.rules)
+        self.open(layouts.REPORT_ROWS, layouts.USD_REGISTER, layouts.EXCHANGE_RATES)
+        return post_income(self.stored_lines, self.payments, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The ledger of the banded report. Faulty lookups fail before any line is cleaned."""
-        costs = self.costs
-        return post_profit(self.income_ledger, costs, self.rules)
+        """The ledger of the banded report."""
+        self.open(*layouts.LEDGER_INPUTS)
+        return post_profit(self.income_ledger, self.costs, self.rules)
 
     @cached_property
     def flat_ledger(self) -> DataFrame:
         """The ledger of the flat lines, with each row's ``weight``."""
+        self.open(*layouts.FLAT_LEDGER_INPUTS)
         return self.post_leniently(materialize(self.flat_lines, "flat-lines"))
 
     def post_leniently(self, sale_lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.books import Books
@@ -18,17 +20,21 @@ from marginbook.plans.lines import (
 )
 from marginbook.reports import income, products, profit
 from marginbook.rules import STANDARD, Rules
-from marginbook.sources import layouts
 from marginbook.sources.inputs import Csv, Source
+from marginbook.sources.layouts import LEDGER_INPUTS, REPORT_ROWS
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import materialize
 
-LEDGER_INPUTS = (
-    layouts.REPORT_ROWS,
-    layouts.USD_REGISTER,
-    layouts.EXCHANGE_RATES,
-    layouts.PRODUCT_COSTS,
-)
+# What a close publishes besides the ledger, each as a function of the ledger.
+CLOSING_REPORTS = {
+    "missing_costs": products.uncosted,
+    "reports/income_by_currency": income.by_currency,
+    "reports/income_by_location": income.by_location,
+    "reports/income_by_salesperson": income.by_salesperson,
+    "reports/daily_income": income.by_day,
+    "reports/gross_profit_by_location": profit.by_location,
+    "reports/repeated_ledger_rows": surplus_copies,
+}
 
 
 def flatten_sales_report(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
@@ -51,7 +57,7 @@ def rejected_report_lines(
 ) -> DataFrame:
     """Quarantine every cell that keeps a line out of the ledger; a strict run then fails."""
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
-    admit_inputs(books, [layouts.REPORT_ROWS], folder, strict)
+    admit_inputs(books, [REPORT_ROWS], folder, strict)
     return quarantine_rejected_lines(books, folder, strict)
 
 
@@ -126,16 +132,6 @@ def month_end_close(
     admit_inputs(books, LEDGER_INPUTS, folder, strict)
     quarantine_rejected_lines(books, folder, strict)
     ledger = materialize(books.ledger, "ledger")
-    folder.csvs(
-        {
-            "ledger": ledger,
-            "missing_costs": products.uncosted(ledger),
-            "reports/income_by_currency": income.by_currency(ledger),
-            "reports/income_by_location": income.by_location(ledger),
-            "reports/income_by_salesperson": income.by_salesperson(ledger),
-            "reports/daily_income": income.by_day(ledger),
-            "reports/gross_profit_by_location": profit.by_location(ledger),
-            "reports/repeated_ledger_rows": surplus_copies(ledger),
-        }
-    )
+    reports = {name: partial(report, ledger) for name, report in CLOSING_REPORTS.items()}
+    folder.csvs({"ledger": lambda: ledger, **reports})
     return folder.csv("control_totals", profit.control_totals(ledger))

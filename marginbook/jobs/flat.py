@@ -10,24 +10,17 @@ from marginbook.operators.columns import as_doubles
 from marginbook.operators.repeats import surplus_copies
 from marginbook.reports import income, products
 from marginbook.rules import STANDARD, Rules
-from marginbook.sources import layouts
 from marginbook.sources.inputs import Source
+from marginbook.sources.layouts import FLAT_LEDGER_INPUTS, FLAT_SALES
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import materialize
 
-FLAT_LEDGER_INPUTS = (
-    layouts.FLAT_SALES,
-    layouts.USD_REGISTER,
-    layouts.EXCHANGE_RATES,
-    layouts.PRODUCT_COSTS,
-)
-
 # How the outputs of the flat close print a missing value.
 NULL_TEXT = "NA"
 
 
 def _repeated_rows(books: Books) -> DataFrame:
-    return surplus_copies(books.flat_sales.select(*layouts.FLAT_SALES.text_columns))
+    return surplus_copies(books.flat_sales.select(*FLAT_SALES.text_columns))
 
 
 def clean_flat_lines(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
@@ -61,11 +54,11 @@ def flat_month_end_close(
     ledger = materialize(books.flat_ledger, "flat-ledger")
     written = folder.csvs(
         {
-            "duplicate_rows": _repeated_rows(books),
-            "flat_ledger": ledger.drop("weight"),
-            "flat_missing_costs": products.uncosted(ledger, keep_unnamed=True),
-            "reports/transactions_by_currency": income.documents_by_currency(ledger),
-            "reports/flat_income_by_location": income.flat_by_location(ledger),
+            "duplicate_rows": lambda: _repeated_rows(books),
+            "flat_ledger": lambda: ledger.drop("weight"),
+            "flat_missing_costs": lambda: products.uncosted(ledger, keep_unnamed=True),
+            "reports/transactions_by_currency": lambda: income.documents_by_currency(ledger),
+            "reports/flat_income_by_location": lambda: income.flat_by_location(ledger),
         },
         NULL_TEXT,
     )

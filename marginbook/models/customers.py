@@ -49,7 +49,8 @@ def _standardised_traits(customers: DataFrame) -> DataFrame:
 def segments(customers: DataFrame, count: int) -> DataFrame:
     """Cluster customer profiles by k-means. Segment 1 has the highest typical income."""
     points = materialize(_standardised_traits(customers), "traits")
-    if points.isEmpty():
+    all_alike = points.where(" OR ".join(f"{name} != 0" for name in TRAITS)).isEmpty()
+    if all_alike:
         return points.selectExpr("account_no", "1 AS segment", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
     starts = (KMeans(k=count, seed=seed, maxIter=50, tol=0.005) for seed in range(KMEANS_STARTS))

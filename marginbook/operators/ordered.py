@@ -16,7 +16,10 @@ from marginbook.operators.lookup import lookup
 from marginbook.storage.scratch import materialize
 
 # A block of a forward fill spans 2**14 positions.
-FILL_BLOCK_BITS = 14
+BLOCK_BITS = 14
+
+# A span of up to this many blocks is not worth cutting.
+_UNCUT_BLOCKS = 4
 
 # monotonically_increasing_id() holds the row's index in its partition in this many low bits.
 _INDEX_BITS = 33
@@ -41,38 +44,48 @@ def fill_forward(
     position: str,
     columns: Sequence[str],
     inclusive: bool = True,
-    block_bits: int = FILL_BLOCK_BITS,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Replace each of ``columns`` by its last non-null value so far within the group.
 
+    The block summaries are filled in the same way as the rows, level upon level, until their span
+    is short. The span of positions is measured first, so no window ever holds more than four
+    blocks' worth of rows, however long a group is and however wide its gaps are.
+
     Args:
         rows: The table to fill.
         keys: Non-null columns that name the group. Nothing is carried between groups.
         position: Integer column that orders a group; unique in it, but it may have gaps.
         columns: The columns to fill, each on its own.
         inclusive: Whether a row's own value counts, or only those of earlier rows.
-        block_bits: A block spans two to the power of this many positions.
+        block_bits: A block spans two to the power of this many positions; at least 1.
     """
-    block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
-    earlier_blocks = _rows_before(keys, "_block")
-    carried = {name: f"_carried_{name}" for name in columns}
-    carries = (
-        blocked.groupBy(*block)
-        .agg(*last_known(columns, position))
-        .select(
-            *block,
-            *(F.last(name, True).over(earlier_blocks).alias(carried[name]) for name in columns),
+
+    def fill(table: DataFrame, order: str, own_row: bool, span: int) -> DataFrame:
+        def filled_within(table: DataFrame, group: Sequence[str]) -> DataFrame:
+            window = _rows_before(group, order, own_row)
+            return table.withColumns({name: F.last(name, True).over(window) for name in columns})
+
+        if span >> block_bits < _UNCUT_BLOCKS:
+            return filled_within(table, keys)
+        block_no = f"_block_of_{order}"
+        block = [*keys, block_no]
+        blocked = table.withColumn(block_no, F.shiftright(order, block_bits))
+        summaries = blocked.groupBy(*block).agg(*last_known(columns, order))
+        if span >> 2 * block_bits >= _UNCUT_BLOCKS:
+            summaries = materialize(summaries, "block-summaries")
+        carried = {name: f"_carried_{name}" for name in columns}
+        carries = fill(summaries, block_no, False, span >> block_bits).withColumnsRenamed(carried)
+        # A plain equi-join on the block reuses the partitioning and the sort of the window.
+        return (
+            filled_within(blocked, block)
+            .join(carries, block, "left")
+            .withColumns({name: F.coalesce(name, carried[name]) for name in columns})
+            .select(*table.columns)
         )
-    )
-    in_block = _rows_before(block, position, inclusive)
-    # A plain equi-join on the block reuses the partitioning and the sort of the window.
-    return (
-        blocked.withColumns({name: F.last(name, True).over(in_block) for name in columns})
-        .join(carries, block, "left")
-        .withColumns({name: F.coalesce(name, carried[name]) for name in columns})
-        .select(*rows.columns)
-    )
+
+    low, high = rows.agg(F.min(position), F.max(position)).first()
+    return fill(rows, position, inclusive, (high or 0) - (low or 0))
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -110,7 +123,7 @@ def running_totals(
         keys: Columns that name the group.
         order: Sort order within a group; it should leave no ties.
         running: New columns that sum a non-null value up to and including the row.
-        overall: New columns that sum a value over the row's whole group.
+        overall: New columns that sum a non-null value over the row's whole group.
         previous: New columns that hold a non-null value of the row before, or null on the first.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
@@ -120,17 +133,23 @@ def running_totals(
         *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
         *(F.max_by(value, "_position").alias(name) for name, value in previous.items()),
     )
-    earlier_blocks = _rows_before(keys, "_block")
+    earlier_blocks, all_blocks = _rows_before(keys, "_block"), Window.partitionBy(*keys)
     carries = summaries.select(
         *block,
-        *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in running),
+        F.count("*").over(all_blocks).alias("_blocks"),
+        *(F.sum(name).over(earlier_blocks).alias(name) for name in running),
+        *(F.sum(name).over(all_blocks).alias(name) for name in overall),
         *(F.last(name).over(earlier_blocks).alias(name) for name in previous),
-        *(F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in overall),
     )
-    so_far = _rows_before(block, "_position", inclusive=True)
-    before = _rows_before(block, "_position")
+    # Only groups that lie across a cut need a carry, so there are at most two rows for each block.
+    carries = F.broadcast(carries.where("_blocks > 1").drop("_blocks"))
+    one_per_task = blocked.repartitionById(max(len(blocked.inputFiles()), 1), "_block")
+
+    so_far, before = _rows_before(block, "_position", True), _rows_before(block, "_position")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     completed = {
-        **{name: F.col(name) + F.sum(value).over(so_far) for name, value in running.items()},
-        **{name: F.coalesce(F.last(value).over(before), name) for name, value in previous.items()},
+        **{n: F.coalesce(n, F.lit(0)) + F.sum(value).over(so_far) for n, value in running.items()},
+        **{n: F.coalesce(n, F.sum(value).over(whole)) for n, value in overall.items()},
+        **{n: F.coalesce(F.last(value).over(before), n) for n, value in previous.items()},
     }
-    return lookup(blocked, carries, block).withColumns(completed).drop("_block", "_position")
+    return lookup(one_per_task, carries, block).withColumns(completed).drop("_block", "_position")

@@ -2,29 +2,33 @@
 
 Spark reads a file with quoted line breaks in a single task. Here files are read as plain lines,
 which split freely. A line with an odd number of quotes opens or closes a cell that spans lines,
-so pairing up those few lines tells which lines belong together, and only they are regrouped.
+so pairing up those few lines tells which lines belong together. Only they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.errors import InputError
 from marginbook.operators.lookup import lookup
-from marginbook.operators.ordered import running_totals
 from marginbook.sources import csv_records
 from marginbook.sources.layouts import Layout
+from marginbook.storage.files import Folder
 from marginbook.storage.scratch import materialize
 
-CSV_FILE_PATTERN = "*.[cC][sS][vV]*"
+CSV_FILE_PATTERN = "*.[cC][sS][vV]{,.gz,.bz2}"
+
+_FILE = ("input", "source_file", "file_no")
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """What a set of files holds.
+    """What the files of one input hold.
 
     Attributes:
         rows: ``source_file``, ``file_no`` (from 1, in name order), ``line_no`` (the line on which
@@ -37,136 +41,181 @@ class CsvScan:
     ragged: DataFrame
 
 
-def scan_csv_files(spark: SparkSession, path: str, layout: Layout) -> CsvScan:
-    """Read a CSV file, or all those under a folder, binding each by its own header.
+def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) -> dict[str, CsvScan]:
+    """Read several inputs in one pass, binding every file by its own header.
+
+    Args:
+        spark: The session.
+        inputs: Each input's layout, and its CSV file or the folder that its files lie under.
 
     Raises:
         InputError: A file is empty, lacks a required column or has broken quotes, after which
             nobody can tell where its records end.
     """
+    layouts = {layout.name: layout for layout, _ in inputs}
+    texts = {layout.name: _read_lines(spark, layout.name, path) for layout, path in inputs}
+    records = _join_broken_records(_numbered_lines(reduce(DataFrame.union, texts.values())))
+    headers = _read_headers(records.where("is_header"), layouts)
+    _check_headers(headers, layouts, {name: len(text.inputFiles()) for name, text in texts.items()})
+
+    widest = max(len(layout.headers) for layout in layouts.values())
+    cell_names = [f"cell_{index}" for index in range(widest)]
+    bindings = headers.select("input", "file_no", "width", "slots")
+    body = lookup(records.where("NOT is_header"), bindings, ["input", "file_no"])
+    parsed = body.withColumn("cells", csv_records.split_cells(F.col("record"))).select(
+        *_FILE,
+        "line_no",
+        csv_records.is_well_quoted(F.col("record")).alias("sound"),
+        F.expr("IF(size(cells) = width, NULL, record) AS record"),
+        *csv_records.bound_cells("cells", "slots", cell_names),
+    )
+    parsed = materialize(parsed, "csv-records", partition_by="input")
+    _refuse_broken_quotes(parsed)
+
+    scans = {}
+    for name, layout in layouts.items():
+        own = parsed.where(F.col("input") == name)
+        named = own.withColumnsRenamed(dict(zip(cell_names, layout.text_columns, strict=False)))
+        columns = ["source_file", "file_no", "line_no", *layout.text_columns]
+        scans[name] = CsvScan(
+            rows=named.where("record IS NULL").select(*columns),
+            ragged=own.where("record IS NOT NULL").select("source_file", "line_no", "record"),
+        )
+    return scans
+
+
+def _read_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The lines of one input, each with the file split that it is in and an id."""
+    if not Folder(spark, path).exists():
+        raise InputError(f"{name}: {path} does not exist")
     text = spark.read.text(
         path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_FILE_PATTERN
     )
-    file_count = len(text.inputFiles())
-    if not file_count:
-        raise InputError(f"{layout.name}: there is no CSV file at {path}")
-    records = _join_broken_records(_numbered_lines(text))
-    headers = _read_headers(records.where("is_header"), layout)
-    if empty_files := file_count - headers.count():
-        raise InputError(f"{layout.name}: {empty_files} of the files at {path} have no header")
-
-    record, cells = F.col("record"), F.col("cells")
-    body = lookup(records.where(~F.col("is_header")), headers, ["file_no"])
-    parsed = body.withColumn("cells", csv_records.split_cells(record)).select(
-        "source_file",
-        "file_no",
-        "line_no",
-        csv_records.is_well_quoted(record).alias("well_quoted"),
-        F.when(F.size(cells) != F.col("width"), record).alias("record"),
-        *csv_records.bound_cells("cells", "slots", layout),
-    )
-    parsed = materialize(parsed, layout.name)
-    _refuse_broken_quotes(parsed.where(~F.col("well_quoted")))
-    return CsvScan(
-        rows=parsed.where(record.isNull()).drop("well_quoted", "record"),
-        ragged=parsed.where(record.isNotNull()).select("source_file", "line_no", "record"),
+    if not text.inputFiles():
+        raise InputError(f"{name}: there is no CSV file at {path}")
+    return text.select(
+        F.lit(name).alias("input"),
+        F.expr("_metadata.file_path AS source_file"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.expr("value AS line"),
     )
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
+def _numbered_lines(scanned: DataFrame) -> DataFrame:
     """Number the files and their lines, and mark each file's first line that is not empty.
 
     Row ids rise by one within a file split, so a table with one row per split turns them into
-    line numbers and the lines themselves are not sorted.
+    line numbers, and the lines themselves are never sorted. They are stored first, because a second
+    scan might cut the splits elsewhere.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        line.alias("line"),
-        line.isin("", "\r").alias("blank"),
-        (quotes % 2 == 1).alias("unbalanced"),
-    )
-    lines = materialize(scanned, "csv-lines")
+    marks = {
+        "blank": F.col("line").isin("", "\r"),
+        "unbalanced": F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) & 1 = 1"""),
+    }
+    lines = materialize(scanned.withColumns(marks), "csv-lines")
+
+    split = ["input", "source_file", "split"]
+    in_file = Window.partitionBy("input", "source_file")
+    file_no = F.dense_rank().over(Window.partitionBy("input").orderBy("source_file"))
+
+    def in_earlier_splits(count: str) -> Column:
+        return F.sum(count).over(in_file.orderBy("split")) - F.col(count)
 
-    in_file = Window.partitionBy("source_file")
-    first_line_no = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines") + 1
     splits = (
-        lines.groupBy("source_file", "split")
+        lines.groupBy(*split)
         .agg(
             F.count("*").alias("lines"),
+            F.count_if("unbalanced").alias("turns"),
             F.min("row_id").alias("first_id"),
-            F.min(F.when(~F.col("blank"), F.col("row_id"))).alias("first_filled_id"),
+            F.expr("min(row_id) FILTER (WHERE NOT blank) AS first_filled_id"),
         )
-        .withColumn("file_no", F.dense_rank().over(Window.orderBy("source_file")).cast("long"))
-        .withColumn("shift", first_line_no - F.col("first_id"))
-        .withColumn("header_no", F.min(F.col("first_filled_id") + F.col("shift")).over(in_file))
-        .select("source_file", "split", "file_no", "shift", "header_no")
+        .withColumn("file_no", file_no.cast("long"))
+        .withColumn("shift", in_earlier_splits("lines") + 1 - F.col("first_id"))
+        .withColumn("earlier_turns", in_earlier_splits("turns"))
+        .withColumn("header_no", F.min(F.expr("first_filled_id + shift")).over(in_file))
+        .select(*split, "file_no", "shift", "earlier_turns", "header_no")
     )
     return (
-        lookup(lines, materialize(splits, "csv-splits"), ["source_file", "split"])
-        .withColumn("line_no", F.col("row_id") + F.col("shift"))
-        .withColumn("is_header", F.col("line_no") == F.col("header_no"))
+        lookup(lines, materialize(splits, "csv-splits"), split)
+        .withColumn("line_no", F.expr("row_id + shift"))
+        .withColumn("is_header", F.expr("line_no = header_no"))
     )
 
 
 def _broken_record_lines(lines: DataFrame) -> DataFrame:
-    """For every line of a record that spans several, the line on which that record starts."""
-    file = ["file_no", "source_file"]
-    unbalanced = lines.where("unbalanced").select(
-        *file, "line_no", csv_records.ends_in_open_cell(F.col("line")).alias("opens")
-    )
-    numbered = running_totals(unbalanced, ["file_no"], ["line_no"], {"turn": F.lit(1)})
-    spans = numbered.groupBy(*file, F.shiftright(F.col("turn") + 1, 1)).agg(
-        F.min("line_no").alias("start_no"),
-        F.max("line_no").alias("end_no"),
-        ((F.count("*") == 2) & F.min_by("opens", "line_no")).alias("sound"),
+    """For every line of a record that spans several, the line on which that record starts.
+
+    A file's unbalanced lines take turns: the first opens such a record, the second closes it.
+    """
+    in_split = Window.partitionBy("input", "file_no", "split").orderBy("line_no")
+    turn = F.col("earlier_turns") + F.row_number().over(in_split)
+    spans = (
+        lines.where("unbalanced")
+        .withColumn("opens", csv_records.ends_in_open_cell(F.col("line")))
+        .withColumn("span_no", F.shiftright(turn + 1, 1))
+        .groupBy(*_FILE, "span_no")
+        .agg(
+            F.min("line_no").alias("start_no"),
+            F.max("line_no").alias("end_no"),
+            F.expr("count(*) = 2 AND min_by(opens, line_no) AS sound"),
+        )
     )
-    last_line = F.when(F.col("sound"), F.col("end_no")).otherwise(F.col("start_no"))
-    each_line = F.explode(F.sequence("start_no", last_line)).alias("line_no")
-    members = materialize(spans.select(*file, "start_no", "sound", each_line), "csv-spans")
-    _refuse_broken_quotes(members.where(~F.col("sound")))
-    return members.select("file_no", "line_no", "start_no")
+    each_line = "explode(sequence(start_no, IF(sound, end_no, start_no))) AS line_no"
+    members = materialize(spans.selectExpr(*_FILE, "start_no", "sound", each_line), "csv-spans")
+    _refuse_broken_quotes(members)
+    return members.select("input", "file_no", "line_no", "start_no")
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Turn lines into records, skipping the empty lines between them."""
-    file = ["source_file", "file_no"]
-    tagged = lookup(lines, _broken_record_lines(lines), ["file_no", "line_no"])
-    whole = tagged.where(F.col("start_no").isNull() & ~F.col("blank"))
+    tagged = lookup(lines, _broken_record_lines(lines), ["input", "file_no", "line_no"])
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     rejoined = (
-        tagged.where(F.col("start_no").isNotNull())
-        .groupBy(*file, "start_no")
+        tagged.where("start_no IS NOT NULL")
+        .groupBy(*_FILE, "start_no")
         .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("line"))
         .withColumnRenamed("start_no", "line_no")
     )
+    whole = tagged.where("start_no IS NULL AND NOT blank").select(*rejoined.columns)
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = whole.select(*rejoined.columns).unionByName(rejoined)
-    return records.select(*file, "line_no", "is_header", record.alias("record"))
+    return whole.union(rejoined).select(*_FILE, "line_no", "is_header", record.alias("record"))
 
 
-def _read_headers(header_records: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's number of columns and the slots of the layout's columns among them."""
+def _read_headers(header_records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Each file's number of columns, and which of its layout's columns it has where."""
     keys = F.col("keys")
+
+    def by_layout(describe: Callable[[Column, Layout], Column]) -> Column:
+        cases = (F.when(F.col("input") == n, describe(keys, kind)) for n, kind in layouts.items())
+        return F.coalesce(*cases)
+
     headers = header_records.withColumn("keys", csv_records.header_keys(F.col("record"))).select(
-        "source_file",
-        "file_no",
+        *_FILE,
         F.size(keys).alias("width"),
-        csv_records.column_slots(keys, layout).alias("slots"),
-        csv_records.lacking_keys(keys, layout).alias("lacking"),
+        by_layout(csv_records.column_slots).alias("slots"),
+        by_layout(csv_records.lacking_keys).alias("lacking"),
     )
-    headers = materialize(headers, "csv-headers")
-    if faulty := headers.where(F.size("lacking") > 0).orderBy("file_no").first():
-        spelling = {csv_records.header_key(name): name for name in layout.headers.values()}
-        names = ", ".join(repr(spelling[key]) for key in faulty.lacking)
-        raise InputError(f"{layout.name}: {faulty.source_file} lacks the required column {names}")
-    return headers.select("file_no", "width", "slots")
-
-
-def _refuse_broken_quotes(suspects: DataFrame) -> None:
-    if first := suspects.select("source_file", "line_no").orderBy("source_file", "line_no").first():
-        raise InputError(f"{first.source_file} has broken quotes on line {first.line_no}")
+    return materialize(headers, "csv-headers")
+
+
+def _check_headers(
+    headers: DataFrame, layouts: Mapping[str, Layout], file_counts: Mapping[str, int]
+) -> None:
+    faulty, *header_counts = headers.agg(
+        F.expr("min(struct(input, source_file, lacking)) FILTER (WHERE size(lacking) > 0)"),
+        *(F.count_if(F.col("input") == name) for name in file_counts),
+    ).first()
+    if faulty:
+        wanted = layouts[faulty.input].headers.values()
+        names = ", ".join(repr(n) for n in wanted if csv_records.header_key(n) in faulty.lacking)
+        raise InputError(f"{faulty.input}: {faulty.source_file} lacks the required column {names}")
+    for (name, files), with_header in zip(file_counts.items(), header_counts, strict=True):
+        if with_header < files:
+            raise InputError(f"{name}: {files - with_header} of its {files} files are empty")
+
+
+def _refuse_broken_quotes(rows: DataFrame) -> None:
+    if broken := rows.where("NOT sound").orderBy("source_file", "line_no").first():
+        raise InputError(f"{broken.source_file} has broken quotes on line {broken.line_no}")

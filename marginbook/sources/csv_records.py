@@ -74,9 +74,9 @@ def column_slots(keys: Column, layout: Layout) -> Column:
     return F.transform(wanted, lambda key: (F.array_position(keys, key) - 1).cast("int"))
 
 
-def bound_cells(cells: str, slots: str, layout: Layout) -> list[Column]:
-    """The text columns of ``layout``, picked from a record's cells by its file's slots."""
+def bound_cells(cells: str, slots: str, names: Iterable[str]) -> list[Column]:
+    """One column for each name, picked from a record's cells by its file's slots."""
     return [
-        F.expr(f"""replace(get({cells}, {slots}[{index}]), '""', '"') AS {name}""")
-        for index, name in enumerate(layout.text_columns)
+        F.expr(f"""replace(get({cells}, get({slots}, {index})), '""', '"') AS {name}""")
+        for index, name in enumerate(names)
     ]

@@ -66,7 +66,7 @@ def read_records(files: DataFrame, layout_name: str) -> tuple[DataFrame, DataFra
         "file_id",
         "record_no",
         F.when(F.col("ragged"), F.col("record")).alias("record"),
-        *csv_records.bound_cells("cells", "slots", layout),
+        *csv_records.bound_cells("cells", "slots", layout.text_columns),
     )
     nulled = bound.withColumns({name: present(name) for name in layout.text_columns})
     records = materialize(nulled, f"{layout_name}-records")

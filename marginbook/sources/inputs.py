@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from os import PathLike
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.errors import InputError
 from marginbook.functions.cells import present
-from marginbook.sources.csv_files import scan_csv_files
+from marginbook.sources.csv_files import CsvScan, scan_csv_files
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
 
@@ -47,21 +47,23 @@ class Input:
     ragged: DataFrame | None = None
 
 
-def open_input(spark: SparkSession, source: Source, layout: Layout) -> Input:
-    """Open one input of ``source``, with its missing cells as nulls.
+def open_inputs(spark: SparkSession, source: Source, layouts: Sequence[Layout]) -> dict[str, Input]:
+    """Open inputs of ``source``, with their missing cells as nulls.
 
     Raises:
-        InputError: The input is absent or lacks a required column.
+        InputError: An input is absent or lacks a required column.
     """
-    location = _locate(spark, source, layout.name)
-    if isinstance(location, DataFrame):
-        return Input(conform(location, layout))
-    if isinstance(location, Csv):
-        return _open_csv(spark, location, layout)
-    path = str(location).rstrip("/")
-    if path.lower().endswith(".csv"):
-        return _open_csv(spark, Csv(path), layout)
-    return Input(conform(spark.read.parquet(path), layout))
+    opened, in_csv = {}, []
+    for layout in layouts:
+        location = _locate(spark, source, layout.name)
+        if isinstance(location, Csv):
+            in_csv.append((layout.with_headers(location.headers), str(location.path)))
+        else:
+            opened[layout.name] = Input(conform(location, layout))
+    if in_csv:
+        scans = scan_csv_files(spark, in_csv)
+        opened |= {layout.name: _positioned(scans[layout.name], layout) for layout, _ in in_csv}
+    return opened
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -74,7 +76,7 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     columns = []
     for column in layout.schema:
         given = column.name if column.name in available else "NULL"
-        if column.name in layout.headers:
+        if column.name in layout.headers and column.name != layout.selector:
             value = present(given)
         else:
             value = F.expr(f"CAST({given} AS {column.dataType.simpleString()})")
@@ -83,21 +85,23 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.select(*columns, *extra).toDF(*layout.schema.names, *extra)
 
 
-def _locate(spark: SparkSession, source: Source, name: str) -> Location:
-    if isinstance(source, Mapping):
-        if name not in source:
-            raise InputError(f"this job needs the input {name}")
+def _locate(spark: SparkSession, source: Source, name: str) -> DataFrame | Csv:
+    if not isinstance(source, Mapping):
+        paths = [f"{source}/{name}.parquet", f"{source}/{name}.csv"]
+    elif name not in source:
+        raise InputError(f"this job needs the input {name}")
+    elif isinstance(source[name], DataFrame | Csv):
         return source[name]
-    folder = Folder(spark, str(source))
-    for entry in (f"{name}.parquet", f"{name}.csv"):
-        if folder.exists(entry):
-            return folder.child(entry)
-    raise InputError(f"{source} holds neither {name}.parquet nor {name}.csv")
+    else:
+        paths = [str(source[name]).rstrip("/")]
+    for path in paths:
+        if Folder(spark, path).exists():
+            return Csv(path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    raise InputError(f"{name}: there is nothing at {' or '.join(paths)}")
 
 
-def _open_csv(spark: SparkSession, csv: Csv, layout: Layout) -> Input:
-    """Read CSV, where a record's place in its file stands for the layout's order columns."""
-    scan = scan_csv_files(spark, str(csv.path), layout.with_headers(csv.headers))
+def _positioned(scan: CsvScan, layout: Layout) -> Input:
+    """CSV rows in which a record's place in its file stands for the layout's order columns."""
     file_no, line_no = F.col("file_no"), F.col("line_no")
     if layout.file_column:
         order = {layout.file_column: file_no, layout.position: line_no}

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from marginbook.errors import InputError
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -19,6 +21,8 @@ class Layout:
         position: Integer column that orders the rows, if their order means something.
         arrival: Timestamp column that says when a row came in, if any. Inputs may lack it.
         optional: Text columns that an input may lack; they are then null.
+        selector: Text column that rows are picked by, if any. Its blanks are not turned into
+            nulls on reading, so that a comparison with it is pushed down into the scan.
     """
 
     name: str
@@ -27,6 +31,7 @@ class Layout:
     position: str | None = None
     arrival: str | None = None
     optional: frozenset[str] = field(default_factory=frozenset)
+    selector: str | None = None
 
     @property
     def text_columns(self) -> list[str]:
@@ -56,7 +61,7 @@ class Layout:
         """The same layout for files that head some columns differently."""
         unknown = sorted(set(headers) - set(self.headers))
         if unknown:
-            raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
+            raise InputError(f"{self.name} has no column {', '.join(unknown)}")
         return replace(self, headers={**self.headers, **headers})
 
 
@@ -79,6 +84,7 @@ REPORT_ROWS = Layout(
     file_column="export_id",
     position="line_no",
     arrival="exported_at",
+    selector="year_text",
 )
 
 FLAT_SALES = Layout(
@@ -134,12 +140,7 @@ CSV_EXPORTS = Layout(
     arrival="received_at",
 )
 
-LAYOUTS = (
-    REPORT_ROWS,
-    FLAT_SALES,
-    USD_REGISTER,
-    EXCHANGE_RATES,
-    PRODUCT_COSTS,
-    COST_UPDATES,
-    CSV_EXPORTS,
-)
+LOOKUP_INPUTS = (USD_REGISTER, EXCHANGE_RATES, PRODUCT_COSTS)
+LEDGER_INPUTS = (REPORT_ROWS, *LOOKUP_INPUTS)
+FLAT_LEDGER_INPUTS = (FLAT_SALES, *LOOKUP_INPUTS)
+LAYOUTS = (REPORT_ROWS, FLAT_SALES, *LOOKUP_INPUTS, COST_UPDATES, CSV_EXPORTS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.books import Books
-from marginbook.functions import bands
+from marginbook.functions import bands, cells
 from marginbook.functions.bands import CONTEXT_COLUMNS
 from marginbook.operators.ordered import fill_forward
 from marginbook.plans.lines import DETAIL_CELLS, report_details
@@ -18,7 +18,8 @@ POSITION = ("export_id", "line_no")
 
 def blank_to_null(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show the report as it is read, with empty and ``NA`` cells as nulls."""
-    return Books(spark, source, rules).report_rows.select(*POSITION, *REPORT_ROWS.text_columns)
+    cleaned = (cells.present(name).alias(name) for name in REPORT_ROWS.text_columns)
+    return Books(spark, source, rules).report_rows.select(*POSITION, *cleaned)
 
 
 def drop_subtotal_rows(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
@@ -60,7 +61,7 @@ def extract_product_name(spark: SparkSession, source: Source, rules: Rules = STA
 
 def forward_fill_context(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show the customer and product that are in force at every row of the report."""
-    marked = Books(spark, source, rules).report_rows.withColumns(bands.header_context(rules))
+    marked = blank_to_null(spark, source, rules).withColumns(bands.header_context(rules))
     rows = marked.select(*POSITION, "year_text", *CONTEXT_COLUMNS)
     return fill_forward(rows, ["export_id"], "line_no", CONTEXT_COLUMNS)
 

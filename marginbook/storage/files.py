@@ -1,11 +1,20 @@
-"""File names and small marker files, on any file system that Spark can reach."""
+"""Folders, small marker files and Parquet files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to a new folder, with a subfolder for each value of ``partition_by``."""
+    if partition_by:
+        # Rebalancing gathers small partitions into whole files and spreads large ones over tasks.
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
 
 
 class Folder:

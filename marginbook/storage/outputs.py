@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marginbook.storage.files import Folder
+from marginbook.storage.files import Folder, write_parquet
 from marginbook.storage.scratch import scratch_path
 from marginbook.storage.table import StoredTable
 
@@ -72,22 +73,25 @@ class OutputFolder:
         path = self.publish(name, writer.option("nullValue", null).csv)
         return read_written_csv(self.spark, path, rows.schema, null)
 
-    def csvs(self, tables: Mapping[str, DataFrame], null: str = "") -> dict[str, DataFrame]:
-        """Publish several tables as CSV at once, so that small ones leave no executors idle."""
-        in_session = inheritable_thread_target(self.spark)
+    def csvs(
+        self, tables: Mapping[str, Callable[[], DataFrame]], null: str = ""
+    ) -> dict[str, DataFrame]:
+        """Build and publish several tables at once, so that small ones leave no executors idle."""
+
+        def build(name: str) -> DataFrame:
+            return self.csv(name, tables[name](), null)
+
         with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(in_session(self.csv), name, rows, null)
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+            writes = [
+                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(build), name)
+                for name in tables
+            ]
+        return {name: write.result() for name, write in zip(tables, writes, strict=True)}
 
     def parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish ``rows`` as Parquet, and return what the files hold."""
-        writer = rows.write
-        if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self.publish(name, writer.parquet))
+        path = self.publish(name, lambda target: write_parquet(rows, target, partition_by))
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def table(self, name: str, schema: str, partition: Column) -> StoredTable:
         """The stored table of that name, which later runs on this folder go on with."""

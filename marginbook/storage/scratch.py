@@ -5,12 +5,32 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _ScratchFolder(Folder):
+    """A folder under a name that was never used before, so that all in it is this run's own."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        application = f"marginbook-{spark.sparkContext.applicationId}"
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{shared_folder(spark)}/{application}/{name}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._entry(""), True)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("scratch_folders")
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A folder of this process's own, which goes away when the process ends."""
@@ -30,16 +50,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/marginbook-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = _ScratchFolder(spark, purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    DataFrames that read them must not be used afterwards. Outside any scope, folders are kept.
+    """
+    made: list[_ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them with their lineage cut.
 
     They are kept as Parquet, so later steps read only the columns they need and choose their
     joins from the true size.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginbook.operators.lookup import lookup
-from marginbook.storage.files import Folder
-from marginbook.storage.scratch import materialize
+from marginbook.storage.files import Folder, write_parquet
+from marginbook.storage.scratch import materialize, scratch_scope
+
+# A partition is compacted once appends have spread it over more folders than this.
+MAX_FOLDERS = 64
 
 
 def by_range(column: str, bits: int = 20, partitions: int = 4096) -> Column:
@@ -40,13 +43,13 @@ class Commit:
     Attributes:
         version: How many changes there have been.
         batch: The number of the last stream batch that was applied, or -1.
-        written: The data folder that this change wrote.
+        batch_folder: The data folder that this batch wrote.
         folders: The live data folders of each partition.
     """
 
     version: int = 0
     batch: int = -1
-    written: str = ""
+    batch_folder: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -92,8 +95,9 @@ class StoredTable:
         return self._scan({name: folders.get(name, []) for name in wanted})
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``."""
+        """Add ``rows``, first compacting the partitions that many appends have scattered."""
         if not self._has_applied(batch):
+            self.compact()
             self._commit(rows, (), batch)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -108,9 +112,10 @@ class StoredTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         if not self._has_applied(batch):
-            changes = materialize(changes, "changes")
-            touched = self.partitions_of(changes)
-            self._commit(combine(self.read(touched), changes), touched, batch)
+            with scratch_scope():
+                changes = materialize(changes, "changes")
+                touched = self.partitions_of(changes)
+                self._commit(combine(self.read(touched), changes), touched, batch)
 
     def accumulate(
         self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None
@@ -138,14 +143,17 @@ class StoredTable:
         follows from them can be finished.
         """
         if not self._has_applied(batch):
-            rows = materialize(rows, "changes")
-            stored_keys = self.read(self.partitions_of(rows)).select(*keys)
-            self._commit(lookup(rows, stored_keys, keys, "left_anti"), (), batch)
+            with scratch_scope():
+                if self.partitions():
+                    rows = materialize(rows, "changes")
+                    stored_keys = self.read(self.partitions_of(rows)).select(*keys)
+                    rows = lookup(rows, stored_keys, keys, "left_anti")
+                self.append(rows, batch)
         last = self.last_commit()
-        added = [name for name, live in last.folders.items() if last.written in live]
-        return self._scan({name: [last.written] for name in added if last.batch == batch})
+        added = self._partitions_in(last.batch_folder) if last.batch == batch else []
+        return self._scan({partition: [last.batch_folder] for partition in added})
 
-    def compact(self, max_folders: int = 16) -> None:
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         folders = self.last_commit().folders
         if scattered := [name for name, live in folders.items() if len(live) > max_folders]:
@@ -153,13 +161,18 @@ class StoredTable:
 
     def superseded_paths(self) -> list[str]:
         """The data folders that the table no longer uses. Ask only while nothing is writing."""
-        live = {name for names in self.last_commit().folders.values() for name in names}
+        last = self.last_commit()
+        live = {last.batch_folder, *(name for names in last.folders.values() for name in names)}
         unused = [name for name in self._folder.names("data/*") if name not in live]
         return [self._folder.child(f"data/{name}") for name in unused]
 
     def _has_applied(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_commit().batch
 
+    def _partitions_in(self, data_folder: str) -> list[str]:
+        entries = self._folder.names(f"data/{data_folder}/part=*")
+        return [entry.removeprefix("part=") for entry in entries]
+
     def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
         paths = [
             self._folder.child(f"data/{name}/part={partition}")
@@ -170,13 +183,13 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, replaced: Collection[str], batch: int | None) -> None:
         last, written = self.last_commit(), uuid.uuid4().hex
-        placed = rows.select(self._schema.names).to(self._schema).withColumn("part", self._partition)
-        # Rebalancing gathers small partitions into whole files and spreads large ones over tasks.
-        writer = placed.hint("rebalance", "part").write.partitionBy("part")
-        writer.parquet(self._folder.child(f"data/{written}"))
+        conformed = rows.select(self._schema.names).to(self._schema)
+        placed = conformed.withColumn("part", self._partition)
+        write_parquet(placed, self._folder.child(f"data/{written}"), "part")
 
         folders = {name: list(live) for name, live in last.folders.items() if name not in replaced}
-        for entry in self._folder.names(f"data/{written}/part=*"):
-            folders.setdefault(entry.removeprefix("part="), []).append(written)
-        commit = Commit(last.version + 1, last.batch if batch is None else batch, written, folders)
+        for partition in self._partitions_in(written):
+            folders.setdefault(partition, []).append(written)
+        progress = (last.batch, last.batch_folder) if batch is None else (batch, written)
+        commit = Commit(last.version + 1, *progress, folders)
         self._folder.create_text(f"commits/{commit.version:012d}.json", json.dumps(asdict(commit)))

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.books import Books
+from marginbook.errors import InputError
 from marginbook.operators.slices import slice_by
 from marginbook.sources.inputs import conform
 from marginbook.sources.layouts import Layout
 from marginbook.storage.outputs import OutputFolder
+from marginbook.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -65,13 +67,16 @@ class StreamJob(ABC):
         """
         streams = []
         for layout, _ in self.streams:
+            if layout.name not in landing:
+                raise InputError(f"this stream needs a landing folder for {layout.name}")
             reader = self.books.spark.readStream.schema(layout.schema)
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
             landed = reader.parquet(landing[layout.name], recursiveFileLookup=True)
             streams.append(conform(landed, layout))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.absorb).trigger(**trigger)
+        absorb = scratch_scope()(self.absorb)
+        writer = self.prepare(*streams).writeStream.foreachBatch(absorb).trigger(**trigger)
         checkpoint = self.folder.path(f"checkpoints/{type(self).__name__}")
         return writer.option("checkpointLocation", checkpoint).start()
 

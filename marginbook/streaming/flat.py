@@ -16,6 +16,7 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 from marginbook.sources.layouts import FLAT_SALES
 from marginbook.storage.outputs import OutputFolder
+from marginbook.storage.scratch import materialize
 from marginbook.streaming.base import StreamJob
 
 ARRIVED_LINE = f"{schemas.FLAT_LINE}, first_received_at timestamp_ntz"
@@ -78,6 +79,7 @@ class TakingsCounter(StreamJob):
         self.takings = self.folder.table("daily_takings", DAILY_TAKINGS, F.year("sale_date"))
         arrival_year = F.year("first_received_at")
         self.set_aside = self.folder.table("set_aside_lines", ARRIVED_LINE, arrival_year)
+        self._rates = materialize(books.usable_rates, "rates")
 
     def prepare(self, flat_sales: DataFrame) -> DataFrame:
         return typed_arrivals(flat_sales, self.rules)
@@ -101,7 +103,7 @@ class TakingsCounter(StreamJob):
     def _added_up(self, takings: DataFrame) -> DataFrame:
         figures = ("line_count", "local_amount", "late_lines", "late_amount")
         days = takings.groupBy("sale_date", "location").agg(*(F.sum(n).alias(n) for n in figures))
-        rated = with_usable_rate(days, self.books.usable_rates)
+        rated = with_usable_rate(days, self._rates)
         return rated.withColumn("usd_value", F.expr("double(local_amount) / double(usable_rate)"))
 
     def result(self) -> DataFrame:
