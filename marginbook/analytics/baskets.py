@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import measures
-from marginbook.operators.cooccurrence import frequent_pairs
+from marginbook.functions.cells import known
+from marginbook.operators.cooccurrence import frequent_pairs, frequent_sets
 from marginbook.operators.lookup import lookup
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
@@ -32,8 +32,8 @@ class Baskets:
 
     def __init__(self, lines: DataFrame, rules: Rules) -> None:
         sold = lines.where(measures.is_invoice(rules)).where("quantity > 0")
-        members = sold.selectExpr("txn_no AS basket", "product_id AS item").dropna().distinct()
-        self.members = materialize(members, "baskets")
+        members = sold.selectExpr("txn_no AS basket", "product_id AS item").where(known("item"))
+        self.members = materialize(members.distinct(), "baskets")
         self.item_counts = self.members.groupBy("item").agg(F.count("*").alias("baskets"))
         self.count = self.members.select("basket").distinct().count()
 
@@ -55,25 +55,10 @@ def product_pairs(baskets: Baskets, min_count: int) -> DataFrame:
 
 
 def product_sets(baskets: Baskets) -> DataFrame:
-    """All frequent sets of two or more products, by FP-growth.
-
-    Only frequent products are gathered into a basket's array. The threshold rises with the number
-    of baskets, so there are at most 2,000 times as many of them as the mean basket has products.
-    """
+    """All frequent sets of two or more products."""
     threshold = max(FEWEST_OCCURRENCES, math.ceil(baskets.count / BASKETS_PER_OCCURRENCE))
-    gathered = baskets.common_members(threshold).groupBy("basket")
-    contents = gathered.agg(F.collect_list("item").alias("items")).where("size(items) > 1")
-    contents = materialize(contents, "basket-contents")
-    # Half a basket below the threshold, the share rounds up to exactly the threshold.
-    support = min(1.0, (threshold - 0.5) / max(contents.count(), 1))
-    return (
-        FPGrowth(itemsCol="items", minSupport=support)
-        .fit(contents)
-        .freqItemsets.where(f"size(items) > 1 AND freq >= {threshold}")
-        .selectExpr(
-            "sort_array(items) AS products", "size(items) AS set_size", "freq AS basket_count"
-        )
-    )
+    sets = frequent_sets(baskets.common_members(threshold), threshold)
+    return sets.selectExpr("items AS products", "size(items) AS set_size", "count AS basket_count")
 
 
 def products_bought_together(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import periods
 from marginbook.functions.aggregates import total, total_where
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.fixed_effects import period_effects
 from marginbook.operators.lookup import lookup
@@ -20,7 +21,7 @@ from marginbook.storage.scratch import materialize
 def priced_lines(lines: DataFrame) -> DataFrame:
     """The dated lines of a known product that have a unit price."""
     sold = lines.where("quantity > 0 AND sales_amount > 0")
-    return sold.dropna(subset=["product_id", "sale_date"])
+    return sold.where(known("product_id", "sale_date"))
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -55,8 +56,9 @@ def sales_bridge(lines: DataFrame) -> DataFrame:
     # Each product's month counts once as itself and once as the base of the month after it.
     roles = monthly_sales(lines).selectExpr(
         "product_id",
-        "stack(2, month, amount, units, NULL, NULL, add_months(month, 1), NULL, NULL, amount, units)"
-        " AS (month, amount, units, base_amount, base_units)",
+        """stack(2, month, amount, units, NULL, NULL,
+                    add_months(month, 1), NULL, NULL, amount, units)
+           AS (month, amount, units, base_amount, base_units)""",
     )
     figures = ("amount", "units", "base_amount", "base_units")
     products = roles.groupBy("product_id", "month").agg(*(F.max(n).alias(n) for n in figures))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import bands, cells
+from marginbook.functions.cells import known
 from marginbook.operators.components import connected_components
 from marginbook.operators.lookup import lookup
 from marginbook.operators.near_matches import one_edit_pairs
@@ -20,12 +21,12 @@ def printed_names(report_rows: DataFrame, rules: Rules) -> DataFrame:
     headers = report_rows.where(bands.is_customer_header(rules)).select(
         F.col("period_text").alias("account_no"), cells.comparable_name("date_text").alias("name")
     )
-    return headers.dropna(subset="account_no").distinct()
+    return headers.where(known("account_no")).distinct()
 
 
 def near_names(names: DataFrame) -> DataFrame:
     """The pairs of names that are one keystroke apart, with the number of accounts under each."""
-    counted = names.dropna(subset="name").groupBy(F.col("name").alias("text")).count()
+    counted = names.where(known("name")).groupBy(F.col("name").alias("text")).count()
     counted = materialize(counted, "names")
     pairs = one_edit_pairs(counted.select("text")).toDF("name_a", "name_b")
     for side in ("a", "b"):
@@ -40,7 +41,7 @@ def account_groups(names: DataFrame) -> DataFrame:
     many accounts share gives a star of edges and not all their pairs.
     """
     names = materialize(names, "names")
-    first_accounts = names.dropna(subset="name").groupBy("name").agg(F.min("account_no").alias("b"))
+    first_accounts = names.where(known("name")).groupBy("name").agg(F.min("account_no").alias("b"))
     links = lookup(names, first_accounts, ["name"], "inner").selectExpr("account_no AS a", "b")
     components = connected_components(links).withColumnRenamed("node", "account_no")
     labelled = lookup(names, components, ["account_no"])

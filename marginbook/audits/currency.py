@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import total, total_where
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.medians import exact_medians
@@ -35,7 +36,7 @@ def reconciled_register(register: DataFrame, lines: DataFrame) -> DataFrame:
 
     A check is null where the entry has no lines or lacks that detail.
     """
-    entries = register.dropna(subset="invoice_no")
+    entries = register.where(known("invoice_no"))
     sales = lines.withColumnRenamed("txn_no", "invoice_no")
     checks = [
         F.expr(f"bool_or({seen} <=> {noted}) FILTER (WHERE {noted} IS NOT NULL) AS {name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import bands, cells, measures
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup, lookup_as_of
 from marginbook.operators.ordered import number_rows, running_totals
@@ -41,7 +42,7 @@ def confused_numbers(report_rows: DataFrame, rules: Rules) -> DataFrame:
             F.count_if(~as_invoice).alias("note_lines"),
         )
         .withColumn("problem", problem)
-        .dropna(subset=["txn_no", "problem"])
+        .where(known("txn_no", "problem"))
     )
 
 
@@ -84,7 +85,7 @@ def double_invoices(lines: DataFrame, rules: Rules, within_days: int) -> DataFra
     halves = {f"half_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *hashed)) for seed in (1, 2)}
     invoices = (
         lines.where(measures.is_invoice(rules))
-        .dropna(subset="account_no")
+        .where(known("account_no"))
         .groupBy(*invoice, *member)
         .agg(F.min("sale_date").alias("sale_date"))
         .groupBy(*invoice)
@@ -93,7 +94,7 @@ def double_invoices(lines: DataFrame, rules: Rules, within_days: int) -> DataFra
             F.count("*").alias("content_size"),
             *(half.alias(name) for name, half in halves.items()),
         )
-        .dropna(subset="invoice_date")
+        .where(known("invoice_date"))
     )
     followed = running_totals(
         invoices,
@@ -111,13 +112,13 @@ def double_invoices(lines: DataFrame, rules: Rules, within_days: int) -> DataFra
 def matched_returns(lines: DataFrame, rules: Rules) -> DataFrame:
     """Each return with the account's latest invoice for the product up to that day, if any."""
     keys = ["account_no", "product_id"]
-    known = lines.dropna(subset=[*keys, "sale_date"])
+    complete = lines.where(known(*keys, "sale_date"))
     returns = (
-        known.where(measures.is_credit_note(rules) & (F.col("sales_returns") > 0))
+        complete.where(measures.is_credit_note(rules) & (F.col("sales_returns") > 0))
         .groupBy("txn_no", *keys, "sale_date")
         .agg(F.sum("sales_returns").alias("returned_amount"))
     )
-    sales = known.where(measures.is_invoice(rules) & (F.col("sales_amount") > 0))
+    sales = complete.where(measures.is_invoice(rules) & (F.col("sales_amount") > 0))
     last_of_day = (
         lookup(sales, returns.select(*keys).distinct(), keys, "left_semi")
         .withColumnsRenamed({"txn_no": "invoice_no", "sale_date": "invoice_date"})

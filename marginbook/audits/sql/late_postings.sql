@@ -1,6 +1,6 @@
 SELECT strftime(sale_date, '%Y-%m') AS sale_month,
-       ((try_cast(year_text AS INTEGER) - year(sale_date)) * 12 + period - month(sale_date))::INTEGER
-           AS months_late,
+       ((try_cast(year_text AS INTEGER) - year(sale_date)) * 12
+        + period - month(sale_date))::INTEGER AS months_late,
        count(*) AS line_count, count(DISTINCT txn_text) AS document_count,
        coalesce(sum(printed_number(amount_text)), 0)::DOUBLE AS local_amount
 FROM (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import count_missing, total, total_where
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup, lookup_as_of
 from marginbook.plans.lines import lines_with_booked_cost
@@ -56,7 +57,7 @@ def booked_against_real(
 def dated_profit(ledger: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
     """Per month and branch, invoice profit at the cost that applied on the day of each sale."""
     needed = ["product_id", "sale_date", "location", "quantity", "line_income", "real_gross_profit"]
-    invoiced = ledger.where(measures.is_invoice(rules)).dropna(subset="sale_date")
+    invoiced = ledger.where(measures.is_invoice(rules)).where(known("sale_date"))
     sales = materialize(invoiced.select(*needed), "sales")
     changes = as_doubles(history.select("product_id", "valid_from", "cost"))
     return (

@@ -100,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     watch = commands.add_parser("watch", parents=common, help="Run a stream on landing folders.")
     watch.add_argument("stream", choices=STREAMS)
-    watch.add_argument("--landing", type=_pair, action="append", required=True, metavar="INPUT=PATH")
+    watch.add_argument(
+        "--landing", type=_pair, action="append", required=True, metavar="INPUT=PATH"
+    )
     watch.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
     return parser
 

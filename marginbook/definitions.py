@@ -20,7 +20,7 @@ _LOOSE_PARTS = r"'^ *([0-9]{1,2})[-/. ]+([0-9]{1,2}|[A-Za-z]+)[-/. ]+([0-9]{2}|[
 CELL_FORMS = {
     "loose_date": (
         "CASE WHEN regexp_full_match(@, ' *[0-9]{8} *')"
-        " THEN strict_date(trim(@, ' ')[1:2] || '/' || trim(@, ' ')[3:4] || '/' || trim(@, ' ')[5:])"
+        r" THEN strict_date(regexp_replace(@, '([0-9]{2})([0-9]{2})', '\1/\2/'))"
         f" ELSE strict_date(regexp_extract(@, {_LOOSE_PARTS}, 1)"
         f" || '/' || month_digits(lower(regexp_extract(@, {_LOOSE_PARTS}, 2)))"
         f" || '/' || full_year(regexp_extract(@, {_LOOSE_PARTS}, 3))) END"

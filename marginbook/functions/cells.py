@@ -54,6 +54,11 @@ def present(cell: str) -> Column:
     return F.expr(f"IF({text} IN ({', '.join(map(quoted, MISSING_TOKENS))}), NULL, {text})")
 
 
+def known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, it is pushed down into scans."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def whole_number(cell: str) -> Column:
     """Up to 18 digits, as a long."""
     return _cast_if(cell, _WHOLE, "bigint")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions.aggregates import total
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
+from marginbook.operators.lookup import lookup
 from marginbook.operators.slices import slice_by
 from marginbook.plans import lines
 from marginbook.plans.ledger import post_income, post_profit
 from marginbook.rules import STANDARD, Rules
-from marginbook.sources.deliveries import LOADABLE, classify_files, inspect_files, read_records
+from marginbook.sources.deliveries import LOADABLE, Deliveries, read_deliveries
 from marginbook.sources.inputs import Source
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import materialize
@@ -26,9 +28,27 @@ FINISHED_FILES = (
 )
 
 
-def _unusable(files: DataFrame) -> DataFrame:
-    unusable = files.where(~F.col("layout").isin(*LOADABLE))
-    return unusable.select("file_id", "file_name", "received_at", "layout", "csv_text")
+def intake_findings(deliveries: Deliveries) -> DataFrame:
+    """Each file's layout, its record counts and the first file with the same text."""
+    counts = (
+        deliveries.records.selectExpr("file_id", "true AS sound")
+        .union(deliveries.ragged.selectExpr("file_id", "false"))
+        .groupBy("file_id")
+        .agg(F.count_if("sound").alias("good"), F.count_if(~F.col("sound")).alias("ragged"))
+    )
+    alike = deliveries.files.where(known("digest")).groupBy("digest")
+    loadable = F.col("layout").isin(*LOADABLE)
+    return (
+        lookup(deliveries.files, alike.agg(F.min("file_id").alias("first_id")), ["digest"])
+        .join(counts, "file_id", "left")
+        .select(
+            "file_id",
+            "layout",
+            F.when(loadable, F.coalesce("good", F.lit(0))).alias("good_records"),
+            F.when(loadable, F.coalesce("ragged", F.lit(0))).alias("ragged_records"),
+            F.nullif("first_id", "file_id").alias("copy_of"),
+        )
+    )
 
 
 def export_intake_check(
@@ -38,29 +58,27 @@ def export_intake_check(
 
     Files that cannot be loaded are copied to the quarantine.
     """
-    files = classify_files(Books(spark, source, rules).csv_exports)
-    OutputFolder(spark, output).parquet("quarantine/unusable_files", _unusable(files))
-    return inspect_files(files)
+    deliveries = read_deliveries(Books(spark, source, rules).csv_exports)
+    OutputFolder(spark, output).parquet("quarantine/unusable_files", deliveries.unusable)
+    return intake_findings(deliveries)
 
 
 def scan_sales_report(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Read the delivered banded files by their headers, and quarantine their ragged records."""
-    files = classify_files(Books(spark, source, rules).csv_exports)
-    records, ragged = read_records(files, "report")
-    OutputFolder(spark, output).parquet("quarantine/ragged_report_records", ragged)
-    return records
+    deliveries = read_deliveries(Books(spark, source, rules).csv_exports, "report")
+    OutputFolder(spark, output).parquet("quarantine/ragged_report_records", deliveries.ragged)
+    return deliveries.records
 
 
 def scan_flat_sales(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Read the delivered flat files into typed lines, and quarantine their ragged records."""
-    files = classify_files(Books(spark, source, rules).csv_exports)
-    records, ragged = read_records(files, "flat")
-    OutputFolder(spark, output).parquet("quarantine/ragged_flat_records", ragged)
-    typed = lines.typed_flat_sales(records, rules)
+    deliveries = read_deliveries(Books(spark, source, rules).csv_exports, "flat")
+    OutputFolder(spark, output).parquet("quarantine/ragged_flat_records", deliveries.ragged)
+    typed = lines.typed_flat_sales(deliveries.records, rules)
     return as_doubles(typed.select("file_id", "record_no", *lines.FLAT_LINE_COLUMNS))
 
 
@@ -71,17 +89,17 @@ def post_files(csv_exports: DataFrame, books: Books, folder: OutputFolder, load:
     three quarantines are published under the name ``load``.
     """
     rules, scope = books.rules, ["file_id"]
-    files = classify_files(csv_exports)
-    records, ragged = read_records(files, "report")
-    rows = records.withColumns({"export_id": F.col("file_id"), "line_no": F.col("record_no")})
+    deliveries = read_deliveries(csv_exports, "report")
+    rows = deliveries.records.selectExpr("*", "file_id AS export_id", "record_no AS line_no")
     rejected = lines.rejected_cells(rows, rules).withColumnsRenamed(
         {"export_id": "file_id", "line_no": "record_no"}
     )
     clean = materialize(lines.report_lines(rows, rules, scope), "file-lines")
-    ledger = post_profit(post_income(clean, books.payments, rules, scope), books.costs, rules, scope)
+    income_ledger = post_income(clean, books.payments, rules, scope)
+    ledger = post_profit(income_ledger, books.costs, rules, scope)
 
-    folder.parquet(f"quarantine/unusable_files_by_load/{load}", _unusable(files))
-    folder.parquet(f"quarantine/ragged_records_by_load/{load}", ragged)
+    folder.parquet(f"quarantine/unusable_files_by_load/{load}", deliveries.unusable)
+    folder.parquet(f"quarantine/ragged_records_by_load/{load}", deliveries.ragged)
     rejected = folder.parquet(f"quarantine/rejected_lines_by_load/{load}", rejected)
     ledger = folder.csv(f"file_ledger/{load}", ledger)
 
@@ -93,8 +111,8 @@ def post_files(csv_exports: DataFrame, books: Books, folder: OutputFolder, load:
         total("line_income").alias("income"),
         total("real_gross_profit").alias("gross_profit"),
     )
-    described = files.select("file_id", "layout")
-    return described.join(rejections, "file_id", "left").join(postings, "file_id", "left").fillna(0)
+    files = deliveries.files.select("file_id", "layout")
+    return files.join(rejections, "file_id", "left").join(postings, "file_id", "left").fillna(0)
 
 
 def ledger_per_export_file(

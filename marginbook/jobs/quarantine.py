@@ -22,10 +22,10 @@ def admit_inputs(
         InputError: An input is absent or lacks a required column.
         RejectedLinesError: ``strict`` is set and there is a ragged record.
     """
-    inputs = {layout.name: books.input(layout) for layout in layouts}
-    for name, opened in inputs.items():
-        if opened.ragged is not None:
-            _set_aside(folder, f"quarantine/ragged_{name}", opened.ragged, strict)
+    books.open(*layouts)
+    for layout in layouts:
+        if (ragged := books.input(layout).ragged) is not None:
+            _set_aside(folder, f"quarantine/ragged_{layout.name}", ragged, strict)
 
 
 def quarantine_rejected_lines(books: Books, folder: OutputFolder, strict: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from marginbook.audits.documents import matched_returns
 from marginbook.books import Books
 from marginbook.functions import measures
 from marginbook.functions.aggregates import total
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import number_rows
@@ -63,7 +64,7 @@ def invoice_signals(lines: DataFrame, returns: DataFrame) -> DataFrame:
         F.sum("returned_amount").alias("credited")
     )
     for facts, keys in (
-        (usual.dropna(subset="product_id"), ["product_id"]),
+        (usual.where(known("product_id")), ["product_id"]),
         (markups, ["category"]),
         (lookup(posts, homes, ["salesperson"]).dropna(), ["salesperson", "location"]),
         (credits, ["txn_no"]),
@@ -112,10 +113,11 @@ def unusual_invoice_ranking(
     books = Books(spark, source, rules)
     invoiced = books.income_ledger.where(measures.is_invoice(rules))
     costed = with_profit(attach_costs(invoiced, books.costs), rules)
+    is_priced = F.expr("line_income > 0 AND quantity > 0")
     lines = as_doubles(with_usable_rate(costed, books.usable_rates)).withColumns(
         {
             "category": measures.product_category(),
-            "unit_price": F.expr("IF(line_income > 0 AND quantity > 0, line_income / quantity, NULL)"),
+            "unit_price": F.when(is_priced, F.expr("line_income / quantity")),
             "implied_rate": measures.implied_rate(rules),
         }
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures
 from marginbook.functions.aggregates import total
+from marginbook.functions.cells import known
 from marginbook.operators.lookup import lookup
 from marginbook.operators.medians import exact_medians
 from marginbook.plans.ledger import post_income
@@ -37,7 +38,7 @@ def _log_ratio(cost: Column, price: Column) -> Column:
 
 
 def priced_goods(booked_ledger: DataFrame, costs: DataFrame, rules: Rules) -> DataFrame:
-    """Each product's median ``unit_price``, its ``known_cost`` and its mean log ``booked_share``."""
+    """Each product's median ``unit_price``, ``known_cost`` and mean log ``booked_share``."""
     sold = booked_ledger.where(measures.is_invoice(rules) & ~measures.is_labour(rules))
     sales = sold.where("quantity > 0 AND line_income > 0").select(
         "product_id",
@@ -100,7 +101,7 @@ def estimated_costs(goods: DataFrame) -> DataFrame:
     )
     share = F.expr("exp(sum(guess / variance) / sum(1 / variance))")
     return (
-        by_markup.unionByName(by_booking.dropna(subset="guess"))
+        by_markup.unionByName(by_booking.where(known("guess")))
         .groupBy("product_id", "unit_price", "known_cost")
         .agg((F.col("unit_price") * share).alias("estimated_cost"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
+from marginbook.functions.cells import known
 from marginbook.models.odds import fit_odds, with_probability
 from marginbook.reports.customers import profiles, purchases
 from marginbook.rules import STANDARD, Rules
@@ -96,7 +97,7 @@ def _quarter_snapshots(lines: DataFrame, rules: Rules, quarter_start: date) -> D
                 "recent_visits"
             ),
         )
-        .dropna(subset="last_purchase")
+        .where(known("last_purchase"))
     )
 
 

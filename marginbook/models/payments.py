@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import measures
+from marginbook.functions.cells import known
 from marginbook.models.odds import fit_odds, with_probability
 from marginbook.operators.lookup import lookup
 from marginbook.rules import STANDARD, Rules
@@ -31,7 +32,7 @@ def invoice_parties(lines: DataFrame, rules: Rules) -> DataFrame:
         lines.where(measures.is_invoice(rules))
         .groupBy("txn_no")
         .agg(F.min("sale_date").alias("invoice_date"), *(F.min(p).alias(p) for p in PARTIES))
-        .dropna(subset="invoice_date")
+        .where(known("invoice_date"))
     )
 
 
@@ -92,7 +93,8 @@ class PaymentModel:
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add ``usd_probability`` to invoices; parties that the model never saw are neutral."""
         described = _with_habits(invoices, self.habits, None)
-        return with_probability(described, self.weights, FEATURES, "usd_probability").drop(*FEATURES)
+        scored = with_probability(described, self.weights, FEATURES, "usd_probability")
+        return scored.drop(*FEATURES)
 
 
 def usd_payment_scores(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
+from marginbook.functions.cells import known
 from marginbook.operators.cooccurrence import frequent_pairs
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import number_rows
@@ -92,7 +93,8 @@ def product_recommendations(
     later = F.col("sale_date") >= (since or date(rules.year, 7, 1))
     sold = purchases(Books(spark, source, rules).flat_lines, rules).where("quantity > 0")
     pair = ["account_no", "product_id"]
-    bought = materialize(sold.select("txn_no", *pair, later.alias("later")).dropna(), "bought")
+    bought = sold.where(known("product_id")).select("txn_no", *pair, later.alias("later"))
+    bought = materialize(bought.distinct(), "bought")
     outcomes = bought.where("later").select(*pair, F.col("later").alias("bought_later")).distinct()
     suggestions = recommend(bought.where("NOT later"), count)
     return lookup(suggestions, outcomes, pair).fillna(False)

@@ -1,4 +1,4 @@
-"""Exact counts of the pairs of items that often share a basket, safe against huge baskets.
+"""Exact counts of the pairs and sets of items that often share a basket, even a huge one.
 
 Pairing up the items of a basket takes quadratic time. But a pair that shares at least n baskets
 still shares one when each item's n - 1 largest are held back. So large baskets are held back from
@@ -9,6 +9,8 @@ cleaning", ICDE 2006.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from marginbook.storage.scratch import materialize
 # A basket with more items than this is large, and it is paired in tiles of about this size.
 TILE_SIZE = 32
 
+# The most baskets held back for one item. Holding back fewer costs time, never exactness.
+MAX_HELD = 32
+
 
 def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of items that share at least ``min_count`` baskets.
 
     Args:
         members: Distinct rows of ``basket`` and ``item``; they are read several times.
-        min_count: The fewest shared baskets; it should be a small number.
+        min_count: The fewest shared baskets.
         tile_size: The size above which a basket is large. It never changes the result.
 
     Returns:
@@ -32,7 +37,8 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     sized = materialize(lookup(members, sizes, ["basket"], "inner"), "members")
-    held = materialize(_largest_baskets(sized.where(F.col("size") > tile_size), min_count - 1), "held")
+    large = sized.where(F.col("size") > tile_size)
+    held = materialize(_largest_baskets(large, min(min_count - 1, MAX_HELD)), "held")
     is_held = F.coalesce(F.array_contains("held", F.col("basket")), F.lit(False))
     candidates = _shared_baskets(lookup(sized, held, ["item"]).where(~is_held), tile_size)
 
@@ -50,7 +56,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
         .withColumn("basket", F.explode_outer("held"))
     )
     return (
-        probes.join(sized.where(F.col("size") > tile_size), ["basket", "item"], "left")
+        probes.join(large, ["basket", "item"], "left")
         .groupBy(*pair)
         .agg((F.col("paired") + F.count("size")).alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
@@ -58,6 +64,51 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     )
 
 
+def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+    """All sets of two or more ``items`` that ``min_count`` baskets hold, with their ``count``.
+
+    Sets grow one item at a time, from rarer items to commoner ones and only along frequent pairs.
+    The baskets that hold a set are probed for each such extension, so a basket is never gathered
+    or expanded, and a best seller's many baskets are probed the least. Spark's FP-growth is no
+    option: its trees overflow the stack on a basket with a few hundred frequent items.
+    """
+    members = materialize(members, "members")
+    counts = members.groupBy("item").count()
+    pairs = frequent_pairs(members, min_count)
+    for side in ("a", "b"):
+        pairs = lookup(pairs, counts.toDF(f"item_{side}", f"count_{side}"), [f"item_{side}"])
+    links = pairs.selectExpr(
+        "IF(count_a <= count_b, item_a, item_b) AS rarer",
+        "IF(count_a <= count_b, item_b, item_a) AS item",
+    )
+    links = materialize(links, "links")
+
+    levels = []
+    holders = members.selectExpr("basket", "array(item) AS items")
+    extensions = links.selectExpr("array(rarer) AS items", "item")
+    while not levels or not extensions.isEmpty():
+        probes = lookup(holders, extensions, ["items"], "inner")
+        found = probes.join(members, ["basket", "item"], "left_semi")
+        grown = found.selectExpr("basket", "items || array(item) AS items")
+        holders = materialize(grown, "holders")
+        frequent = holders.groupBy("items").count().where(F.col("count") >= min_count)
+        levels.append(materialize(frequent, "sets"))
+        extensions = materialize(_extensions(levels[-1], links), "extensions")
+    return reduce(DataFrame.union, levels).withColumn("items", F.sort_array("items"))
+
+
+def _extensions(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The items that may follow a frequent set: it stays frequent with them in last place."""
+    sibling = F.expr("slice(items, 1, size(items) - 1) || array(item)")
+    return (
+        sets.select("items", F.element_at("items", -1).alias("rarer"))
+        .join(links, "rarer")
+        .withColumn("sibling", sibling)
+        .join(sets.selectExpr("items AS sibling"), "sibling", "left_semi")
+        .select("items", "item")
+    )
+
+
 def _largest_baskets(large_members: DataFrame, count: int) -> DataFrame:
     """Each item's ``count`` largest baskets, and the ``floor`` from which all of its are held.
 

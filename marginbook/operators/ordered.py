@@ -143,7 +143,7 @@ def running_totals(
     )
     # Only groups that lie across a cut need a carry, so there are at most two rows for each block.
     carries = F.broadcast(carries.where("_blocks > 1").drop("_blocks"))
-    one_per_task = blocked.repartitionById(max(len(blocked.inputFiles()), 1), "_block")
+    one_per_task = blocked.repartitionById(len(blocked.inputFiles()) + 1, "_block")
 
     so_far, before = _rows_before(block, "_position", True), _rows_before(block, "_position")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import commonest, largest_first, total, total_where
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import running_totals
@@ -27,14 +28,14 @@ CLASS_B_SHARE = 0.95
 
 def purchases(lines: DataFrame, rules: Rules) -> DataFrame:
     """The dated invoice lines that name a customer."""
-    return lines.where(measures.is_invoice(rules)).dropna(subset=["account_no", "sale_date"])
+    return lines.where(measures.is_invoice(rules)).where(known("account_no", "sale_date"))
 
 
 def abc_classes(ledger: DataFrame) -> DataFrame:
     """All accounts with income, ranked, with their cumulative share and class."""
     income = F.col("income")
     accounts = (
-        ledger.dropna(subset="account_no")
+        ledger.where(known("account_no"))
         .groupBy("account_no")
         .agg(total("line_income").alias("income"))
         .where(income > HALF_CENT)
@@ -115,7 +116,7 @@ def cohorts(lines: DataFrame, rules: Rules) -> DataFrame:
 def statements(lines: DataFrame) -> DataFrame:
     """Each account's documents in date order, with an exact running total in local money."""
     entries = (
-        lines.dropna(subset=["account_no", "sale_date"])
+        lines.where(known("account_no", "sale_date"))
         .groupBy("account_no", "sale_date", "txn_no")
         .agg(total("sales_amount").alias("billed"), total("sales_returns").alias("credited"))
     )

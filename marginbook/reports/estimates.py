@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import measures, periods
+from marginbook.functions.cells import known
 from marginbook.plans.lines import typed_flat_sales
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
@@ -30,7 +31,7 @@ BEST_SELLER_SHARE = 0.0075
 def branch_month_sketches(lines: DataFrame) -> DataFrame:
     """Sketches of the documents and customers of each branch and month; repeats change nothing."""
     return (
-        lines.dropna(subset=["location", "sale_date"])
+        lines.where(known("location", "sale_date"))
         .groupBy("location", periods.month_label().alias("sale_month"))
         .agg(
             F.theta_sketch_agg("txn_no", THETA_BITS).alias("documents"),
@@ -56,7 +57,7 @@ def invoice_quantiles(ledger: DataFrame, rules: Rules) -> DataFrame:
     quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         ledger.where(measures.is_invoice(rules))
-        .dropna(subset=["location", "line_income"])
+        .where(known("location", "line_income"))
         .groupBy("location", "currency", "txn_no")
         .agg(F.sum("line_income").alias("value"))
         .groupBy("location", "currency")
@@ -69,7 +70,7 @@ def best_sellers(flat_sales: DataFrame, share: float = BEST_SELLER_SHARE) -> Dat
     """The products estimated to hold at least ``share`` of the rows that arrived in a month."""
     leaders = F.expr(f"approx_top_k(product_id, {math.ceil(2 / share)}, {TRACKED_PRODUCTS})")
     return (
-        flat_sales.dropna(subset="product_id")
+        flat_sales.where(known("product_id"))
         .groupBy(periods.month_label(F.to_date("received_at")).alias("received_month"))
         .agg(F.count("*").alias("month_lines"), leaders.alias("leaders"))
         .select("*", F.inline("leaders").alias("product_id", "line_estimate"))

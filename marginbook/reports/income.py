@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import largest_first, total, total_where
+from marginbook.functions.cells import known
 from marginbook.operators.ordered import number_rows
 from marginbook.plans.flat_ledger import weighted_income
 from marginbook.rules import HALF_CENT, STANDARD, Rules
@@ -22,7 +23,7 @@ from marginbook.sources.inputs import Source
 
 def totals_per(ledger: DataFrame, *keys: str) -> DataFrame:
     """``income`` and ``line_count`` for each combination of non-null keys."""
-    groups = ledger.dropna(subset=list(keys)).groupBy(*keys)
+    groups = ledger.where(known(*keys)).groupBy(*keys)
     return groups.agg(total("line_income").alias("income"), F.count("*").alias("line_count"))
 
 
@@ -76,7 +77,7 @@ def flat_by_location(flat_ledger: DataFrame) -> DataFrame:
 def monthly_trend(ledger: DataFrame) -> DataFrame:
     """Each branch's monthly income by currency, and its growth on the calendar month before."""
     months = (
-        ledger.dropna(subset=["location", "sale_date"])
+        ledger.where(known("location", "sale_date"))
         .groupBy("location", periods.month_start().alias("month"))
         .agg(
             total_where(measures.is_usd(), "line_income").alias("usd_income"),

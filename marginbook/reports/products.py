@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import commonest, largest_first, total, total_where
+from marginbook.functions.cells import known
 from marginbook.rules import HALF_CENT, STANDARD, Rules
 from marginbook.sources.inputs import Source
 
@@ -19,7 +20,7 @@ def uncosted(ledger: DataFrame, keep_unnamed: bool = False) -> DataFrame:
     """
     lines = ledger.where("cost IS NULL")
     if not keep_unnamed:
-        lines = lines.dropna(subset="product_id")
+        lines = lines.where(known("product_id"))
     counts = lines.groupBy("product_id").agg(F.count("*").alias("line_count"))
     return counts.orderBy(F.asc_nulls_last("product_id"))
 
@@ -32,7 +33,7 @@ def profitability(ledger: DataFrame, rules: Rules) -> DataFrame:
     """
     sold = measures.is_invoice(rules)
     buyer = F.when(sold, F.col("account_no"))
-    lines = ledger.dropna(subset="product_id").withColumn("buyer", buyer)
+    lines = ledger.where(known("product_id")).withColumn("buyer", buyer)
     groupings = [["product_id", "product_name"], ["product_id", "buyer"]]
     parts = lines.groupingSets(groupings, "product_id", "product_name", "buyer").agg(
         (F.grouping("buyer") == 1).alias("by_name"),
@@ -62,7 +63,7 @@ def most_profitable(ledger: DataFrame, count: int) -> DataFrame:
     only each task's best few.
     """
     profits = (
-        ledger.dropna(subset=["location", "sale_date", "product_id", "real_gross_profit"])
+        ledger.where(known("location", "sale_date", "product_id", "real_gross_profit"))
         .groupBy("location", periods.month_label().alias("sale_month"), "product_id")
         .agg(F.sum("real_gross_profit").alias("gross_profit"), F.count("*").alias("line_count"))
     )

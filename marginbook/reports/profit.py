@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import count_missing, largest_first, total
+from marginbook.functions.cells import known
 from marginbook.operators.ordered import number_rows
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
@@ -29,7 +30,7 @@ def control_totals(ledger: DataFrame) -> DataFrame:
 
 def branch_totals(ledger: DataFrame) -> DataFrame:
     """Gross profit for each branch; lines without a cost or an income add nothing."""
-    branches = ledger.dropna(subset="location").groupBy("location")
+    branches = ledger.where(known("location")).groupBy("location")
     return branches.agg(total("real_gross_profit").alias("gross_profit"))
 
 

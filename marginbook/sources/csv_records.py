@@ -36,6 +36,11 @@ def ends_in_open_cell(line: Column) -> Column:
     return line.rlike(rf"{_SOUND_TEXT}{_OPENING_QUOTE}{_INSIDE_QUOTES}\z")
 
 
+def first_record(text: Column) -> Column:
+    """The first record of a text, which is empty only if the text holds nothing but empty lines."""
+    return F.regexp_extract(text, f'{_RECORD}|"', 0)
+
+
 def split_records(text: Column) -> Column:
     """The records of well-quoted text, without their line endings and without empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.cells import present
-from marginbook.operators.lookup import lookup
 from marginbook.sources import csv_records
 from marginbook.sources.layouts import FLAT_SALES, REPORT_ROWS
 from marginbook.storage.scratch import materialize
@@ -14,89 +15,87 @@ from marginbook.storage.scratch import materialize
 # The layouts that can be loaded, in the order in which a header is tried against them.
 LOADABLE = {"report": REPORT_ROWS, "flat": FLAT_SALES}
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
-def classify_files(csv_exports: DataFrame) -> DataFrame:
-    """Add each file's ``layout``, its ``records`` and the ``keys`` of its header.
+@dataclass(frozen=True)
+class Deliveries:
+    """What one pass over the delivered files found. Every table has ``file_id``.
 
-    The layout is 'empty', 'bad_quotes', one of ``LOADABLE`` or 'unknown'. No text makes this fail,
-    so a bad file never stops the others.
+    Attributes:
+        files: Each file's ``layout`` and the ``digest`` of its text. The layout is 'empty',
+            'bad_quotes', one of ``LOADABLE`` or 'unknown'.
+        unusable: The files that cannot be loaded, with ``file_name``, ``layout`` and ``csv_text``.
+        records: The sound records of the files that were opened, by ``record_no`` from 1.
+        ragged: Their other records, each with its ``record_no`` and the ``record`` as it stood.
     """
-    text, records, keys = F.col("text"), F.col("records"), F.col("keys")
-    layout = F.when(records.isNull(), "bad_quotes").when(F.size(records) == 0, "empty")
-    for name, candidate in LOADABLE.items():
-        layout = layout.when(F.size(csv_records.lacking_keys(keys, candidate)) == 0, name)
-    without_mark = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "\\A\ufeff", "")
-    split = F.when(csv_records.is_well_quoted(text), csv_records.split_records(text))
-    return (
-        csv_exports.withColumn("text", without_mark)
-        # As a generator's output the split runs once, and not again inside each later filter.
-        .withColumn("records", F.explode(F.array(split)))
-        .withColumn("keys", csv_records.header_keys(F.get(records, 0)))
-        .withColumn("layout", layout.otherwise("unknown"))
-        .drop("text")
-    )
 
+    files: DataFrame
+    unusable: DataFrame
+    records: DataFrame
+    ragged: DataFrame
 
-def _body_records(files: DataFrame, *carried: Column) -> DataFrame:
-    """One row per record after the header, with its ``cells`` and whether it is ``ragged``.
 
-    Records are spread over all tasks before their cells are cut, so a large file is shared out.
-    """
-    described = files.select("file_id", *carried, F.size("keys").alias("width"), "records")
+def _classify(csv_exports: DataFrame) -> DataFrame:
+    """Add each file's ``text`` without byte order mark, its header ``keys`` and its ``layout``."""
+    given, text, keys = F.col("csv_text"), F.col("text"), F.col("keys")
+    unmarked = F.when(given.startswith(_BYTE_ORDER_MARK), F.substr(given, F.lit(2)))
+    layout = F.when(F.col("header") == "", "empty")
+    layout = layout.when(~csv_records.is_well_quoted(text), "bad_quotes")
+    for name, candidate in LOADABLE.items():
+        layout = layout.when(F.size(csv_records.lacking_keys(keys, candidate)) == 0, name)
     return (
-        described.select("*", F.posexplode("records").alias("record_no", "record"))
-        .drop("records")
-        .where("record_no > 0")
-        .hint("rebalance")
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        .withColumn("cells", csv_records.split_cells(F.col("record")))
-        .withColumn("ragged", F.size("cells") != F.col("width"))
+        csv_exports.withColumn("text", F.coalesce(unmarked, given, F.lit("")))
+        .withColumn("header", csv_records.first_record(text))
+        .withColumn("keys", csv_records.header_keys(F.col("header")))
+        .withColumn("layout", layout.otherwise("unknown"))
     )
 
 
-def read_records(files: DataFrame, layout_name: str) -> tuple[DataFrame, DataFrame]:
-    """Read the classified files of one layout, and return their sound and their ragged records.
+def read_deliveries(csv_exports: DataFrame, layout_name: str | None = None) -> Deliveries:
+    """Classify all files, and read those of one layout into its text columns.
 
-    Both have ``file_id`` and ``record_no``. The sound ones have the layout's text columns, and the
-    ragged ones their ``record`` as it stood in the file.
+    Without a layout, the records of all loadable files are checked but their cells are not kept.
+    No text makes this fail, so a bad file never stops the others. Records are spread over all
+    tasks before their cells are cut, which shares out a large file.
     """
-    layout = LOADABLE[layout_name]
-    slots = csv_records.column_slots(F.col("keys"), layout).alias("slots")
-    bound = _body_records(files.where(F.col("layout") == layout_name), slots).select(
-        "file_id",
-        "record_no",
-        F.when(F.col("ragged"), F.col("record")).alias("record"),
-        *csv_records.bound_cells("cells", "slots", layout.text_columns),
-    )
-    nulled = bound.withColumns({name: present(name) for name in layout.text_columns})
-    records = materialize(nulled, f"{layout_name}-records")
-    return (
-        records.where("record IS NULL").drop("record"),
-        records.where("record IS NOT NULL").select("file_id", "record_no", "record"),
-    )
-
-
-def inspect_files(files: DataFrame) -> DataFrame:
-    """For each classified file, its layout, its record counts and the file that it repeats."""
-    # Files are compared by digest, so that no text is shuffled for it.
-    described = materialize(
-        files.select("file_id", "layout", F.sha2("csv_text", 256).alias("digest")), "files"
-    )
-    originals = described.where("digest IS NOT NULL").groupBy("digest")
     loadable = F.col("layout").isin(*LOADABLE)
-    counts = (
-        _body_records(files.where(loadable))
-        .groupBy("file_id")
-        .agg(F.count_if(~F.col("ragged")).alias("good"), F.count_if("ragged").alias("ragged"))
+    opened, slots, names = loadable, F.lit(None).cast("array<int>"), []
+    if layout_name:
+        opened = F.col("layout") == layout_name
+        slots = csv_records.column_slots(F.col("keys"), LOADABLE[layout_name])
+        names = LOADABLE[layout_name].text_columns
+
+    # Piece 0 stands for the file itself: it is the header, or all of a file that cannot be used.
+    unopened = F.array(F.when(~loadable, F.col("csv_text")))
+    pieces = F.when(opened, csv_records.split_records(F.col("text"))).otherwise(unopened)
+    file_facts = ("file_name", "layout", "digest")
+    described = _classify(csv_exports).withColumns(
+        {"digest": F.sha2("csv_text", 256), "width": F.size("keys"), "slots": slots}
     )
-    return (
-        lookup(described, originals.agg(F.min("file_id").alias("first_id")), ["digest"])
-        .join(counts, "file_id", "left")
+    is_file = F.col("record_no") == 0
+    cut = (
+        described.select(
+            "file_id", *file_facts, "width", "slots", F.posexplode(pieces).alias("place", "piece")
+        )
+        .withColumn("record_no", F.col("place").cast("long"))
+        .withColumns({name: F.when(is_file, F.col(name)) for name in file_facts})
+        .hint("rebalance")
+        .withColumn("cells", F.when(~is_file, csv_records.split_cells(F.col("piece"))))
         .select(
             "file_id",
-            "layout",
-            F.when(loadable, F.coalesce("good", F.lit(0))).alias("good_records"),
-            F.when(loadable, F.coalesce("ragged", F.lit(0))).alias("ragged_records"),
-            F.nullif("first_id", "file_id").alias("copy_of"),
+            "record_no",
+            *file_facts,
+            F.expr("IF(array_size(cells) = width, NULL, piece) AS record"),
+            *csv_records.bound_cells("cells", "slots", names),
         )
     )
+    found = materialize(cut.withColumns({name: present(name) for name in names}), "deliveries")
+    files, body = found.where(is_file), found.where(~is_file)
+    unusable = files.where(~loadable).withColumnRenamed("record", "csv_text")
+    return Deliveries(
+        files=files.select("file_id", "layout", "digest"),
+        unusable=unusable.select("file_id", "file_name", "layout", "csv_text"),
+        records=body.where("record IS NULL").select("file_id", "record_no", *names),
+        ragged=body.where("record IS NOT NULL").select("file_id", "record_no", "record"),
+    )

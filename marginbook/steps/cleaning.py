@@ -24,6 +24,10 @@ def _typed_details(books: Books, *columns: str) -> DataFrame:
     return as_doubles(typed.select("export_id", "line_no", *columns))
 
 
+def _noted_entries(books: Books) -> DataFrame:
+    return books.usd_register.select("entry_no", *USD_REGISTER.text_columns)
+
+
 def _typed_entries(books: Books, *columns: str) -> DataFrame:
     entries = register_entries(books.usd_register, books.rules)
     return as_doubles(entries.select("entry_no", *columns))
@@ -68,7 +72,7 @@ def clean_dates_lenient(spark: SparkSession, source: Source, rules: Rules = STAN
 
 
 def recode_locations(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
-    """Count the branch codes in the sales and in the register, beside the branch that each means."""
+    """Count the branch codes in the sales and the register, beside the branch that each means."""
     books = Books(spark, source, rules)
     aliases = {
         "report_rows": (books.report_rows, rules.sale_branch_aliases),
@@ -107,7 +111,7 @@ def tag_usd_currency(spark: SparkSession, source: Source, rules: Rules = STANDAR
 def rename_columns(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show the register with a prefix on the columns whose names the sales have too."""
     shared = set(USD_REGISTER.text_columns) & set(FLAT_SALES.text_columns)
-    entries = Books(spark, source, rules).usd_register.select("entry_no", *USD_REGISTER.text_columns)
+    entries = _noted_entries(Books(spark, source, rules))
     return entries.withColumnsRenamed({name: f"usd_{name}" for name in shared})
 
 
@@ -116,7 +120,7 @@ def drop_positional_columns(
 ) -> DataFrame:
     """Show the register without the clerk's notes in its leading columns."""
     notes = [USD_REGISTER.text_columns[position] for position in REGISTER_NOTE_POSITIONS]
-    entries = Books(spark, source, rules).usd_register.select("entry_no", *USD_REGISTER.text_columns)
+    entries = _noted_entries(Books(spark, source, rules))
     return entries.drop(*notes)
 
 

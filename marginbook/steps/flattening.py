@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.books import Books
 from marginbook.functions import bands, cells
 from marginbook.functions.bands import CONTEXT_COLUMNS
+from marginbook.functions.cells import known
 from marginbook.operators.ordered import fill_forward
 from marginbook.plans.lines import DETAIL_CELLS, report_details
 from marginbook.rules import STANDARD, Rules
@@ -34,7 +35,7 @@ def keep_detail_rows(spark: SparkSession, source: Source, rules: Rules = STANDAR
 
 def _announced(books: Books, name: str) -> DataFrame:
     value = bands.header_context(books.rules)[name].alias(name)
-    return books.report_rows.select(*POSITION, value).dropna(subset=name)
+    return books.report_rows.select(*POSITION, value).where(known(name))
 
 
 def extract_account_number(

@@ -80,8 +80,10 @@ def write_ledger_csv(
     """Write the ledger as CSV, and count the rows that do not read back exactly as they were."""
     ledger = materialize(Books(spark, source, rules).ledger, "ledger")
     read_back = OutputFolder(spark, output).csv("ledger", ledger)
-    both = ledger.selectExpr("*", "1 AS sent", "0 AS found").union(read_back.selectExpr("*", "0", "1"))
-    rows = both.groupBy(*ledger.columns).agg(*(F.sum(n).alias(n) for n in ("sent", "found")))
+    both = ledger.withColumn("sent", F.lit(1)).unionByName(
+        read_back.withColumn("found", F.lit(1)), allowMissingColumns=True
+    )
+    rows = both.groupBy(*ledger.columns).agg(*(total(n).alias(n) for n in ("sent", "found")))
     return rows.agg(
         total("sent").alias("written_lines"),
         total("found").alias("read_lines"),

@@ -36,7 +36,8 @@ def join_usd_invoices(spark: SparkSession, source: Source, rules: Rules = STANDA
 
 def default_currency(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show each line's currency, which is the local one unless the register lists its invoice."""
-    return _show(join_usd_invoices(spark, source, rules), measures.paid_currency().alias("currency"))
+    currency = measures.paid_currency().alias("currency")
+    return _show(join_usd_invoices(spark, source, rules), currency)
 
 
 def join_daily_rates(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:

@@ -99,7 +99,8 @@ class LedgerKeeper(StreamJob):
         nearby = self.lines.read(self.lines.partitions_of(new_lines))
         revised = lookup(nearby, new_lines.select("txn_no").distinct(), ["txn_no"], "left_semi")
         income_ledger = post_income(revised, self._payments, self.rules)
-        self.ledger.upsert(post_profit(income_ledger, self._costs, self.rules), ["txn_no"], batch_no)
+        posted = post_profit(income_ledger, self._costs, self.rules)
+        self.ledger.upsert(posted, ["txn_no"], batch_no)
 
     def result(self) -> DataFrame:
         return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import periods
 from marginbook.functions.aggregates import total_where
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.plans import schemas
 from marginbook.plans.lines import FLAT_LINE_COLUMNS, typed_flat_sales
@@ -89,7 +90,7 @@ class TakingsCounter(StreamJob):
         late = F.datediff(F.to_date("first_received_at"), "sale_date") > self.open_days
         self.set_aside.append(new_lines.where(late | F.col("sale_date").isNull()), batch_no)
         additions = (
-            new_lines.dropna(subset="sale_date")
+            new_lines.where(known("sale_date"))
             .groupBy("sale_date", "location")
             .agg(
                 F.count_if(~late).alias("line_count"),

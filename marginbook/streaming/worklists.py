@@ -100,7 +100,9 @@ class CostWorklist(StreamJob):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         uncosted = materialize(lookup(batch, self._costed, ["product_id"], "left_anti"), "uncosted")
         new_lines = self.seen.admit(uncosted.where("update_id IS NULL"), batch_no)
-        sales = new_lines.selectExpr("product_id", "1L AS line_count", "sale_date AS first_sale_date")
+        sales = new_lines.selectExpr(
+            "product_id", "1L AS line_count", "sale_date AS first_sale_date"
+        )
         updates = uncosted.select("product_id", "update_id", "confirmed_cost").dropna()
         news = self._items(sales.unionByName(updates, allowMissingColumns=True))
         self.worklist.accumulate(news, self._items, batch_no)

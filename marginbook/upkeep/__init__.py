@@ -5,6 +5,7 @@ from marginbook.upkeep.history import (
     combined_sales_history,
     late_register_restatement,
     ledger_backfill,
+    rehearse_backfill,
 )
 from marginbook.upkeep.reissues import reissue_changes, reissued_export_upsert
 
@@ -15,6 +16,7 @@ __all__ = [
     "late_register_restatement",
     "ledger_backfill",
     "ledger_cost_restatement",
+    "rehearse_backfill",
     "reissue_changes",
     "reissued_export_upsert",
 ]

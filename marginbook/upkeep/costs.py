@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import total
-from marginbook.functions.cells import EXACT
+from marginbook.functions.cells import EXACT, known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.repeats import from_last
@@ -103,7 +103,7 @@ def cost_master_upsert(
     folder.parquet("quarantine/rejected_updates", rejected.drop("cost", "valid_from").distinct())
 
     master = folder.table("cost_master", COST_MASTER, by_hash("product_id"))
-    listed = latest_costs(books.product_costs).dropna(subset="product_id")
+    listed = latest_costs(books.product_costs).where(known("product_id"))
     merge_costs(master, listed.selectExpr("product_id", "entry_no", "cost AS old_cost"))
     for updates in slice_by(books.cost_updates, "update_id", loads):
         merge_costs(master, confirmed_costs(updates))

@@ -28,14 +28,18 @@ ADJUSTMENTS = (
 class Backfill:
     """Loads a ledger into the table ``monthly_ledger``, whose commits record the complete months.
 
-    Invoice totals span months, so the ledger is computed as a whole and staged by month. Loading
-    a month then reads that month alone.
+    Invoice totals span months, so the ledger is computed as a whole. The months that the table
+    lacks, and those in ``rebuild``, are staged; loading one of them then reads that month alone.
     """
 
-    def __init__(self, ledger: DataFrame, folder: OutputFolder) -> None:
+    def __init__(
+        self, ledger: DataFrame, folder: OutputFolder, rebuild: Collection[str] = ()
+    ) -> None:
         self.table = folder.table("monthly_ledger", MONTHLY_LEDGER, F.col("sale_month"))
+        self._settled = set(self.table.partitions()) - set(rebuild)
         filed = ledger.withColumn("sale_month", periods.filing_month())
-        self._staged = OutputFolder(folder.spark, None).parquet("ledger", filed, "sale_month")
+        wanted = filed.where(~F.col("sale_month").isin(sorted(self._settled)))
+        self._staged = OutputFolder(folder.spark, None).parquet("ledger", wanted, "sale_month")
         self._months = self.table.partitions_of(self._staged)
 
     def pending(self) -> list[str]:
@@ -43,7 +47,9 @@ class Backfill:
         return sorted(set(self._months) - set(self.table.partitions()))
 
     def load(self, months: Collection[str]) -> None:
-        """Load months, or replace them if they are there, leaving all others untouched."""
+        """Load staged months, or replace them if they are there, leaving all others untouched."""
+        if unstaged := sorted(self._settled.intersection(months)):
+            raise ValueError(f"name {unstaged} in rebuild to load them again")
         if months:
             self.table.replace(self._staged, months)
 
@@ -94,12 +100,31 @@ def ledger_backfill(
     months_per_load: int = 6,
 ) -> DataFrame:
     """Load the months that the stored ledger lacks, and load those in ``rebuild`` once more."""
-    backfill = Backfill(Books(spark, source, rules).ledger, OutputFolder(spark, output))
+    backfill = Backfill(Books(spark, source, rules).ledger, OutputFolder(spark, output), rebuild)
     backfill.load(rebuild)
     backfill.resume(months_per_load)
     return backfill.summary()
 
 
+def rehearse_backfill(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD,
+    output: str | None = None,
+    months_per_load: int = 6,
+) -> DataFrame:
+    """Prove a backfill's recovery on a file system: stop it, resume it and reload one month.
+
+    The table must end up exactly as after ``ledger_backfill``.
+    """
+    backfill = Backfill(Books(spark, source, rules).ledger, OutputFolder(spark, output))
+    before_the_stop = backfill.pending()[:months_per_load]
+    backfill.load(before_the_stop)
+    backfill.resume(months_per_load)
+    backfill.load(before_the_stop[:1])
+    return backfill.summary()
+
+
 def combined_sales_history(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
+from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.slices import slice_by
@@ -59,7 +60,7 @@ def changed_lines(exported_lines: DataFrame) -> DataFrame:
         .where("export_id >= old_export_id")
         .groupBy(*versions, *REPORT_LINE_COLUMNS)
         .agg(change.alias("change_type"))
-        .dropna(subset="change_type")
+        .where(known("change_type"))
         .select(*versions, "change_type", *REPORT_LINE_COLUMNS)
     )
 

@@ -130,7 +130,7 @@ def write_inputs(folder: Path, on_top_of: str | None = None, **rows: list[dict])
     return str(folder)
 
 
-TRICKY_NAME = ' 13" screen, grey\\\r\nsecond line\n﻿é 😀 '
+TRICKY_NAME = ' 13" screen, grey\\\r\nsecond line\n\ufeffé 😀 '
 TRICKY_NUMBERS = ("(12)", "12-", "1d", "nan", "1e3", ".5", "5.", "1.1234567", "١٢", "\t1", "1\n")
 TRICKY_DATES = ("31/02/2020", "1-8-2020", "01.08.20", "1 AUGUST 69", "29022020", "1/1/1899", "NA")
 
@@ -149,7 +149,7 @@ def _awkward_sales() -> list[dict]:
         sale(70_004, "-0", quantity_text=None),
         sale(70_005, date_text="1/1/1900", location_code="hq "),
         sale(70_006, date_text="31/12/2099", location_code="😀"),
-        sale(70_007, date_text="05/05/2021", location_code="￮"),
+        sale(70_007, date_text="05/05/2021", location_code="\uffee"),
         sale(70_008, date_text="06/05/2021", booked_cost_text="1,0"),
         sale(999_999_999_999_999_999),
         sale(42),
@@ -257,11 +257,11 @@ def write_awkward_inputs(folder: Path) -> str:
             cost("NA", "1", "01/01/2020"),
         ],
         csv_exports=[
-            *map(delivered, (None, "", "NA", "﻿", "\r\n\n", " ", "a,b\n1,2", REPORT_HEADER)),
+            *map(delivered, (None, "", "NA", "\ufeff", "\r\n\n", " ", "a,b\n1,2", REPORT_HEADER)),
             *(delivered(f"{REPORT_HEADER}\n{tail}") for tail in ('"open', 'a"b', '"a"b', '"a"\r')),
             delivered(banded_file),
             delivered(banded_file),
-            delivered("﻿\n" + WORKED_MONTH["report_rows"].replace("\n", "\r\n\r\n")),
+            delivered("\ufeff\n" + WORKED_MONTH["report_rows"].replace("\n", "\r\n\r\n")),
             delivered(f'{flat_header}\n"",1-8-20,IN0000070040,a\rb,"1,5","NA",x,\n,,,,,,,\n""\n,'),
         ],
     )

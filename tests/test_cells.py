@@ -66,8 +66,9 @@ def test_loose_dates_read_every_style_of_every_month(check):
 
 
 def test_loose_dates_refuse_what_is_no_day(check):
-    others = ["31 Apr 2020", "1 Sept 2020", "1 MayMay 20", "1/1/020", "010120", "01011899", "1Aug20"]
-    check(cells.loose_date, dict.fromkeys([*others, "2020-01-01", "1/1/2020.", "1 ſep 2020"]))
+    others = ["31 Apr 2020", "1 Sept 2020", "1 MayMay 20", "1/1/020", "010120", "01011899"]
+    others += ["1Aug20", "2020-01-01", "1/1/2020.", "1 ſep 2020"]
+    check(cells.loose_date, dict.fromkeys(others))
 
 
 def test_recoding_replaces_whole_values_only(check):

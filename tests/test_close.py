@@ -164,7 +164,8 @@ def test_the_command_line_reads_tables_and_saves_results(spark, tmp_path):
     spark.sql(entries).createOrReplaceTempView("listed_costs")
     options = ["--table", "product_costs=listed_costs", "--output", str(tmp_path)]
     assert main(["keep_last_per_product", *options, "--save-as", "csv"]) == 0
-    assert _written(tmp_path / "results/keep_last_per_product", "product_id", "cost") == [("P", 2.5)]
+    saved = _written(tmp_path / "results/keep_last_per_product", "product_id", "cost")
+    assert saved == [("P", 2.5)]
 
 
 def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):

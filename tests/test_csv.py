@@ -33,12 +33,12 @@ def test_records_survive_splits_that_fall_inside_quoted_cells(spark, configure,
     texts = [*_tricky_texts(300), "long\n" * 400]
     expected = []
     for file_no, ending in enumerate(["\r\n", "\n"], 1):
-        content = io.StringIO(f'﻿{ending}"other\nnotes",REAL COST,product.id{ending}', "")
+        content = io.StringIO(f'\ufeff{ending}"other\nnotes",REAL COST,product.id{ending}', "")
         content.seek(0, io.SEEK_END)
+        writer = csv.writer(content, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
         for index, text in enumerate(texts):
             expected.append((file_no, content.getvalue().count("\n") + 1, text, str(index)))
-            quoting = csv.QUOTE_NONNUMERIC
-            csv.writer(content, lineterminator=ending, quoting=quoting).writerow([text, index, text])
+            writer.writerow([text, index, text])
             content.write(ending if index % 50 == 0 else "")
         (tmp_path / f"costs {file_no}.csv").write_bytes(content.getvalue().encode())
     scan = _scan_costs(spark, tmp_path)
@@ -96,8 +96,9 @@ def test_written_csv_reads_back_exactly(spark, tmp_path, null):
 
 
 def test_intake_tells_the_kinds_of_file_apart(spark, tmp_path):
-    flat = "Date,Transaction.Number,LOCATION,sales_amount,Sales Returns,Product id\n1,2,3,4,5,6\n1\n"
-    texts = ["﻿\r\n", f'{REPORT_HEADER}\n"cut off', "a,b", REPORT_HEADER, flat, flat]
+    flat_header = "Date,Transaction.Number,LOCATION,sales_amount,Sales Returns,Product id"
+    flat = f"{flat_header}\n1,2,3,4,5,6\n1\n"
+    texts = ["\ufeff\r\n", f'{REPORT_HEADER}\n"cut off', "a,b", REPORT_HEADER, flat, flat]
     source = samples.write_inputs(tmp_path / "in", csv_exports=[delivered(text) for text in texts])
     assert_rows(
         jobs.export_intake_check(spark, source, output=str(tmp_path)),

@@ -86,7 +86,8 @@ def test_payment_scores_rank_and_are_calibrated(spark, result, output):
     scored = result("usd_payment_scores")
     assert scored.usd_probability.between(0, 1).all()
     assert _area_under_roc(scored.in_register, scored.usd_probability) >= 0.66
-    assert ((scored.usd_probability - scored.in_register) ** 2).mean() < scored.in_register.var(ddof=0)
+    squared_error = (scored.usd_probability - scored.in_register) ** 2
+    assert squared_error.mean() < scored.in_register.var(ddof=0)
 
     invoices = invoice_parties(Books(spark, sample_data("sf0.01")).lines, STANDARD)
     saved = PaymentModel.load(spark, str(output / "payment_model"))
@@ -114,7 +115,8 @@ def test_lapse_risk_ranks_the_customers_who_went_silent(result):
     lines = _exact("clean_flat_lines").query("txn_no >= 10000").dropna(subset="sale_date")
     active = lines[lines.sale_date.between(date(2020, 1, 1), date(2020, 9, 30))]
     stayed = lines[lines.sale_date.between(date(2020, 10, 1), date(2020, 12, 31))]
-    assert accounts.last_purchase.to_dict() == active.groupby("account_no").sale_date.max().to_dict()
+    last_purchases = active.groupby("account_no").sale_date.max()
+    assert accounts.last_purchase.to_dict() == last_purchases.to_dict()
     assert (accounts.lapsed != accounts.index.isin(stayed.account_no)).all()
     assert _area_under_roc(accounts.lapsed, accounts.lapse_probability) >= 0.65
 
@@ -125,7 +127,7 @@ def test_recommendations_beat_the_best_sellers(result):
     lines = _exact("clean_flat_lines").query("txn_no >= 10000 and quantity > 0")
     lines = lines.dropna(subset=[*pair, "sale_date"])
     early = lines.sale_date < date(2020, 7, 1)
-    owned, later = (set(map(tuple, part[pair].to_numpy())) for part in (lines[early], lines[~early]))
+    owned, later = (set(map(tuple, lines[when][pair].to_numpy())) for when in (early, ~early))
     offered = list(map(tuple, offers[pair].to_numpy()))
     accounts = {account for account, _ in owned}
     assert len(set(offered) - owned) == len(offered) == 10 * len(accounts)
@@ -192,13 +194,15 @@ def test_the_forecast_month_does_not_inform_its_forecast(spark):
         days = forecast_month(frame(spark, [*history, *december], schema), 2020, 12)
         return days.drop("actual_income")
 
-    assert_rows(forecast(("HQ", date(2020, 12, 1), 1e6), ("NEW", date(2020, 12, 2), 5.0)), forecast())
+    surprises = [("HQ", date(2020, 12, 1), 1e6), ("NEW", date(2020, 12, 2), 5.0)]
+    assert_rows(forecast(*surprises), forecast())
 
 
 def test_the_predicted_quarter_does_not_inform_lapse_risk(spark):
     def risk(*last_quarter: tuple):
-        history = [(10_001, f"C{n}", date(2020, month, 5)) for n in range(9) for month in (1, n + 1)]
-        lines = frame(spark, [*history, *last_quarter], "txn_no long, account_no string, sale_date date")
+        history = [(10_001, f"C{n}", date(2020, m, 5)) for n in range(9) for m in (1, n + 1)]
+        schema = "txn_no long, account_no string, sale_date date"
+        lines = frame(spark, [*history, *last_quarter], schema)
         scores = lapse_risk(lines, STANDARD, date(2020, 10, 1))
         return scores.select("account_no", F.round("lapse_probability", 6))
 
@@ -206,14 +210,16 @@ def test_the_predicted_quarter_does_not_inform_lapse_risk(spark):
 
 
 def test_identical_customers_share_a_segment(spark):
-    schema = "account_no string, recency_days int, invoice_count long, income double, usd_share double"
-    customers = frame(spark, [(name, 3, 1, -5.0, 0.1) for name in "abc"], schema)
+    traits = "recency_days int, invoice_count long, income double, usd_share double"
+    rows = [(name, 3, 1, -5.0, 0.1) for name in "abc"]
+    customers = frame(spark, rows, f"account_no string, {traits}")
     assert_rows(segments(customers, 5), [(name, 1, 0.0) for name in "abc"])
 
 
 def test_a_short_catalogue_is_offered_whole(spark):
     bought = [(1, "all", "x"), (1, "all", "y"), (1, "all", "z"), (2, "one", "x"), (3, "two", "z")]
-    offers = recommend(frame(spark, bought, "txn_no long, account_no string, product_id string"), 10)
+    schema = "txn_no long, account_no string, product_id string"
+    offers = recommend(frame(spark, bought, schema), 10)
     assert_rows(offers, [("one", 1, "z"), ("one", 2, "y"), ("two", 1, "x"), ("two", 2, "y")])
 
 
@@ -245,9 +251,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark):
 
 
 def test_best_sellers_stand_out_of_a_catalogue_larger_than_the_summary(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 3001 THEN 'early' WHEN id > 198600 THEN 'rare'"
     rows = spark.range(200_000).selectExpr(
-        f"{name} ELSE string(id) END AS product_id", "timestamp_ntz'2020-01-31 23:59' AS received_at"
+        """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 3001 THEN 'early' WHEN id > 198600 THEN 'rare'
+           ELSE string(id) END AS product_id""",
+        "timestamp_ntz'2020-01-31 23:59' AS received_at",
     )
     found = {row.product_id: row for row in estimates.best_sellers(rows).collect()}
     assert found.keys() == {"hot", "early"}

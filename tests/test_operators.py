@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
-from marginbook.operators.cooccurrence import frequent_pairs
+from marginbook.operators.cooccurrence import frequent_pairs, frequent_sets
 from marginbook.operators.fixed_effects import period_effects
 from marginbook.operators.lookup import lookup, lookup_as_of
 from marginbook.operators.medians import exact_medians
@@ -74,7 +74,9 @@ def test_running_totals_carry_across_blocks(spark, draw):
         before = earlier[-1] if earlier else None
         expected.append((key, step, sum(earlier) + value, sum(row[2] for row in group), before))
     value, table = F.col("value"), frame(spark, rows, "key string, step int, value int")
-    result = running_totals(table, ["key"], ["step"], {"sum": value}, {"all": value}, {"lag": value})
+    result = running_totals(
+        table, ["key"], ["step"], {"sum": value}, overall={"all": value}, previous={"lag": value}
+    )
     assert_rows(result.select("key", "step", "sum", "all", "lag"), expected)
 
 
@@ -167,6 +169,15 @@ def test_pair_counts_do_not_depend_on_which_baskets_are_large(spark, draw, min_c
     assert_rows(found, [(*pair, count) for pair, count in counts.items() if count >= min_count])
 
 
+def test_frequent_sets_of_every_size_are_found(spark, draw):
+    baskets = [sorted(draw.sample(range(11), draw.randrange(1, 8))) for _ in range(40)]
+    subsets = (s for b in baskets for size in range(2, 8) for s in combinations(b, size))
+    expected = [(list(items), count) for items, count in Counter(subsets).items() if count >= 3]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    assert max(len(items) for items, _ in expected) >= 4
+    assert_rows(frequent_sets(frame(spark, members, "basket int, item int"), 3), expected)
+
+
 def test_a_huge_basket_is_counted_but_never_paired(spark):
     huge = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = frame(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket long, item long")
@@ -183,7 +194,7 @@ def test_period_effects_are_the_least_squares_solution(spark, draw):
     free = [period for period in periods if period != "p2"]
     design = [[s == n for n in range(25)] + [p == name for name in free] for s, p, _ in cells]
     fitted = np.linalg.lstsq(np.array(design, float), [cell[2] for cell in cells], rcond=None)[0]
-    effects = {**dict(zip(free, fitted[25:].tolist(), strict=True)), "p2": 0.0, "x": None, "y": None}
+    effects = dict(zip(free, fitted[25:].tolist(), strict=True), p2=0.0, x=None, y=None)
 
     cells += [(99, "x", 1.0), (99, "y", 2.0)]
     counts = Counter(period for _, period, _ in cells)

@@ -76,11 +76,13 @@ def test_a_backfill_resumes_and_reloads_single_months(spark, source, tmp_path):
     with stopping_at("monthly_ledger", version=2):
         Backfill(ledger, folder).resume(months_per_load=2)
 
-    backfill = Backfill(ledger, folder)
+    backfill = Backfill(ledger, folder, rebuild=["2020-11"])
     assert backfill.pending() == ["2020-12", "undated"]
     october = backfill.table.read(["2020-10"]).inputFiles()
     backfill.resume(months_per_load=2)
     backfill.load(["2020-11"])
+    with pytest.raises(ValueError, match="rebuild"):
+        backfill.load(["2020-10"])
     assert backfill.table.read(["2020-10"]).inputFiles() == october
     assert_rows(backfill.table.read().drop("sale_month"), defined(source, "sales_ledger"))
 

@@ -51,7 +51,7 @@ def test_scans_read_only_what_is_needed(spark, awkward_source, plan_of):
 
 
 def test_top_products_are_cut_down_before_the_shuffle(spark, plan_of):
-    ledger = spark.range(10).selectExpr(
+    ledger = spark.range(1_000).selectExpr(
         "string(id) AS product_id",
         "string(id % 2) AS location",
         "date_from_unix_date(int(id)) AS sale_date",
