@@ -43,7 +43,9 @@ def stray_prices(lines: DataFrame, factor: float, min_peers: int) -> DataFrame:
         .selectExpr(*peers, "median AS median_price", "value_count AS peer_count")
     )
     price, median = F.col("unit_price"), F.col("median_price")
-    is_stray = (price > median * factor) | (price < median / factor)
+    # A price at exactly the limit stays inside it, whichever way its division was rounded.
+    limit = factor * (1 + 1e-12)
+    is_stray = (price > median * limit) | (price < median / limit)
     return lookup(priced, usual, peers, "inner").where(is_stray).drop("month")
 
 

@@ -10,6 +10,7 @@ from marginbook.plans import lines, lookups
 from marginbook.plans.flat_ledger import lenient_costs, lenient_payments, post_flat_lines
 from marginbook.plans.ledger import Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources import layouts
 from marginbook.sources.inputs import Input, Source, open_inputs
 from marginbook.sources.layouts import Layout
@@ -116,7 +117,8 @@ class Books:
     def income_ledger(self) -> DataFrame:
         """The ledger of the banded report without cost and profit."""
         self.open(layouts.REPORT_ROWS, layouts.USD_REGISTER, layouts.EXCHANGE_RATES)
-        return post_income(self.stored_lines, self.payments, self.rules)
+        stored, payments = together(self.spark, lambda: self.stored_lines, lambda: self.payments)
+        return post_income(stored, payments, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:

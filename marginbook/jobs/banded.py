@@ -20,6 +20,7 @@ from marginbook.plans.lines import (
 )
 from marginbook.reports import income, products, profit
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources.inputs import Csv, Source
 from marginbook.sources.layouts import LEDGER_INPUTS, REPORT_ROWS
 from marginbook.storage.outputs import OutputFolder
@@ -37,6 +38,16 @@ CLOSING_REPORTS = {
 }
 
 
+def _vetted_ledger(books: Books, folder: OutputFolder, strict: bool) -> DataFrame:
+    """The ledger, once everything that cannot be posted is in the quarantine."""
+    admit_inputs(books, LEDGER_INPUTS, folder, strict)
+    quarantine = partial(quarantine_rejected_lines, books, folder, strict)
+    if strict:
+        quarantine()
+        return books.ledger
+    return together(books.spark, lambda: books.ledger, quarantine)[0]
+
+
 def flatten_sales_report(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """List the report's distinct sale lines as printed, each with its customer and product."""
     details = report_details(Books(spark, source, rules).report_rows, rules)
@@ -86,9 +97,7 @@ def sales_ledger(
     Unreadable lines go to ``quarantine`` instead. The result is read from the written files.
     """
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
-    admit_inputs(books, LEDGER_INPUTS, folder, strict)
-    quarantine_rejected_lines(books, folder, strict)
-    return folder.csv("ledger", books.ledger)
+    return folder.csv("ledger", _vetted_ledger(books, folder, strict))
 
 
 def ledger_from_csv_folder(
@@ -129,9 +138,7 @@ def month_end_close(
     stop, replaces every output.
     """
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
-    admit_inputs(books, LEDGER_INPUTS, folder, strict)
-    quarantine_rejected_lines(books, folder, strict)
-    ledger = materialize(books.ledger, "ledger")
+    ledger = materialize(_vetted_ledger(books, folder, strict), "ledger")
     reports = {name: partial(report, ledger) for name, report in CLOSING_REPORTS.items()}
     folder.csvs({"ledger": lambda: ledger, **reports})
     return folder.csv("control_totals", profit.control_totals(ledger))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from marginbook.operators.slices import slice_by
 from marginbook.plans import lines
 from marginbook.plans.ledger import post_income, post_profit
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources.deliveries import LOADABLE, Deliveries, read_deliveries
 from marginbook.sources.inputs import Source
 from marginbook.storage.outputs import OutputFolder
@@ -98,10 +100,19 @@ def post_files(csv_exports: DataFrame, books: Books, folder: OutputFolder, load:
     income_ledger = post_income(clean, books.payments, rules, scope)
     ledger = post_profit(income_ledger, books.costs, rules, scope)
 
-    folder.parquet(f"quarantine/unusable_files_by_load/{load}", deliveries.unusable)
-    folder.parquet(f"quarantine/ragged_records_by_load/{load}", deliveries.ragged)
-    rejected = folder.parquet(f"quarantine/rejected_lines_by_load/{load}", rejected)
-    ledger = folder.csv(f"file_ledger/{load}", ledger)
+    quarantines = {
+        "rejected_lines": rejected,
+        "ragged_records": deliveries.ragged,
+        "unusable_files": deliveries.unusable,
+    }
+    ledger, rejected, *_ = together(
+        books.spark,
+        partial(folder.csv, f"file_ledger/{load}", ledger),
+        *(
+            partial(folder.parquet, f"quarantine/{name}_by_load/{load}", findings)
+            for name, findings in quarantines.items()
+        ),
+    )
 
     rejections = rejected.groupBy("file_id").agg(
         F.count_distinct("record_no").alias("rejected_lines")

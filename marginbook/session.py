@@ -1,9 +1,13 @@
-"""The Spark session that the command line and the tests run in."""
+"""Starting a Spark session, and running independent steps in it at the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on none of these; jobs also run in a session that the caller built.
@@ -30,3 +34,17 @@ def start_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once and return their results, or raise the first one's error.
+
+    The small jobs and the last tasks of one step then leave no executors idle. Steps inherit the
+    caller's job group and scratch scope, and all have ended when this returns or raises.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [run.result() for run in runs]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.errors import InputError
 from marginbook.functions.cells import present
+from marginbook.session import together
 from marginbook.sources.csv_files import CsvScan, scan_csv_files
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
@@ -53,13 +55,18 @@ def open_inputs(spark: SparkSession, source: Source, layouts: Sequence[Layout])
     Raises:
         InputError: An input is absent or lacks a required column.
     """
-    opened, in_csv = {}, []
-    for layout in layouts:
+
+    def find(layout: Layout) -> Input | Csv:
         location = _locate(spark, source, layout.name)
-        if isinstance(location, Csv):
-            in_csv.append((layout.with_headers(location.headers), str(location.path)))
-        else:
-            opened[layout.name] = Input(conform(location, layout))
+        return location if isinstance(location, Csv) else Input(conform(location, layout))
+
+    found = together(spark, *(partial(find, layout) for layout in layouts))
+    opened = {layout.name: each for layout, each in zip(layouts, found, strict=True)}
+    in_csv = [
+        (layout.with_headers(each.headers), str(each.path))
+        for layout, each in zip(layouts, found, strict=True)
+        if isinstance(each, Csv)
+    ]
     if in_csv:
         scans = scan_csv_files(spark, in_csv)
         opened |= {layout.name: _positioned(scans[layout.name], layout) for layout, _ in in_csv}

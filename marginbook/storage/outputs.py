@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marginbook.session import together
 from marginbook.storage.files import Folder, write_parquet
 from marginbook.storage.scratch import scratch_path
 from marginbook.storage.table import StoredTable
@@ -76,17 +75,13 @@ class OutputFolder:
     def csvs(
         self, tables: Mapping[str, Callable[[], DataFrame]], null: str = ""
     ) -> dict[str, DataFrame]:
-        """Build and publish several tables at once, so that small ones leave no executors idle."""
+        """Build and publish several tables as CSV at once, and return what their files hold."""
 
         def build(name: str) -> DataFrame:
             return self.csv(name, tables[name](), null)
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(build), name)
-                for name in tables
-            ]
-        return {name: write.result() for name, write in zip(tables, writes, strict=True)}
+        written = together(self.spark, *(partial(build, name) for name in tables))
+        return dict(zip(tables, written, strict=True))
 
     def parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish ``rows`` as Parquet, and return what the files hold."""
