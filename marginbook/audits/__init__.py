@@ -3,6 +3,7 @@
 from marginbook.audits.accounts import linked_customer_accounts, similar_customer_names
 from marginbook.audits.currency import (
     carried_rate_income,
+    devaluation_loss,
     implied_exchange_rates,
     rate_coverage_audit,
     usd_allocation_leakage,
@@ -19,6 +20,7 @@ from marginbook.audits.exports import (
     collapsed_lines_audit,
     input_column_profile,
     late_postings,
+    ledger_waterfall,
     report_structure_audit,
     subtotal_reconciliation,
 )
@@ -33,11 +35,13 @@ __all__ = [
     "carried_rate_income",
     "collapsed_lines_audit",
     "credit_note_matching",
+    "devaluation_loss",
     "document_number_collisions",
     "implied_exchange_rates",
     "input_column_profile",
     "invoice_number_gaps",
     "late_postings",
+    "ledger_waterfall",
     "linked_customer_accounts",
     "monetary_unit_sample",
     "profit_at_dated_cost",

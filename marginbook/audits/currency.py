@@ -116,6 +116,33 @@ def income_at_carried_rates(ledger: DataFrame, usable_rates: DataFrame, rules: R
     )
 
 
+def month_end_values(
+    lines: DataFrame, usd_invoices: DataFrame, usable_rates: DataFrame, rules: Rules
+) -> DataFrame:
+    """Per month and branch, local takings in dollars on the day of sale and at the month's end.
+
+    Both use the latest usable rate up to their day, and lines before the first one are left out.
+    """
+    calendar = F.broadcast(lookups.rate_calendar(usable_rates).drop("rate_date"))
+    credit = measures.is_credit_note(rules)
+    taken = F.when(credit, -F.col("sales_returns")).otherwise(F.col("sales_amount"))
+    return (
+        lookup(lines.where(measures.has_quantity()), usd_invoices, ["txn_no"], "left_anti")
+        .groupBy("sale_date", "location")
+        .agg(total(taken).cast("double").alias("taken"))
+        .withColumn("month_end", F.last_day("sale_date"))
+        .join(calendar.toDF("sale_date", "sale_rate"), "sale_date")
+        .join(calendar.toDF("month_end", "closing_rate"), "month_end")
+        .groupBy(periods.month_label().alias("sale_month"), "location")
+        .agg(
+            F.sum("taken").alias("local_takings"),
+            F.expr("sum(taken / sale_rate) AS usd_at_sale"),
+            F.expr("sum(taken / closing_rate) AS usd_at_month_end"),
+        )
+        .selectExpr("*", "usd_at_sale - usd_at_month_end AS usd_lost")
+    )
+
+
 def implied_rates(
     lines: DataFrame, usd_invoices: DataFrame, usable_rates: DataFrame, rules: Rules
 ) -> DataFrame:
@@ -167,6 +194,12 @@ def carried_rate_income(spark: SparkSession, source: Source, rules: Rules = STAN
     return income_at_carried_rates(books.income_ledger, books.usable_rates, rules)
 
 
+def devaluation_loss(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
+    """Show the dollars that each branch's local takings lose when held to the month's end."""
+    books = Books(spark, source, rules)
+    return month_end_values(books.lines, books.payments.invoices, books.usable_rates, rules)
+
+
 def implied_exchange_rates(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:

@@ -5,21 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
-from marginbook.functions import bands, cells, periods
+from marginbook.functions import bands, cells, measures, periods
 from marginbook.functions.aggregates import commonest, total, total_where
 from marginbook.operators.columns import as_doubles
+from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import fill_forward
-from marginbook.plans.lines import REPORT_LINE_COLUMNS, typed_report_details
+from marginbook.plans.lines import REPORT_LINE_COLUMNS, judged_rows, typed_report_details
+from marginbook.plans.lookups import listed_rates
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources import layouts
 from marginbook.sources.inputs import Source
 
 PROFILED_INPUTS = (layouts.REPORT_ROWS, layouts.FLAT_SALES, *layouts.LOOKUP_INPUTS)
 
+WATERFALL_STEPS = ("printed", "in_year", "readable", "distinct", "once_per_rate", "with_quantity")
+_TALLY = "struct<row_count: bigint, local_amount: decimal(28, 6)>"
+
 
 def checked_subtotals(report_rows: DataFrame, rules: Rules) -> DataFrame:
     """Each printed subtotal beside the exact sums of the details in its band.
@@ -99,6 +104,49 @@ def collapsed_lines(report_rows: DataFrame, rules: Rules) -> DataFrame:
     return as_doubles(repeated.selectExpr("*", "sales_amount * (copies - 1) AS dropped_amount"))
 
 
+def posting_waterfall(
+    report_rows: DataFrame, lines: DataFrame, rates: DataFrame, rules: Rules
+) -> DataFrame:
+    """The rows and the local amount that are left after each rule between export and ledger.
+
+    ``row_change`` and ``amount_change`` say what the rule took out or, for rates, added.
+    """
+
+    def tally(rows: DataFrame, *stages: Column) -> DataFrame:
+        left = (
+            F.struct(F.count_if(kept), total_where(kept, "sales_amount")).cast(_TALLY)
+            for kept in stages
+        )
+        return rows.agg(F.array(*left).alias("left")).select(F.posexplode("left"))
+
+    everything, in_year = F.lit(True), bands.is_ledger_detail(rules)
+    details = judged_rows(report_rows.where(bands.is_detail()), rules)
+    tallies = [
+        (1, tally(details, everything, in_year, in_year & ~F.col("rejected"))),
+        (4, tally(lines, everything)),
+        (5, tally(lookup(lines, rates, ["sale_date"]), everything, measures.has_quantity())),
+    ]
+    steps = reduce(
+        DataFrame.union,
+        (counts.selectExpr(f"pos + {first} AS step_no", "col.*") for first, counts in tallies),
+    )
+    in_order = Window.orderBy("step_no")
+
+    def change_of(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(in_order)
+
+    return as_doubles(
+        steps.select(
+            "step_no",
+            F.element_at(F.lit(list(WATERFALL_STEPS)), F.col("step_no")).alias("step"),
+            "row_count",
+            "local_amount",
+            change_of("row_count").alias("row_change"),
+            change_of("local_amount").alias("amount_change"),
+        )
+    )
+
+
 def posting_delays(report_rows: DataFrame) -> DataFrame:
     """Printed details of any year, by their month of sale and the months until their posting."""
     posted = F.col("year_text").try_cast("int") * 12 + F.col("period")
@@ -179,6 +227,13 @@ def collapsed_lines_audit(
     return collapsed_lines(Books(spark, source, rules).report_rows, rules)
 
 
+def ledger_waterfall(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
+    """Tie the ledger to the exports: show the rows and money that each rule takes out or adds."""
+    books = Books(spark, source, rules)
+    rates = listed_rates(books.exchange_rates).withColumnRenamed("rate_date", "sale_date")
+    return posting_waterfall(books.report_rows, books.stored_lines, rates, rules)
+
+
 def late_postings(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Test the cut-off: show how much of each month's sales was posted in another month."""
     return posting_delays(Books(spark, source, rules).report_rows)

@@ -133,9 +133,8 @@ def month_end_close(
 ) -> DataFrame:
     """Write the ledger, the quarantine and all standard reports, and return the control totals.
 
-    The ledger is computed once and everything else is drawn from it, so all outputs agree. The
-    control totals are written last and so mark a finished close. Running it again, also after a
-    stop, replaces every output.
+    The ledger is computed once and everything else is drawn from it, so all outputs agree.
+    Running it again, also after a stop, replaces every output.
     """
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
     ledger = materialize(_vetted_ledger(books, folder, strict), "ledger")

@@ -6,53 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.lookup import lookup
-from marginbook.operators.repeats import repeat_rows
 from marginbook.storage.scratch import materialize
 
-# A long text is cut into runs of this many positions, which different tasks work on.
-_POSITIONS_PER_RUN = 512
 
+def _suspect_pieces(texts: DataFrame) -> DataFrame:
+    """The pieces of each text outside which it equals some other text.
 
-def _sharing_a_half(texts: DataFrame) -> DataFrame:
-    """The texts that may have a partner at all.
-
-    One edit leaves either the front or the back half of the shorter text intact. Each text offers
-    both halves, cut once for its own length and once for a partner that is one shorter.
+    A text of n characters is cut into about √n pieces, and one edit changes just one of them. Each
+    text is cut twice: ``full`` for its own length, and as the partner of a text that is one longer,
+    where the piece lacks a character. The ``context`` is a hash of all that lies around a piece.
     """
-    halves = [
-        f"xxhash64({size}, '{side}', {side}(text, shiftright({size}, 1)))"
-        for size in ("length(text)", "length(text) - 1")
-        for side in ("left", "right")
-    ]
-    offered = texts.selectExpr("text", f"explode(array({', '.join(halves)})) AS half")
-    shared = offered.groupBy("half").count().where("count > 1").select("half")
-    return lookup(offered, shared, ["half"], "left_semi").select("text").distinct()
+    pieces = (
+        texts.selectExpr("*", "length(text) AS length")
+        .selectExpr("*", "explode(array(length, length + 1)) AS size")
+        .selectExpr("*", "int(ceil(sqrt(size))) AS width")
+        .selectExpr("*", "explode(sequence(0, size - 1, width)) AS start")
+        .selectExpr("*", "least(width, size - start) - (size - length) AS taken")
+        .selectExpr(
+            "id",
+            "size = length AS full",
+            "substr(text, start + 1, taken) AS piece",
+            "xxhash64(size, start, left(text, start), substr(text, start + taken + 1)) AS context",
+        )
+    )
+    pieces = materialize(pieces, "pieces")
+    shared = pieces.groupBy("context").agg(F.expr("count(*) > 1 AND bool_or(full) AS shared"))
+    return lookup(pieces, shared.where("shared").select("context"), ["context"], "left_semi")
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
-    """All pairs of distinct values of ``text`` that one insertion, deletion or replacement joins.
+    """All pairs of values of ``text`` that one insertion, deletion or replacement joins.
 
-    Two texts differ by a replacement exactly if deleting the same position makes them equal, and
-    by an insertion if deleting some position of one gives the other. Joining on hashes of those
-    deletions therefore yields the wanted pairs and, hash collisions aside, no others. Each pair is
-    verified, and returned once with ``text_a`` before ``text_b``.
+    The texts must be distinct and not empty. Two pieces in the same context differ by a replacement
+    exactly if deleting the same position makes them equal, and by an insertion if deleting some
+    position of one gives the other. Joining on those deletions therefore yields the wanted pairs
+    and, hash collisions aside, no others. Each pair is verified, and is returned once, with
+    ``text_a`` before ``text_b``.
     """
-    candidates = materialize(_sharing_a_half(texts).withColumn("id", F.xxhash64("text")), "texts")
-    positions = repeat_rows(candidates, F.length("text"), "position", _POSITIONS_PER_RUN)
-    deletions = positions.selectExpr(
-        "id",
-        "position",
-        "xxhash64(concat(left(text, int(position - 1)), substr(text, int(position + 1)))) AS rest",
+    texts = texts.select("text", F.xxhash64("text").alias("id"))
+    pieces = materialize(_suspect_pieces(texts), "suspect-pieces")
+    deletions = (
+        pieces.where("full")
+        .selectExpr("*", "explode(sequence(1, length(piece))) AS position")
+        .selectExpr("id", "context", "position", "overlay(piece, '', position, 1) AS piece")
     )
-    deletions = materialize(deletions, "deletions")
-    partners = deletions.withColumnRenamed("id", "partner_id")
-    replaced = deletions.join(partners, ["position", "rest"]).where("id < partner_id")
-    shortened = deletions.join(candidates.selectExpr("id AS rest"), "rest", "left_semi")
+    as_partner = {"id": "partner_id"}
+    replaced = deletions.join(
+        deletions.withColumnsRenamed(as_partner).hint("merge"), ["context", "position", "piece"]
+    )
+    shorter = pieces.where("NOT full").withColumnsRenamed(as_partner)
+    inserted = deletions.join(shorter.hint("merge"), ["context", "piece"])
     return (
-        replaced.select("id", "partner_id")
-        .union(shortened.select("id", "rest").distinct())
-        .join(candidates, "id")
-        .join(candidates.selectExpr("id AS partner_id", "text AS partner"), "partner_id")
+        replaced.where("id <= partner_id")
+        .select("id", "partner_id")
+        .union(inserted.select("id", "partner_id"))
+        .distinct()
+        .join(texts, "id")
+        .join(texts.toDF("partner", "partner_id"), "partner_id")
         .where(F.levenshtein("text", "partner", threshold=1) == 1)
         .selectExpr("least(text, partner) AS text_a", "greatest(text, partner) AS text_b")
         .distinct()

@@ -29,7 +29,9 @@ def repeat_rows(rows: DataFrame, times: Column, name: str, fan_out: int = FAN_OU
     """
     wanted = rows.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
     run_starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(fan_out).cast("long"))
-    runs = wanted.withColumn("_start", F.explode(run_starts)).hint("rebalance")
+    # The number of tasks is fixed, because the runs are small and would be coalesced by their size.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    runs = wanted.withColumn("_start", F.explode(run_starts)).repartition(tasks)
     run_end = F.least(F.col("_start") + (fan_out - 1), F.col("_times"))
     return runs.select(*rows.columns, F.explode(F.sequence("_start", run_end)).alias(name))
 

@@ -92,12 +92,17 @@ def report_details(report_rows: DataFrame, rules: Rules) -> DataFrame:
     return carry_context(mark_headers(report_rows, rules))
 
 
+def judged_rows(report_rows: DataFrame, rules: Rules) -> DataFrame:
+    """Report rows with the typed columns of a sale, and whether they are ``rejected`` as one."""
+    typed = report_rows.withColumns(typed_sale(rules, cells.strict_date))
+    return typed.withColumn("rejected", F.expr(" OR ".join(map(_fails, TYPED_CELLS))))
+
+
 def typed_report_details(report_rows: DataFrame, rules: Rules) -> DataFrame:
     """The readable detail rows with their typed columns; repeats are still there."""
     # Typing comes first so that the shuffle carries numbers, not their text.
-    typed = report_rows.withColumns(typed_sale(rules, cells.strict_date))
-    judged = typed.withColumn("rejected", F.expr(" OR ".join(map(_fails, TYPED_CELLS))))
-    return report_details(judged, rules).where(~F.col("rejected")).drop("rejected")
+    details = report_details(judged_rows(report_rows, rules), rules)
+    return details.where("NOT rejected").drop("rejected")
 
 
 def report_lines(report_rows: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:

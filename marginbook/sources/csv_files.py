@@ -19,7 +19,7 @@ from marginbook.operators.lookup import lookup
 from marginbook.sources import csv_records
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
-from marginbook.storage.scratch import materialize
+from marginbook.storage.scratch import materialize, materialize_apart
 
 CSV_FILE_PATTERN = "*.[cC][sS][vV]{,.gz,.bz2}"
 
@@ -69,12 +69,12 @@ def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) ->
         F.expr("IF(size(cells) = width, NULL, record) AS record"),
         *csv_records.bound_cells("cells", "slots", cell_names),
     )
-    parsed = materialize(parsed, "csv-records", partition_by="input")
-    _refuse_broken_quotes(parsed)
+    by_input = materialize_apart(parsed, "csv-records", "input", layouts)
+    _refuse_broken_quotes(reduce(DataFrame.union, by_input.values()))
 
     scans = {}
     for name, layout in layouts.items():
-        own = parsed.where(F.col("input") == name)
+        own = by_input[name]
         named = own.withColumnsRenamed(dict(zip(cell_names, layout.text_columns, strict=False)))
         columns = ["source_file", "file_no", "line_no", *layout.text_columns]
         scans[name] = CsvScan(
@@ -217,5 +217,6 @@ def _check_headers(
 
 
 def _refuse_broken_quotes(rows: DataFrame) -> None:
-    if broken := rows.where("NOT sound").orderBy("source_file", "line_no").first():
+    place = ["source_file", "line_no"]
+    if broken := rows.where("NOT sound").select(*place).orderBy(*place).first():
         raise InputError(f"{broken.source_file} has broken quotes on line {broken.line_no}")

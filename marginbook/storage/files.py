@@ -48,6 +48,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        """Add a folder unless it is there."""
+        self._fs.mkdirs(self._entry(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Add a small file that readers see either whole or not at all."""
         draft = f"_drafts/{uuid.uuid4().hex}"

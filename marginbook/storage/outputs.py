@@ -51,10 +51,6 @@ class OutputFolder:
         """Where the output of that name lies."""
         return self._folder.child(name)
 
-    def is_complete(self, name: str) -> bool:
-        """Whether Spark has finished writing the output of that name."""
-        return self._folder.exists(f"{name}/_SUCCESS")
-
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make that the output ``name``, and return its path."""
         if not self._folder.exists(name):

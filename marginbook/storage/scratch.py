@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,12 +71,26 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now, once, and return them with their lineage cut.
 
     They are kept as Parquet, so later steps read only the columns they need and choose their
     joins from the true size.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_apart(
+    rows: DataFrame, purpose: str, column: str, values: Iterable[str]
+) -> dict[str, DataFrame]:
+    """Compute ``rows`` once, as one table with a size of its own for each value of ``column``."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark, purpose))
+    rows.write.partitionBy(column).parquet(folder.path)
+    reader = spark.read.schema(rows.drop(column).schema)
+    return {
+        value: reader.parquet(*map(folder.child, folder.names(f"{column}={value}")))
+        for value in values
+    }

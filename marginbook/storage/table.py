@@ -36,6 +36,10 @@ def by_hash(column: str, partitions: int = 16) -> Column:
     return F.pmod(F.xxhash64(column), partitions)
 
 
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 @dataclass(frozen=True)
 class Commit:
     """The state of a table after one change.
@@ -72,13 +76,19 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition = partition.cast("string")
+        self._last = Commit()
 
     def last_commit(self) -> Commit:
-        """The table's current state."""
-        names = self._folder.names("commits/*.json")
-        if not names:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}")))
+        """The table's current state. Commits are numbered without gaps, so none is listed."""
+        version, stride = self._last.version, 1
+        while stride:
+            if self._folder.exists(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._last.version:
+            self._last = Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+        return self._last
 
     def partitions(self) -> list[str]:
         """The partitions that hold committed rows."""
@@ -192,4 +202,4 @@ class StoredTable:
             folders.setdefault(partition, []).append(written)
         progress = (last.batch, last.batch_folder) if batch is None else (batch, written)
         commit = Commit(last.version + 1, *progress, folders)
-        self._folder.create_text(f"commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))

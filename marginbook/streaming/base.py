@@ -10,19 +10,22 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.books import Books
 from marginbook.errors import InputError
-from marginbook.operators.slices import slice_by
+from marginbook.operators.slices import slice_number
 from marginbook.sources.inputs import conform
 from marginbook.sources.layouts import Layout
+from marginbook.storage.files import Folder
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import scratch_scope
 
+# By default Spark would silently skip a file that was written a week before the newest one.
+_LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """A job that keeps tables in ``output`` up to date as Parquet files land.
@@ -72,7 +75,7 @@ class StreamJob(ABC):
             reader = self.books.spark.readStream.schema(layout.schema)
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
-            landed = reader.parquet(landing[layout.name], recursiveFileLookup=True)
+            landed = reader.options(**_LANDING_OPTIONS).parquet(landing[layout.name])
             streams.append(conform(landed, layout))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         absorb = scratch_scope()(self.absorb)
@@ -83,20 +86,28 @@ class StreamJob(ABC):
     def replay(self, deliveries: int) -> DataFrame:
         """Feed the job the history in its books, and return its result.
 
-        The rows land in order of arrival, in several deliveries. The stream stops after each one
-        and starts again from its checkpoint, as a scheduled job does.
+        The rows are staged as several deliveries, which land in order of arrival. The stream stops
+        after each one and starts again from its checkpoint, as a scheduled job does.
         """
+        root = f"replay/{type(self).__name__}"
+        area = Folder(self.books.spark, self.folder.path(root))
         names = [layout.name for layout, _ in self.streams]
-        history = [
-            slice_by(self.books.input(layout).rows, order, deliveries)
-            for layout, order in self.streams
-        ]
-        root = f"landing/{type(self).__name__}"
-        landing = {name: self.folder.path(f"{root}/{name}") for name in names}
-        for number, delivery in enumerate(zip_longest(*history)):
-            for name, rows in zip(names, delivery, strict=True):
-                target = f"{root}/{name}/delivery-{number}"
-                if rows is not None and not self.folder.is_complete(target):
-                    self.folder.parquet(target, rows)
+        for layout, order in self.streams:
+            if not area.exists(f"staged/{layout.name}/_SUCCESS"):
+                rows = self.books.input(layout).rows
+                numbered = rows.withColumn("delivery", slice_number(rows, order, deliveries))
+                writer = numbered.write.partitionBy("delivery")
+                self.folder.publish(f"{root}/staged/{layout.name}", writer.parquet)
+            area.create_folder(f"landing/{layout.name}")
+
+        landing = {name: area.child(f"landing/{name}") for name in names}
+        waiting = set(area.names("staged/*/delivery=*"))
+        for delivery in sorted(waiting, key=lambda name: int(name.removeprefix("delivery="))):
+            for name in names:
+                if area.exists(f"staged/{name}/{delivery}"):
+                    area.rename(f"staged/{name}/{delivery}", f"landing/{name}/{delivery}")
+            self.start(landing).awaitTermination()
+        if not waiting:
+            # An earlier run may have stopped after its last delivery had landed.
             self.start(landing).awaitTermination()
         return self.result()
