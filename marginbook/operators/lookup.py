@@ -15,7 +15,8 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     shuffles otherwise. The null-safe condition also matters for hot keys. Adaptive execution
     splits a skewed partition only when both sides come straight from the join's own shuffle and
     nothing afterwards relies on its partitioning. With plain equality, an aggregate on the same
-    key before or after the join would share that shuffle and rule the split out.
+    key before or after the join would share that shuffle and rule the split out. Two lookups in a
+    row on the same keys do share theirs, so materialize between them where a key may be hot.
     """
     aliases = {key: f"_fact_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -21,6 +21,7 @@ from marginbook.operators.lookup import lookup
 from marginbook.plans.ledger import LOOKED_UP_COLUMNS, Payments, attach_costs
 from marginbook.plans.lookups import cost_entries, register_entries
 from marginbook.rules import Rules
+from marginbook.storage.scratch import materialize
 
 FLAT_MEASURE_COLUMNS = ("invoice_total", "income", "line_income", "gross_profit")
 
@@ -53,27 +54,31 @@ def lenient_costs(product_costs: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _documents(costed_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """One row for each document and register amount, with the document's ``invoice_total``."""
+    amount = F.expr("sales_amount * coalesce(cost_weight, 1)")
+    totals = costed_lines.groupBy("txn_no").agg(complete_total(amount).alias("amount"))
+    # Every register entry repeats the whole document, and so multiplies its total.
+    entries = invoices.groupBy("txn_no").agg(F.sum("usd_weight").alias("entries"))
+    totals = lookup(totals, entries, ["txn_no"]).selectExpr(
+        "txn_no", "amount * coalesce(entries, 1) AS invoice_total"
+    )
+    return lookup(totals, invoices, ["txn_no"])
+
+
 def post_flat_lines(
     lines: DataFrame, payments: Payments, costs: DataFrame, rules: Rules
 ) -> DataFrame:
     """The lenient ledger of distinct sale lines, with each row's ``weight``."""
-    usd_weight = F.coalesce("usd_weight", F.lit(1))
-    cost_weight = F.coalesce("cost_weight", F.lit(1))
     costed = attach_costs(lookup(lines, payments.rates, ["sale_date"]), costs)
-    totals = costed.groupBy("txn_no").agg(
-        complete_total(F.col("sales_amount") * cost_weight).alias("invoice_total")
-    )
-    # Every register entry repeats the whole document, and so multiplies its total.
-    entries = payments.invoices.groupBy("txn_no").agg(F.sum("usd_weight").alias("entries"))
-    totals = lookup(totals, entries, ["txn_no"]).select(
-        "txn_no", (F.col("invoice_total") * F.coalesce("entries", F.lit(1))).alias("invoice_total")
-    )
+    documents = materialize(_documents(costed, payments.invoices), "documents")
+    weight = F.expr("coalesce(usd_weight, 1) * coalesce(cost_weight, 1)")
     valued = (
-        lookup(costed, lookup(totals, payments.invoices, ["txn_no"]), ["txn_no"])
+        lookup(costed, documents, ["txn_no"])
         .withColumns({"currency": measures.paid_currency(), "cost": measures.cost_of_goods(rules)})
         .withColumn("income", measures.document_income(rules))
         .withColumn("line_income", measures.allocated_income())
-        .withColumns({"gross_profit": measures.margin(), "weight": usd_weight * cost_weight})
+        .withColumns({"gross_profit": measures.margin(), "weight": weight})
     )
     return as_doubles(
         valued.select(*lines.columns, *LOOKED_UP_COLUMNS, *FLAT_MEASURE_COLUMNS, "weight")

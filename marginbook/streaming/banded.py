@@ -98,7 +98,7 @@ class LedgerKeeper(StreamJob):
         new_lines = self.lines.insert_new(arrived, lines.REPORT_LINE_COLUMNS, batch_no)
         nearby = self.lines.read(self.lines.partitions_of(new_lines))
         revised = lookup(nearby, new_lines.select("txn_no").distinct(), ["txn_no"], "left_semi")
-        income_ledger = post_income(revised, self._payments, self.rules)
+        income_ledger = post_income(materialize(revised, "revised"), self._payments, self.rules)
         posted = post_profit(income_ledger, self._costs, self.rules)
         self.ledger.upsert(posted, ["txn_no"], batch_no)
 

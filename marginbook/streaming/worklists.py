@@ -98,7 +98,9 @@ class CostWorklist(StreamJob):
         return both.where(~measures.is_labour(self.rules))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        uncosted = materialize(lookup(batch, self._costed, ["product_id"], "left_anti"), "uncosted")
+        facts = [name for name in batch.columns if name != "received_at"]
+        arrived = batch.groupBy(*facts).agg(F.min("received_at").alias("received_at"))
+        uncosted = materialize(lookup(arrived, self._costed, ["product_id"], "left_anti"), "news")
         new_lines = self.seen.admit(uncosted.where("update_id IS NULL"), batch_no)
         sales = new_lines.selectExpr(
             "product_id", "1L AS line_count", "sale_date AS first_sale_date"
