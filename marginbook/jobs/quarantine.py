@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginbook.books import Books
 from marginbook.errors import RejectedLinesError
 from marginbook.plans.lines import rejected_cells
+from marginbook.session import together
 from marginbook.sources.layouts import Layout
 from marginbook.storage.outputs import OutputFolder
 
@@ -23,9 +25,13 @@ def admit_inputs(
         RejectedLinesError: ``strict`` is set and there is a ragged record.
     """
     books.open(*layouts)
-    for layout in layouts:
-        if (ragged := books.input(layout).ragged) is not None:
-            _set_aside(folder, f"quarantine/ragged_{layout.name}", ragged, strict)
+    ragged = {f"quarantine/ragged_{layout.name}": books.input(layout).ragged for layout in layouts}
+    writes = [
+        partial(_set_aside, folder, name, records, strict)
+        for name, records in ragged.items()
+        if records is not None
+    ]
+    together(books.spark, *writes)
 
 
 def quarantine_rejected_lines(books: Books, folder: OutputFolder, strict: bool) -> DataFrame:

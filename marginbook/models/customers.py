@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,7 @@ from marginbook.functions.cells import known
 from marginbook.models.odds import fit_odds, with_probability
 from marginbook.reports.customers import profiles, purchases
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources.inputs import Source
 from marginbook.storage.scratch import materialize
 
@@ -55,7 +57,8 @@ def segments(customers: DataFrame, count: int) -> DataFrame:
         return points.selectExpr("account_no", "1 AS segment", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
     starts = (KMeans(k=count, seed=seed, maxIter=50, tol=0.005) for seed in range(KMEANS_STARTS))
-    model = min((start.fit(vectors) for start in starts), key=lambda fit: fit.summary.trainingCost)
+    fits = together(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     richest_first = sorted(range(len(centres)), key=centres.__getitem__, reverse=True)

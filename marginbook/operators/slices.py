@@ -4,34 +4,24 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
-    """Conditions for up to ``count`` rising ranges of a column; nulls are in the first."""
-    texts = None
-    if count > 1:
-        quantiles = F.percentile_approx(column, [step / count for step in range(1, count)], 1000)
-        # The cuts travel as text so that timestamps meet no time zone on the way.
-        texts = rows.select(quantiles.cast("array<string>")).first()[0]
-    if not texts:
-        return [F.lit(True)]
-    value = F.col(column)
-    cuts = [F.lit(text).cast(rows.schema[column].dataType) for text in dict.fromkeys(texts)]
-    between = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [value.isNull() | (value <= cuts[0]), *between, value > cuts[-1]]
-
-
 def slice_by(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Up to ``count`` slices of similar size, in rising order of a column.
+    """Up to ``count`` slices of similar size, in rising order of a column; nulls come first.
 
     Rows with the same value stay together, and each slice is a range filter on the scan.
     """
-    return [rows.where(in_range) for in_range in _ranges(rows, column, count)]
-
-
-def slice_number(rows: DataFrame, column: str, count: int) -> Column:
-    """The number, from 0, of the slice that each of ``rows`` would be in."""
-    ranges = _ranges(rows, column, count)
-    return F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(ranges)))
+    if count < 2:
+        return [rows]
+    quantiles = F.percentile_approx(column, [step / count for step in range(1, count)], 1000)
+    # The cuts travel as text so that timestamps meet no time zone on the way.
+    texts = rows.select(quantiles.cast("array<string>")).first()[0]
+    if not texts:
+        return [rows]
+    value = F.col(column)
+    cuts = [F.lit(text).cast(rows.schema[column].dataType) for text in dict.fromkeys(texts)]
+    first, last = value.isNull() | (value <= cuts[0]), value > cuts[-1]
+    between = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
+    return [rows.where(in_range) for in_range in (first, *between, last)]

@@ -54,14 +54,14 @@ def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) ->
     """
     layouts = {layout.name: layout for layout, _ in inputs}
     texts = {layout.name: _read_lines(spark, layout.name, path) for layout, path in inputs}
-    records = _join_broken_records(_numbered_lines(reduce(DataFrame.union, texts.values())))
-    headers = _read_headers(records.where("is_header"), layouts)
+    header_records, records = _records(_numbered_lines(reduce(DataFrame.union, texts.values())))
+    headers = _read_headers(header_records, layouts)
     _check_headers(headers, layouts, {name: len(text.inputFiles()) for name, text in texts.items()})
 
     widest = max(len(layout.headers) for layout in layouts.values())
     cell_names = [f"cell_{index}" for index in range(widest)]
     bindings = headers.select("input", "file_no", "width", "slots")
-    body = lookup(records.where("NOT is_header"), bindings, ["input", "file_no"])
+    body = lookup(records, bindings, ["input", "file_no"])
     parsed = body.withColumn("cells", csv_records.split_cells(F.col("record"))).select(
         *_FILE,
         "line_no",
@@ -167,20 +167,24 @@ def _broken_record_lines(lines: DataFrame) -> DataFrame:
     return members.select("input", "file_no", "line_no", "start_no")
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Turn lines into records, skipping the empty lines between them."""
+def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn lines into header records and other records, skipping the empty lines between them."""
     tagged = lookup(lines, _broken_record_lines(lines), ["input", "file_no", "line_no"])
+    is_special = F.expr("is_header OR start_no IS NOT NULL")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    rejoined = (
-        tagged.where("start_no IS NOT NULL")
-        .groupBy(*_FILE, "start_no")
+    special = (
+        tagged.where(is_special)
+        .groupBy(*_FILE, F.coalesce("start_no", "line_no").alias("line_no"))
         .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("line"))
-        .withColumnRenamed("start_no", "line_no")
     )
-    whole = tagged.where("start_no IS NULL AND NOT blank").select(*rejoined.columns)
+    special = materialize(special, "csv-rejoined")
+
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.union(rejoined).select(*_FILE, "line_no", "is_header", record.alias("record"))
+    columns = [*_FILE, "line_no", record.alias("record")]
+    whole = tagged.where(~is_special & ~F.col("blank")).select(*columns)
+    rejoined = special.where("NOT is_header").select(*columns)
+    return special.where("is_header").select(*columns), whole.union(rejoined)
 
 
 def _read_headers(header_records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:

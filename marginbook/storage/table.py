@@ -110,9 +110,12 @@ class StoredTable:
             self.compact()
             self._commit(rows, (), batch)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
+    ) -> None:
         """Make each of ``partitions`` hold just those of ``rows`` that belong to it."""
-        self._commit(rows.where(self._partition.isin(list(partitions))), partitions, None)
+        if not self._has_applied(batch):
+            self._commit(rows.where(self._partition.isin(list(partitions))), partitions, batch)
 
     def merge(
         self,

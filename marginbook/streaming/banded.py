@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions.aggregates import total
 from marginbook.functions.bands import CONTEXT_COLUMNS
-from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import last_known
 from marginbook.plans import lines, schemas
 from marginbook.plans.ledger import Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources.inputs import Source
-from marginbook.sources.layouts import REPORT_ROWS
+from marginbook.sources.layouts import LOOKUP_INPUTS, REPORT_ROWS
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import by_range
 from marginbook.streaming.base import StreamJob
@@ -86,21 +88,29 @@ class LedgerKeeper(StreamJob):
             "quarantine/rejected_arrivals", REJECTED_CELL, by_range("export_id", _EXPORT_BITS)
         )
         # The lookups are fixed, so they are reduced once and not in every batch.
-        self._payments = Payments(
-            materialize(books.payments.invoices, "invoices"),
-            materialize(books.payments.rates, "rates"),
+        books.open(*LOOKUP_INPUTS)
+        lists = (books.payments.invoices, books.payments.rates, books.costs)
+        *payments, self._costs = together(
+            books.spark, *(partial(materialize, rows, "lookup") for rows in lists)
         )
-        self._costs = materialize(books.costs, "costs")
+        self._payments = Payments(*payments)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self.rejected.append(lines.rejected_cells(batch, self.rules), batch_no)
-        arrived = lines.report_lines(batch, self.rules)
-        new_lines = self.lines.insert_new(arrived, lines.REPORT_LINE_COLUMNS, batch_no)
-        nearby = self.lines.read(self.lines.partitions_of(new_lines))
-        revised = lookup(nearby, new_lines.select("txn_no").distinct(), ["txn_no"], "left_semi")
-        income_ledger = post_income(materialize(revised, "revised"), self._payments, self.rules)
+        def store_lines() -> DataFrame:
+            arrived = lines.report_lines(batch, self.rules)
+            return self.lines.insert_new(arrived, lines.REPORT_LINE_COLUMNS, batch_no)
+
+        def quarantine() -> None:
+            self.rejected.append(lines.rejected_cells(batch, self.rules), batch_no)
+
+        new_lines, _ = together(batch.sparkSession, store_lines, quarantine)
+        documents = materialize(new_lines.select("txn_no").distinct(), "revised-documents")
+        touched = self.ledger.partitions_of(documents)
+        revised = self.lines.read(touched).join(documents, "txn_no", "left_semi")
+        income_ledger = post_income(revised, self._payments, self.rules)
         posted = post_profit(income_ledger, self._costs, self.rules)
-        self.ledger.upsert(posted, ["txn_no"], batch_no)
+        unchanged = self.ledger.read(touched).join(documents, "txn_no", "left_anti")
+        self.ledger.replace(unchanged.unionByName(posted), touched, batch_no)
 
     def result(self) -> DataFrame:
         return (

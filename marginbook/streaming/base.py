@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.books import Books
 from marginbook.errors import InputError
-from marginbook.operators.slices import slice_number
+from marginbook.operators.slices import slice_by
+from marginbook.session import together
 from marginbook.sources.inputs import conform
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
@@ -27,6 +29,14 @@ from marginbook.storage.scratch import scratch_scope
 _LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+def _stage(slices: list[DataFrame], path: str) -> None:
+    """Write each slice as a numbered delivery, and then mark the whole set as complete."""
+    spark = slices[0].sparkSession
+    writes = (partial(rows.write.parquet, f"{path}/delivery={n}") for n, rows in enumerate(slices))
+    together(spark, *writes)
+    Folder(spark, path).create_text("_SUCCESS", "")
+
+
 class StreamJob(ABC):
     """A job that keeps tables in ``output`` up to date as Parquet files land.
 
@@ -94,10 +104,8 @@ class StreamJob(ABC):
         names = [layout.name for layout, _ in self.streams]
         for layout, order in self.streams:
             if not area.exists(f"staged/{layout.name}/_SUCCESS"):
-                rows = self.books.input(layout).rows
-                numbered = rows.withColumn("delivery", slice_number(rows, order, deliveries))
-                writer = numbered.write.partitionBy("delivery")
-                self.folder.publish(f"{root}/staged/{layout.name}", writer.parquet)
+                slices = slice_by(self.books.input(layout).rows, order, deliveries)
+                self.folder.publish(f"{root}/staged/{layout.name}", partial(_stage, slices))
             area.create_folder(f"landing/{layout.name}")
 
         landing = {name: area.child(f"landing/{name}") for name in names}

@@ -14,6 +14,7 @@ from marginbook.plans import schemas
 from marginbook.plans.lines import FLAT_LINE_COLUMNS, typed_flat_sales
 from marginbook.plans.lookups import with_usable_rate
 from marginbook.rules import STANDARD, Rules
+from marginbook.session import together
 from marginbook.sources.inputs import Source
 from marginbook.sources.layouts import FLAT_SALES
 from marginbook.storage.outputs import OutputFolder
@@ -88,7 +89,7 @@ class TakingsCounter(StreamJob):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         new_lines = self.seen.admit(batch, batch_no)
         late = F.datediff(F.to_date("first_received_at"), "sale_date") > self.open_days
-        self.set_aside.append(new_lines.where(late | F.col("sale_date").isNull()), batch_no)
+        set_aside = new_lines.where(late | F.col("sale_date").isNull())
         additions = (
             new_lines.where(known("sale_date"))
             .groupBy("sale_date", "location")
@@ -99,7 +100,11 @@ class TakingsCounter(StreamJob):
                 total_where(late, "sales_amount").alias("late_amount"),
             )
         )
-        self.takings.accumulate(additions, self._added_up, batch_no)
+        together(
+            batch.sparkSession,
+            lambda: self.set_aside.append(set_aside, batch_no),
+            lambda: self.takings.accumulate(additions, self._added_up, batch_no),
+        )
 
     def _added_up(self, takings: DataFrame) -> DataFrame:
         figures = ("line_count", "local_amount", "late_lines", "late_amount")

@@ -95,6 +95,48 @@ def test_written_csv_reads_back_exactly(spark, tmp_path, null):
     assert sorted(rows_of(written), key=repr) == sorted(rows, key=repr)
 
 
+def _read_by_hand(text: str) -> list[list[str]] | None:
+    """The records of CSV text, read one character at a time; None if its quotes are broken."""
+    records, cells, cell, state = [], [], "", "start"
+    for index, char in enumerate(f"{text}\n"):
+        if state == "quoted":
+            state, cell = ("closed", cell) if char == '"' else ("quoted", cell + char)
+        elif char == '"':
+            if state == "plain":
+                return None
+            state, cell = "quoted", cell + '"' * (state == "closed")
+        elif char in ",\n":
+            if char == "," or cells or state != "start":
+                cells.append(cell)
+            if char == "\n" and cells:
+                records, cells = [*records, cells], []
+            state, cell = "start", ""
+        elif text[index : index + 2] != "\r\n":
+            if state == "closed":
+                return None
+            state, cell = "plain", cell + char
+    return None if state == "quoted" else records
+
+
+def test_delivered_files_are_read_as_by_hand(spark, tmp_path):
+    draw = random.Random(5)
+    cells = ["", "a", "NA", '""', '"NA"', '"a,b"', '""""', '"x\n\ny"', '"\r\n"', "\r", " ", "\\"]
+    texts, expected = [], []
+    for file_id in range(1, 200):
+        widths = draw.choices([12, 12, 12, 11, 13, 1, 0], k=draw.randrange(6))
+        lines = [REPORT_HEADER, *(",".join(draw.choices(cells, k=width)) for width in widths)]
+        text = draw.choice(["\n", "\r\n"]).join(lines)
+        cut = draw.randrange(len(REPORT_HEADER), len(text) + 1)
+        texts.append(draw.choice([text, text, text[:cut], f'{text[:cut]}"{text[cut:]}']))
+        for record_no, record in enumerate(_read_by_hand(texts[-1]) or []):
+            if record_no and len(record) == 12:
+                values = (None if cell in ("", "NA") else cell for cell in record)
+                expected.append((file_id, record_no, *values))
+    source = samples.write_inputs(tmp_path, csv_exports=[delivered(text) for text in texts])
+    assert len(expected) > 100
+    assert_rows(jobs.scan_sales_report(spark, source), expected)
+
+
 def test_intake_tells_the_kinds_of_file_apart(spark, tmp_path):
     flat_header = "Date,Transaction.Number,LOCATION,sales_amount,Sales Returns,Product id"
     flat = f"{flat_header}\n1,2,3,4,5,6\n1\n"
