@@ -77,7 +77,7 @@ def dated_profit(ledger: DataFrame, history: DataFrame, rules: Rules) -> DataFra
 def rule_set_comparison(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Value the report's lines by the rules of both ledgers, and compare them by branch."""
     books = Books(spark, source, rules)
-    return compared_ledgers(books.ledger, books.post_leniently(books.stored_lines))
+    return compared_ledgers(books.profit_ledger, books.post_leniently(books.stored_lines))
 
 
 def booked_cost_variance(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
@@ -90,4 +90,5 @@ def booked_cost_variance(spark: SparkSession, source: Source, rules: Rules = STA
 def profit_at_dated_cost(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Compare ledger profit with profit at the cost of the day, taken per line and per unit."""
     books = Books(spark, source, rules)
-    return dated_profit(books.ledger, cost_periods(books.product_costs, books.cost_updates), rules)
+    history = cost_periods(books.product_costs, books.cost_updates)
+    return dated_profit(books.profit_ledger, history, rules)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.errors import InputError
 from marginbook.plans import lines, lookups
 from marginbook.plans.flat_ledger import lenient_costs, lenient_payments, post_flat_lines
-from marginbook.plans.ledger import Payments, post_income, post_profit
+from marginbook.plans.ledger import LEDGER_COLUMNS, Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources import layouts
@@ -40,6 +42,11 @@ class Books:
         self.open(layout)
         return self._opened[layout.name]
 
+    def require_arrival_times(self, layout: Layout) -> None:
+        """Fail unless an input says when its rows arrived, which most jobs do not need to know."""
+        if not self.input(layout).timed:
+            raise InputError(f"this job needs the column {layout.arrival!r} in {layout.name}")
+
     @property
     def report_rows(self) -> DataFrame:
         """The banded sales report, one row per printed line."""
@@ -105,8 +112,16 @@ class Books:
 
     @cached_property
     def stored_lines(self) -> DataFrame:
-        """The same lines, computed on first use, for jobs that read them more than once."""
-        return materialize(self.lines, "report-lines")
+        """The same lines, computed on first use, for jobs that read them more than once.
+
+        The account and product names are left out: they are half the bytes and enter no figure.
+        """
+        return materialize(self.lines.drop("account_name", "product_name"), "report-lines")
+
+    @cached_property
+    def named_lines(self) -> DataFrame:
+        """The stored lines with their account and product names."""
+        return materialize(self.lines, "named-report-lines")
 
     @cached_property
     def flat_lines(self) -> DataFrame:
@@ -114,18 +129,24 @@ class Books:
         return lines.flat_lines(self.flat_sales, self.rules)
 
     @cached_property
-    def income_ledger(self) -> DataFrame:
-        """The ledger of the banded report without cost and profit."""
-        self.open(layouts.REPORT_ROWS, layouts.USD_REGISTER, layouts.EXCHANGE_RATES)
-        stored, payments = together(self.spark, lambda: self.stored_lines, lambda: self.payments)
-        return post_income(stored, payments, self.rules)
+    def ledger(self) -> DataFrame:
+        """The whole ledger of the banded report."""
+        self.open(*layouts.LEDGER_INPUTS)
+        income_ledger = self._post_income(lambda: self.named_lines)
+        return post_profit(income_ledger, self.costs, self.rules).select(*LEDGER_COLUMNS)
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        """The ledger of the banded report."""
+    def profit_ledger(self) -> DataFrame:
+        """The ledger without names, which is all that reports on profit need."""
         self.open(*layouts.LEDGER_INPUTS)
         return post_profit(self.income_ledger, self.costs, self.rules)
 
+    @cached_property
+    def income_ledger(self) -> DataFrame:
+        """The ledger without names, cost and profit, which is all that reports on income need."""
+        self.open(layouts.REPORT_ROWS, layouts.USD_REGISTER, layouts.EXCHANGE_RATES)
+        return self._post_income(lambda: self.stored_lines)
+
     @cached_property
     def flat_ledger(self) -> DataFrame:
         """The ledger of the flat lines, with each row's ``weight``."""
@@ -137,3 +158,7 @@ class Books:
         payments = lenient_payments(self.usd_register, self.exchange_rates, self.rules)
         costs = lenient_costs(self.product_costs, self.rules)
         return post_flat_lines(sale_lines, payments, costs, self.rules)
+
+    def _post_income(self, store_lines: Callable[[], DataFrame]) -> DataFrame:
+        stored, payments = together(self.spark, store_lines, lambda: self.payments)
+        return post_income(stored, payments, self.rules)

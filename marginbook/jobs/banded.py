@@ -80,7 +80,7 @@ def invoice_totals(spark: SparkSession, source: Source, rules: Rules = STANDARD)
 def enrich_sale_lines(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show every clean line with its dollar invoice, rate, listed cost and invoice total."""
     books = Books(spark, source, rules)
-    paid = attach_payments(books.stored_lines, books.payments, local_totals=True)
+    paid = attach_payments(books.named_lines, books.payments, local_totals=True)
     enriched = attach_costs(paid, books.costs)
     return as_doubles(enriched.select(*REPORT_LINE_COLUMNS, *LOOKED_UP_COLUMNS, "invoice_total"))
 
@@ -120,7 +120,7 @@ def missing_costs_export(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Write the products that were sold without a known cost, for procurement to price."""
-    uncosted = products.uncosted(Books(spark, source, rules).ledger)
+    uncosted = products.uncosted(Books(spark, source, rules).profit_ledger)
     return OutputFolder(spark, output).csv("missing_costs", uncosted)
 
 

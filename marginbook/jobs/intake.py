@@ -15,7 +15,7 @@ from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.slices import slice_by
 from marginbook.plans import lines
-from marginbook.plans.ledger import post_income, post_profit
+from marginbook.plans.ledger import LEDGER_COLUMNS, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.deliveries import LOADABLE, Deliveries, read_deliveries
@@ -98,7 +98,7 @@ def post_files(csv_exports: DataFrame, books: Books, folder: OutputFolder, load:
     )
     clean = materialize(lines.report_lines(rows, rules, scope), "file-lines")
     income_ledger = post_income(clean, books.payments, rules, scope)
-    ledger = post_profit(income_ledger, books.costs, rules, scope)
+    ledger = post_profit(income_ledger, books.costs, rules).select(*scope, *LEDGER_COLUMNS)
 
     quarantines = {
         "rejected_lines": rejected,

@@ -20,7 +20,6 @@ from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import number_rows
-from marginbook.plans.ledger import attach_costs, with_profit
 from marginbook.plans.lookups import with_usable_rate
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
@@ -111,16 +110,15 @@ def unusual_invoice_ranking(
 ) -> DataFrame:
     """Rank all invoices for review by their price, margin, quantity, rate, seller and returns."""
     books = Books(spark, source, rules)
-    invoiced = books.income_ledger.where(measures.is_invoice(rules))
-    costed = with_profit(attach_costs(invoiced, books.costs), rules)
+    invoiced = books.profit_ledger.where(measures.is_invoice(rules))
     is_priced = F.expr("line_income > 0 AND quantity > 0")
-    lines = as_doubles(with_usable_rate(costed, books.usable_rates)).withColumns(
+    lines = as_doubles(with_usable_rate(invoiced, books.usable_rates)).withColumns(
         {
             "category": measures.product_category(),
             "unit_price": F.when(is_priced, F.expr("line_income / quantity")),
             "implied_rate": measures.implied_rate(rules),
         }
     )
-    lines = materialize(lines.drop("account_name", "product_name"), "invoice-lines")
+    lines = materialize(lines, "invoice-lines")
     invoices = invoice_signals(lines, matched_returns(books.stored_lines, rules))
     return ranked_by_surprise(materialize(invoices, "signals"))

@@ -115,7 +115,8 @@ def missing_cost_estimates(
     Products with a known cost are estimated too, which shows how far the estimates can be trusted.
     """
     books = Books(spark, source, rules)
-    lines = materialize(lines_with_booked_cost(books.report_rows, rules), "booked-lines")
+    booked_lines = lines_with_booked_cost(books.report_rows, rules)
+    lines = materialize(booked_lines.drop("account_name", "product_name"), "booked-lines")
     goods = priced_goods(post_income(lines, books.payments, rules), books.costs, rules)
     estimates = materialize(estimated_costs(goods), "estimates")
     missing = estimates.where("known_cost IS NULL").selectExpr(

@@ -125,8 +125,10 @@ def _largest_baskets(large_members: DataFrame, count: int) -> DataFrame:
 
 
 def _shared_baskets(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count the baskets that two items share. A large basket is spread over tasks in tiles."""
-    tiled = members.withColumn("tiles", F.ceil(F.col("size") / tile_size))
+    """Count the baskets that two items share. What is left of a large one is paired in tiles."""
+    left_over = members.where(F.col("size") > tile_size).groupBy("basket")
+    tiles = left_over.agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = lookup(members, tiles, ["basket"]).fillna({"tiles": 1})
     visitors = tiled.selectExpr(
         "basket", "item AS item_a", "explode(sequence(0L, tiles - 1)) AS tile"
     )

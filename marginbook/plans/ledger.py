@@ -86,9 +86,6 @@ def post_income(
     return as_doubles(valued.where(measures.has_quantity()))
 
 
-def post_profit(
-    income_ledger: DataFrame, costs: DataFrame, rules: Rules, scope: Sequence[str] = ()
-) -> DataFrame:
+def post_profit(income_ledger: DataFrame, costs: DataFrame, rules: Rules) -> DataFrame:
     """Complete the ledger with cost and profit; ``costs`` has one row per product."""
-    ledger = with_profit(attach_costs(income_ledger, as_doubles(costs)), rules)
-    return ledger.select(*scope, *LEDGER_COLUMNS)
+    return with_profit(attach_costs(income_ledger, as_doubles(costs)), rules)

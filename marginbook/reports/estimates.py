@@ -13,6 +13,7 @@ from marginbook.functions.cells import known
 from marginbook.plans.lines import typed_flat_sales
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
+from marginbook.sources.layouts import FLAT_SALES
 from marginbook.storage.outputs import OutputFolder
 
 # A theta sketch of 2**14 hashes is exact up to that count and has a standard error of 0.8% beyond.
@@ -97,4 +98,6 @@ def approx_invoice_quantiles(
 
 def approx_best_sellers(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Spot each month's most often sold products in the raw rows, in memory of a fixed size."""
-    return best_sellers(Books(spark, source, rules).flat_sales)
+    books = Books(spark, source, rules)
+    books.require_arrival_times(FLAT_SALES)
+    return best_sellers(books.flat_sales)

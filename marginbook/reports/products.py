@@ -106,9 +106,9 @@ def top_products_by_location(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, count: int = 10
 ) -> DataFrame:
     """List the most profitable products of each branch in each month."""
-    return most_profitable(Books(spark, source, rules).ledger, count)
+    return most_profitable(Books(spark, source, rules).profit_ledger, count)
 
 
 def below_cost_sales(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show who sold what below its cost once quantity is counted, and how much that lost."""
-    return sold_below_cost(Books(spark, source, rules).ledger, rules)
+    return sold_below_cost(Books(spark, source, rules).profit_ledger, rules)

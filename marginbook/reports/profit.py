@@ -92,12 +92,12 @@ def gross_profit_by_location(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:
     """Show which branches earned the most gross profit."""
-    return by_location(Books(spark, source, rules).ledger)
+    return by_location(Books(spark, source, rules).profit_ledger)
 
 
 def profit_cube(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Break income and profit down by month, branch, category and currency, with all subtotals."""
-    return cube(Books(spark, source, rules).ledger)
+    return cube(Books(spark, source, rules).profit_ledger)
 
 
 def vat_summary(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:

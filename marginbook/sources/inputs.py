@@ -43,9 +43,16 @@ Source = str | PathLike | Mapping[str, Location]
 
 @dataclass(frozen=True)
 class Input:
-    """An opened input: its rows and, for CSV, the ragged records that were set aside."""
+    """An opened input.
+
+    Attributes:
+        rows: Its rows, in the columns of its layout.
+        timed: Whether it says when each row arrived; otherwise that column is null.
+        ragged: For CSV, the records that were set aside for having too few or too many cells.
+    """
 
     rows: DataFrame
+    timed: bool = False
     ragged: DataFrame | None = None
 
 
@@ -58,7 +65,9 @@ def open_inputs(spark: SparkSession, source: Source, layouts: Sequence[Layout])
 
     def find(layout: Layout) -> Input | Csv:
         location = _locate(spark, source, layout.name)
-        return location if isinstance(location, Csv) else Input(conform(location, layout))
+        if isinstance(location, Csv):
+            return location
+        return Input(conform(location, layout), timed=layout.arrival in location.columns)
 
     found = together(spark, *(partial(find, layout) for layout in layouts))
     opened = {layout.name: each for layout, each in zip(layouts, found, strict=True)}
@@ -116,4 +125,4 @@ def _positioned(scan: CsvScan, layout: Layout) -> Input:
         order = {layout.position: F.shiftleft(file_no - 1, _LINE_BITS) + line_no}
     else:
         order = {}
-    return Input(conform(scan.rows.withColumns(order), layout), scan.ragged)
+    return Input(conform(scan.rows.withColumns(order), layout), ragged=scan.ragged)

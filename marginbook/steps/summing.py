@@ -24,7 +24,8 @@ def total_income(spark: SparkSession, source: Source, rules: Rules = STANDARD) -
 
 def total_gross_profit(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Total the ledger's gross profit."""
-    return Books(spark, source, rules).ledger.agg(total("real_gross_profit").alias("gross_profit"))
+    ledger = Books(spark, source, rules).profit_ledger
+    return ledger.agg(total("real_gross_profit").alias("gross_profit"))
 
 
 def line_count_by_location(
@@ -54,7 +55,7 @@ def sort_by_measure(spark: SparkSession, source: Source, rules: Rules = STANDARD
 
 def sort_by_key(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """List the branches' gross profit in the order of their codes."""
-    branches = profit.branch_totals(Books(spark, source, rules).ledger)
+    branches = profit.branch_totals(Books(spark, source, rules).profit_ledger)
     numbered = number_rows(branches, ["location"], "position")
     return numbered.select("position", *branches.columns).orderBy("position")
 
@@ -63,7 +64,7 @@ def missing_cost_by_product(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:
     """Count each product's ledger lines without a cost, and write nothing."""
-    return products.uncosted(Books(spark, source, rules).ledger)
+    return products.uncosted(Books(spark, source, rules).profit_ledger)
 
 
 def write_missing_costs_csv(

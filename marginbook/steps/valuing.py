@@ -111,4 +111,4 @@ def drop_zero_quantity(spark: SparkSession, source: Source, rules: Rules = STAND
 
 def filter_missing_cost(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
     """Show the ledger lines without a cost, and the income whose profit is therefore unknown."""
-    return _show(Books(spark, source, rules).ledger.where("cost IS NULL"), "line_income")
+    return _show(Books(spark, source, rules).profit_ledger.where("cost IS NULL"), "line_income")

@@ -61,7 +61,7 @@ class StoredTable:
     """The table at ``path``, which is empty until its first change.
 
     A change may name the stream ``batch`` that it comes from. It is then skipped if that batch
-    was applied before, which makes a replay after a crash harmless.
+    was the last one applied, which makes a replay after a crash harmless.
 
     Args:
         spark: The session.
@@ -140,14 +140,14 @@ class StoredTable:
 
         self.merge(changes, combine, batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that share a key with one of them."""
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             replaced_keys = changes.select(*keys).distinct()
             return lookup(stored, replaced_keys, keys, "left_anti").unionByName(changes)
 
-        self.merge(rows, combine, batch)
+        self.merge(rows, combine)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """Add those of ``rows`` whose key is not stored yet, and return them.
@@ -180,7 +180,13 @@ class StoredTable:
         return [self._folder.child(f"data/{name}") for name in unused]
 
     def _has_applied(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self.last_commit().batch
+        applied = self.last_commit().batch
+        if batch is not None and batch < applied:
+            raise RuntimeError(
+                f"{self._folder.path} is at batch {applied}, but the stream offers batch {batch}; "
+                "its checkpoint was lost or belongs to another table"
+            )
+        return batch == applied
 
     def _partitions_in(self, data_folder: str) -> list[str]:
         entries = self._folder.names(f"data/{data_folder}/part=*")

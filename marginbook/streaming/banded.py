@@ -12,7 +12,7 @@ from marginbook.functions.aggregates import total
 from marginbook.functions.bands import CONTEXT_COLUMNS
 from marginbook.operators.ordered import last_known
 from marginbook.plans import lines, schemas
-from marginbook.plans.ledger import Payments, post_income, post_profit
+from marginbook.plans.ledger import LEDGER_COLUMNS, Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.inputs import Source
@@ -108,7 +108,7 @@ class LedgerKeeper(StreamJob):
         touched = self.ledger.partitions_of(documents)
         revised = self.lines.read(touched).join(documents, "txn_no", "left_semi")
         income_ledger = post_income(revised, self._payments, self.rules)
-        posted = post_profit(income_ledger, self._costs, self.rules)
+        posted = post_profit(income_ledger, self._costs, self.rules).select(*LEDGER_COLUMNS)
         unchanged = self.ledger.read(touched).join(documents, "txn_no", "left_anti")
         self.ledger.replace(unchanged.unionByName(posted), touched, batch_no)
 

@@ -97,12 +97,15 @@ class StreamJob(ABC):
         """Feed the job the history in its books, and return its result.
 
         The rows are staged as several deliveries, which land in order of arrival. The stream stops
-        after each one and starts again from its checkpoint, as a scheduled job does.
+        after each one and starts again from its checkpoint, as a scheduled job does. An output
+        folder is staged once; a later replay on it only finishes what is left.
         """
         root = f"replay/{type(self).__name__}"
         area = Folder(self.books.spark, self.folder.path(root))
         names = [layout.name for layout, _ in self.streams]
         for layout, order in self.streams:
+            if order == layout.arrival:
+                self.books.require_arrival_times(layout)
             if not area.exists(f"staged/{layout.name}/_SUCCESS"):
                 slices = slice_by(self.books.input(layout).rows, order, deliveries)
                 self.folder.publish(f"{root}/staged/{layout.name}", partial(_stage, slices))

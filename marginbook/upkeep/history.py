@@ -16,6 +16,7 @@ from marginbook.plans import schemas
 from marginbook.plans.lines import combined_lines
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
+from marginbook.sources.layouts import USD_REGISTER
 from marginbook.storage.outputs import OutputFolder
 
 MONTHLY_LEDGER = f"{schemas.LEDGER}, sale_month string"
@@ -141,6 +142,7 @@ def late_register_restatement(
 ) -> DataFrame:
     """Record an adjustment for each sale that was closed before its dollar entry arrived."""
     books = Books(spark, source, rules)
+    books.require_arrival_times(USD_REGISTER)
     table = OutputFolder(spark, output).table("adjustments", ADJUSTMENTS, F.col("sale_month"))
     adjustments = late_entry_adjustments(books.income_ledger, books.register, rules)
     table.upsert(adjustments, ["txn_no", "sale_month"])

@@ -6,6 +6,8 @@ import csv
 from pathlib import Path
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
 from marginbook import Books, RejectedLinesError, Rules, jobs
 from marginbook.cli import JOBS, build_parser, main
@@ -152,6 +154,37 @@ def test_the_flat_rules_repeat_lines_for_conflicts(conflicting_books):
     )
 
 
+def test_the_flat_close_prints_na_and_counts_merged_rows_twice(spark, tmp_path):
+    labour, unknown = sale(10_001, product_id="LAB/1"), sale(10_002, "50", location_code=None)
+    source = samples.write_inputs(
+        tmp_path / "in",
+        flat_sales=[labour, unknown, unknown],
+        exchange_rates=[rate("2 Nov 20", "10")],
+        product_costs=[cost("LAB/1", "1"), cost("LAB/1", "2")],
+    )
+    branches = jobs.flat_month_end_close(spark, source, output=str(tmp_path))
+    assert_rows(branches, [("HQ", 20.0, 1, 10.0), (None, 5.0, 1, 5.0)])
+    assert_rows(_written(tmp_path / "flat_ledger", "location", "cost"), [("HQ", 0.0), ("NA", "NA")])
+    assert _written(tmp_path / "duplicate_rows", "amount_text") == [("50",)]
+    assert _written(tmp_path / "flat_missing_costs", "product_id", "line_count") == [("HWR/1", "1")]
+    documents = _written(tmp_path / "reports/transactions_by_currency", "document_count")
+    assert documents == [("2",)]
+
+
+@given(st.dictionaries(st.integers(10_000, 10_020), st.lists(st.integers(-500, 500), min_size=1)))
+@example({10_000: [10, 20, -30], 10_001: [7, 7, 1]})
+def test_the_shares_of_a_dollar_invoice_add_up_to_its_net_amount(spark, tmp_path_factory, invoices):
+    rows = [sale(number, f"{cents / 100:.2f}") for number in invoices for cents in invoices[number]]
+    source = samples.write_inputs(
+        tmp_path_factory.mktemp("shares"),
+        report_rows=export(1, *rows),
+        usd_register=[entry(number, "114.5") for number in invoices],
+    )
+    posted = Books(spark, source).income_ledger.groupBy("txn_no").sum("line_income")
+    expected = [(number, 100.0 if sum(set(cents)) else None) for number, cents in invoices.items()]
+    assert_rows(posted, expected)
+
+
 def test_every_job_can_be_named_on_the_command_line():
     parser = build_parser()
     assert all(parser.parse_args([name]).command == name for name in JOBS)

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from marginbook import Books, Csv, InputError, jobs
+from marginbook import Books, Csv, InputError, jobs, reports
 from marginbook.sources.csv_files import scan_csv_files
 from marginbook.sources.layouts import PRODUCT_COSTS
 from marginbook.storage.outputs import OutputFolder
@@ -86,6 +86,13 @@ def test_absent_inputs_and_columns_are_named(spark, tmp_path):
             jobs.keep_last_per_product(spark, source)
 
 
+def test_a_job_that_goes_by_arrival_refuses_an_input_without_it(spark, empty_source):
+    untimed = Books(spark, empty_source).flat_sales.drop("received_at")
+    assert jobs.clean_flat_lines(spark, {"flat_sales": untimed}).isEmpty()
+    with pytest.raises(InputError, match="needs the column 'received_at'"):
+        reports.approx_best_sellers(spark, {"flat_sales": untimed})
+
+
 @pytest.mark.parametrize("null", ["", "NA"])
 def test_written_csv_reads_back_exactly(spark, tmp_path, null):
     texts = [*_tricky_texts(300), TRICKY_NAME, "x" * 100_000, "null", "a\0b", None]

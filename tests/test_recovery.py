@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook import STANDARD, Books, jobs
-from marginbook.cli import JOBS
+from marginbook.cli import JOBS, main
 from marginbook.operators.columns import as_doubles
 from marginbook.storage.files import Folder
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.table import by_range
+from marginbook.streaming.flat import TakingsCounter
 from marginbook.upkeep.history import Backfill
 from marginbook.upkeep.reissues import EXPORTED_LINE, merge_exports
 from tests import samples
@@ -71,6 +74,23 @@ def test_a_stream_finishes_a_half_applied_batch(spark, source, tmp_path, name, l
     assert_as_defined(JOBS[name](spark, source, output=str(tmp_path), deliveries=2), source, name)
 
 
+def test_a_watched_folder_takes_old_files_and_sets_late_lines_aside(spark, source, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "live")
+    landing.mkdir()
+    arrivals = [[sale(10_001)], [sale(10_001), sale(10_002, date_text="1/1/2020"), {}]]
+    for number, rows in enumerate(arrivals):
+        written = Path(samples.write_inputs(tmp_path / f"in{number}", flat_sales=rows))
+        landed = (written / "flat_sales.parquet").rename(landing / f"{number}.parquet")
+        if number:
+            os.utime(landed, (0, 0))
+        options = ["--source", source, "--output", output, "--landing", f"flat_sales={landing}"]
+        assert main(["watch", "daily_takings", *options]) == 0
+    counter = TakingsCounter(Books(spark, source), output)
+    assert_rows(counter.set_aside.read().select("txn_no"), [(10_002,), (None,)])
+    takings = counter.result().select("line_count", "late_lines", "usd_value")
+    assert_rows(takings, [(1, 0, 1.25), (0, 1, None)])
+
+
 def test_a_backfill_resumes_and_reloads_single_months(spark, source, tmp_path):
     ledger, folder = Books(spark, source).ledger, OutputFolder(spark, str(tmp_path))
     with stopping_at("monthly_ledger", version=2):

@@ -88,6 +88,8 @@ def test_a_replayed_batch_adds_nothing_even_after_compaction(spark, table):
     table.compact(max_folders=1)
     assert_rows(table.insert_new(second, keys, batch=1), [("a", 2)])
     assert_rows(table.read(), [("a", None), ("a", 2)])
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        table.insert_new(second, keys, batch=0)
 
     [superseded] = table.superseded_paths()
     assert not any(Path(superseded).name in file for file in table.read().inputFiles())
