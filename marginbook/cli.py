@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from pathlib import Path
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.session import start_session
 from marginbook.sources.inputs import Csv, Location, Source
 from marginbook.storage.outputs import OutputFolder
-from marginbook.storage.scratch import scratch_scope
+from marginbook.storage.scratch import scratch_path, scratch_scope
 from marginbook.streaming.banded import LedgerKeeper, ReportFlattener
 from marginbook.streaming.flat import LineCollector, TakingsCounter
 from marginbook.streaming.worklists import CostWorklist, RegisterMatcher
@@ -73,8 +75,9 @@ def _common_options() -> argparse.ArgumentParser:
             flag, type=_pair, action="append", default=[], metavar=form, help=purpose
         )
     options.add_argument("--output", help="folder for what the job writes; else nothing is kept")
-    options.add_argument("--year", type=int, default=STANDARD.year, help="the posting year")
-    options.add_argument("--vat-factor", type=float, default=STANDARD.vat_factor)
+    options.add_argument("--rules", type=Path, help="JSON file with values for any of the rules")
+    options.add_argument("--year", type=int, help=f"posting year, by default {STANDARD.year}")
+    options.add_argument("--vat-factor", type=float, help=f"by default {STANDARD.vat_factor}")
     options.add_argument("--master", help="Spark master, unless spark-submit gives one")
     return options
 
@@ -107,6 +110,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    from_file = json.loads(args.rules.read_text(encoding="utf-8")) if args.rules else {}
+    given = {"year": args.year, "vat_factor": args.vat_factor}
+    return Rules(**from_file | {name: value for name, value in given.items() if value is not None})
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if args.source:
         return args.source
@@ -127,7 +136,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, rules: Rules) -> None:
     job = JOBS[args.command]
     options = {parameter.name: getattr(args, parameter.name) for parameter in _own_parameters(job)}
     if "output" in inspect.signature(job).parameters:
-        options["output"] = args.output
+        options["output"] = args.output or scratch_path(spark, "output")
     result = job(spark, source, rules, **options)
     if args.save_as:
         publish = getattr(OutputFolder(spark, args.output), args.save_as)
@@ -144,8 +153,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not args.output and (args.command == "watch" or args.save_as):
         parser.error("--output is needed to keep anything")
     try:
-        rules = Rules(year=args.year, vat_factor=args.vat_factor)
-    except ValueError as error:
+        rules = _rules(args)
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     try:
         with scratch_scope():

@@ -24,6 +24,7 @@ def _suspect_pieces(texts: DataFrame) -> DataFrame:
         .selectExpr("*", "least(width, size - start) - (size - length) AS taken")
         .selectExpr(
             "id",
+            "start",
             "size = length AS full",
             "substr(text, start + 1, taken) AS piece",
             "xxhash64(size, start, left(text, start), substr(text, start + taken + 1)) AS context",
@@ -47,8 +48,8 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     pieces = materialize(_suspect_pieces(texts), "suspect-pieces")
     deletions = (
         pieces.where("full")
-        .selectExpr("*", "explode(sequence(1, length(piece))) AS position")
-        .selectExpr("id", "context", "position", "overlay(piece, '', position, 1) AS piece")
+        .selectExpr("*", "explode(sequence(1, length(piece))) AS at")
+        .selectExpr("id", "context", "start + at AS position", "overlay(piece, '', at, 1) AS piece")
     )
     as_partner = {"id": "partner_id"}
     replaced = deletions.join(
@@ -56,14 +57,17 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     )
     shorter = pieces.where("NOT full").withColumnsRenamed(as_partner)
     inserted = deletions.join(shorter.hint("merge"), ["context", "piece"])
+    edit = ["id", "partner_id", "position"]
+    # With the position known this takes linear time, where levenshtein takes quadratic.
+    verified = "overlay(text, '', position, 1) IN (partner, overlay(partner, '', position, 1))"
     return (
-        replaced.where("id <= partner_id")
-        .select("id", "partner_id")
-        .union(inserted.select("id", "partner_id"))
-        .distinct()
+        replaced.where("id < partner_id")
+        .select(*edit)
+        .union(inserted.select(*edit))
+        .groupBy("id", "partner_id")
+        .agg(F.min("position").alias("position"))
         .join(texts, "id")
         .join(texts.toDF("partner", "partner_id"), "partner_id")
-        .where(F.levenshtein("text", "partner", threshold=1) == 1)
+        .where(verified)
         .selectExpr("least(text, partner) AS text_a", "greatest(text, partner) AS text_b")
-        .distinct()
     )

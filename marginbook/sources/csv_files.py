@@ -63,13 +63,17 @@ def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) ->
     bindings = headers.select("input", "file_no", "width", "slots")
     body = lookup(records, bindings, ["input", "file_no"])
     parsed = body.withColumn("cells", csv_records.split_cells(F.col("record"))).select(
-        *_FILE,
+        "input",
+        "file_no",
         "line_no",
         csv_records.is_well_quoted(F.col("record")).alias("sound"),
         F.expr("IF(size(cells) = width, NULL, record) AS record"),
         *csv_records.bound_cells("cells", "slots", cell_names),
     )
-    by_input = materialize_apart(parsed, "csv-records", "input", layouts)
+    by_input = {
+        name: _with_source_file(rows, headers.where(F.col("input") == name))
+        for name, rows in materialize_apart(parsed, "csv-records", "input", layouts).items()
+    }
     _refuse_broken_quotes(reduce(DataFrame.union, by_input.values()))
 
     scans = {}
@@ -84,6 +88,12 @@ def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) ->
     return scans
 
 
+def _with_source_file(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the long file paths last; Spark drops this join from plans that do not use them."""
+    paths = headers.groupBy("file_no").agg(F.min("source_file").alias("source_file"))
+    return rows.join(paths, "file_no", "left")
+
+
 def _read_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The lines of one input, each with the file split that it is in and an id."""
     if not Folder(spark, path).exists():

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from marginbook.session import together
 from marginbook.storage.files import Folder, write_parquet
-from marginbook.storage.scratch import scratch_path
+from marginbook.storage.scratch import unused_path
 from marginbook.storage.table import StoredTable
 
 # Quotes are doubled as spreadsheets expect, and cells keep their outer spaces.
@@ -37,7 +37,7 @@ def read_written_csv(
 
 
 class OutputFolder:
-    """Named outputs under ``path``, or under a new folder in the scratch space if it is None.
+    """Named outputs under ``path``, or in a new part of the shared folder if it is None.
 
     An output that exists already is replaced only once its successor is complete. It then moves
     to ``_superseded``: figures that were once reported stay on file, and nothing is deleted.
@@ -45,7 +45,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path or scratch_path(spark, "output"))
+        self._folder = Folder(spark, path or unused_path(spark, "output"))
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let several readers share a file that one busy task wrote.
+_PARQUET_OPTIONS = {"parquet.block.size": 8 << 20}
+
 
 class _ScratchFolder(Folder):
     """A folder under a name that was never used before, so that all in it is this run's own."""
@@ -29,6 +34,7 @@ class _ScratchFolder(Folder):
 
 
 _made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("scratch_folders")
+_made_outside_scopes: list[_ScratchFolder] = []
 
 
 @functools.cache
@@ -48,18 +54,30 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{_local_folder().name}"
 
 
+def unused_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in this application's part of the shared folder, for files that are to stay."""
+    return _ScratchFolder(spark, purpose).path
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
+    """Such a path for files that go when the current scope ends, or else when the process does."""
     folder = _ScratchFolder(spark, purpose)
-    _made_in_scope.get([]).append(folder)
+    _made_in_scope.get(_made_outside_scopes).append(folder)
     return folder.path
 
 
+@atexit.register
+def _discard_leftovers() -> None:
+    with suppress(Py4JError, OSError):
+        for folder in _made_outside_scopes:
+            folder.discard()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
 
-    DataFrames that read them must not be used afterwards. Outside any scope, folders are kept.
+    DataFrames that read them must not be used afterwards.
     """
     made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
@@ -78,7 +96,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     joins from the true size.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -88,7 +106,7 @@ def materialize_apart(
     """Compute ``rows`` once, as one table with a size of its own for each value of ``column``."""
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, purpose))
-    rows.write.partitionBy(column).parquet(folder.path)
+    rows.write.options(**_PARQUET_OPTIONS).partitionBy(column).parquet(folder.path)
     reader = spark.read.schema(rows.drop(column).schema)
     return {
         value: reader.parquet(*map(folder.child, folder.names(f"{column}={value}")))

@@ -18,6 +18,7 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 from marginbook.sources.layouts import USD_REGISTER
 from marginbook.storage.outputs import OutputFolder
+from marginbook.storage.scratch import scratch_path
 
 MONTHLY_LEDGER = f"{schemas.LEDGER}, sale_month string"
 ADJUSTMENTS = (
@@ -40,7 +41,8 @@ class Backfill:
         self._settled = set(self.table.partitions()) - set(rebuild)
         filed = ledger.withColumn("sale_month", periods.filing_month())
         wanted = filed.where(~F.col("sale_month").isin(sorted(self._settled)))
-        self._staged = OutputFolder(folder.spark, None).parquet("ledger", wanted, "sale_month")
+        staging = OutputFolder(folder.spark, scratch_path(folder.spark, "backfill"))
+        self._staged = staging.parquet("ledger", wanted, "sale_month")
         self._months = self.table.partitions_of(self._staged)
 
     def pending(self) -> list[str]:

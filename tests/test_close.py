@@ -201,6 +201,14 @@ def test_the_command_line_reads_tables_and_saves_results(spark, tmp_path):
     assert saved == [("P", 2.5)]
 
 
+def test_the_command_line_takes_rules_from_a_file(spark, tmp_path, capsys):
+    source = samples.write_inputs(tmp_path, usd_register=[entry(1, "5", location_code="OLD")])
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"register_branch_aliases": {"OLD": "RENAMED"}}')
+    assert main(["scan_usd_invoices", "--source", source, "--rules", str(rules)]) == 0
+    assert "RENAMED" in capsys.readouterr().out
+
+
 def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):
     assert main(["month_end_close", "--source", str(tmp_path)]) == 1
     assert "report_rows: there is nothing at" in capsys.readouterr().err

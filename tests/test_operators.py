@@ -159,6 +159,12 @@ def test_near_matches_are_complete_at_every_position(spark, draw):
     assert_rows(one_edit_pairs(frame(spark, [(text,) for text in texts], "text string")), expected)
 
 
+def test_near_matches_of_very_long_texts_take_no_quadratic_time(spark):
+    texts = spark.range(3).selectExpr("repeat('a', 200000 + id * id) AS text")
+    lengths = one_edit_pairs(texts).select(F.length("text_a"), F.length("text_b"))
+    assert_rows(lengths, [(200_000, 200_001)])
+
+
 @pytest.mark.parametrize(("min_count", "tile_size"), [(1, 4), (2, 1), (3, 4), (3, 12)])
 def test_pair_counts_do_not_depend_on_which_baskets_are_large(spark, draw, min_count, tile_size):
     sizes = [40, 30, 30, 25, 13, 13, *(draw.randrange(1, 9) for _ in range(60))]
