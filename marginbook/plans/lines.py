@@ -129,7 +129,8 @@ def rejected_cells(report_rows: DataFrame, rules: Rules) -> DataFrame:
     position = [name for name in ("source_file", "export_id", "line_no") if name in details.columns]
     problem = F.when(F.col("cell_text").isNull(), "missing").otherwise("malformed")
     return (
-        details.withColumns(typed_sale(rules, cells.strict_date))
+        judged_rows(details, rules)
+        .where("rejected")
         .select(*position, F.inline(F.array(*findings)))
         .where(F.col("column_name").isNotNull())
         .select(*position, "column_name", problem.alias("problem"), "cell_text")

@@ -107,6 +107,8 @@ class LedgerKeeper(StreamJob):
         documents = materialize(new_lines.select("txn_no").distinct(), "revised-documents")
         touched = self.ledger.partitions_of(documents)
         revised = self.lines.read(touched).join(documents, "txn_no", "left_semi")
+        # Stored, so that the invoice totals do not inherit this join's hot partition.
+        revised = materialize(revised, "revised-lines")
         income_ledger = post_income(revised, self._payments, self.rules)
         posted = post_profit(income_ledger, self._costs, self.rules).select(*LEDGER_COLUMNS)
         unchanged = self.ledger.read(touched).join(documents, "txn_no", "left_anti")
