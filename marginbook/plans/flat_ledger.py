@@ -61,9 +61,12 @@ def _documents(costed_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     # Every register entry repeats the whole document, and so multiplies its total.
     entries = invoices.groupBy("txn_no").agg(F.sum("usd_weight").alias("entries"))
     totals = lookup(totals, entries, ["txn_no"]).selectExpr(
-        "txn_no", "amount * coalesce(entries, 1) AS invoice_total"
+        "txn_no", "amount * coalesce(entries, 1) AS invoice_total", "entries IS NULL AS is_local"
     )
-    return lookup(totals, invoices, ["txn_no"])
+    totals = materialize(totals, "document-totals")
+    # Inner joins can be split on either side, so an invoice with very many amounts is too.
+    in_usd = lookup(totals, invoices, ["txn_no"], "inner")
+    return in_usd.unionByName(totals.where("is_local"), allowMissingColumns=True)
 
 
 def post_flat_lines(
@@ -71,10 +74,9 @@ def post_flat_lines(
 ) -> DataFrame:
     """The lenient ledger of distinct sale lines, with each row's ``weight``."""
     costed = attach_costs(lookup(lines, payments.rates, ["sale_date"]), costs)
-    documents = materialize(_documents(costed, payments.invoices), "documents")
     weight = F.expr("coalesce(usd_weight, 1) * coalesce(cost_weight, 1)")
     valued = (
-        lookup(costed, documents, ["txn_no"])
+        lookup(costed, _documents(costed, payments.invoices), ["txn_no"], "inner")
         .withColumns({"currency": measures.paid_currency(), "cost": measures.cost_of_goods(rules)})
         .withColumn("income", measures.document_income(rules))
         .withColumn("line_income", measures.allocated_income())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook import STANDARD, Books, models
 from marginbook.cli import JOBS
+from marginbook.definitions import definition
 from marginbook.models.costs import estimated_costs
 from marginbook.models.customers import lapse_risk, segments
 from marginbook.models.forecast import forecast_month
@@ -20,7 +21,7 @@ from marginbook.models.recommendations import recommend
 from marginbook.reports import estimates
 from tests import samples
 from tests.samples import cost, credit, customer, entry, export, product, rate, sale
-from tests.support import assert_rows, defined, frame, sample_data
+from tests.support import assert_rows, defined, frame, run_sql, sample_data
 
 
 @pytest.fixture(scope="module")
@@ -261,3 +262,30 @@ def test_best_sellers_stand_out_of_a_catalogue_larger_than_the_summary(spark):
     assert found["hot"][::2] == ("2020-01", 200_000)
     assert math.isclose(found["hot"].line_estimate, 66_667, abs_tol=500)
     assert math.isclose(found["early"].line_estimate, 2_000, abs_tol=500)
+
+
+def test_sketches_are_stored_and_exact_on_small_odd_data(spark, awkward_source, tmp_path):
+    exact = f"""
+        SELECT location, month, count(DISTINCT txn_no), count(DISTINCT account_no)
+        FROM (SELECT *, strftime(sale_date, '%Y-%m') AS month
+              FROM ({definition("clean_flat_lines")}))
+        WHERE location IS NOT NULL AND month IS NOT NULL
+        GROUP BY CUBE (location, month)"""
+    found = estimates.approx_distinct_customers(spark, awkward_source, output=str(tmp_path))
+    assert_rows(found, run_sql(awkward_source, exact))
+    assert all("/sketches/" in file for file in found.inputFiles())
+
+
+def test_the_price_index_ignores_a_change_in_the_mix_of_products(spark, tmp_path):
+    prices = {1: {"A": 10}, 2: {"A": 20, "B": 500, "C": 7}, 3: {"B": 750, "D": 1e6}, 5: {"E": 3}}
+    rows = [
+        sale(10_001, str(2 * price), quantity_text="2", product_id=name, date_text=f"9-{month}-20")
+        for month, sold in prices.items()
+        for name, price in sold.items()
+    ]
+    unpriced = [sale(10_002, "-5"), sale(10_003, quantity_text="0"), sale(10_004, product_id=None)]
+    source = samples.write_inputs(tmp_path, flat_sales=[*rows, *rows, *unpriced])
+    assert_rows(
+        JOBS["local_price_index"](spark, source),
+        [("2020-01", 1, 50.0), ("2020-02", 3, 100.0), ("2020-03", 2, 150.0), ("2020-05", 1, None)],
+    )

@@ -65,7 +65,8 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, configure, pl
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = spark.range(100_000).selectExpr("IF(id % 10 = 0, id, NULL) AS key", "rand(1) AS value")
+    numbers = spark.range(0, 100_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 10 = 0, id, NULL) AS key", "rand(1) AS value")
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
     shares = lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(value / total) AS share"))
     assert all(row.share == pytest.approx(1) for row in shares.collect())
