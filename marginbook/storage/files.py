@@ -53,11 +53,15 @@ class Folder:
         self._fs.mkdirs(self._entry(name))
 
     def create_text(self, name: str, text: str) -> None:
+        """Add a small text file."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either whole or not at all."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -89,15 +89,19 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there."""
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now, once, and return them with their lineage cut.
 
     They are kept as Parquet, so later steps read only the columns they need and choose their
     joins from the true size.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_path(rows.sparkSession, purpose))
 
 
 def materialize_apart(
