@@ -128,3 +128,18 @@ def encode_documents(
     short = map_rows(texts.where(~is_long), encode_whole, schema)
     repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.union(repeated.select(*short.columns))
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Turn each row's ``ids`` into ``text`` as the library does, with special tokens spelt out.
+
+    Null and unknown ids are skipped, and a null array gives an empty text. Every row keeps its
+    ``doc_id``, and other columns are ignored.
+    """
+    shared = share_vocabulary(encoded.sparkSession, tokenizer)
+
+    def decode(doc_id: int | None, ids: list[int] | None) -> Iterator[tuple]:
+        yield doc_id, shared().decode(np.array(ids or [], np.int64))
+
+    rows = encoded.select(F.col("doc_id").cast("long"), F.array_compact("ids").alias("ids"))
+    return map_rows(rows, decode, "doc_id long, text string")

@@ -177,11 +177,11 @@ class DigestIndex:
         return cls(shards, n_shards or shuffle_partitions(spark), shard_keys)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DigestIndex:
+    def load(cls, spark: SparkSession, path: str, shard_keys: int = SHARD_KEYS) -> DigestIndex:
         """The index that was saved in a folder."""
         saved = spark.read.parquet(path)
         n_shards = saved.agg(F.max("n_shards")).first()[0]
-        return cls(saved.drop("n_shards"), n_shards) if n_shards else cls.empty(spark)
+        return cls(saved.drop("n_shards"), n_shards or shuffle_partitions(spark), shard_keys)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder."""
