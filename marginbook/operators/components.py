@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,24 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] | None = None
+) -> DataFrame:
     """Label each ``node`` on an edge from ``a`` to ``b`` with one member of its ``component``.
 
     In every pass, each node merges into the neighbour (or itself) with the lowest hash, and the
     graph shrinks by a constant factor on average. So even one long chain takes a logarithmic
     number of passes, and a node with very many neighbours costs only a partial aggregate. See
     Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+
+    After each pass, ``finish`` is offered the edges that are left. It may return their labels.
     """
     edges = _proper_edges(edges)
     merges = []
     while not edges.isEmpty():
+        if merges and finish and (rest := finish(edges)) is not None:
+            merges.append(materialize(rest, "merges"))
+            break
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         draw = F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other")
         merge = around.groupBy("node").agg(F.min(draw)["other"].alias("component"))
