@@ -121,25 +121,31 @@ def month_end_values(
 ) -> DataFrame:
     """Per month and branch, local takings in dollars on the day of sale and at the month's end.
 
-    Both use the latest usable rate up to their day, and lines before the first one are left out.
+    Both use the latest usable rate up to their day. Lines that are undated, or older than the first
+    such rate, are in the takings but in neither value; they are also shown as unvalued.
     """
     calendar = F.broadcast(lookups.rate_calendar(usable_rates).drop("rate_date"))
     credit = measures.is_credit_note(rules)
     taken = F.when(credit, -F.col("sales_returns")).otherwise(F.col("sales_amount"))
+    unvalued = F.col("sale_rate").isNull()
+    at_sale = total(F.expr("taken / sale_rate"))
+    at_month_end = total(F.when(~unvalued, F.expr("taken / closing_rate")))
     return (
         lookup(lines.where(measures.has_quantity()), usd_invoices, ["txn_no"], "left_anti")
         .groupBy("sale_date", "location")
-        .agg(total(taken).cast("double").alias("taken"))
+        .agg(total(taken).cast("double").alias("taken"), F.count("*").alias("lines"))
         .withColumn("month_end", F.last_day("sale_date"))
-        .join(calendar.toDF("sale_date", "sale_rate"), "sale_date")
-        .join(calendar.toDF("month_end", "closing_rate"), "month_end")
-        .groupBy(periods.month_label().alias("sale_month"), "location")
+        .join(calendar.toDF("sale_date", "sale_rate"), "sale_date", "left")
+        .join(calendar.toDF("month_end", "closing_rate"), "month_end", "left")
+        .groupBy(periods.filing_month().alias("sale_month"), "location")
         .agg(
             F.sum("taken").alias("local_takings"),
-            F.expr("sum(taken / sale_rate) AS usd_at_sale"),
-            F.expr("sum(taken / closing_rate) AS usd_at_month_end"),
+            at_sale.alias("usd_at_sale"),
+            at_month_end.alias("usd_at_month_end"),
+            (at_sale - at_month_end).alias("usd_lost"),
+            total_where(unvalued, "lines").alias("unvalued_lines"),
+            total_where(unvalued, "taken").alias("unvalued_takings"),
         )
-        .selectExpr("*", "usd_at_sale - usd_at_month_end AS usd_lost")
     )
 
 

@@ -35,11 +35,6 @@ def is_usd() -> Column:
     return F.expr(_IS_USD)
 
 
-def counted_quantity() -> Column:
-    """The quantity, a blank counting as zero."""
-    return F.expr("coalesce(quantity, 0)")
-
-
 def has_quantity() -> Column:
     """Whether anything changed hands, in either direction."""
     return F.expr("quantity IS NOT NULL AND quantity != 0")

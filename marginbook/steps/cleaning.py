@@ -60,9 +60,12 @@ def flag_credit_notes(spark: SparkSession, source: Source, rules: Rules = STANDA
 def fill_missing_quantity(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Show each detail row's printed quantity beside what it counts as; a blank is zero."""
+    """Show each detail row's printed quantity beside what it counts as; a blank is zero.
+
+    A malformed quantity counts as nothing, since the ledger rejects its line.
+    """
     quantities = _typed_details(Books(spark, source, rules), "quantity_text", "quantity")
-    return quantities.withColumn("quantity", measures.counted_quantity())
+    return quantities.withColumn("quantity", F.expr("IF(quantity_text IS NULL, 0, quantity)"))
 
 
 def clean_dates_lenient(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:

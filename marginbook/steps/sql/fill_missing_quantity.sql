@@ -1,2 +1,2 @@
-SELECT export_id, line_no, quantity_text, coalesce(quantity, 0)::DOUBLE AS quantity
+SELECT export_id, line_no, quantity_text, if(quantity_text IS NULL, 0, quantity)::DOUBLE AS quantity
 FROM typed_details
