@@ -21,7 +21,7 @@ from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import materialize
 
 # A ratio of cost to price beyond this factor either way is a keying slip, and counts as this.
-WIDEST_RATIO = 8
+WIDEST_RATIO = 8.0
 
 # A category's figures start from this many products that are like all others.
 PRIOR_PRODUCTS = 1
@@ -30,20 +30,22 @@ PRIOR_PRODUCTS = 1
 LEAST_VARIANCE = 1e-4
 
 
-def _log_ratio(cost: Column, price: Column) -> Column:
+def _log_ratio(cost: Column, price: Column, widest_ratio: float) -> Column:
     """The tamed log of cost over price, or null unless both are positive."""
-    limit = math.log(WIDEST_RATIO)
+    limit = math.log(widest_ratio)
     ratio = F.log(F.try_divide(cost, price))
     return F.when((cost > 0) & (price > 0), F.greatest(F.least(ratio, F.lit(limit)), F.lit(-limit)))
 
 
-def priced_goods(booked_ledger: DataFrame, costs: DataFrame, rules: Rules) -> DataFrame:
+def priced_goods(
+    booked_ledger: DataFrame, costs: DataFrame, rules: Rules, widest_ratio: float = WIDEST_RATIO
+) -> DataFrame:
     """Each product's median ``unit_price``, ``known_cost`` and mean log ``booked_share``."""
     sold = booked_ledger.where(measures.is_invoice(rules) & ~measures.is_labour(rules))
     sales = sold.where("quantity > 0 AND line_income > 0").select(
         "product_id",
         F.expr("line_income / quantity AS unit_price"),
-        _log_ratio(F.col("booked_cost"), F.col("sales_amount")).alias("booked_share"),
+        _log_ratio(F.col("booked_cost"), F.col("sales_amount"), widest_ratio).alias("booked_share"),
     )
     sales = materialize(sales, "unit-prices")
     booked = sales.groupBy("product_id").agg(F.avg("booked_share").alias("booked_share"))
@@ -80,7 +82,7 @@ def _with_peer_errors(goods: DataFrame, clue: str) -> DataFrame:
     return rows.withColumns({"bias": bias, "variance": variance}).drop("kin", "all")
 
 
-def estimated_costs(goods: DataFrame) -> DataFrame:
+def estimated_costs(goods: DataFrame, widest_ratio: float = WIDEST_RATIO) -> DataFrame:
     """Estimate every product's cost as if it were unknown.
 
     There are two clues to cost as a share of price: the price alone, since a category has a usual
@@ -90,7 +92,7 @@ def estimated_costs(goods: DataFrame) -> DataFrame:
     described = goods.withColumns(
         {
             "category": measures.product_category(),
-            "true_share": _log_ratio(F.col("known_cost"), F.col("unit_price")),
+            "true_share": _log_ratio(F.col("known_cost"), F.col("unit_price"), widest_ratio),
             "whole_price": F.lit(0.0),
         }
     )
@@ -108,7 +110,11 @@ def estimated_costs(goods: DataFrame) -> DataFrame:
 
 
 def missing_cost_estimates(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD,
+    output: str | None = None,
+    widest_ratio: float = WIDEST_RATIO,
 ) -> DataFrame:
     """Estimate each product's unit cost from the others, and write those that are missing.
 
@@ -117,8 +123,9 @@ def missing_cost_estimates(
     books = Books(spark, source, rules)
     booked_lines = lines_with_booked_cost(books.report_rows, rules)
     lines = materialize(booked_lines.drop("account_name", "product_name"), "booked-lines")
-    goods = priced_goods(post_income(lines, books.payments, rules), books.costs, rules)
-    estimates = materialize(estimated_costs(goods), "estimates")
+    ledger = post_income(lines, books.payments, rules)
+    goods = priced_goods(ledger, books.costs, rules, widest_ratio)
+    estimates = materialize(estimated_costs(goods, widest_ratio), "estimates")
     missing = estimates.where("known_cost IS NULL").selectExpr(
         "product_id", "unit_price", "estimated_cost", "true AS is_estimate"
     )

@@ -24,7 +24,9 @@ CEILING_QUANTILE = 0.99
 PRIOR_WEEKS = 30
 
 
-def forecast_month(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def forecast_month(
+    ledger: DataFrame, year: int, month: int, ceiling_quantile: float = CEILING_QUANTILE
+) -> DataFrame:
     """Forecast each day of a month from the year up to it, beside what really came in.
 
     A forecast is the branch's recent level times the weekday pattern of all branches, moved
@@ -35,7 +37,7 @@ def forecast_month(ledger: DataFrame, year: int, month: int) -> DataFrame:
     days = daily_series(ledger, date(year, 1, 1), last)
     in_history = F.col("sale_date") < first
     branch = Window.partitionBy("location")
-    ceiling = F.percentile(F.when(in_history, F.col("income")), CEILING_QUANTILE).over(branch)
+    ceiling = F.percentile(F.when(in_history, F.col("income")), ceiling_quantile).over(branch)
     age = F.datediff(F.lit(first), "sale_date")
     days = days.withColumns(
         {
@@ -65,7 +67,12 @@ def forecast_month(ledger: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def income_forecast(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD, month: int = 12
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD,
+    month: int = 12,
+    ceiling_quantile: float = CEILING_QUANTILE,
 ) -> DataFrame:
     """Forecast each branch's daily income for a month, by default December, from those before."""
-    return forecast_month(Books(spark, source, rules).income_ledger, rules.year, month)
+    ledger = Books(spark, source, rules).income_ledger
+    return forecast_month(ledger, rules.year, month, ceiling_quantile)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions.cells import known
-from marginbook.operators.cooccurrence import frequent_pairs
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import number_rows
 from marginbook.operators.repeats import repeat_rows
@@ -18,10 +18,6 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 from marginbook.storage.scratch import materialize
 
-# "Buyers of one product also take another" is a rule from this support and confidence on.
-MIN_SHARED_INVOICES = 2
-MIN_CONFIDENCE = 0.02
-
 # Confidence is worked out as if the product had this many more invoices, to temper rare products.
 PRIOR_INVOICES = 10
 
@@ -29,22 +25,51 @@ PRIOR_INVOICES = 10
 POPULARITY_WEIGHT = 5
 
 
-def buying_rules(bought: DataFrame) -> DataFrame:
-    """The ``confidence`` with which an invoice for ``product_id`` also holds ``companion``."""
-    members = bought.selectExpr("txn_no AS basket", "product_id AS item").distinct()
-    invoices = members.groupBy(F.col("item").alias("product_id")).count()
-    both_ways = frequent_pairs(members, MIN_SHARED_INVOICES).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)", "pair_count"
+@dataclass(frozen=True)
+class Evidence:
+    """When "buyers of one product also take another" becomes a rule.
+
+    Attributes:
+        reach: A product's company is this many products either side of it on a sorted invoice.
+        min_invoices: The two must keep company on this many invoices.
+        min_confidence: These must be this share of the first product's invoices.
+    """
+
+    reach: int = 8
+    min_invoices: int = 2
+    min_confidence: float = 0.02
+
+
+USUAL_EVIDENCE = Evidence()
+
+
+def buying_rules(bought: DataFrame, evidence: Evidence = USUAL_EVIDENCE) -> DataFrame:
+    """The ``confidence`` with which ``product_id`` is bought in the company of ``companion``.
+
+    Every purchase has a say, but like a word in a long text only about its neighbours: a wholesale
+    order tells little about any two of its products. So the work is linear in the purchases, and a
+    product has at most ``2 * reach / min_confidence`` rules.
+    """
+    members = materialize(bought.select("txn_no", "product_id").distinct(), "members")
+    invoices = members.groupBy("product_id").count()
+    listed, place = number_rows(members, members.columns, "place"), F.col("place")
+    looking = listed.withColumn("place", F.explode(F.sequence(place + 1, place + evidence.reach)))
+    both_ways = (
+        looking.join(listed.withColumnRenamed("product_id", "other"), ["txn_no", "place"])
+        .groupBy(F.col("product_id").alias("one"), "other")
+        .agg(F.count("*").alias("pair_count"))
+        .where(F.col("pair_count") >= evidence.min_invoices)
+        .selectExpr("stack(2, one, other, other, one) AS (product_id, companion)", "pair_count")
     )
     confidence = F.col("pair_count") / (F.col("count") + PRIOR_INVOICES)
     return (
         lookup(both_ways, invoices, ["product_id"])
         .select("product_id", "companion", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= evidence.min_confidence)
     )
 
 
-def recommend(bought: DataFrame, count: int) -> DataFrame:
+def recommend(bought: DataFrame, count: int, evidence: Evidence = USUAL_EVIDENCE) -> DataFrame:
     """The ``count`` best-scoring products that each account has not bought, with ``rank_no``.
 
     A product scores its popularity plus the confidence of every rule that leads to it from the
@@ -57,7 +82,7 @@ def recommend(bought: DataFrame, count: int) -> DataFrame:
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     chart = number_rows(buyers, [F.desc("buyers"), "product_id"], "place")
 
-    by_rule = lookup(owned, buying_rules(bought), ["product_id"], "inner").selectExpr(
+    by_rule = lookup(owned, buying_rules(bought, evidence), ["product_id"], "inner").selectExpr(
         "account_no", "companion AS product_id", "confidence"
     )
     places = repeat_rows(owned.groupBy("account_no").count(), F.col("count") + count, "place")
@@ -85,6 +110,9 @@ def product_recommendations(
     rules: Rules = STANDARD,
     since: date | None = None,
     count: int = 10,
+    reach: int = USUAL_EVIDENCE.reach,
+    min_invoices: int = USUAL_EVIDENCE.min_invoices,
+    min_confidence: float = USUAL_EVIDENCE.min_confidence,
 ) -> DataFrame:
     """Suggest new products to each customer, and mark those that they went on to buy.
 
@@ -96,5 +124,6 @@ def product_recommendations(
     bought = sold.where(known("product_id")).select("txn_no", *pair, later.alias("later"))
     bought = materialize(bought.distinct(), "bought")
     outcomes = bought.where("later").select(*pair, F.col("later").alias("bought_later")).distinct()
-    suggestions = recommend(bought.where("NOT later"), count)
+    evidence = Evidence(reach, min_invoices, min_confidence)
+    suggestions = recommend(bought.where("NOT later"), count, evidence)
     return lookup(suggestions, outcomes, pair).fillna(False)
