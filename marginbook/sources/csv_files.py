@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marginbook.errors import InputError
 from marginbook.operators.lookup import lookup
+from marginbook.operators.repeats import repeat_rows
 from marginbook.sources import csv_records
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
@@ -171,10 +172,12 @@ def _broken_record_lines(lines: DataFrame) -> DataFrame:
             F.expr("count(*) = 2 AND min_by(opens, line_no) AS sound"),
         )
     )
-    each_line = "explode(sequence(start_no, IF(sound, end_no, start_no))) AS line_no"
-    members = materialize(spans.selectExpr(*_FILE, "start_no", "sound", each_line), "csv-spans")
-    _refuse_broken_quotes(members)
-    return members.select("input", "file_no", "line_no", "start_no")
+    spans = materialize(spans, "csv-spans")
+    _refuse_broken_quotes(spans.withColumnRenamed("start_no", "line_no"))
+    members = repeat_rows(spans, F.expr("end_no - start_no + 1"), "place").selectExpr(
+        "input", "file_no", "start_no + place - 1 AS line_no", "start_no", "end_no"
+    )
+    return materialize(members, "csv-span-lines")
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -182,10 +185,13 @@ def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = lookup(lines, _broken_record_lines(lines), ["input", "file_no", "line_no"])
     is_special = F.expr("is_header OR start_no IS NOT NULL")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    special = (
-        tagged.where(is_special)
-        .groupBy(*_FILE, F.coalesce("start_no", "line_no").alias("line_no"))
-        .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("line"))
+    # Each line is checked before any are gathered, as two stray quotes may be very far apart.
+    continues = csv_records.continues_open_cell(F.col("line"), F.expr("line_no = end_no"))
+    sound = F.when(F.expr("line_no > start_no"), continues).otherwise(True)
+    parts = materialize(tagged.where(is_special).withColumn("sound", sound), "csv-record-parts")
+    _refuse_broken_quotes(parts.withColumn("line_no", F.col("start_no")))
+    special = parts.groupBy(*_FILE, F.coalesce("start_no", "line_no").alias("line_no")).agg(
+        F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("line")
     )
     special = materialize(special, "csv-rejoined")
 

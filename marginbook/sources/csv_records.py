@@ -36,6 +36,14 @@ def ends_in_open_cell(line: Column) -> Column:
     return line.rlike(rf"{_SOUND_TEXT}{_OPENING_QUOTE}{_INSIDE_QUOTES}\z")
 
 
+def continues_open_cell(line: Column, is_last: Column) -> Column:
+    """Whether a line soundly goes on with an open cell, and ends its record only if it is last."""
+    reopened = F.concat(F.lit('"'), line)
+    return F.when(is_last, is_well_quoted(F.concat(reopened, F.lit("\n")))).otherwise(
+        ends_in_open_cell(reopened)
+    )
+
+
 def first_record(text: Column) -> Column:
     """The first record of a text, which is empty only if the text holds nothing but empty lines."""
     return F.regexp_extract(text, f'{_RECORD}|"', 0)
@@ -79,6 +87,15 @@ def column_slots(keys: Column, layout: Layout) -> Column:
     return F.transform(wanted, lambda key: (F.array_position(keys, key) - 1).cast("int"))
 
 
+def extra_slots(keys: Column, layout: Layout) -> Column:
+    """The ``key`` and first ``slot`` of each named column that ``layout`` lacks, in key order."""
+    extra = F.array_except(keys, _keys(["", *layout.headers.values()]))
+    return F.transform(
+        F.sort_array(extra),
+        lambda key: F.struct(key.alias("key"), (F.array_position(keys, key) - 1).alias("slot")),
+    )
+
+
 def bound_cells(cells: str, slots: str, names: Iterable[str]) -> list[Column]:
     """One column for each name, picked from a record's cells by its file's slots."""
     return [
