@@ -3,6 +3,15 @@
 from marginbook.books import Books
 from marginbook.errors import InputError, RejectedLinesError
 from marginbook.rules import STANDARD, Rules
-from marginbook.sources.inputs import Csv, Source
+from marginbook.sources.inputs import Csv, Source, SourceFolder
 
-__all__ = ["STANDARD", "Books", "Csv", "InputError", "RejectedLinesError", "Rules", "Source"]
+__all__ = [
+    "STANDARD",
+    "Books",
+    "Csv",
+    "InputError",
+    "RejectedLinesError",
+    "Rules",
+    "Source",
+    "SourceFolder",
+]

@@ -18,7 +18,8 @@ from marginbook.books import Books
 from marginbook.errors import InputError
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import start_session
-from marginbook.sources.inputs import Csv, Location, Source
+from marginbook.sources.inputs import Csv, Location, Source, SourceFolder
+from marginbook.sources.layouts import LAYOUTS
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import scratch_path, scratch_scope
 from marginbook.streaming.banded import LedgerKeeper, ReportFlattener
@@ -45,6 +46,7 @@ _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
+    str | None: {},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Collection[str]: {"nargs": "+"},
 }
@@ -69,7 +71,7 @@ def _common_options() -> argparse.ArgumentParser:
         ("--parquet", "INPUT=PATH", "read one input from Parquet"),
         ("--csv", "INPUT=PATH", "read one input from a CSV file or a folder of them"),
         ("--table", "INPUT=NAME", "read one input from the catalog"),
-        ("--header", "INPUT.COLUMN=NAME", "the header name of a column of a --csv input"),
+        ("--header", "INPUT.COLUMN=NAME", "the header name of a column of a CSV input"),
     ):
         options.add_argument(
             flag, type=_pair, action="append", default=[], metavar=form, help=purpose
@@ -117,13 +119,17 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    headers: dict[str, dict[str, str]] = {}
+    for key, text in args.header:
+        name, _, column = key.partition(".")
+        if name not in {layout.name for layout in LAYOUTS}:
+            raise InputError(f"--header names the unknown input {name!r}")
+        headers.setdefault(name, {})[column] = text
     if args.source:
-        return args.source
+        return SourceFolder(args.source, headers)
     inputs: dict[str, Location] = dict(args.parquet)
     inputs.update((name, spark.table(table)) for name, table in args.table)
-    for name, path in args.csv:
-        own = ((key.partition("."), text) for key, text in args.header)
-        inputs[name] = Csv(path, {column: text for (of, _, column), text in own if of == name})
+    inputs.update((name, Csv(path, headers.get(name, {}))) for name, path in args.csv)
     return inputs
 
 
@@ -148,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return 0, or 1 if its inputs cannot be used."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.source and (args.parquet or args.csv or args.table or args.header):
+    if args.source and (args.parquet or args.csv or args.table):
         parser.error("give either --source or the inputs one by one")
     if not args.output and (args.command == "watch" or args.save_as):
         parser.error("--output is needed to keep anything")

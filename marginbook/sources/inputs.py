@@ -34,11 +34,25 @@ class Csv:
     headers: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class SourceFolder:
+    """A folder of inputs, some of whose CSV files head their columns differently.
+
+    Attributes:
+        path: The folder.
+        headers: For each such input, by name, the differing header names by column.
+    """
+
+    path: str | PathLike
+    headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
 # A path that ends in ".csv" is read as CSV, and any other path as Parquet.
 Location = DataFrame | Csv | str | PathLike
 
-# A folder that holds "<input>.parquet" or "<input>.csv", or each input's location by its name.
-Source = str | PathLike | Mapping[str, Location]
+# A folder that holds "<input>.parquet", "<input>.csv" or a subfolder "<input>" of CSV files, or
+# each input's location by its name.
+Source = str | PathLike | SourceFolder | Mapping[str, Location]
 
 
 @dataclass(frozen=True)
@@ -103,17 +117,20 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _locate(spark: SparkSession, source: Source, name: str) -> DataFrame | Csv:
     if not isinstance(source, Mapping):
-        paths = [f"{source}/{name}.parquet", f"{source}/{name}.csv"]
+        folder = source if isinstance(source, SourceFolder) else SourceFolder(source)
+        stem, headers = f"{folder.path}/{name}", folder.headers.get(name, {})
+        is_csv = {f"{stem}.parquet": False, f"{stem}.csv": True, stem: True}
     elif name not in source:
         raise InputError(f"this job needs the input {name}")
     elif isinstance(source[name], DataFrame | Csv):
         return source[name]
     else:
-        paths = [str(source[name]).rstrip("/")]
-    for path in paths:
+        path, headers = str(source[name]).rstrip("/"), {}
+        is_csv = {path: path.lower().endswith(".csv")}
+    for path in is_csv:
         if Folder(spark, path).exists():
-            return Csv(path) if path.lower().endswith(".csv") else spark.read.parquet(path)
-    raise InputError(f"{name}: there is nothing at {' or '.join(paths)}")
+            return Csv(path, headers) if is_csv[path] else spark.read.parquet(path)
+    raise InputError(f"{name}: there is nothing at {' or '.join(is_csv)}")
 
 
 def _positioned(scan: CsvScan, layout: Layout) -> Input:
