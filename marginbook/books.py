@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.errors import InputError
+from marginbook.operators.digests import digest_of
 from marginbook.plans import lines, lookups
 from marginbook.plans.flat_ledger import lenient_costs, lenient_payments, post_flat_lines
-from marginbook.plans.ledger import LEDGER_COLUMNS, Payments, post_income, post_profit
+from marginbook.plans.ledger import (
+    LEDGER_COLUMNS,
+    Payments,
+    post_costs,
+    post_income,
+    post_profit,
+    unvalued_rows,
+)
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources import layouts
@@ -47,6 +56,13 @@ class Books:
         if not self.input(layout).timed:
             raise InputError(f"this job needs the column {layout.arrival!r} in {layout.name}")
 
+    def version(self, *wanted: Layout) -> str:
+        """A name that changes with the rules and with any row of these inputs."""
+        self.open(*wanted)
+        scans = (partial(digest_of, self.input(layout).rows) for layout in wanted)
+        described = repr([self.rules, together(self.spark, *scans)])
+        return hashlib.sha256(described.encode()).hexdigest()[:32]
+
     @property
     def report_rows(self) -> DataFrame:
         """The banded sales report, one row per printed line."""
@@ -97,13 +113,16 @@ class Books:
         """One positive rate for each day that has any."""
         return lookups.usable_rates(self.exchange_rates)
 
+    @cached_property
+    def daily_rates(self) -> DataFrame:
+        """All distinct rates of each ``sale_date``."""
+        return lookups.listed_rates(self.exchange_rates).withColumnRenamed("rate_date", "sale_date")
+
     @cached_property
     def payments(self) -> Payments:
         """The dollar invoices and daily rates that the banded ledger goes by."""
-        return Payments(
-            self.register.selectExpr("invoice_no AS txn_no", "currency", "usd_amount"),
-            lookups.listed_rates(self.exchange_rates).withColumnRenamed("rate_date", "sale_date"),
-        )
+        invoices = self.register.selectExpr("invoice_no AS txn_no", "currency", "usd_amount")
+        return Payments(invoices, self.daily_rates)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -147,17 +166,34 @@ class Books:
         self.open(layouts.REPORT_ROWS, layouts.USD_REGISTER, layouts.EXCHANGE_RATES)
         return self._post_income(lambda: self.stored_lines)
 
+    @cached_property
+    def unvalued_ledger(self) -> DataFrame:
+        """The ledger's rows without any figure, for counts; these need no join by document."""
+        self.open(layouts.REPORT_ROWS, layouts.EXCHANGE_RATES)
+        return unvalued_rows(self.lines, self.daily_rates)
+
+    @cached_property
+    def cost_ledger(self) -> DataFrame:
+        """The ledger's rows with their cost alone."""
+        self.open(layouts.REPORT_ROWS, layouts.EXCHANGE_RATES, layouts.PRODUCT_COSTS)
+        return post_costs(self.unvalued_ledger, self.costs, self.rules)
+
+    @cached_property
+    def flat_payments(self) -> Payments:
+        """The dollar invoices and daily rates that the flat ledger goes by."""
+        return lenient_payments(self.usd_register, self.exchange_rates, self.rules)
+
     @cached_property
     def flat_ledger(self) -> DataFrame:
         """The ledger of the flat lines, with each row's ``weight``."""
         self.open(*layouts.FLAT_LEDGER_INPUTS)
-        return self.post_leniently(materialize(self.flat_lines, "flat-lines"))
+        store_lines = partial(materialize, self.flat_lines, "flat-lines")
+        return self.post_leniently(together(self.spark, store_lines, lambda: self.flat_payments)[0])
 
     def post_leniently(self, sale_lines: DataFrame) -> DataFrame:
         """Value any distinct sale lines by the rules of the flat ledger."""
-        payments = lenient_payments(self.usd_register, self.exchange_rates, self.rules)
         costs = lenient_costs(self.product_costs, self.rules)
-        return post_flat_lines(sale_lines, payments, costs, self.rules)
+        return post_flat_lines(sale_lines, self.flat_payments, costs, self.rules)
 
     def _post_income(self, store_lines: Callable[[], DataFrame]) -> DataFrame:
         stored, payments = together(self.spark, store_lines, lambda: self.payments)

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The counts of ledger lines that reports show, each with the condition for a line to count.
+LINE_TALLIES = {
+    "line_count": "true",
+    "lines_without_income": "line_income IS NULL",
+    "lines_without_cost": "cost IS NULL",
+}
+
 
 def total(value: Column | str) -> Column:
     """The sum of what is known: nulls are skipped, and nothing at all adds up to zero."""
@@ -26,6 +33,12 @@ def count_missing(value: str) -> Column:
     return F.count("*") - F.count(value)
 
 
+def line_tally(ledger: DataFrame, name: str) -> Column:
+    """One of ``LINE_TALLIES``, counted from a ledger's lines or added up from a condensed one."""
+    tally = total(name) if name in ledger.columns else F.count_if(F.expr(LINE_TALLIES[name]))
+    return tally.alias(name)
+
+
 def commonest(value: str, frequency: str) -> Column:
     """The non-null value with the highest frequency, the first in code point order on a tie.
 

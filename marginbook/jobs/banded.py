@@ -26,15 +26,13 @@ from marginbook.sources.layouts import LEDGER_INPUTS, REPORT_ROWS
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.scratch import materialize
 
-# What a close publishes besides the ledger, each as a function of the ledger.
-CLOSING_REPORTS = {
-    "missing_costs": products.uncosted,
+# The summaries that a close publishes, each as a function of the condensed ledger.
+CLOSING_SUMMARIES = {
     "reports/income_by_currency": income.by_currency,
     "reports/income_by_location": income.by_location,
     "reports/income_by_salesperson": income.by_salesperson,
     "reports/daily_income": income.by_day,
     "reports/gross_profit_by_location": profit.by_location,
-    "reports/repeated_ledger_rows": surplus_copies,
 }
 
 
@@ -120,7 +118,7 @@ def missing_costs_export(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Write the products that were sold without a known cost, for procurement to price."""
-    uncosted = products.uncosted(Books(spark, source, rules).profit_ledger)
+    uncosted = products.uncosted(Books(spark, source, rules).cost_ledger)
     return OutputFolder(spark, output).csv("missing_costs", uncosted)
 
 
@@ -138,6 +136,16 @@ def month_end_close(
     """
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
     ledger = materialize(_vetted_ledger(books, folder, strict), "ledger")
-    reports = {name: partial(report, ledger) for name, report in CLOSING_REPORTS.items()}
-    folder.csvs({"ledger": lambda: ledger, **reports})
-    return folder.csv("control_totals", profit.control_totals(ledger))
+
+    def summarise() -> DataFrame:
+        figures = materialize(income.condensed(ledger), "condensed-ledger")
+        folder.csvs({name: partial(report, figures) for name, report in CLOSING_SUMMARIES.items()})
+        return figures
+
+    listings = {
+        "ledger": lambda: ledger,
+        "missing_costs": partial(products.uncosted, ledger),
+        "reports/repeated_ledger_rows": partial(surplus_copies, ledger),
+    }
+    figures, _ = together(spark, summarise, partial(folder.csvs, listings))
+    return folder.csv("control_totals", profit.control_totals(figures))

@@ -21,6 +21,9 @@ BLOCK_BITS = 14
 # A span of up to this many blocks is not worth cutting.
 _UNCUT_BLOCKS = 4
 
+# Up to this many long groups are singled out by name. With more, all groups are cut into blocks.
+_MAX_NAMED_GROUPS = 256
+
 # monotonically_increasing_id() holds the row's index in its partition in this many low bits.
 _INDEX_BITS = 33
 
@@ -49,8 +52,8 @@ def fill_forward(
     """Replace each of ``columns`` by its last non-null value so far within the group.
 
     The block summaries are filled in the same way as the rows, level upon level, until their span
-    is short. The span of positions is measured first, so no window ever holds more than four
-    blocks' worth of rows, however long a group is and however wide its gaps are.
+    is short. Each group's span of positions is measured first, and only long groups are cut. No
+    window ever holds more than four blocks' worth of rows, however long or gappy a group is.
 
     Args:
         rows: The table to fill.
@@ -60,6 +63,12 @@ def fill_forward(
         inclusive: Whether a row's own value counts, or only those of earlier rows.
         block_bits: A block spans two to the power of this many positions; at least 1.
     """
+    spans = rows.groupBy(*keys).agg((F.max(position) - F.min(position)).alias("_span"))
+    longest = spans.where(F.col("_span") >= _UNCUT_BLOCKS << block_bits).orderBy(F.desc("_span"))
+    long_groups = longest.select(keys[0], "_span").take(_MAX_NAMED_GROUPS + 1)
+    is_long = F.col(keys[0]).isin([name for name, _ in long_groups])
+    if len(long_groups) > _MAX_NAMED_GROUPS:
+        is_long = F.lit(True)
 
     def fill(table: DataFrame, order: str, own_row: bool, span: int) -> DataFrame:
         def filled_within(table: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -70,8 +79,9 @@ def fill_forward(
             return filled_within(table, keys)
         block_no = f"_block_of_{order}"
         block = [*keys, block_no]
-        blocked = table.withColumn(block_no, F.shiftright(order, block_bits))
-        summaries = blocked.groupBy(*block).agg(*last_known(columns, order))
+        number = F.when(is_long, F.shiftright(order, block_bits)).otherwise(0)
+        blocked = table.withColumn(block_no, number)
+        summaries = blocked.where(is_long).groupBy(*block).agg(*last_known(columns, order))
         if span >> 2 * block_bits >= _UNCUT_BLOCKS:
             summaries = materialize(summaries, "block-summaries")
         carried = {name: f"_carried_{name}" for name in columns}
@@ -84,8 +94,7 @@ def fill_forward(
             .select(*table.columns)
         )
 
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    return fill(rows, position, inclusive, (high or 0) - (low or 0))
+    return fill(rows, position, inclusive, max((span for _, span in long_groups), default=0))
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

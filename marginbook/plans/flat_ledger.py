@@ -40,7 +40,7 @@ def lenient_payments(usd_register: DataFrame, exchange_rates: DataFrame, rules:
         cells.loose_date("date_text").alias("sale_date"),
         cells.plain_number("rate_text").alias("rate"),
     )
-    return Payments(invoices, rates.distinct())
+    return Payments(materialize(invoices, "register-amounts"), rates.distinct())
 
 
 def lenient_costs(product_costs: DataFrame, rules: Rules) -> DataFrame:

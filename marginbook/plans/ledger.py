@@ -42,14 +42,15 @@ def attach_payments(
 
     Args:
         lines: The sale lines.
-        payments: The lookups, with one row per invoice.
+        payments: The lookups, with one row per invoice, or per invoice and scope.
         scope: Columns across whose values invoice totals must not run.
         local_totals: Whether documents paid in local money get a total too. The ledger needs
             none for them, and leaving them out shrinks the join.
     """
     rated = lookup(lines, payments.rates, ["sale_date"])
     totals = document_totals(rated, scope).select(*scope, "txn_no", "invoice_total")
-    documents = totals.join(payments.invoices, "txn_no", "left" if local_totals else "inner")
+    keys = [name for name in (*scope, "txn_no") if name in payments.invoices.columns]
+    documents = totals.join(payments.invoices, keys, "left" if local_totals else "inner")
     paid = lookup(rated, documents, [*scope, "txn_no"])
     return paid.withColumn("currency", measures.paid_currency())
 
@@ -86,6 +87,16 @@ def post_income(
     return as_doubles(valued.where(measures.has_quantity()))
 
 
+def unvalued_rows(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows that the ledger has: each line with a quantity, once for each rate of its day."""
+    return lookup(lines.where(measures.has_quantity()), rates, ["sale_date"])
+
+
+def post_costs(rows: DataFrame, costs: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``cost`` that the ledger charges; ``costs`` has one row per product."""
+    return attach_costs(rows, as_doubles(costs)).withColumn("cost", measures.cost_of_goods(rules))
+
+
 def post_profit(income_ledger: DataFrame, costs: DataFrame, rules: Rules) -> DataFrame:
     """Complete the ledger with cost and profit; ``costs`` has one row per product."""
     return with_profit(attach_costs(income_ledger, as_doubles(costs)), rules)

@@ -77,13 +77,13 @@ def mark_headers(report_rows: DataFrame, rules: Rules) -> DataFrame:
     return report_rows.where(matters).withColumns(marks)
 
 
-def carry_context(marked_rows: DataFrame) -> DataFrame:
+def carry_context(marked_rows: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
     """Give each detail the customer and product printed above it in its export.
 
     The four context columns are carried separately and never reset: a blank name inherits the
     previous name, and a product outlives its customer's band.
     """
-    filled = fill_forward(marked_rows, ["export_id"], "line_no", CONTEXT_COLUMNS)
+    filled = fill_forward(marked_rows, ["export_id"], "line_no", columns)
     return filled.where("is_detail").drop("is_detail")
 
 
@@ -119,14 +119,18 @@ def lines_with_booked_cost(report_rows: DataFrame, rules: Rules) -> DataFrame:
     return details.groupBy(*REPORT_LINE_COLUMNS).agg(first_printed.alias("booked_cost"))
 
 
-def rejected_cells(report_rows: DataFrame, rules: Rules) -> DataFrame:
+def rejected_cells(
+    report_rows: DataFrame,
+    rules: Rules,
+    position: Sequence[str] = ("source_file", "export_id", "line_no"),
+) -> DataFrame:
     """One row for every cell that keeps a detail row out of the ledger, with its position."""
     details = report_rows.where(bands.is_ledger_detail(rules))
     findings = [
         F.expr(f"IF({_fails(cell)}, struct('{cell}' AS column_name, {cell} AS cell_text), NULL)")
         for cell in TYPED_CELLS
     ]
-    position = [name for name in ("source_file", "export_id", "line_no") if name in details.columns]
+    position = [name for name in position if name in details.columns]
     problem = F.when(F.col("cell_text").isNull(), "missing").otherwise("malformed")
     return (
         judged_rows(details, rules)

@@ -100,10 +100,15 @@ def malformed_rates(exchange_rates: DataFrame) -> DataFrame:
     return entries.where(F.col("malformed_date") | F.col("malformed_rate"))
 
 
+def first_rate_entries(exchange_rates: DataFrame) -> DataFrame:
+    """The distinct rates of each day, each with the lowest ``entry_no`` that gives it."""
+    dated = _rate_entries(exchange_rates).where(~F.col("malformed_date"))
+    return dated.groupBy("rate_date", "rate").agg(F.min("entry_no").alias("entry_no"))
+
+
 def listed_rates(exchange_rates: DataFrame) -> DataFrame:
     """The distinct rates of each day. A day may have several, and either cell may be blank."""
-    dated = _rate_entries(exchange_rates).where(~F.col("malformed_date"))
-    return dated.select("rate_date", "rate").distinct()
+    return first_rate_entries(exchange_rates).drop("entry_no")
 
 
 def usable_rates(exchange_rates: DataFrame) -> DataFrame:

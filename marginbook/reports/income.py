@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import measures, periods
-from marginbook.functions.aggregates import largest_first, total, total_where
+from marginbook.functions.aggregates import (
+    LINE_TALLIES,
+    largest_first,
+    line_tally,
+    total,
+    total_where,
+)
 from marginbook.functions.cells import known
 from marginbook.operators.ordered import number_rows
 from marginbook.plans.flat_ledger import weighted_income
@@ -21,10 +27,22 @@ from marginbook.rules import HALF_CENT, STANDARD, Rules
 from marginbook.sources.inputs import Source
 
 
+def condensed(ledger: DataFrame) -> DataFrame:
+    """The ledger summed by day, branch, salesperson and currency.
+
+    It stands in for the ledger in all reports by those four, so that together they scan it once.
+    """
+    return ledger.groupBy("sale_date", "location", "salesperson", "currency").agg(
+        total("line_income").alias("line_income"),
+        total("real_gross_profit").alias("real_gross_profit"),
+        *(line_tally(ledger, name) for name in LINE_TALLIES),
+    )
+
+
 def totals_per(ledger: DataFrame, *keys: str) -> DataFrame:
     """``income`` and ``line_count`` for each combination of non-null keys."""
     groups = ledger.where(known(*keys)).groupBy(*keys)
-    return groups.agg(total("line_income").alias("income"), F.count("*").alias("line_count"))
+    return groups.agg(total("line_income").alias("income"), line_tally(ledger, "line_count"))
 
 
 def by_currency(ledger: DataFrame) -> DataFrame:
@@ -35,10 +53,9 @@ def by_currency(ledger: DataFrame) -> DataFrame:
 
 
 def by_location(ledger: DataFrame) -> DataFrame:
-    """Ranked income and the number of lines for each branch."""
-    totals = totals_per(ledger, "location")
-    ranked = number_rows(totals, largest_first("income", "location"), "rank_no")
-    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+    """Ranked income and the number of lines for each branch, of which a business has few."""
+    standing = Window.orderBy(*largest_first("income", "location"))
+    return totals_per(ledger, "location").withColumn("rank_no", F.row_number().over(standing))
 
 
 def by_salesperson(ledger: DataFrame) -> DataFrame:

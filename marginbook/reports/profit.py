@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
 from marginbook.functions import measures, periods
-from marginbook.functions.aggregates import count_missing, largest_first, total
+from marginbook.functions.aggregates import count_missing, largest_first, line_tally, total
 from marginbook.functions.cells import known
-from marginbook.operators.ordered import number_rows
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 
@@ -17,11 +16,11 @@ from marginbook.sources.inputs import Source
 def control_totals(ledger: DataFrame) -> DataFrame:
     """Lines, income, profit and gaps for each month, and a row 'total' even if there is none."""
     months = ledger.groupBy(periods.filing_month().alias("sale_month")).agg(
-        F.count("*").alias("line_count"),
+        line_tally(ledger, "line_count"),
         total("line_income").alias("income"),
         total("real_gross_profit").alias("gross_profit"),
-        count_missing("line_income").alias("lines_without_income"),
-        count_missing("cost").alias("lines_without_cost"),
+        line_tally(ledger, "lines_without_income"),
+        line_tally(ledger, "lines_without_cost"),
     )
     figures = [total(name).alias(name) for name in months.columns[1:]]
     overall = months.agg(F.lit("total").alias("sale_month"), *figures)
@@ -35,10 +34,9 @@ def branch_totals(ledger: DataFrame) -> DataFrame:
 
 
 def by_location(ledger: DataFrame) -> DataFrame:
-    """The branches ranked by gross profit."""
-    order = largest_first("gross_profit", "location")
-    ranked = number_rows(branch_totals(ledger), order, "rank_no")
-    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+    """The branches, of which a business has few, ranked by gross profit."""
+    standing = Window.orderBy(*largest_first("gross_profit", "location"))
+    return branch_totals(ledger).withColumn("rank_no", F.row_number().over(standing))
 
 
 def cube(ledger: DataFrame) -> DataFrame:

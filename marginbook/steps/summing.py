@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.books import Books
 from marginbook.functions import measures
 from marginbook.functions.aggregates import total
+from marginbook.functions.cells import known
 from marginbook.jobs.flat import NULL_TEXT
 from marginbook.operators.ordered import number_rows
 from marginbook.reports import income, products, profit
@@ -32,7 +33,8 @@ def line_count_by_location(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:
     """Count the ledger lines of each branch."""
-    return income.totals_per(Books(spark, source, rules).income_ledger, "location").drop("income")
+    branches = Books(spark, source, rules).unvalued_ledger.where(known("location"))
+    return branches.groupBy("location").agg(F.count("*").alias("line_count"))
 
 
 def currency_levels(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:
@@ -64,7 +66,7 @@ def missing_cost_by_product(
     spark: SparkSession, source: Source, rules: Rules = STANDARD
 ) -> DataFrame:
     """Count each product's ledger lines without a cost, and write nothing."""
-    return products.uncosted(Books(spark, source, rules).profit_ledger)
+    return products.uncosted(Books(spark, source, rules).cost_ledger)
 
 
 def write_missing_costs_csv(
