@@ -56,11 +56,17 @@ class OutputFolder:
         if not self._folder.exists(name):
             write(self.path(name))
         else:
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            write(self.path(draft))
+            self.supersede(name)
+            self._folder.rename(draft, name)
+        return self.path(name)
+
+    def supersede(self, name: str) -> None:
+        """Move an output to ``_superseded``, if there is one of that name."""
+        if self._folder.exists(name):
             run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            write(self.path(f"_drafts/{run}"))
             self._folder.rename(name, f"_superseded/{name}/{run}")
-            self._folder.rename(f"_drafts/{run}", name)
-        return self.path(name)
 
     def csv(self, name: str, rows: DataFrame, null: str = "") -> DataFrame:
         """Publish ``rows`` as CSV with a header, and return what the files hold."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,12 +49,14 @@ class Commit:
         batch: The number of the last stream batch that was applied, or -1.
         batch_folder: The data folder that this batch wrote.
         folders: The live data folders of each partition.
+        notes: What the writing job has recorded together with its changes.
     """
 
     version: int = 0
     batch: int = -1
     batch_folder: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -87,7 +89,7 @@ class StoredTable:
             else:
                 stride //= 2
         if version > self._last.version:
-            self._last = Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+            self._last = self._commit_at(version)
         return self._last
 
     def partitions(self) -> list[str]:
@@ -104,18 +106,45 @@ class StoredTable:
         wanted = folders if partitions is None else partitions
         return self._scan({name: folders.get(name, []) for name in wanted})
 
+    def read_version(self, version: int) -> DataFrame:
+        """All rows as they were after that many changes."""
+        return self._scan(self._commit_at(version).folders)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``, first compacting the partitions that many appends have scattered."""
-        if not self._has_applied(batch):
+        if not self.has_applied(batch):
             self.compact()
             self._commit(rows, (), batch)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
+        self, rows: DataFrame, partitions: Collection[str], notes: Mapping[str, str] | None = None
     ) -> None:
         """Make each of ``partitions`` hold just those of ``rows`` that belong to it."""
-        if not self._has_applied(batch):
-            self._commit(rows.where(self._partition.isin(list(partitions))), partitions, batch)
+        self._commit(rows.where(self._partition.isin(list(partitions))), partitions, None, notes)
+
+    def amend(
+        self,
+        rows: DataFrame,
+        withdrawn: DataFrame,
+        within: Collection[str] | None = None,
+        batch: int | None = None,
+    ) -> None:
+        """Remove the stored rows that match a ``withdrawn`` key, and add ``rows``.
+
+        Only partitions that hold such a row are rewritten, and only those ``within`` are searched.
+        """
+        if self.has_applied(batch):
+            return
+        self.compact()
+        keys, holding = withdrawn.columns, []
+        if searched := [name for name in self.partitions() if within is None or name in within]:
+            holding = self.partitions_of(lookup(self.read(searched), withdrawn, keys, "left_semi"))
+        remaining = lookup(self.read(holding), withdrawn, keys, "left_anti")
+        self._commit(remaining.unionByName(rows.select(self._schema.names)), holding, batch)
+
+    def clear(self) -> None:
+        """Start again as an empty table that has seen no batch."""
+        self._record(Commit(self.last_commit().version + 1))
 
     def merge(
         self,
@@ -124,7 +153,7 @@ class StoredTable:
         batch: int | None = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
-        if not self._has_applied(batch):
+        if not self.has_applied(batch):
             with scratch_scope():
                 changes = materialize(changes, "changes")
                 touched = self.partitions_of(changes)
@@ -140,27 +169,20 @@ class StoredTable:
 
         self.merge(changes, combine, batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of all stored rows that share a key with one of them."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            replaced_keys = changes.select(*keys).distinct()
-            return lookup(stored, replaced_keys, keys, "left_anti").unionByName(changes)
-
-        self.merge(rows, combine)
-
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """Add those of ``rows`` whose key is not stored yet, and return them.
 
-        A replay of the last batch adds nothing but returns the same rows, so that the work that
+        Stored rows are first narrowed down by the first key, so that a small batch shuffles few. A
+        replay of the last batch adds nothing but returns the same rows, so that the work that
         follows from them can be finished.
         """
-        if not self._has_applied(batch):
+        if not self.has_applied(batch):
             with scratch_scope():
                 if self.partitions():
                     rows = materialize(rows, "changes")
-                    stored_keys = self.read(self.partitions_of(rows)).select(*keys)
-                    rows = lookup(rows, stored_keys, keys, "left_anti")
+                    stored = self.read(self.partitions_of(rows)).select(*keys)
+                    related = lookup(stored, rows.select(keys[0]).distinct(), keys[:1], "left_semi")
+                    rows = lookup(rows, related, keys, "left_anti")
                 self.append(rows, batch)
         last = self.last_commit()
         added = self._partitions_in(last.batch_folder) if last.batch == batch else []
@@ -175,11 +197,16 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """The data folders that the table no longer uses. Ask only while nothing is writing."""
         last = self.last_commit()
-        live = {last.batch_folder, *(name for names in last.folders.values() for name in names)}
-        unused = [name for name in self._folder.names("data/*") if name not in live]
+        live = {(name, part) for part, names in last.folders.items() for name in names}
+        unused = []
+        for name in sorted(set(self._folder.names("data/*")) - {last.batch_folder}):
+            parts = self._partitions_in(name)
+            dead = [f"{name}/part={part}" for part in parts if (name, part) not in live]
+            unused += [name] if len(dead) == len(parts) else dead
         return [self._folder.child(f"data/{name}") for name in unused]
 
-    def _has_applied(self, batch: int | None) -> bool:
+    def has_applied(self, batch: int | None) -> bool:
+        """Whether a stream batch was the last one applied; an even earlier one is an error."""
         applied = self.last_commit().batch
         if batch is not None and batch < applied:
             raise RuntimeError(
@@ -200,7 +227,21 @@ class StoredTable:
         ]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, replaced: Collection[str], batch: int | None) -> None:
+    def _commit_at(self, version: int) -> Commit:
+        if not version:
+            return Commit()
+        return Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+
+    def _record(self, commit: Commit) -> None:
+        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        batch: int | None,
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
         last, written = self.last_commit(), uuid.uuid4().hex
         conformed = rows.select(self._schema.names).to(self._schema)
         placed = conformed.withColumn("part", self._partition)
@@ -210,5 +251,4 @@ class StoredTable:
         for partition in self._partitions_in(written):
             folders.setdefault(partition, []).append(written)
         progress = (last.batch, last.batch_folder) if batch is None else (batch, written)
-        commit = Commit(last.version + 1, *progress, folders)
-        self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        self._record(Commit(last.version + 1, *progress, folders, {**last.notes, **(notes or {})}))

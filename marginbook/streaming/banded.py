@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.books import Books
+from marginbook.errors import InputError
+from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import total
 from marginbook.functions.bands import CONTEXT_COLUMNS
+from marginbook.functions.cells import EXACT, known
+from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import last_known
 from marginbook.plans import lines, schemas
-from marginbook.plans.ledger import LEDGER_COLUMNS, Payments, post_income, post_profit
+from marginbook.plans.ledger import Payments, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.inputs import Source
-from marginbook.sources.layouts import LOOKUP_INPUTS, REPORT_ROWS
-from marginbook.storage.scratch import materialize
-from marginbook.storage.table import by_range
-from marginbook.streaming.base import StreamJob
+from marginbook.sources.layouts import LOOKUP_INPUTS, REPORT_ROWS, Layout
+from marginbook.storage.scratch import materialize, scratch_path
+from marginbook.storage.table import StoredTable, by_range
+from marginbook.streaming.base import StreamJob, document_range
 
 _POSITION = "export_id bigint, line_no bigint"
 _CELLS = ", ".join(f"{name} string" for name in lines.DETAIL_CELLS)
 FLATTENED_LINE = f"{_POSITION}, {_CELLS}, {schemas.CONTEXT}"
-CARRIED_CONTEXT = f"{_POSITION}, {schemas.CONTEXT}"
+CARRIED_CONTEXT = f"{_POSITION}, first_line_no bigint, {schemas.CONTEXT}"
+USD_INVOICE = f"txn_no bigint, currency string, usd_amount {EXACT}"
 REJECTED_CELL = f"{_POSITION}, column_name string, problem string, cell_text string"
 
 # A partition holds 2**8 consecutive exports.
@@ -32,87 +38,135 @@ _EXPORT_BITS = 8
 
 
 def _closing_context(rows: DataFrame) -> DataFrame:
-    """Each export's last position among ``rows``, and the context that holds there."""
+    """Each export's first and last position among ``rows``, and the context at the last."""
     return rows.groupBy("export_id").agg(
-        F.max("line_no").alias("line_no"), *last_known(CONTEXT_COLUMNS, "line_no")
+        F.max("line_no").alias("line_no"),
+        F.min("first_line_no").alias("first_line_no"),
+        *last_known(CONTEXT_COLUMNS, "line_no"),
     )
 
 
-class ReportFlattener(StreamJob):
-    """Appends detail rows with their context. Each export's rows must arrive in line order.
+class _ExportFollower(StreamJob):
+    """A job on details with their context, for exports that may arrive in parts, in line order.
 
     The context at the end of a batch is stored as one row per export, and joins the next batch
-    like a header. A batch is then filled in parallel blocks, however much of it is one export.
+    like a header. A batch is then filled in parallel blocks, however much of it is one export. An
+    export that is sent again from its first line adds only what goes beyond the part that is known.
+    Any other part that does not follow the known one stops the job.
     """
 
-    streams = ((REPORT_ROWS, "line_no"),)
-
-    def __init__(self, books: Books, output: str | None = None) -> None:
+    def __init__(self, books: Books, output: str | None, context_name: str) -> None:
         super().__init__(books, output)
-        by_export = by_range("export_id", _EXPORT_BITS)
-        self.lines = self.folder.table("flattened_lines", FLATTENED_LINE, by_export)
-        self.context = self.folder.table("carried_context", CARRIED_CONTEXT, by_export)
+        self.by_export = by_range("export_id", _EXPORT_BITS)
+        self.context = self.table(context_name, CARRIED_CONTEXT, self.by_export)
+
+    @abstractmethod
+    def absorb_rows(self, rows: DataFrame, batch_no: int) -> None:
+        """Apply a batch's new headers and details, among which is the carried context."""
 
     def prepare(self, report_rows: DataFrame) -> DataFrame:
         marked = lines.mark_headers(report_rows, self.rules)
         return marked.select(
-            "export_id", "line_no", "is_detail", *lines.DETAIL_CELLS, *CONTEXT_COLUMNS
+            "export_id", "line_no", "year_text", "is_detail", *lines.DETAIL_CELLS, *CONTEXT_COLUMNS
         )
 
+    def comes_too_late(self, layout: Layout, rows: DataFrame) -> bool:
+        reached = self.context.read().selectExpr("export_id", "line_no AS known_until")
+        return not lookup(rows, reached, ["export_id"]).where("line_no <= known_until").isEmpty()
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        closing = materialize(_closing_context(batch), "context")
-        carried = self.context.read(self.context.partitions_of(closing))
-        rows = batch.unionByName(carried, allowMissingColumns=True)
-        # The lines go first: after a stop between the two, the old context is no longer needed.
-        self.lines.append(lines.carry_context(rows), batch_no)
+        if self.context.has_applied(batch_no):
+            return
+        closing = _closing_context(batch.withColumn("first_line_no", F.col("line_no")))
+        closing = materialize(closing, "context")
+        if self.context.partitions():
+            batch = self._continued(batch, closing)
+        # The context goes last: a batch that is replayed needs the one that it started from.
+        self.absorb_rows(batch, batch_no)
         self.context.accumulate(closing, _closing_context, batch_no)
 
+    def _continued(self, batch: DataFrame, closing: DataFrame) -> DataFrame:
+        starts = closing.selectExpr("export_id", "first_line_no AS resumed_at")
+        carried = self.context.read(self.context.partitions_of(closing)).join(starts, "export_id")
+        if stray := carried.where("resumed_at <= line_no AND resumed_at != first_line_no").first():
+            raise InputError(
+                f"export {stray.export_id} goes on at line {stray.resumed_at}, "
+                f"but line {stray.line_no} has arrived already"
+            )
+        reached = carried.selectExpr("export_id", "line_no AS known_until")
+        is_new = "known_until IS NULL OR line_no > known_until"
+        new_rows = lookup(batch, reached, ["export_id"]).where(is_new).drop("known_until")
+        headers = carried.select("export_id", "line_no", *CONTEXT_COLUMNS)
+        return new_rows.unionByName(headers, allowMissingColumns=True)
+
+
+class ReportFlattener(_ExportFollower):
+    """Appends detail rows with their context."""
+
+    streams = ((REPORT_ROWS, "line_no"),)
+
+    def __init__(self, books: Books, output: str | None = None) -> None:
+        super().__init__(books, output, "carried_context")
+        self.lines = self.table("flattened_lines", FLATTENED_LINE, self.by_export)
+
+    def absorb_rows(self, rows: DataFrame, batch_no: int) -> None:
+        self.lines.append(lines.carry_context(rows), batch_no)
+
     def result(self) -> DataFrame:
         return self.lines.read()
 
 
-class LedgerKeeper(StreamJob):
-    """Keeps the ledger of all exports so far. Each batch must hold whole exports.
+class LedgerKeeper(_ExportFollower):
+    """Keeps the ledger of all exports so far.
 
-    A new line changes the shares of the other lines of its invoice, so every document that gains
-    a line is posted again from all its lines, including those without a quantity.
+    A new line changes other lines only on a dollar invoice, whose shares shift. Such an invoice is
+    posted again from all its lines, including those without a quantity; everything else is
+    appended. Credit notes reuse their few numbers for ever, so they are filed by month instead.
     """
 
     streams = ((REPORT_ROWS, "export_id"),)
+    lookups = LOOKUP_INPUTS
 
     def __init__(self, books: Books, output: str | None = None) -> None:
-        super().__init__(books, output)
-        self.lines = self.folder.table("clean_lines", schemas.REPORT_LINE, by_range("txn_no"))
-        self.ledger = self.folder.table("live_ledger", schemas.LEDGER, by_range("txn_no"))
-        self.rejected = self.folder.table(
-            "quarantine/rejected_arrivals", REJECTED_CELL, by_range("export_id", _EXPORT_BITS)
-        )
+        super().__init__(books, output, "ledger_context")
+        as_credit = F.concat(F.lit("credit-"), periods.filing_month())
+        filing = F.when(measures.is_credit_note(self.rules), as_credit).otherwise(document_range())
+        self.lines = self.table("clean_lines", schemas.REPORT_LINE, filing)
+        self.ledger = self.table("live_ledger", schemas.LEDGER, filing)
+        self.rejected = self.table("quarantine/rejected_arrivals", REJECTED_CELL, self.by_export)
         # The lookups are fixed, so they are reduced once and not in every batch.
         books.open(*LOOKUP_INPUTS)
-        lists = (books.payments.invoices, books.payments.rates, books.costs)
-        *payments, self._costs = together(
-            books.spark, *(partial(materialize, rows, "lookup") for rows in lists)
+        path = scratch_path(books.spark, "register")
+        self._register = StoredTable(books.spark, path, USD_INVOICE, document_range())
+        self._rates, self._costs, _ = together(
+            books.spark,
+            partial(materialize, books.daily_rates, "rates"),
+            partial(materialize, books.costs, "costs"),
+            partial(self._register.append, books.payments.invoices.where(known("txn_no"))),
         )
-        self._payments = Payments(*payments)
 
-    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+    def absorb_rows(self, rows: DataFrame, batch_no: int) -> None:
         def store_lines() -> DataFrame:
-            arrived = lines.report_lines(batch, self.rules)
+            details = lines.carry_context(lines.judged_rows(rows, self.rules))
+            arrived = details.where("NOT rejected").select(*lines.REPORT_LINE_COLUMNS).distinct()
             return self.lines.insert_new(arrived, lines.REPORT_LINE_COLUMNS, batch_no)
 
         def quarantine() -> None:
-            self.rejected.append(lines.rejected_cells(batch, self.rules), batch_no)
-
-        new_lines, _ = together(batch.sparkSession, store_lines, quarantine)
-        documents = materialize(new_lines.select("txn_no").distinct(), "revised-documents")
-        touched = self.ledger.partitions_of(documents)
-        revised = self.lines.read(touched).join(documents, "txn_no", "left_semi")
-        # Stored, so that the invoice totals do not inherit this join's hot partition.
-        revised = materialize(revised, "revised-lines")
-        income_ledger = post_income(revised, self._payments, self.rules)
-        posted = post_profit(income_ledger, self._costs, self.rules).select(*LEDGER_COLUMNS)
-        unchanged = self.ledger.read(touched).join(documents, "txn_no", "left_anti")
-        self.ledger.replace(unchanged.unionByName(posted), touched, batch_no)
+            self.rejected.append(lines.rejected_cells(rows, self.rules), batch_no)
+
+        new_lines, _ = together(rows.sparkSession, store_lines, quarantine)
+        ranges = self._register.partitions_of(new_lines)
+        invoices = self._register.read(ranges)
+        extended = new_lines.where(measures.is_invoice(self.rules)).select("txn_no").distinct()
+        reshared = materialize(extended.join(invoices, "txn_no", "left_semi"), "reshared")
+        to_post = lookup(new_lines, reshared, ["txn_no"], "left_anti").union(
+            lookup(self.lines.read(ranges), reshared, ["txn_no"], "left_semi")
+        )
+        # Stored, so that the invoice totals do not inherit these joins' hot partition.
+        to_post = materialize(to_post, "lines-to-post")
+        income_ledger = post_income(to_post, Payments(invoices, self._rates), self.rules)
+        posted = post_profit(income_ledger, self._costs, self.rules)
+        self.ledger.amend(posted, reshared, ranges, batch_no)
 
     def result(self) -> DataFrame:
         return (

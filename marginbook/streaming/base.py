@@ -8,11 +8,15 @@ Every table records the last batch that it took, which makes a restart exactly-o
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.books import Books
@@ -23,18 +27,19 @@ from marginbook.sources.inputs import conform
 from marginbook.sources.layouts import Layout
 from marginbook.storage.files import Folder
 from marginbook.storage.outputs import OutputFolder
-from marginbook.storage.scratch import scratch_scope
+from marginbook.storage.scratch import materialize, scratch_scope
+from marginbook.storage.table import StoredTable, by_range
 
 # By default Spark would silently skip a file that was written a week before the newest one.
 _LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A partition holds 2**16 consecutive documents.
+_DOCUMENT_BITS = 16
 
-def _stage(slices: list[DataFrame], path: str) -> None:
-    """Write each slice as a numbered delivery, and then mark the whole set as complete."""
-    spark = slices[0].sparkSession
-    writes = (partial(rows.write.parquet, f"{path}/delivery={n}") for n, rows in enumerate(slices))
-    together(spark, *writes)
-    Folder(spark, path).create_text("_SUCCESS", "")
+
+def document_range() -> Column:
+    """The run of consecutive document numbers that a row is filed under."""
+    return F.coalesce(by_range("txn_no", _DOCUMENT_BITS).cast("string"), F.lit("none"))
 
 
 class StreamJob(ABC):
@@ -49,10 +54,22 @@ class StreamJob(ABC):
     # The streamed inputs, each with the column in whose order its rows arrive.
     streams: tuple[tuple[Layout, str], ...]
 
+    # The inputs that are fixed tables.
+    lookups: tuple[Layout, ...] = ()
+
     def __init__(self, books: Books, output: str | None = None) -> None:
         self.books = books
         self.rules = books.rules
         self.folder = OutputFolder(books.spark, output)
+        self._tables: list[StoredTable] = []
+        self._checkpoint = f"checkpoints/{type(self).__name__}"
+        self._replay_name = f"replay/{type(self).__name__}"
+        self._replayed = Folder(books.spark, self.folder.path(self._replay_name))
+
+    def table(self, name: str, schema: str, partition: Column) -> StoredTable:
+        """One of the tables that this job keeps."""
+        self._tables.append(self.folder.table(name, schema, partition))
+        return self._tables[-1]
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Turn the streamed inputs, row by row, into the one stream that ``absorb`` is fed."""
@@ -66,6 +83,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
+    def comes_too_late(self, layout: Layout, rows: DataFrame) -> bool:
+        """Whether new rows should have come before some that are absorbed, and that matters."""
+        return False
+
     def start(
         self, landing: Mapping[str, str], every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
@@ -90,35 +111,85 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         absorb = scratch_scope()(self.absorb)
         writer = self.prepare(*streams).writeStream.foreachBatch(absorb).trigger(**trigger)
-        checkpoint = self.folder.path(f"checkpoints/{type(self).__name__}")
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", self.folder.path(self._checkpoint)).start()
 
     def replay(self, deliveries: int) -> DataFrame:
         """Feed the job the history in its books, and return its result.
 
-        The rows are staged as several deliveries, which land in order of arrival. The stream stops
-        after each one and starts again from its checkpoint, as a scheduled job does. An output
-        folder is staged once; a later replay on it only finishes what is left.
+        The rows land as several deliveries, in order of arrival. The stream stops after each one
+        and starts again from its checkpoint, as a scheduled job does.
+
+        A later replay on the same folder delivers only the rows that have not landed yet. If that
+        could give another result than a first run, because a fixed table or the rules changed, or
+        rows were withdrawn or come too late, the tables are built again from the whole history.
         """
-        root = f"replay/{type(self).__name__}"
-        area = Folder(self.books.spark, self.folder.path(root))
-        names = [layout.name for layout, _ in self.streams]
+        version = f"version-{self.books.version(*self.lookups)}"
         for layout, order in self.streams:
             if order == layout.arrival:
                 self.books.require_arrival_times(layout)
-            if not area.exists(f"staged/{layout.name}/_SUCCESS"):
-                slices = slice_by(self.books.input(layout).rows, order, deliveries)
-                self.folder.publish(f"{root}/staged/{layout.name}", partial(_stage, slices))
-            area.create_folder(f"landing/{layout.name}")
-
-        landing = {name: area.child(f"landing/{name}") for name in names}
-        waiting = set(area.names("staged/*/delivery=*"))
-        for delivery in sorted(waiting, key=lambda name: int(name.removeprefix("delivery="))):
-            for name in names:
-                if area.exists(f"staged/{name}/{delivery}"):
-                    area.rename(f"staged/{name}/{delivery}", f"landing/{name}/{delivery}")
-            self.start(landing).awaitTermination()
-        if not waiting:
-            # An earlier run may have stopped after its last delivery had landed.
-            self.start(landing).awaitTermination()
+        with scratch_scope():
+            pending = self._still_to_land() if self._replayed.exists(version) else None
+            if pending is None:
+                self._start_over(version)
+                pending = {layout.name: self._history(layout) for layout, _ in self.streams}
+            self._deliver(pending, deliveries)
         return self.result()
+
+    def _history(self, layout: Layout) -> DataFrame:
+        return self.books.input(layout).rows.select(layout.schema.names)
+
+    def _landing(self) -> dict[str, str]:
+        names = (layout.name for layout, _ in self.streams)
+        return {name: self._replayed.child(f"landing/{name}") for name in names}
+
+    def _still_to_land(self) -> dict[str, DataFrame] | None:
+        """The new rows of each input that has any, or None if the tables cannot go on with them."""
+        # An earlier run may have stopped after a delivery had landed.
+        self.start(self._landing()).awaitTermination()
+        pending = {}
+        for layout, _ in self.streams:
+            reader = self.books.spark.read.schema(layout.schema).options(**_LANDING_OPTIONS)
+            landed = reader.parquet(self._landing()[layout.name]).withColumn("_new", F.lit(False))
+            one_sided = (
+                landed.union(self._history(layout).withColumn("_new", F.lit(True)))
+                .groupBy(layout.schema.names)
+                .agg(F.min("_new").alias("_new"), F.max("_new").alias("_given"))
+                .where("_new = _given")
+            )
+            changes = materialize(one_sided, "history-changes")
+            if changes.isEmpty():
+                continue
+            if not changes.where("NOT _new").isEmpty() or self.comes_too_late(layout, changes):
+                return None
+            pending[layout.name] = changes.select(layout.schema.names)
+        return pending
+
+    def _start_over(self, version: str) -> None:
+        """Empty the tables that an earlier replay filled. A stop halfway leads here again."""
+        if self._replayed.exists():
+            for marker in self._replayed.names("version-*"):
+                self._replayed.rename(marker, f"former-{marker}")
+            for table in self._tables:
+                table.clear()
+            self.folder.supersede(self._checkpoint)
+            self.folder.supersede(self._replay_name)
+        for name in self._landing():
+            self._replayed.create_folder(f"landing/{name}")
+        self._replayed.create_text(version, "")
+
+    def _deliver(self, pending: Mapping[str, DataFrame], deliveries: int) -> None:
+        orders, run = {layout.name: order for layout, order in self.streams}, uuid.uuid4().hex
+        parts = {
+            (number, f"{name}/{run}-{number}"): part
+            for name, rows in pending.items()
+            for number, part in enumerate(slice_by(rows, orders[name], deliveries))
+        }
+        writes = (
+            partial(part.write.parquet, self._replayed.child(f"staged/{name}"))
+            for (_, name), part in parts.items()
+        )
+        together(self.books.spark, *writes)
+        for _, delivery in groupby(sorted(parts), key=itemgetter(0)):
+            for _, name in delivery:
+                self._replayed.rename(f"staged/{name}", f"landing/{name}")
+            self.start(self._landing()).awaitTermination()

@@ -10,16 +10,16 @@ from marginbook.functions import periods
 from marginbook.functions.aggregates import total_where
 from marginbook.functions.cells import known
 from marginbook.operators.columns import as_doubles
+from marginbook.operators.lookup import lookup
 from marginbook.plans import schemas
 from marginbook.plans.lines import FLAT_LINE_COLUMNS, typed_flat_sales
 from marginbook.plans.lookups import with_usable_rate
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.inputs import Source
-from marginbook.sources.layouts import FLAT_SALES
-from marginbook.storage.outputs import OutputFolder
+from marginbook.sources.layouts import EXCHANGE_RATES, FLAT_SALES, Layout
 from marginbook.storage.scratch import materialize
-from marginbook.streaming.base import StreamJob
+from marginbook.streaming.base import StreamJob, document_range
 
 ARRIVED_LINE = f"{schemas.FLAT_LINE}, first_received_at timestamp_ntz"
 DAILY_TAKINGS = (
@@ -29,10 +29,17 @@ DAILY_TAKINGS = (
 
 
 class SeenLines:
-    """Every distinct line so far, filed by month: a copy can only repeat a line of its month."""
+    """Every distinct line so far, filed by month and document: only there can a copy be."""
 
-    def __init__(self, folder: OutputFolder, name: str) -> None:
-        self.table = folder.table(name, ARRIVED_LINE, periods.filing_month())
+    def __init__(self, job: StreamJob, name: str) -> None:
+        filing = F.concat_ws("-", periods.filing_month(), document_range())
+        self.table = job.table(name, ARRIVED_LINE, filing)
+
+    def has_later_copy(self, typed_rows: DataFrame) -> bool:
+        """Whether one of the rows arrived before the copy of it that is stored as the first."""
+        stored = self.table.read(self.table.partitions_of(typed_rows))
+        copies = lookup(typed_rows, stored, FLAT_LINE_COLUMNS, "inner")
+        return not copies.where("received_at < first_received_at").isEmpty()
 
     def admit(self, typed_rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the lines of a batch that were never seen before, and return them."""
@@ -47,18 +54,26 @@ def typed_arrivals(flat_sales: DataFrame, rules: Rules) -> DataFrame:
     return typed_flat_sales(flat_sales, rules).select(*FLAT_LINE_COLUMNS, "received_at")
 
 
-class LineCollector(StreamJob):
-    """Stores each clean line once, with the time at which it first arrived."""
+class _FirstArrivals(StreamJob):
+    """A job whose result depends on when each distinct line first arrived."""
 
     streams = ((FLAT_SALES, "received_at"),)
-
-    def __init__(self, books: Books, output: str | None = None) -> None:
-        super().__init__(books, output)
-        self.seen = SeenLines(self.folder, "distinct_lines")
+    seen: SeenLines
 
     def prepare(self, flat_sales: DataFrame) -> DataFrame:
         return typed_arrivals(flat_sales, self.rules)
 
+    def comes_too_late(self, layout: Layout, rows: DataFrame) -> bool:
+        return self.seen.has_later_copy(self.prepare(rows))
+
+
+class LineCollector(_FirstArrivals):
+    """Stores each clean line once, with the time at which it first arrived."""
+
+    def __init__(self, books: Books, output: str | None = None) -> None:
+        super().__init__(books, output)
+        self.seen = SeenLines(self, "distinct_lines")
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         self.seen.admit(batch, batch_no)
 
@@ -66,26 +81,23 @@ class LineCollector(StreamJob):
         return as_doubles(self.seen.table.read())
 
 
-class TakingsCounter(StreamJob):
+class TakingsCounter(_FirstArrivals):
     """Keeps takings per day and branch. A day closes ``open_days`` days after it.
 
     Lines that arrive later are counted apart, and go to ``set_aside_lines`` with the undated ones.
     """
 
-    streams = ((FLAT_SALES, "received_at"),)
+    lookups = (EXCHANGE_RATES,)
 
     def __init__(self, books: Books, output: str | None = None, open_days: int = 7) -> None:
         super().__init__(books, output)
         self.open_days = open_days
-        self.seen = SeenLines(self.folder, "counted_lines")
-        self.takings = self.folder.table("daily_takings", DAILY_TAKINGS, F.year("sale_date"))
+        self.seen = SeenLines(self, "counted_lines")
+        self.takings = self.table("daily_takings", DAILY_TAKINGS, F.year("sale_date"))
         arrival_year = F.year("first_received_at")
-        self.set_aside = self.folder.table("set_aside_lines", ARRIVED_LINE, arrival_year)
+        self.set_aside = self.table("set_aside_lines", ARRIVED_LINE, arrival_year)
         self._rates = materialize(books.usable_rates, "rates")
 
-    def prepare(self, flat_sales: DataFrame) -> DataFrame:
-        return typed_arrivals(flat_sales, self.rules)
-
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         new_lines = self.seen.admit(batch, batch_no)
         late = F.datediff(F.to_date("first_received_at"), "sale_date") > self.open_days

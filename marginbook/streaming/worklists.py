@@ -18,10 +18,10 @@ from marginbook.operators.repeats import from_last
 from marginbook.plans.lookups import typed_cost_updates
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
-from marginbook.sources.layouts import COST_UPDATES, FLAT_SALES, USD_REGISTER
+from marginbook.sources.layouts import COST_UPDATES, FLAT_SALES, PRODUCT_COSTS, USD_REGISTER
 from marginbook.storage.scratch import materialize
-from marginbook.storage.table import by_hash, by_range
-from marginbook.streaming.base import StreamJob
+from marginbook.storage.table import by_hash
+from marginbook.streaming.base import StreamJob, document_range
 from marginbook.streaming.flat import SeenLines, typed_arrivals
 
 USD_MATCHES = (
@@ -42,7 +42,7 @@ class RegisterMatcher(StreamJob):
     def __init__(self, books: Books, output: str | None = None, within_days: int = 14) -> None:
         super().__init__(books, output)
         self.within_days = within_days
-        self.matches = self.folder.table("usd_matches", USD_MATCHES, by_range("txn_no"))
+        self.matches = self.table("usd_matches", USD_MATCHES, document_range())
 
     def prepare(self, flat_sales: DataFrame, usd_register: DataFrame) -> DataFrame:
         sales = flat_sales.select(
@@ -84,11 +84,12 @@ class CostWorklist(StreamJob):
     """
 
     streams = ((FLAT_SALES, "received_at"), (COST_UPDATES, "received_at"))
+    lookups = (PRODUCT_COSTS,)
 
     def __init__(self, books: Books, output: str | None = None) -> None:
         super().__init__(books, output)
-        self.seen = SeenLines(self.folder, "uncosted_lines")
-        self.worklist = self.folder.table("cost_worklist", COST_WORKLIST, by_hash("product_id"))
+        self.seen = SeenLines(self, "uncosted_lines")
+        self.worklist = self.table("cost_worklist", COST_WORKLIST, by_hash("product_id"))
         self._costed = materialize(books.costs.dropna().select("product_id"), "costed")
 
     def prepare(self, flat_sales: DataFrame, cost_updates: DataFrame) -> DataFrame:
