@@ -20,6 +20,7 @@ from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.table import StoredTable, by_hash
+from marginbook.upkeep.documents import merge_documents
 
 COST_MASTER = (
     f"product_id string, entry_no bigint, old_cost {EXACT}, cost {EXACT}, update_id bigint"
@@ -76,14 +77,15 @@ def cost_periods(product_costs: DataFrame, cost_updates: DataFrame) -> DataFrame
 def restate_costs(ledger: StoredTable, costs: DataFrame, rules: Rules) -> None:
     """Give stored ledger lines the ``cost`` of their product, and work out their profit again.
 
-    Only the months in which a cost really changes are rewritten, so a repeat writes nothing.
+    Other products have the cost of the close. Only the months in which a cost really changes are
+    rewritten, so a repeat writes nothing.
     """
     goods = as_doubles(costs).where(~measures.is_labour(rules))
     new_costs = goods.selectExpr("product_id", "cost AS new_cost")
-    compared = lookup(ledger.read(), new_costs, ["product_id"], "inner")
-    if months := ledger.partitions_of(compared.where("cost IS DISTINCT FROM new_cost")):
-        lines = lookup(ledger.read(months), new_costs, ["product_id"])
-        recosted = lines.withColumn("cost", F.coalesce("new_cost", "cost"))
+    due = F.coalesce("new_cost", "closed_cost")
+    compared = lookup(ledger.read(), new_costs, ["product_id"])
+    if months := ledger.partitions_of(compared.where(~due.eqNullSafe(F.col("cost")))):
+        recosted = lookup(ledger.read(months), new_costs, ["product_id"]).withColumn("cost", due)
         ledger.replace(with_profit(recosted, rules), months)
 
 
@@ -130,13 +132,14 @@ def ledger_cost_restatement(
 ) -> DataFrame:
     """Restate the stored ledger at confirmed costs, and show the effect on each product's profit.
 
-    The first run on an output folder stores the ledger at the master's costs.
+    Documents are first stored at the master's costs. A later run on the same folder stores only
+    those that are new or that the inputs now value differently.
     """
     books, folder = Books(spark, source, rules), OutputFolder(spark, output)
     ledger = folder.table("restated_ledger", RESTATED_LEDGER, periods.filing_month())
-    if not ledger.partitions():
-        as_closed = ["cost AS closed_cost", "real_gross_profit AS closed_profit"]
-        ledger.append(books.ledger.selectExpr("*", *as_closed))
+    as_closed = ["cost AS closed_cost", "real_gross_profit AS closed_profit"]
+    closed, restated = books.ledger.selectExpr("*", *as_closed), ["cost", "real_gross_profit"]
+    merge_documents(ledger, closed, books.named_lines, ignoring=restated)
     restate_costs(ledger, confirmed_costs(books.cost_updates), rules)
     return (
         ledger.read()

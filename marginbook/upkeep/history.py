@@ -12,15 +12,15 @@ from marginbook.books import Books
 from marginbook.functions import measures, periods
 from marginbook.functions.aggregates import total
 from marginbook.operators.columns import as_doubles
-from marginbook.plans import schemas
 from marginbook.plans.lines import combined_lines
 from marginbook.rules import STANDARD, Rules
 from marginbook.sources.inputs import Source
 from marginbook.sources.layouts import USD_REGISTER
 from marginbook.storage.outputs import OutputFolder
-from marginbook.storage.scratch import scratch_path
+from marginbook.storage.scratch import unused_path
+from marginbook.upkeep.documents import merge_documents
+from marginbook.upkeep.staging import MONTHLY_LEDGER, StagedLedger
 
-MONTHLY_LEDGER = f"{schemas.LEDGER}, sale_month string"
 ADJUSTMENTS = (
     "txn_no bigint, sale_month string, received_date date, line_count bigint, "
     "closed_income double, restated_income double"
@@ -28,33 +28,25 @@ ADJUSTMENTS = (
 
 
 class Backfill:
-    """Loads a ledger into the table ``monthly_ledger``, whose commits record the complete months.
+    """Loads the ledger into the table ``monthly_ledger``, whose commits record the complete months.
 
-    Invoice totals span months, so the ledger is computed as a whole. The months that the table
-    lacks, and those in ``rebuild``, are staged; loading one of them then reads that month alone.
+    Invoice totals span months, so the ledger is computed as a whole and staged in the output
+    folder. A later backfill on the same inputs goes on from those files. Changed inputs are staged
+    afresh, and the months that differ because of them become pending again.
     """
 
-    def __init__(
-        self, ledger: DataFrame, folder: OutputFolder, rebuild: Collection[str] = ()
-    ) -> None:
+    def __init__(self, books: Books, folder: OutputFolder) -> None:
         self.table = folder.table("monthly_ledger", MONTHLY_LEDGER, F.col("sale_month"))
-        self._settled = set(self.table.partitions()) - set(rebuild)
-        filed = ledger.withColumn("sale_month", periods.filing_month())
-        wanted = filed.where(~F.col("sale_month").isin(sorted(self._settled)))
-        staging = OutputFolder(folder.spark, scratch_path(folder.spark, "backfill"))
-        self._staged = staging.parquet("ledger", wanted, "sale_month")
-        self._months = self.table.partitions_of(self._staged)
+        self._staged = StagedLedger(books, folder)
 
     def pending(self) -> list[str]:
-        """The ledger's months that the table does not hold yet, in order."""
-        return sorted(set(self._months) - set(self.table.partitions()))
+        """The months that the table does not yet hold as the ledger has them, in order."""
+        return self._staged.months_unlike(self.table.last_commit().notes)
 
     def load(self, months: Collection[str]) -> None:
-        """Load staged months, or replace them if they are there, leaving all others untouched."""
-        if unstaged := sorted(self._settled.intersection(months)):
-            raise ValueError(f"name {unstaged} in rebuild to load them again")
+        """Load months, or replace them if they are there, leaving all others untouched."""
         if months:
-            self.table.replace(self._staged, months)
+            self.table.replace(self._staged.rows, months, self._staged.notes_on(months))
 
     def resume(self, months_per_load: int) -> None:
         """Load all pending months. A stop loses the work of at most ``months_per_load``."""
@@ -102,8 +94,8 @@ def ledger_backfill(
     rebuild: Collection[str] = (),
     months_per_load: int = 6,
 ) -> DataFrame:
-    """Load the months that the stored ledger lacks, and load those in ``rebuild`` once more."""
-    backfill = Backfill(Books(spark, source, rules).ledger, OutputFolder(spark, output), rebuild)
+    """Load the months that the stored ledger lacks or has otherwise, and those in ``rebuild``."""
+    backfill = Backfill(Books(spark, source, rules), OutputFolder(spark, output))
     backfill.load(rebuild)
     backfill.resume(months_per_load)
     return backfill.summary()
@@ -118,14 +110,15 @@ def rehearse_backfill(
 ) -> DataFrame:
     """Prove a backfill's recovery on a file system: stop it, resume it and reload one month.
 
-    The table must end up exactly as after ``ledger_backfill``.
+    The three runs share nothing but the output folder, and the table must end up exactly as after
+    one ``ledger_backfill``.
     """
-    backfill = Backfill(Books(spark, source, rules).ledger, OutputFolder(spark, output))
-    before_the_stop = backfill.pending()[:months_per_load]
-    backfill.load(before_the_stop)
-    backfill.resume(months_per_load)
-    backfill.load(before_the_stop[:1])
-    return backfill.summary()
+    output = output or unused_path(spark, "output")
+    stopped = Backfill(Books(spark, source, rules), OutputFolder(spark, output))
+    before_the_stop = stopped.pending()[:months_per_load]
+    stopped.load(before_the_stop)
+    ledger_backfill(spark, source, rules, output, months_per_load=months_per_load)
+    return ledger_backfill(spark, source, rules, output, before_the_stop[:1], months_per_load)
 
 
 def combined_sales_history(
@@ -142,10 +135,13 @@ def combined_sales_history(
 def late_register_restatement(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
-    """Record an adjustment for each sale that was closed before its dollar entry arrived."""
+    """Record an adjustment for each sale that was closed before its dollar entry arrived.
+
+    A later run replaces the adjustments of every invoice in its input, even by none.
+    """
     books = Books(spark, source, rules)
     books.require_arrival_times(USD_REGISTER)
     table = OutputFolder(spark, output).table("adjustments", ADJUSTMENTS, F.col("sale_month"))
     adjustments = late_entry_adjustments(books.income_ledger, books.register, rules)
-    table.upsert(adjustments, ["txn_no", "sale_month"])
+    merge_documents(table, adjustments, books.stored_lines)
     return table.read()
