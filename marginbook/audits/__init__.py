@@ -24,6 +24,8 @@ from marginbook.audits.exports import (
     report_structure_audit,
     subtotal_reconciliation,
 )
+from marginbook.audits.lineage import ledger_lineage
+from marginbook.audits.strays import stray_register_matching
 from marginbook.audits.valuation import (
     booked_cost_variance,
     profit_at_dated_cost,
@@ -41,6 +43,7 @@ __all__ = [
     "input_column_profile",
     "invoice_number_gaps",
     "late_postings",
+    "ledger_lineage",
     "ledger_waterfall",
     "linked_customer_accounts",
     "monetary_unit_sample",
@@ -49,6 +52,7 @@ __all__ = [
     "report_structure_audit",
     "rule_set_comparison",
     "similar_customer_names",
+    "stray_register_matching",
     "subtotal_reconciliation",
     "suspected_double_invoices",
     "usd_allocation_leakage",

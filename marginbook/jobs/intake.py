@@ -15,6 +15,7 @@ from marginbook.operators.columns import as_doubles
 from marginbook.operators.lookup import lookup
 from marginbook.operators.slices import slice_by
 from marginbook.plans import lines
+from marginbook.plans.delivered import as_report_rows
 from marginbook.plans.ledger import LEDGER_COLUMNS, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
@@ -92,10 +93,8 @@ def post_files(csv_exports: DataFrame, books: Books, folder: OutputFolder, load:
     """
     rules, scope = books.rules, ["file_id"]
     deliveries = read_deliveries(csv_exports, "report")
-    rows = deliveries.records.selectExpr("*", "file_id AS export_id", "record_no AS line_no")
-    rejected = lines.rejected_cells(rows, rules).withColumnsRenamed(
-        {"export_id": "file_id", "line_no": "record_no"}
-    )
+    rows = as_report_rows(deliveries.records)
+    rejected = lines.rejected_cells(rows, rules, ["file_id", "record_no"])
     clean = materialize(lines.report_lines(rows, rules, scope), "file-lines")
     income_ledger = post_income(clean, books.payments, rules, scope)
     ledger = post_profit(income_ledger, books.costs, rules).select(*scope, *LEDGER_COLUMNS)

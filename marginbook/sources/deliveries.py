@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.cells import present
+from marginbook.functions.cells import MISSING_TOKENS, present
 from marginbook.sources import csv_records
 from marginbook.sources.layouts import FLAT_SALES, REPORT_ROWS
 from marginbook.storage.scratch import materialize
@@ -52,12 +52,22 @@ def _classify(csv_exports: DataFrame) -> DataFrame:
     )
 
 
-def read_deliveries(csv_exports: DataFrame, layout_name: str | None = None) -> Deliveries:
+def _extra_cells() -> Column:
+    """A record's cells under further headers that are not missing, as ``key`` and ``value``."""
+    cell = """replace(get(cells, int(extra.slot)), '""', '"')"""
+    entries = F.expr(f"transform(extra_slots, extra -> struct(extra.key, {cell} AS value))")
+    return F.filter(entries, lambda entry: ~entry["value"].isin(*MISSING_TOKENS))
+
+
+def read_deliveries(
+    csv_exports: DataFrame, layout_name: str | None = None, extras: bool = False
+) -> Deliveries:
     """Classify all files, and read those of one layout into its text columns.
 
     Without a layout, the records of all loadable files are checked but their cells are not kept.
     No text makes this fail, so a bad file never stops the others. Records are spread over all
-    tasks before their cells are cut, which shares out a large file.
+    tasks before their cells are cut, which shares out a large file. With ``extras``, records also
+    get a column of that name for their cells under headers that the layout does not know.
     """
     loadable = F.col("layout").isin(*LOADABLE)
     opened, slots, names = loadable, F.lit(None).cast("array<int>"), []
@@ -65,19 +75,24 @@ def read_deliveries(csv_exports: DataFrame, layout_name: str | None = None) -> D
         opened = F.col("layout") == layout_name
         slots = csv_records.column_slots(F.col("keys"), LOADABLE[layout_name])
         names = LOADABLE[layout_name].text_columns
+    further_slots, further_cells = [], []
+    if extras:
+        slots_of_extras = csv_records.extra_slots(F.col("keys"), LOADABLE[layout_name])
+        further_slots = [slots_of_extras.alias("extra_slots")]
+        further_cells = [_extra_cells().alias("extras")]
 
     # Piece 0 stands for the file itself: it is the header, or all of a file that cannot be used.
     unopened = F.array(F.when(~loadable, F.col("csv_text")))
     pieces = F.when(opened, csv_records.split_records(F.col("text"))).otherwise(unopened)
+    pieces = pieces.alias("pieces")
     file_facts = ("file_name", "layout", "digest")
     described = _classify(csv_exports).withColumns(
         {"digest": F.sha2("csv_text", 256), "width": F.size("keys"), "slots": slots}
     )
     is_file = F.col("record_no") == 0
     cut = (
-        described.select(
-            "file_id", *file_facts, "width", "slots", F.posexplode(pieces).alias("place", "piece")
-        )
+        described.select("file_id", *file_facts, "width", "slots", *further_slots, pieces)
+        .select("*", F.posexplode("pieces").alias("place", "piece"))
         .withColumn("record_no", F.col("place").cast("long"))
         .withColumns({name: F.when(is_file, F.col(name)) for name in file_facts})
         .hint("rebalance")
@@ -88,6 +103,7 @@ def read_deliveries(csv_exports: DataFrame, layout_name: str | None = None) -> D
             *file_facts,
             F.expr("IF(array_size(cells) = width, NULL, piece) AS record"),
             *csv_records.bound_cells("cells", "slots", names),
+            *further_cells,
         )
     )
     found = materialize(cut.withColumns({name: present(name) for name in names}), "deliveries")
@@ -96,6 +112,6 @@ def read_deliveries(csv_exports: DataFrame, layout_name: str | None = None) -> D
     return Deliveries(
         files=files.select("file_id", "layout", "digest"),
         unusable=unusable.select("file_id", "file_name", "layout", "csv_text"),
-        records=body.where("record IS NULL").select("file_id", "record_no", *names),
+        records=body.where("record IS NULL").drop(*file_facts, "record"),
         ragged=body.where("record IS NOT NULL").select("file_id", "record_no", "record"),
     )
