@@ -212,3 +212,30 @@ def test_the_command_line_takes_rules_from_a_file(spark, tmp_path, capsys):
 def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):
     assert main(["month_end_close", "--source", str(tmp_path)]) == 1
     assert "report_rows: there is nothing at" in capsys.readouterr().err
+
+
+def _write_subfolders(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).mkdir(parents=True)
+        (folder / name / "november.csv").write_text(text)
+    return str(folder)
+
+
+def test_a_folder_of_csv_folders_gives_the_same_ledger(spark, closed, tmp_path):
+    ledger = jobs.ledger_from_csv_folder(spark, _write_subfolders(tmp_path, samples.WORKED_MONTH))
+    columns = ("account_no", "product_id", "line_income", "real_gross_profit")
+    assert_rows(ledger.select(*columns), _written(closed / "ledger", *columns))
+
+
+def test_csv_files_are_closed_month_by_month_with_one_header_renamed(spark, tmp_path):
+    rates = samples.WORKED_MONTH["exchange_rates"].replace("Rate", "Shop rate")
+    lists = {"exchange_rates": rates, "cost_updates": "Product_id,real_cost,Date\n"}
+    source = _write_subfolders(tmp_path / "in", {**samples.WORKED_MONTH, **lists})
+    options = ["--source", source, "--output", str(tmp_path / "out")]
+    options += ["--header", "exchange_rates.rate_text=Shop rate"]
+    assert main(["next_month_close", *options, "--month", "2020-11"]) == 0
+    late_sale = f"{samples.REPORT_HEADER}\n2020,12,03/11/2020,IN,IN0000010077,HQ,S2,1,500,0,,\n"
+    (tmp_path / "in/report_rows/december.csv").write_text(late_sale)
+    assert main(["next_month_close", *options, "--month", "2020-12", "--save-as", "csv"]) == 0
+    figures = _written(tmp_path / "out/results/next_month_close", "close_month", "income")
+    assert_rows(figures, [("2020-11", 147.5), ("2020-12", 152.5)])

@@ -62,6 +62,7 @@ def test_lists_run_on_across_files_in_name_order(spark, tmp_path):
         ("", "1 of its 2 files are empty"),
         ('Product_id,real_cost\nP,1\n"Q,2\nR,3\n', "bad.csv has broken quotes on line 3"),
         ('Product_id,real_cost\n13" A,1\nQ,2\n15" B,3\n', "bad.csv has broken quotes on line 2"),
+        ('Product_id,real_cost\n"P,1\nQ,2\n"R,3\n', "bad.csv has broken quotes on line 2"),
         ('Product_id,real_cost\n"P"x,1\n', "bad.csv has broken quotes on line 2"),
     ],
 )

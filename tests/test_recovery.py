@@ -10,17 +10,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook import STANDARD, Books, jobs
+from marginbook import STANDARD, Books, jobs, upkeep
 from marginbook.cli import JOBS, main
 from marginbook.operators.columns import as_doubles
 from marginbook.storage.files import Folder
 from marginbook.storage.outputs import OutputFolder
 from marginbook.storage.table import by_range
-from marginbook.streaming.flat import TakingsCounter
+from marginbook.streaming.banded import LedgerKeeper
+from marginbook.streaming.flat import LineCollector, TakingsCounter
+from marginbook.upkeep.closes import MonthlyCloses
+from marginbook.upkeep.deliveries import DeliveredLines
 from marginbook.upkeep.history import Backfill
 from marginbook.upkeep.reissues import EXPORTED_LINE, merge_exports
+from marginbook.upkeep.star import StarSchema
 from tests import samples
-from tests.samples import cost, customer, delivered, entry, export, product, rate, sale
+from tests.samples import cost, credit, customer, delivered, entry, export, product, rate, sale
 from tests.support import assert_as_defined, assert_rows, defined
 
 
@@ -63,9 +67,9 @@ def stopping_at(table: str, version: int):
         ("stream_flatten_report", "carried_context"),
         ("stream_sales_ledger", "live_ledger"),
         ("stream_daily_takings", "daily_takings"),
-        pytest.param("stream_distinct_lines", "distinct_lines", marks=pytest.mark.thorough),
-        pytest.param("stream_usd_matching", "usd_matches", marks=pytest.mark.thorough),
-        pytest.param("stream_missing_costs", "cost_worklist", marks=pytest.mark.thorough),
+        ("stream_distinct_lines", "distinct_lines"),
+        ("stream_usd_matching", "usd_matches"),
+        ("stream_missing_costs", "cost_worklist"),
     ],
 )
 def test_a_stream_finishes_a_half_applied_batch(spark, source, tmp_path, name, last_table):
@@ -91,22 +95,117 @@ def test_a_watched_folder_takes_old_files_and_sets_late_lines_aside(spark, sourc
     assert_rows(takings, [(1, 0, 1.25), (0, 1, None)])
 
 
-def test_a_backfill_resumes_and_reloads_single_months(spark, source, tmp_path):
-    ledger, folder = Books(spark, source).ledger, OutputFolder(spark, str(tmp_path))
+def _land(job, folder: Path, number: int, **rows: list[dict]) -> None:
+    """Let one file of the job's only stream land, and have the job take it."""
+    [name] = rows
+    (folder / "landing").mkdir(exist_ok=True)
+    written = Path(samples.write_inputs(folder / f"in{number}", **rows))
+    (written / f"{name}.parquet").rename(folder / f"landing/{number}.parquet")
+    job.start({name: str(folder / "landing")}).awaitTermination()
+
+
+@contextmanager
+def _out_of_reach(folders: list[Path]):
+    """Hide stored partitions, so that any attempt to read or rewrite them fails."""
+    assert folders
+    hidden = [folder.rename(folder.with_name(f"_{folder.name}")) for folder in folders]
+    yield
+    for folder, place in zip(hidden, folders, strict=True):
+        folder.rename(place)
+
+
+def test_an_export_in_parts_keeps_its_context_and_touches_little(spark, source, tmp_path):
+    keeper = LedgerKeeper(Books(spark, source), str(tmp_path / "live"))
+    first = [customer("C1", "Acme"), product("HWR/1"), sale(10_001), sale(99_000), credit(7, "8")]
+    rows = export(1, *first, sale(10_001, "300"), credit(7, "16"), sale(99_001), step=10)
+    _land(keeper, tmp_path, 0, report_rows=rows[:5])
+    credits = keeper.ledger.read(["credit-2020-11"]).inputFiles()
+    with _out_of_reach(list(tmp_path.glob("live/*/data/*/part=1"))):
+        _land(keeper, tmp_path, 1, report_rows=rows[5:7])
+    _land(keeper, tmp_path, 2, report_rows=rows)
+
+    assert set(credits) < set(keeper.ledger.read(["credit-2020-11"]).inputFiles())
+    posted = keeper.ledger.read().select("account_no", "product_id", "line_income")
+    assert_rows(posted, [("C1", "HWR/1", usd) for usd in (25.0, 75.0, 1.25, 1.25, -0.1, -0.2)])
+    with pytest.raises(Exception, match="export 1 goes on at line 15, but line 71 has arrived"):
+        _land(keeper, tmp_path, 3, report_rows=export(1, product("HWR/2"), first=15))
+
+
+def test_a_late_flat_line_reads_only_its_month_and_documents(spark, source, tmp_path):
+    collector = LineCollector(Books(spark, source), str(tmp_path / "live"))
+    rows = [sale(10_001), sale(99_000), sale(10_002, date_text="1/1/2020")]
+    _land(collector, tmp_path, 0, flat_sales=rows)
+    stored = tmp_path.glob("live/distinct_lines/data/*/part=*")
+    with _out_of_reach([folder for folder in stored if folder.name != "part=2020-11-0"]):
+        _land(collector, tmp_path, 1, flat_sales=[sale(10_001), sale(10_003)])
+    assert_rows(collector.result().select("txn_no"), [(10_001,), (10_002,), (10_003,), (99_000,)])
+
+
+def test_a_backfill_resumes_from_its_folder_alone(spark, source, tmp_path, monkeypatch):
+    def started() -> Backfill:
+        return Backfill(Books(spark, source), OutputFolder(spark, str(tmp_path)))
+
     with stopping_at("monthly_ledger", version=2):
-        Backfill(ledger, folder).resume(months_per_load=2)
+        started().resume(months_per_load=2)
 
-    backfill = Backfill(ledger, folder, rebuild=["2020-11"])
+    monkeypatch.setattr(Books, "lines", property(lambda _: pytest.fail("flattened again")))
+    backfill = started()
     assert backfill.pending() == ["2020-12", "undated"]
     october = backfill.table.read(["2020-10"]).inputFiles()
     backfill.resume(months_per_load=2)
     backfill.load(["2020-11"])
-    with pytest.raises(ValueError, match="rebuild"):
-        backfill.load(["2020-10"])
     assert backfill.table.read(["2020-10"]).inputFiles() == october
     assert_rows(backfill.table.read().drop("sale_month"), defined(source, "sales_ledger"))
 
 
+def test_a_stopped_close_leaves_the_one_before_it(spark, source, tmp_path):
+    closes = MonthlyCloses(OutputFolder(spark, str(tmp_path)))
+    with stopping_at("close_figures", version=2):
+        upkeep.next_month_close(spark, source, output=str(tmp_path))
+    assert closes.last_month() == "2020-11"
+    assert_rows(closes.ledger().groupBy("currency").count(), [("RTGS", 4)])
+    november = closes.figures.read().inputFiles()
+
+    for _ in range(2):
+        figures = upkeep.next_month_close(spark, source, output=str(tmp_path))
+    assert_as_defined(figures, source, "next_month_close")
+    assert closes.figures.last_commit().version == 2
+    assert closes.figures.read(["2020-11"]).inputFiles() == november
+    assert_rows(closes.ledger().groupBy("currency").count(), [("RTGS", 2), ("USD", 2)])
+    assert closes.rejected_lines.read().count() == closes.rejected_updates.read().count() == 1
+
+
+def test_star_members_keep_their_keys_through_a_stopped_load(spark, awkward_source, tmp_path):
+    star = StarSchema(OutputFolder(spark, str(tmp_path)))
+    with stopping_at("facts", version=2):
+        upkeep.sales_star_schema(spark, awkward_source, output=str(tmp_path))
+    early = star.totals().collect()
+    assert sum(member.line_count for member in early) == 5 * star.facts.read().count()
+    assert star.dimension("day").count() == sum(member.dimension == "day" for member in early)
+
+    for _ in range(2):
+        totals = upkeep.sales_star_schema(spark, awkward_source, output=str(tmp_path), loads=1)
+    assert star.facts.last_commit().version == 2
+    assert_as_defined(totals.drop("member_key"), awkward_source, "dimension_member_totals")
+    keys = {member[:3] for member in totals.collect()}
+    assert {member[:3] for member in early} < keys
+    assert len({key for _, _, key in keys}) == len(keys)
+
+
+def test_a_column_that_later_files_gain_is_read_by_name(spark, tmp_path):
+    header = "Transaction Number,Date,Location,Sales Amount,Sales Returns,Product id"
+    line = "IN0000010001,2 Nov 20,HQ,100,0,HWR/1"
+    files = [f"{header}\n{line}", f"{header},Till no.,tillno,7\n{line},4,x,y\n{line},NA,x,y"]
+    source = samples.write_inputs(tmp_path / "in", csv_exports=list(map(delivered, files)))
+    lines = DeliveredLines(OutputFolder(spark, str(tmp_path / "out")))
+    with stopping_at("delivered_lines", version=2):
+        upkeep.consolidate_deliveries(spark, source, output=str(tmp_path / "out"))
+    assert_rows(lines.read("TillNo").select("first_file_id", "TillNo"), [(1, None)])
+    result = upkeep.consolidate_deliveries(spark, source, output=str(tmp_path / "out"))
+    assert_rows(result.select("first_file_id", "extra_cells"), [(1, []), (2, ["tillno=4"])])
+    assert_rows(lines.read("TillNo").select("first_file_id", "TillNo"), [(1, None), (2, "4")])
+
+
 def test_no_file_is_posted_twice(spark, source, tmp_path):
     with stopping_at("finished_files", version=2):
         jobs.ledger_per_export_file(spark, source, output=str(tmp_path), files_per_load=1)

@@ -8,11 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook import Books, audits
+from marginbook import Books, audits, jobs, steps
+from marginbook.models.recommendations import buying_rules
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import fill_forward, running_totals
 from marginbook.plans.ledger import post_income, post_profit
 from marginbook.reports.products import most_profitable
+from marginbook.storage.scratch import materialize
+from tests import samples
+from tests.samples import customer, export, product, sale
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -79,3 +84,37 @@ def test_one_huge_group_is_shared_among_tasks(spark):
     assert _largest_task_share(fill_forward(rows, ["key"], "id", ["header"]), "header") < 0.35
     summed = running_totals(rows, ["key"], ["id"], {"so_far": F.col("id")})
     assert _largest_task_share(summed, "so_far") < 0.35
+
+
+@pytest.mark.parametrize("job", [steps.line_count_by_location, steps.missing_cost_by_product])
+def test_counts_need_neither_the_register_nor_a_join_by_document(
+    spark, awkward_source, plan_of, job
+):
+    plan = plan_of(job(spark, awkward_source))
+    assert "usd_register" not in plan
+    assert not re.search("(Left|Right) keys.*txn_no", plan)
+
+
+def test_only_a_long_group_is_summarised(spark, plan_of):
+    short = spark.range(20).selectExpr("id % 2 AS key", "id + key * 999999 AS place", "id AS value")
+    assert "Join" not in plan_of(fill_forward(short, ["key"], "place", ["value"]))
+    long = spark.range(20).selectExpr("7L AS key", "id * 99999 AS place", "id AS value")
+    stored = materialize(short.union(long), "groups")
+    assert "EqualTo(key,7)" in plan_of(fill_forward(stored, ["key"], "place", ["value"]))
+
+
+def test_the_ledger_carries_context_through_a_very_long_export(spark, tmp_path):
+    sales = [sale(number) for number in range(10_000, 80_000)]
+    rows = [
+        *export(1, customer("C1", None), product("HWR/1"), *sales, product("HWR/2"), sale(80_000)),
+        *export(2, sale(90_000), customer("C2", "Acme"), sale(90_001), first=16_383),
+    ]
+    ledger = jobs.sales_ledger(spark, samples.write_inputs(tmp_path, report_rows=rows))
+    expected = [("C1", "HWR/1", 70_000), ("C1", "HWR/2", 1), (None, None, 1), ("C2", None, 1)]
+    assert_rows(ledger.groupBy("account_no", "product_id").count(), expected)
+
+
+def test_buying_rules_grow_linearly_with_an_invoice_and_cover_all_of_it(spark):
+    bought = spark.range(10_000).selectExpr("id % 2 AS txn_no", "string(id DIV 2) AS product_id")
+    companions = buying_rules(bought).groupBy("product_id").count()
+    assert_rows(companions.agg(F.count("*"), F.min("count"), F.max("count")), [(5_000, 8, 16)])
