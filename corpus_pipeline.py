@@ -2,11 +2,13 @@
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever these are. In every stage a null
-text counts as empty, a null id is an id like any other, and an empty table gives an empty one.
+text counts as empty, a null id is no reason to drop a row, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.llm import queries
@@ -16,6 +18,7 @@ from marginbook.llm.jaccard_join import drop_near_duplicates
 from marginbook.llm.quality import drop_poor_documents
 from marginbook.llm.sanitise import sanitise_documents
 from marginbook.llm.tasks import workspace
+from marginbook.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +56,28 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """What the first stages leave. A stage's files are freed once the next one is written."""
+    if not n_stages:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[n_stages - 1]
+    with workspace(spark, name) as keep:
+        return keep(stage(spark, _after(spark, sf_dir, n_stages - 1), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with workspace(spark, name) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _after(spark, sf_dir, len(STAGES))
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write its plan as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the plan")
+    args = parser.parse_args()
+    run(start_session(), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
