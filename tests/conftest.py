@@ -65,7 +65,7 @@ def many_tasks(configure):
 @pytest.fixture(scope="module")
 def pool():
     """Threads for running several small jobs at once; one alone leaves most cores idle."""
-    executor = ThreadPoolExecutor(4)
+    executor = ThreadPoolExecutor(6)
     yield executor
     executor.shutdown(cancel_futures=True)
 

@@ -40,13 +40,11 @@ def test_job_matches_its_definition(name, outcomes, request):
     outcomes[request.node.nodeid].result()
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", JOBS_ON_NOTHING)
 def test_job_copes_with_empty_inputs(name, outcomes, request):
     outcomes[request.node.nodeid].result()
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimate_of_nothing_is_empty(name, outcomes, request):
     assert outcomes[request.node.nodeid].result() == []
