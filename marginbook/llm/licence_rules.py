@@ -23,8 +23,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Patterns by sentence identifier, rules in order of precedence, and categories by licence."""
+    """All that a scan knows.
 
+    Attributes:
+        legal_stems: A quick pattern for lower-case sentences; only those it matches are read on.
+        sentences: The pattern of each sentence identifier. Of two at one place, the first counts.
+        rules: The rules, in order of precedence.
+        categories: Each licence's place among ``CATEGORIES``.
+    """
+
+    legal_stems: str
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
     categories: dict[str, str]
@@ -94,7 +102,7 @@ _NAMES = {
 _GRANT = (
     "(?:(?<!not |never |no longer |not be )"
     "(?:licensed|licenses this file to you|released|distributed|available|published|provided"
-    "|shared|modify it) under|subject to|governed by|spdx license identifier)"
+    "|shared|modify it) under|subject to|governed by|spdx license identifier|^license)"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
 
@@ -129,8 +137,17 @@ _CLAUSES = {
 }
 
 CATALOGUE = Catalogue(
+    legal_stems=(
+        "licen[sc]|copyright|rights|permi(?:ssion|tted)|warrant|liable|software|distribut|domain"
+        r"|commons|cc\W?(?:by|0)|subject\W++to|governed"
+        r"|(?:released|available|published|provided|shared|it)\W++under"
+    ),
     sentences={
-        **{f"under_{licence}": f"{_GRANT}(?:{names})" for licence, (_, names) in _NAMES.items()},
+        # A name also counts as a sentence of its own, as in a heading or a caption.
+        **{
+            f"under_{licence}": f"{_GRANT}(?:{names})|^(?:the )?(?:{names})(?: licensed?)?$"
+            for licence, (_, names) in _NAMES.items()
+        },
         **_CLAUSES,
     },
     rules=(

@@ -21,12 +21,6 @@ UNKNOWN = "unknown"
 # A single line break ends no sentence, as licence texts are usually wrapped.
 _SENTENCE_END = r"[.!?](?=\s)(?<!\b[vV]\.)|\n[^\p{L}\p{N}\n]*+\n"
 
-# A sentence is legal if it has one of these stems, as every sentence in a catalogue must.
-_LEGAL = (
-    "licen[sc]|copyright|rights|permi(?:ssion|tted)|warrant|liable|software|distribut|domain"
-    r"|subject\W++to|governed|(?:released|available|published|provided|shared|it)\W++under"
-)
-
 
 def normalise(sentence: Column) -> Column:
     """A lower-case sentence without punctuation, comment marks, wrapping or British spelling."""
@@ -50,7 +44,8 @@ def _identify(sentence: Column, catalogue: Catalogue) -> Column:
 
 def sentence_identifiers(text: Column, catalogue: Catalogue = CATALOGUE) -> Column:
     """The identifiers of a text's legal sentences, in order."""
-    legal = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda part: part.rlike(_LEGAL))
+    parts = F.split(F.lower(text), _SENTENCE_END)
+    legal = F.filter(parts, lambda part: part.rlike(catalogue.legal_stems))
     sentences = F.transform(legal, lambda part: normalise(part))
     return F.flatten(F.transform(sentences, lambda sentence: _identify(sentence, catalogue)))
 

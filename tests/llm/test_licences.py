@@ -43,6 +43,8 @@ CASES = {
         "CC-BY-NC-SA-4.0"
     ],
     "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+    "License: BSD-3-Clause": ["BSD-3-Clause"],
+    "A harbour at dusk. CC BY-SA 3.0": ["CC-BY-SA-3.0"],
     "This file is not licensed under the MIT License.": [],
     "She studied at MIT and holds a driving licence.": [],
     f"{sentence(1, 30_000)}\nReleased under the MIT License.\n{sentence(2, 50)}": ["MIT"],
