@@ -63,7 +63,8 @@ def fill_forward(
         inclusive: Whether a row's own value counts, or only those of earlier rows.
         block_bits: A block spans two to the power of this many positions; at least 1.
     """
-    spans = rows.groupBy(*keys).agg((F.max(position) - F.min(position)).alias("_span"))
+    width = F.coalesce(F.try_subtract(F.max(position), F.min(position)), F.lit(2**63 - 1))
+    spans = rows.groupBy(*keys).agg(width.alias("_span"))
     longest = spans.where(F.col("_span") >= _UNCUT_BLOCKS << block_bits).orderBy(F.desc("_span"))
     long_groups = longest.select(keys[0], "_span").take(_MAX_NAMED_GROUPS + 1)
     is_long = F.col(keys[0]).isin([name for name, _ in long_groups])
