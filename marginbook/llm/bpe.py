@@ -101,8 +101,8 @@ def encode_documents(
         encoded = doc_id, ids.astype(np.int32)
         return (*encoded, shared().decode(ids)) if round_trip else encoded
 
-    def encode_whole(doc_id: int | None, text: str) -> Iterator[tuple]:
-        yield result(doc_id, shared().encode(text))
+    def encode_whole(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        yield result(doc_id, ids)
 
     def cut(doc_id: int | None, text: str, digest: str) -> Iterator[tuple]:
         for place, leaf in enumerate(cut_leaves(shared(), text, leaf_bytes)):
@@ -125,7 +125,8 @@ def encode_documents(
     in_order = F.sort_array(F.collect_list(F.struct("place", "parts")))["parts"].alias("leaves")
     gathered = encoded.groupBy("doc_id", "digest", "copies").agg(in_order).drop("digest")
     joined = map_rows(gathered, join, f"{schema}, copies long")
-    short = map_rows(texts.where(~is_long), encode_whole, schema)
+    short_texts = texts.where(~is_long)
+    short = map_rows(short_texts, encode_whole, schema, lambda some: shared().encode(some))
     repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.union(repeated.select(*short.columns))
 

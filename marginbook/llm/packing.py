@@ -96,14 +96,14 @@ def cut_pieces(
     """
     shared = share_vocabulary(docs.sparkSession, tokenizer)
 
-    def cut(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids = np.append(shared().encode(text), end_id).astype(ID_TYPE)
+    def cut(doc_id: int | None, encoded: np.ndarray) -> Iterator[tuple]:
+        ids = np.append(encoded, end_id).astype(ID_TYPE)
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             yield doc_id, piece, start, len(part), part.tobytes()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_rows(texts_of(docs), cut, schema)
+    return map_rows(texts_of(docs), cut, schema, lambda texts: shared().encode(texts))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

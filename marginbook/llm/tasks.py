@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import functools
 import io
+import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ from marginbook.storage.scratch import scratch_path, scratch_scope, store, unuse
 # About this much of an Arrow batch is turned into Python objects at a time.
 SLICE_BYTES = 1 << 20
 
+# Texts that are read together share their words, so such slices are larger.
+TEXT_SLICE_BYTES = 16 << 20
+
 _PACKAGE = "marginbook"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,22 +52,36 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folder.child(name))
 
 
-def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def _rows_per_slice(batch: pa.RecordBatch, size: int) -> int:
+    return max(1, math.ceil(len(batch) / max(round(batch.nbytes / size), 1)))
+
+
+def map_rows(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    schema: str,
+    read_texts: Callable[[pa.Array], Iterable] | None = None,
+) -> DataFrame:
     """Replace each row by the rows that ``function`` yields for its values.
 
-    Rows travel as Arrow batches, which are worked off in small slices to bound a worker's memory.
+    Rows travel as Arrow batches, which are worked off in slices to bound a worker's memory. If
+    given, ``read_texts`` turns a slice of the column ``text`` into the values that take its place.
     """
     ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def values(batch: pa.RecordBatch, name: str) -> Iterator:
+        together = name == "text" and read_texts
+        step = _rows_per_slice(batch, TEXT_SLICE_BYTES if together else SLICE_BYTES)
+        for start in range(0, len(batch), step):
+            cells = batch[name].slice(start, step)
+            yield from read_texts(cells) if together else cells.to_pylist()
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
-            for start in range(0, len(batch), step):
-                columns = [column.to_pylist() for column in batch.slice(start, step).columns]
-                made = [row for values in zip(*columns, strict=True) for row in function(*values)]
-                if made:
-                    cells = zip(*made, strict=True)
+            results = map(function, *(values(batch, name) for name in batch.schema.names))
+            for some in batched(results, _rows_per_slice(batch, SLICE_BYTES)):
+                if cells := list(zip(*chain.from_iterable(some), strict=True)):
                     yield pa.record_batch(list(map(pa.array, cells, fields.types)), schema=fields)
 
     return rows.mapInArrow(apply, schema)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import filterfalse
+from itertools import chain, filterfalse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marginbook.llm.corpus import texts_of
 from marginbook.llm.tasks import map_rows
-from marginbook.llm.vocabulary import Memo, Vocabulary, share_vocabulary
+from marginbook.llm.vocabulary import Memo, Vocabulary, Words, share_vocabulary
 
 
 def prove_whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
@@ -46,12 +49,17 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     shared = share_vocabulary(docs.sparkSession, tokenizer)
     whole = docs.sparkSession.sparkContext.broadcast(prove_whole_tokens(shared()))
 
-    def count(doc_id: int | None, text: str) -> Iterator[tuple]:
-        vocabulary = shared()
-        pretokens = vocabulary.pretokens(text)
-        rest = list(filterfalse(whole.value.__contains__, pretokens))
-        n_whole = len(pretokens) - len(rest)
-        n_merged = sum(map(_merged_lengths(vocabulary).__getitem__, rest))
-        yield doc_id, len(text.encode()), n_whole + n_merged, n_whole
+    def measure(texts: pa.Array) -> Iterator[tuple]:
+        vocabulary, words = shared(), Words.of(texts)
+        is_whole, merged_length = whole.value.__contains__, _merged_lengths(vocabulary).__getitem__
 
-    return map_rows(texts_of(docs), count, "doc_id long, n_bytes long, n_tokens long, n_whole long")
+        def count(pretokens: list[str]) -> tuple[int, int]:
+            rest = list(filterfalse(is_whole, pretokens))
+            return len(pretokens) - len(rest), sum(map(merged_length, rest))
+
+        counts = chain.from_iterable(map(count, map(vocabulary.pretokens, words.distinct)))
+        n_whole, n_merged = map(words.totals, np.fromiter(counts, np.int64).reshape(-1, 2).T)
+        return zip(pc.binary_length(texts).to_numpy(), n_whole + n_merged, n_whole, strict=True)
+
+    schema = "doc_id long, n_bytes long, n_tokens long, n_whole long"
+    return map_rows(texts_of(docs), lambda doc_id, counts: [(doc_id, *counts)], schema, measure)

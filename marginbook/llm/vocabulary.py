@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
@@ -10,8 +11,10 @@ import struct
 from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -34,6 +37,7 @@ _UNSETTLED = re.compile("[^\t\n\r -~\xa1-\u024f\u0400-\u045f\u2010-\u2027\u4e00-
 # Byte-level vocabularies spell visible bytes as themselves, and the rest from U+0100 onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _TO_SYMBOL = {byte: 0x100 + index for index, byte in enumerate(_INVISIBLE_BYTES)}
+_SYMBOLS = "".join(map(chr, range(256))).translate(_TO_SYMBOL)
 _TO_BYTE = {symbol: byte for byte, symbol in _TO_SYMBOL.items()}
 
 
@@ -56,6 +60,45 @@ class Memo(dict):
         return value
 
 
+class Words(NamedTuple):
+    """Many texts as one run of words, each with the white space before it.
+
+    No pre-token or special string reaches across words, so each distinct one is split only once.
+
+    Attributes:
+        distinct: The distinct words.
+        indices: Which of them each word of the run is.
+        bounds: Where in the run each text starts, and where the last one ends.
+    """
+
+    distinct: np.ndarray
+    indices: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Cut texts without nulls before each space or line feed that follows no white space."""
+        _, starts, content = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
+        starts = np.frombuffer(starts, np.int64)[: len(texts) + 1]
+        data = np.frombuffer(content, np.uint8)[: starts[-1]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+        # White space beyond ASCII is among the characters that start with these bytes.
+        is_cut[2:] &= data[:-1] != 0xC2
+        is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+        run = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        coded = run.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return cls(distinct, coded.indices.to_numpy(), cuts.searchsorted(starts))
+
+    def totals(self, by_distinct_word: np.ndarray) -> np.ndarray:
+        """Each text's sum of a number that is given for the distinct words."""
+        running = np.concatenate([[0], by_distinct_word[self.indices]])
+        return np.diff(running.cumsum(out=running)[self.bounds])
+
+
 def _steps(part: dict | None, members: str) -> list[dict]:
     return [] if part is None else part.get(members, [part])
 
@@ -77,6 +120,7 @@ def _split_pattern(spec: dict) -> str:
         and (not splits if last.get("use_regex", True) else drops_spaces)
         and all(step in harmless for step in _steps(spec["normalizer"], "normalizers"))
         and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
+        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
     )
     if not supported:
         raise ValueError("only plain byte-level BPE files, with or without word ends, can be used")
@@ -96,25 +140,26 @@ class Vocabulary:
         self.specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._needs_care = re.compile(f"{_UNSETTLED.pattern}|{self._special.pattern}")
         size = max(self._library.get_vocab().values()) + 1
         self.tokens = np.array(list(map(self._library.id_to_token, range(size))), object)
         self._packed = Memo(self._pack)
 
     def pretokens(self, text: str) -> list[str]:
         """The normalised pieces that merges never cross; a special string is one of its own."""
+        if not self._needs_care.search(text):
+            return self._split_settled(text)
         found = []
         for index, part in enumerate(self._special.split(text)):
             if index % 2:
                 found.append(part)
-            elif _UNSETTLED.search(part):
-                found += chain.from_iterable(map(self._split_word, _SPACED_WORD.findall(part)))
             else:
-                found += self._split_settled(part)
+                found += chain.from_iterable(map(self._split_word, _SPACED_WORD.findall(part)))
         return found
 
     def merge(self, piece: str, ends_word: bool = True) -> list[int]:
         """The ids of a pre-token or a part of one. Bytes of cut characters are surrogates."""
-        symbols = piece.encode(errors="surrogateescape").decode("latin-1").translate(_TO_SYMBOL)
+        symbols, _ = codecs.charmap_decode(piece.encode("utf-8", "surrogateescape"), None, _SYMBOLS)
         model = self._model if ends_word else self._open_model
         return [token.id for token in model.tokenize(symbols)]
 
@@ -127,9 +172,13 @@ class Vocabulary:
         """The ids of whole pre-tokens, packed one after another."""
         return b"".join(map(self._packed.__getitem__, pretokens))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, with nothing added, truncated or padded."""
-        return np.frombuffer(self.pack(self.pretokens(text)), ID_TYPE)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, with nothing added, truncated or padded."""
+        words = Words.of(texts)
+        packed = pa.array(map(self.pack, map(self.pretokens, words.distinct)), pa.large_binary())
+        _, ends, content = packed.take(words.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.bounds] // ID_TYPE.itemsize
+        return np.split(np.frombuffer(content, ID_TYPE, bounds[-1]), bounds[1:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, with special tokens spelt out and unknown ids skipped."""

@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,14 +47,21 @@ def test_leaves_cut_anywhere_join_into_the_whole_encoding(name, text, leaf_bytes
     leaves = bpe.cut_leaves(vocabulary, text, leaf_bytes)
     parts = bpe.concatenate(vocabulary, [bpe.encode_leaf(vocabulary, leaf) for leaf in leaves])
     assert np.frombuffer(b"".join(parts), ID_TYPE).tolist() == library_ids(name, text)
-    assert vocabulary.encode(text).tolist() == library_ids(name, text)
+
+
+@BOTH_FILES
+@settings(max_examples=300)
+@given(texts=st.lists(TEXTS, min_size=2, max_size=4))
+def test_texts_that_are_encoded_together_get_their_own_ids(name, texts):
+    encoded = loaded(name)[0].encode(pa.array(texts).slice(1))
+    assert [ids.tolist() for ids in encoded] == [library_ids(name, text) for text in texts[1:]]
 
 
 @BOTH_FILES
 def test_characters_of_many_scripts_are_split_as_the_library_splits_them(name):
-    codes = [*range(0x600), *range(0x1FF0, 0x2070), *range(0x3000, 0xA000, 17)]
-    text = " ".join(f"a{char}{char}1{char}!{char}" for char in map(chr, codes))
-    assert loaded(name)[0].encode(text).tolist() == library_ids(name, text)
+    codes = [*range(0x600), 0x1680, *range(0x1FF0, 0x2070), *range(0x3000, 0xA000, 17)]
+    text = " ".join(f"a{char}{char}1{char}!{char} \n{char}\n\n" for char in map(chr, codes))
+    assert loaded(name)[0].encode(pa.array([text]))[0].tolist() == library_ids(name, text)
 
 
 @BOTH_FILES
