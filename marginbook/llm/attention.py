@@ -16,11 +16,15 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network, and the settings of its Adam optimiser."""
+    """The size of the network, and the settings of its Adam optimiser.
+
+    Training takes ``steps`` steps, or fewer if it has then seen each bag ``max_epochs`` times.
+    """
 
     hidden_units: int = 32
     attention_units: int = 16
     steps: int = 1200
+    max_epochs: int = 200
     bags_per_step: int = 48
     learning_rate: float = 0.01
     weight_decay: float = 1e-3
@@ -117,12 +121,14 @@ class GatedAttention:
         centre = np.mean([bag.mean(axis=0) for bag in bags], axis=0)
         draws = np.random.default_rng(training.seed)
         drift, spread = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-        for step in range(1, training.steps + 1):
-            chosen = draws.integers(len(bags), size=training.bags_per_step)
+        per_step = min(training.bags_per_step, len(bags))
+        steps = min(training.steps, training.max_epochs * len(bags) // per_step)
+        for step in range(1, steps + 1):
+            chosen = draws.choice(len(bags), per_step, replace=False)
             batch = [bags[index] for index in chosen]
             sizes = np.array(list(map(len, batch)))
             slopes = gradients(weights, np.concatenate(batch) - centre, sizes, labels[chosen])
-            rate = training.learning_rate * (1 - (step - 1) / training.steps)
+            rate = training.learning_rate * (1 - (step - 1) / steps)
             for name, slope in slopes.items():
                 slope += training.weight_decay * weights[name]
                 drift[name] = 0.9 * drift[name] + 0.1 * slope

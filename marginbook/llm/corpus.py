@@ -48,14 +48,14 @@ def edit_texts(docs: DataFrame, edits: DataFrame, key: str, key_of_document: Col
     return sparse_lookup(rows, edits, key).select(F.inline(F.array(chosen)))
 
 
-def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept``, with all their columns.
 
-    ``verdicts`` has one row for each document, named by ``doc_id`` and ``text_sha256``. Of rows
+    ``decisions`` has one row for each document, named by ``doc_id`` and ``text_sha256``. Of rows
     that agree in both, one stays if any is kept. Rows whose id loses nothing are not shuffled.
     """
     contested = (
-        verdicts.groupBy("doc_id", "text_sha256")
+        decisions.groupBy("doc_id", "text_sha256")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("rows > 1 OR NOT kept")
         .select("doc_id", F.struct("doc_id", "text_sha256").alias("key"), "kept")

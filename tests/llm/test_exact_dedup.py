@@ -65,7 +65,7 @@ def test_colliding_digests_do_not_merge_different_texts(spark, many_tasks):
     assert_rows(found.drop("text_sha256"), expected)
 
 
-def test_odd_rows_each_get_a_verdict(odd_docs):
+def test_odd_rows_each_get_a_decision(odd_docs):
     found = find_copies(odd_docs).drop("text_sha256")
     assert found.count() == len(odd_rows())
     empty = [(100, 100, 3, True), (1, 100, 3, False), (None, 100, 3, False)]

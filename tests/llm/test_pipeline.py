@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import corpus_pipeline
 from marginbook.llm.corpus import read_table
 from marginbook.storage.scratch import materialize
 from tests.llm.corpora import stored_documents
 from tests.llm.test_sanitise import plain_spans
-from tests.support import assert_rows, frame, sample_data
+from tests.support import frame, sample_data
 
 
 def stage_outputs(spark, docs, folder: str) -> list:
@@ -18,10 +20,17 @@ def stage_outputs(spark, docs, folder: str) -> list:
     return outputs[1:]
 
 
-def test_every_stage_takes_effect(spark, corpus_folder):
-    outputs = stage_outputs(spark, read_table(spark, corpus_folder, "documents"), corpus_folder)
-    texts = (dict(output.select("doc_id", "text").collect()) for output in outputs[:4])
-    good, distinct, unlike, masked = texts
+def test_every_stage_takes_effect(spark, corpus_folder, monkeypatch):
+    inputs = []
+
+    def watched(stage, spark, docs, folder):
+        inputs.append(dict(docs.select("doc_id", "text").collect()))
+        return stage(spark, docs, folder)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    pieces = corpus_pipeline.run(spark, corpus_folder).collect()
+    _, good, distinct, unlike, masked = inputs
     labels = read_table(spark, corpus_folder, "labels").collect()
     assert sum((label.doc_id in good) != label.quality for label in labels) <= 0.01 * len(labels)
     assert distinct == {i: text for text, i in {t: i for i, t in sorted(good.items())}.items()}
@@ -30,8 +39,7 @@ def test_every_stage_takes_effect(spark, corpus_folder):
     for doc_id, text in masked.items():
         assert not plain_spans(text)
         assert (text == unlike[doc_id]) == (not plain_spans(unlike[doc_id]))
-    assert {piece.doc_id for piece in outputs[4].collect()} == masked.keys()
-    assert_rows(corpus_pipeline.run(spark, corpus_folder), outputs[4])
+    assert {piece.doc_id for piece in pieces} == masked.keys()
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_docs):
