@@ -56,8 +56,11 @@ def _mentions(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.inline(F.array(*(mention(d, *sql) for d, sql in DIMENSIONS.items()))))
 
 
-def _changed_members(mentions: DataFrame, members: DataFrame) -> DataFrame:
-    """The members that are new, so far without a key, or that have a newer name."""
+def _changed_members(mentions: DataFrame, members: DataFrame, rename: bool) -> DataFrame:
+    """The members that are new, so far without a key, or that have a newer name.
+
+    With ``rename``, stored names do not compete with the mentioned ones.
+    """
     recency = F.coalesce(-F.unix_date("named_on"), F.lit(2**31 - 1))
     naming = F.when(F.isnotnull("member_name"), F.struct(recency, "member_name", "named_on"))
     return (
@@ -65,7 +68,7 @@ def _changed_members(mentions: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(_IDENTITY)
         .agg(
             F.max("member_key").alias("member_key"),
-            F.min(naming).alias("best"),
+            F.min(F.when(F.isnull("member_key") | F.lit(not rename), naming)).alias("best"),
             F.min(F.when(F.isnotnull("member_key"), naming)).alias("stored"),
         )
         .where("member_key IS NULL OR best IS DISTINCT FROM stored")
@@ -98,7 +101,7 @@ class StarSchema:
         """
         rows = ledger.rows.where(F.col("sale_month").isin(list(months)))
         with scratch_scope():
-            self._admit_members(rows)
+            self._admit_members(ledger, set(months))
             facts = rows
             for name, (code, _) in DIMENSIONS.items():
                 keys = self._tables[name].read().selectExpr("member_code", f"member_key {name}_key")
@@ -128,10 +131,14 @@ class StarSchema:
             *_IDENTITY, "member_key", "member_name", "line_count", "income", "gross_profit"
         )
 
-    def _admit_members(self, ledger: DataFrame) -> None:
+    def _admit_members(self, ledger: StagedLedger, months: set[str]) -> None:
+        # A corrected month may have lost the row that named a member, so then all are named anew.
+        if rename := not months.isdisjoint(self.facts.partitions()):
+            months = months.union(self.facts.partitions())
+        mentions = _mentions(ledger.rows.where(F.col("sale_month").isin(months)))
         stored = _stacked({name: table.read() for name, table in self._tables.items()})
         last_key = stored.agg(F.max("member_key")).first()[0] or 0
-        changed = materialize(_changed_members(_mentions(ledger), stored), "members")
+        changed = materialize(_changed_members(mentions, stored, rename), "members")
         new_first = number_rows(changed, ["member_key", *_IDENTITY], "n")
         keyed = new_first.withColumn("member_key", F.coalesce("member_key", F.col("n") + last_key))
 

@@ -192,6 +192,17 @@ def test_star_members_keep_their_keys_through_a_stopped_load(spark, awkward_sour
     assert len({key for _, _, key in keys}) == len(keys)
 
 
+def test_a_corrected_name_replaces_the_stored_one_under_the_same_key(spark, tmp_path):
+    members = []
+    for name in ("Acme", "Zenith"):
+        rows = export(1, customer("C1", name), sale(10_001))
+        source = samples.write_inputs(tmp_path / name, report_rows=rows)
+        totals = upkeep.sales_star_schema(spark, source, output=str(tmp_path / "out"))
+        members += totals.where("dimension = 'customer'").collect()
+    assert [member.member_name for member in members] == ["Acme", "Zenith"]
+    assert members[0].member_key == members[1].member_key
+
+
 def test_a_column_that_later_files_gain_is_read_by_name(spark, tmp_path):
     header = "Transaction Number,Date,Location,Sales Amount,Sales Returns,Product id"
     line = "IN0000010001,2 Nov 20,HQ,100,0,HWR/1"
