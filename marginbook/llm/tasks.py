@@ -8,7 +8,7 @@ import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import batched, chain
@@ -25,10 +25,13 @@ from marginbook.storage.scratch import scratch_path, scratch_scope, store, unuse
 SLICE_BYTES = 1 << 20
 
 # Texts that are read together share their words, so such slices are larger.
-TEXT_SLICE_BYTES = 16 << 20
+TEXT_SLICE_BYTES = 8 << 20
 
 _PACKAGE = "marginbook"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_SLICE_BYTES),
+}
 
 
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
@@ -83,6 +86,7 @@ def map_rows(
             for some in batched(results, _rows_per_slice(batch, SLICE_BYTES)):
                 if cells := list(zip(*chain.from_iterable(some), strict=True)):
                     yield pa.record_batch(list(map(pa.array, cells, fields.types)), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -97,12 +101,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     """Run steps whose files are freed early, and give a function that stores their one result.
 
     A step's shuffle files go as soon as its table is written, and the tables when the block ends.
+    Python workers get small batches meanwhile, as they share an executor's memory with a busy JVM.
     """
     result_path = scratch_path(spark, purpose)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope():
-            yield lambda rows: store(rows, result_path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    with ExitStack() as undo, scratch_scope():
+        for setting, value in _WORKSPACE_SETTINGS.items():
+            undo.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
+        yield lambda rows: store(rows, result_path)

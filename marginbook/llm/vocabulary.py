@@ -44,7 +44,7 @@ _TO_BYTE = {symbol: byte for byte, symbol in _TO_SYMBOL.items()}
 class Memo(dict):
     """Remembers a function's results for short strings, and starts afresh when it is full."""
 
-    MAX_ENTRIES = 600_000
+    MAX_ENTRIES = 300_000
     MAX_KEY_LENGTH = 48
 
     def __init__(self, function: Callable[[str], object]) -> None:
