@@ -7,8 +7,8 @@ Most of that product is never formed:
    few entries left for its size.
 2. Columns are ordered from rare to common. Rows that are similar enough must meet in their leading
    columns, whose number follows from their sizes. Only those are multiplied, block by block.
-3. Overlap counts are accumulated for each pair. A pair that cannot reach the overlap that its sizes
-   call for is discarded, and the rest have the product of their remaining columns added.
+3. A block discards the pairs that have too few columns left for the overlap that their sizes call
+   for. The others accumulate overlap counts, and have the product of their remaining columns added.
 
 Shingles are compared by 64-bit hashes. The bounds are those of Xiao, Wang, Lin and Yu, "Efficient
 similarity joins for near duplicate detection", WWW 2008.
@@ -139,22 +139,28 @@ def _blocks(entries: DataFrame, rule: Jaccard) -> tuple[DataFrame, DataFrame]:
     The column's largest ``group`` is not multiplied with itself. So it has two parts: that group's
     early entries by the entries of others, and the early entries of others by all.
     """
+    size, in_main = F.col("size"), F.col("group") == F.col("main")
     groups = entries.groupBy("column", "group").agg(
-        F.count("*").alias("n"), F.count_if("early").alias("n_early")
+        F.count("*").alias("n"),
+        F.count_if("early").alias("n_early"),
+        F.min(F.when(F.col("early"), size)).alias("least_size"),
     )
     columns = groups.groupBy("column").agg(
         F.sum("n").alias("n"),
         F.sum("n_early").alias("n_early"),
+        F.min("least_size").alias("least_size"),
         F.max(F.struct("n", "n_early", "group")).alias("main"),
     )
     parts = columns.where("n > main.n").selectExpr(
         "column",
+        "least_size",
         "main.group AS main",
         "stack(2, true, main.n_early, n - main.n, false, n_early - main.n_early, n)"
         " AS (of_main, n_left, n_right)",
     )
-    placed = materialize(lookup(entries, parts.where("n_left > 0"), ["column"], "inner"), "blocks")
-    in_main = F.col("group") == F.col("main")
+    placed = lookup(entries, parts.where("n_left > 0"), ["column"], "inner")
+    hopeful = F.col("rest") + 1 >= rule.least_overlap(size, F.col("least_size"))
+    placed = materialize(placed.where(hopeful), "blocks")
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.ceil(F.col(f"n_{name}") / rule.block_rows) for name in (own, other))
@@ -163,7 +169,7 @@ def _blocks(entries: DataFrame, rule: Jaccard) -> tuple[DataFrame, DataFrame]:
             "of_main",
             F.pmod(F.xxhash64("node"), n_own).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
-            F.struct("size", "node", "shared", "rest", "group").alias(own),
+            F.struct("size", "node", "rest", "group").alias(own),
         )
 
     return (
@@ -173,21 +179,24 @@ def _blocks(entries: DataFrame, rule: Jaccard) -> tuple[DataFrame, DataFrame]:
 
 
 def _leading_product(entries: DataFrame, rule: Jaccard) -> DataFrame:
-    """Accumulate the overlaps of nodes ``a`` and ``b`` of different groups, and drop weak pairs."""
+    """Accumulate the overlaps of nodes ``a`` and ``b`` of different groups.
+
+    A pair meets in a column only if that and the following columns alone could link it. Those are
+    the first of its common columns, so the count is exact up to the ``rest`` of each row.
+    """
     lefts, rights = _blocks(entries, rule)
     left, right = F.col("left"), F.col("right")
     needed = rule.least_overlap(left["size"], right["size"])
     return (
         lefts.join(rights, ["column", "of_main", "left_block", "right_block"])
         .where((left["group"] != right["group"]) & (left < right))
-        .where(F.least(left["shared"], right["shared"]) >= needed)
+        .where(F.least(left["rest"], right["rest"]) + 1 >= needed)
         .groupBy(left["node"].alias("a"), right["node"].alias("b"), needed.alias("needed"))
         .agg(
             F.count("*").alias("overlap"),
             F.min(left["rest"]).alias("a_rest"),
             F.min(right["rest"]).alias("b_rest"),
         )
-        .where("overlap + least(a_rest, b_rest) >= needed")
     )
 
 
