@@ -23,11 +23,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.llm.components import linked_groups
 from marginbook.llm.corpus import keep_chosen, sha256, texts_of
 from marginbook.llm.sieve import sparse_join
 from marginbook.llm.tasks import map_rows, workspace
 from marginbook.llm.words import gram_hashes, word_hashes
-from marginbook.operators.components import connected_components
 from marginbook.operators.lookup import lookup
 from marginbook.storage.scratch import materialize
 
@@ -263,11 +263,11 @@ def _components(matrix: DataFrame, rule: Jaccard) -> DataFrame:
     keeps the work on a huge group linear, and every pair that could join two groups is still tried.
     """
     entries = _leading_entries(matrix, rule)
-    groups = connected_components(_links(_pairs_with_centres(entries, rule), matrix))
+    groups = linked_groups(_links(_pairs_with_centres(entries, rule), matrix))
     groups = materialize(groups, "groups")
     grouped = lookup(entries, groups, ["node"]).withColumn("group", F.coalesce("component", "node"))
     between = _links(_leading_product(grouped.drop("component"), rule), matrix)
-    return connected_components(between.select("a", "b").union(groups.select("node", "component")))
+    return linked_groups(between.select("a", "b").union(groups.select("node", "component")))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Jaccard = STANDARD) -> DataFrame:
