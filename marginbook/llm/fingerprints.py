@@ -66,15 +66,15 @@ def build_lexicon(docs: DataFrame, rule: IMatch = STANDARD) -> DataFrame:
     return materialize(counts.where(in_band).select("term"), "lexicon")
 
 
-def _signature(value: Column) -> Column:
-    return F.lower(F.hex(F.xxhash64(value)))
+def _signature(value: Column, bits: int = 64) -> Column:
+    return F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(value), 64 - bits)))
 
 
 def _subset_signatures(terms: Column, draw: Column, shares: Sequence[float]) -> Column:
     """One draw's signatures, empty where no term is left. Each subset is cut from the last."""
 
     def signed(subset: Column) -> Column:
-        own = F.array(F.when(F.size(subset) > 0, _signature(subset)).otherwise(""))
+        own = F.array(F.when(F.size(subset) > 0, _signature(subset, 32)).otherwise(""))
         return F.concat(own, _subset_signatures(subset, draw, shares[1:])) if shares[1:] else own
 
     limit = int((shares[0] - 0.5) * 2**64) - 1
@@ -110,13 +110,15 @@ def fingerprint_documents(
     # A row's first term always goes on, so that the row is counted even if none is in the band.
     occurrences = described.select("*", F.posexplode_outer("terms").alias("place", "term"))
     occurrences = occurrences.withColumn("is_first", F.expr("coalesce(place, 0) = 0"))
+    # Half a hash tells the terms of one document apart, and halves the shuffle.
+    code = F.shiftright("term", 32).cast("int")
     in_band = (
         lookup(occurrences.drop("terms", "place"), known, ["term"])
         .where("known OR is_first")
         .groupBy("key", "n_chars", "digest")
         .agg(
             F.count_if("is_first").alias("copies"),
-            F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("terms"),
+            F.sort_array(F.collect_set(F.when(F.col("known"), code))).alias("terms"),
         )
     )
     terms = F.col("terms")
