@@ -5,6 +5,10 @@ common words say nothing about it, and the rarest are mostly noise. One changed
 hash of those terms, so random subsets of the lexicon are hashed too, some of which miss the change.
 See Kolcz, Chowdhury and Alspector, "Improved robustness of signature-based near-replica detection
 via lexicon randomization", KDD 2004.
+
+Large subsets only recognise near copies. For texts that merely overlap, the lexicon is also dealt
+at random into many small subsets, its parts. A text has no term in most of them, so it signs the
+first few in which it has any.
 """
 
 from __future__ import annotations
@@ -26,6 +30,11 @@ MAX_BROADCAST_TERMS = 1_000_000
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SEPARATOR = ":"
+_PARTS_MARK = "/"
+
+# The leading bits of a term's code name its part. A part's signature starts with that number.
+_PART_BITS = 10
+_PART_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -36,16 +45,17 @@ class IMatch:
         min_idf: The least natural IDF of a term; by default it is in at most a tenth of the rows.
         max_idf: The greatest; by default it is in at least one row of 20,000.
         min_documents: A term is also in at least this many rows, which matters in a small corpus.
-        shares: The subsets' shares of the lexicon, falling. Large subsets recognise near copies,
-            and small ones still agree now and then when texts merely overlap.
+        shares: The large subsets' shares of the lexicon, falling.
         draws: The number of independent subsets of each share.
+        parts: The most parts of the lexicon that a text signs.
     """
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(20_000)
     min_documents: int = 2
-    shares: tuple[float, ...] = (1 / 2, 1 / 8, 1 / 32, 1 / 128, 1 / 512)
+    shares: tuple[float, ...] = (1 / 2, 1 / 8)
     draws: int = 8
+    parts: int = 24
 
 
 STANDARD = IMatch()
@@ -81,6 +91,28 @@ def _subset_signatures(terms: Column, draw: Column, shares: Sequence[float]) ->
     return let(F.filter(terms, lambda term: F.xxhash64(draw, term) <= limit), signed)
 
 
+def _part_signatures(terms: Column, count: int) -> Column:
+    """The numbered signatures of the first parts with terms; sorted terms come part by part."""
+
+    def part_of(term: Column) -> Column:
+        return F.shiftright(term, 32 - _PART_BITS) + (1 << (_PART_BITS - 1))
+
+    def signed(parts: Column) -> Column:
+        def sign(part: Column, following: Column) -> Column:
+            start = F.array_position(parts, part)
+            end = F.coalesce(F.array_position(parts, following), F.size(parts) + 1)
+            members = F.slice(terms, start.cast("int"), (end - start).cast("int"))
+            number = F.lpad(F.lower(F.hex(part)), _PART_DIGITS, "0")
+            return F.concat(number, _signature(members, 20))
+
+        return let(
+            F.array_distinct(parts),
+            lambda used: F.zip_with(F.slice(used, 1, count), F.slice(used, 2, count), sign),
+        )
+
+    return let(F.transform(terms, part_of), signed)
+
+
 def fingerprint_documents(
     docs: DataFrame,
     lexicon: DataFrame | None = None,
@@ -92,9 +124,10 @@ def fingerprint_documents(
     Returns:
         One row for each input row, also for repeated rows and null keys: the ``keys``, ``n_chars``,
         ``text_sha256``, the ``n_terms`` in the band, and the ``fingerprint``, which joins the
-        signatures of the whole lexicon and of every subset with colons. A text without such terms,
-        as a null or empty one is, has the hash of its content as its only signature, and so
-        resembles only itself. Other columns are ignored, and an empty table gives an empty one.
+        signatures of the whole lexicon and of every subset with colons, and after a slash those of
+        the parts. A text without such terms, as a null or empty one is, has the hash of its content
+        as its only signature, and so resembles only itself. Other columns are ignored, and an empty
+        table gives an empty one.
     """
     lexicon = build_lexicon(docs, rule) if lexicon is None else lexicon
     known = lexicon.select("term", F.lit(True).alias("known"))
@@ -125,23 +158,46 @@ def fingerprint_documents(
     whole = F.when(F.size(terms) > 0, _signature(terms)).otherwise(_signature(F.col("digest")))
     draws = F.sequence(F.lit(1), F.lit(rule.draws))
     subsets = F.flatten(F.transform(draws, lambda n: _subset_signatures(terms, n, rule.shares)))
+    parts = F.array_join(_part_signatures(terms, rule.parts), _SEPARATOR)
+    fingerprint = F.concat_ws(_PARTS_MARK, F.concat_ws(_SEPARATOR, whole, subsets), parts)
     return in_band.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "key.*",
         F.col("n_chars").cast("long"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         F.size(terms).alias("n_terms"),
-        F.concat_ws(_SEPARATOR, whole, subsets).alias("fingerprint"),
+        fingerprint.alias("fingerprint"),
+    )
+
+
+def _signatures(fingerprint: Column, section: int) -> Column:
+    return F.split(F.split_part(fingerprint, F.lit(_PARTS_MARK), F.lit(section)), _SEPARATOR)
+
+
+def _subset_agreements(own: Column, theirs: Column) -> Column:
+    """Whether the signatures agree, for each subset in which either text has terms."""
+    agreements = F.zip_with(own, theirs, lambda a, b: F.when((a != "") | (b != ""), a == b))
+    return F.filter(agreements, lambda agrees: agrees.isNotNull())
+
+
+def _part_agreements(own: Column, theirs: Column) -> Column:
+    """The same for the first parts; of a later one, a text may have terms that it did not sign."""
+
+    def numbers(signatures: Column) -> Column:
+        return F.transform(signatures, lambda signature: F.substring(signature, 1, _PART_DIGITS))
+
+    own, theirs = F.array_remove(own, ""), F.array_remove(theirs, "")
+    either = F.sort_array(F.array_distinct(numbers(F.concat(own, theirs))))
+    compared = F.slice(either, 1, F.greatest(F.size(own), F.size(theirs)))
+    return let(
+        numbers(F.array_intersect(own, theirs)),
+        lambda agreeing: F.transform(compared, lambda part: F.array_contains(agreeing, part)),
     )
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The share of agreeing signatures, from 0 to 1, among those that either fingerprint has."""
-    agreements = F.zip_with(
-        F.split(fingerprint, _SEPARATOR),
-        F.split(other, _SEPARATOR),
-        lambda own, theirs: F.when((own != "") | (theirs != ""), own == theirs),
-    )
-    return let(
-        F.filter(agreements, lambda agrees: agrees.isNotNull()),
-        lambda compared: F.size(F.array_remove(compared, False)) / F.size(compared),
+    agreements = F.concat(
+        _subset_agreements(_signatures(fingerprint, 1), _signatures(other, 1)),
+        _part_agreements(_signatures(fingerprint, 2), _signatures(other, 2)),
     )
+    return let(agreements, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))

@@ -11,7 +11,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from marginbook.llm import queries
-from marginbook.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
+from marginbook.llm.fingerprints import IMatch, build_lexicon, fingerprint_documents, likeness
 from tests.llm.corpora import documents, odd_rows, prose, stored_documents
 from tests.support import assert_rows, frame
 
@@ -46,6 +46,29 @@ def test_likeness_skips_subsets_that_are_empty_on_both_sides(spark):
     assert_rows(pairs.select(likeness(F.col("one"), F.col("other"))), [(1 / 3,), (1.0,)])
 
 
+def test_likeness_compares_only_the_parts_that_both_fingerprints_speak_for(spark):
+    rows = [("a/001x:002y:009z", "b/001x:003y:004z"), ("a/", "a/"), ("a/", "b/001x")]
+    pairs = frame(spark, rows, "one string, other string")
+    assert_rows(pairs.select(likeness(F.col("one"), F.col("other"))), [(1 / 4,), (1.0,), (0.0,)])
+
+
+def test_short_and_long_texts_resemble_those_that_share_half_their_terms(spark):
+    terms = [f"t{n}" for n in range(3000)]
+    everything = documents(spark, [(0, " ".join(terms))])
+    lexicon = build_lexicon(everything, IMatch(min_idf=0, min_documents=1))
+    rows = [
+        (size, shift, " ".join(terms[shift * size // 2 :][:size]))
+        for size in (8, 40, 200, 1000)
+        for shift in range(3)
+    ]
+    docs = frame(spark, rows, "size int, shift int, text string")
+    prints = fingerprint_documents(docs, lexicon, keys=("size", "shift"))
+    originals = prints.where("shift = 0").selectExpr("size", "fingerprint AS original")
+    score = likeness(F.col("fingerprint"), F.col("original"))
+    found = prints.join(originals, "size").select("size", "shift", score > 0, score == 1)
+    assert_rows(found, [(size, shift, shift < 2, shift == 0) for size, shift, _ in rows])
+
+
 def test_odd_rows_have_equal_fingerprints_only_for_equal_texts(odd_docs):
     prints = fingerprint_documents(odd_docs).collect()
     assert_rows([row[:2] for row in prints], [(i, len(text or "")) for i, text in odd_rows()])
