@@ -11,7 +11,7 @@ import pytest
 from marginbook import reports
 from marginbook.cli import JOBS
 from tests import samples
-from tests.samples import cost, credit, customer, entry, export, product, rate, sale
+from tests.samples import cost, credit, customer, entry, export, product, rate, sale, subtotal
 from tests.support import assert_rows
 
 OPENING = (customer("C1", "Acme"), product("HWR/1"))
@@ -234,6 +234,240 @@ CASES = {
             ("2021-02", 1, 200.0, 170.0, 200.0, 0.0),
         ],
     ),
+    # A unit costs 10. Selling at cost, or less than half a cent below it, is no shortfall.
+    "below_cost_sales": Case(
+        {
+            "report_rows": export(
+                1,
+                *(*OPENING, sale(10_001, "10"), sale(10_002, "9.996"), sale(10_003, "9")),
+                *(sale(10_004, "25", quantity_text="3"), credit(7, "1")),
+            ),
+            "exchange_rates": AT_PAR,
+            "product_costs": [cost("HWR/1", "10")],
+        },
+        "line_count below_cost_lines shortfall worst_shortfall",
+        [(4, 2, 6.0, 5.0)],
+    ),
+    "late_postings": Case(
+        {
+            "report_rows": export(
+                1,
+                *(sale(10_001), sale(10_001), sale(10_002, "(12)", period_text="10")),
+                sale(10_003, "5", year_text="2021", period_text="1"),
+                sale(10_004, period_text="13"),
+            )
+        },
+        "months_late line_count document_count local_amount",
+        [(0, 2, 1, 200.0), (-1, 1, 1, 0.0), (2, 1, 1, 5.0)],
+    ),
+    # The rate of the 2nd is carried over the zero of the 3rd; that of the 5th comes too late.
+    "carried_rate_income": Case(
+        {
+            "report_rows": export(
+                1,
+                *(sale(10_001, **on(1)), sale(10_002), sale(10_003, **on(3))),
+                *(credit(7, "30", **on(4)), sale(10_004, **on(4))),
+            ),
+            "usd_register": [entry(10_004, "229")],
+            "exchange_rates": [
+                rate("2/11/2020", "10"),
+                rate("3/11/2020", "0"),
+                rate("5/11/2020", "50"),
+            ],
+        },
+        "sale_date carried_rate line_count recovered_income",
+        [
+            (date(2020, 11, 1), None, 1, None),
+            (date(2020, 11, 3), 10.0, 1, 10.0),
+            (date(2020, 11, 4), 10.0, 1, -3.0),
+        ],
+    ),
+    # 0.1 and 0.2 make exactly 0.3. The later bands have no header, and the last has no lines.
+    "subtotal_reconciliation": Case(
+        {
+            "report_rows": export(
+                1,
+                *(*OPENING, sale(10_001, "0.1"), sale(10_002, "0.2", year_text="2019")),
+                *(subtotal("0.3"), sale(10_003), subtotal("100.01"), subtotal(None)),
+            )
+        },
+        "line_no account_no line_count balanced",
+        [(5, "C1", 2, True), (7, None, 1, False), (8, None, 0, False)],
+    ),
+    "document_number_collisions": Case(
+        {
+            "report_rows": export(
+                1,
+                *(sale(7), credit(7, "1"), credit(7, "1"), credit(8, "1")),
+                *(sale(9_999), credit(10_000, "1"), sale(10_001)),
+            )
+        },
+        "txn_no invoice_lines note_lines problem",
+        [(7, 1, 2, "shared"), (9_999, 1, 0, "short_invoice"), (10_000, 0, 1, "long_note")],
+    ),
+    # Both invoices are 100 dollars net. The second counts on the day of its earliest line.
+    "implied_exchange_rates": Case(
+        {
+            "report_rows": export(
+                1, sale(10_001, "1000"), sale(10_002, "1000"), sale(10_002, "2000", **on(9))
+            ),
+            "usd_register": [entry(10_001, "114.5"), entry(10_002, "114.5")],
+            "exchange_rates": [rate("02/11/2020", "8")],
+        },
+        "sale_date invoice_count lowest_rate median_rate highest_rate rate_ratio",
+        [(date(2020, 11, 2), 2, 10.0, 20.0, 30.0, 2.5)],
+    ),
+    "usd_allocation_leakage": Case(
+        {
+            "report_rows": export(
+                1,
+                *(sale(10_001, "75"), sale(10_001, "25", quantity_text="0")),
+                *(sale(10_002, "5"), sale(10_002, "-5"), sale(10_003)),
+            ),
+            "usd_register": [entry(number, "229") for number in (10_001, 10_002, 10_003)],
+        },
+        "txn_no posted_income lost_income dropped_lines zero_total",
+        [(10_001, 150.0, 50.0, 1, False), (10_002, 0.0, 200.0, 0, True)],
+    ),
+    # September has no sales, so October has nothing to grow from.
+    "branch_currency_trend": Case(
+        {
+            "report_rows": export(
+                1, sale(10_001, **on(1, 8)), sale(10_002, **on(1, 10)), sale(10_003), sale(10_004)
+            ),
+            "usd_register": [entry(number, "229") for number in (10_001, 10_002, 10_003)],
+            "exchange_rates": AT_PAR,
+        },
+        "sale_month usd_income rtgs_income previous_income growth_factor",
+        [
+            ("2020-08", 200.0, 0.0, None, None),
+            ("2020-10", 200.0, 0.0, None, None),
+            ("2020-11", 200.0, 100.0, 200.0, 1.5),
+        ],
+    ),
+    # The only sale is on the 2nd, so the 8th and the 29th are the last days that still count it.
+    "rolling_branch_income": Case(
+        {"report_rows": export(1, sale(10_001)), "exchange_rates": AT_PAR},
+        "sale_date income_7d income_28d month_to_date",
+        [
+            (date(2020, 11, 8), 100.0, 100.0, 100.0),
+            (date(2020, 11, 9), 0.0, 100.0, 100.0),
+            (date(2020, 11, 29), 0.0, 100.0, 100.0),
+            (date(2020, 11, 30), 0.0, 0.0, 100.0),
+        ],
+        where="month(sale_date) = 11 AND day(sale_date) IN (8, 9, 29, 30)",
+    ),
+    # The first account's branches tie, and its late credit note is no purchase.
+    "customer_profiles": Case(
+        {
+            "report_rows": export(
+                1,
+                *(*OPENING, sale(10_001), sale(10_002, location_code="ZZ")),
+                *(credit(7, "1", **on(30)), customer("C2", "Bolt"), sale(10_003, **on(12))),
+            ),
+            "usd_register": [entry(10_001, "229")],
+            "exchange_rates": AT_PAR,
+        },
+        "account_no recency_days invoice_count income usd_share home_location",
+        [("C1", 10, 2, 300.0, 0.5, "HQ"), ("C2", 0, 1, 0.0, 0.0, "HQ")],
+    ),
+    "product_profitability": Case(
+        {
+            "report_rows": export(
+                1,
+                *(*OPENING, sale(10_001, quantity_text="3"), product("HWR/1", "Gadget")),
+                *(credit(7, "25"), product("OLD/1"), credit(8, "5")),
+            ),
+            "exchange_rates": AT_PAR,
+        },
+        "product_id product_name units_sold returned_income return_share customer_count",
+        [("HWR/1", "Gadget", 3.0, 25.0, 0.25, 1), ("OLD/1", "Thing", 0.0, 5.0, None, 0)],
+    ),
+    # The line is printed twice with different booked costs, of which the first counts.
+    "booked_cost_variance": Case(
+        {
+            "report_rows": export(
+                1,
+                *OPENING,
+                *(sale(10_001, quantity_text="2", booked_cost_text=c) for c in ("1,000", "7")),
+                *(product("LAB/1"), sale(10_001, booked_cost_text="5")),
+            ),
+            "exchange_rates": [rate("02/11/2020", "100")],
+            "product_costs": [cost("HWR/1", "20"), cost("LAB/1", "1")],
+        },
+        "category line_count booked_usd real_usd cost_ratio",
+        [("HWR", 1, 10.0, 40.0, 0.25)],
+    ),
+    # Exactly twice the rate before is no jump yet.
+    "rate_coverage_audit": Case(
+        {
+            "exchange_rates": [
+                *(rate("31/12/2019", "10"), rate("1/1/2020", "20"), rate("2/1/2020", "0")),
+                *(rate("4/1/2020", "9.99"), rate("5/1/2020", "10"), rate("5/1/2020", "11")),
+            ]
+        },
+        "rate_count previous_rate finding",
+        [
+            (1, 10.0, "ok"),
+            (1, 20.0, "unusable"),
+            (0, 20.0, "absent"),
+            (1, 20.0, "jump"),
+            (2, 9.99, "conflict"),
+        ],
+        where="rate_date <= '2020-01-05'",
+    ),
+    "usd_register_reconciliation": Case(
+        {
+            "flat_sales": [sale(10_001), sale(10_001, "5", **on(3))],
+            "usd_register": [
+                entry(10_001, "1", account_no="C2", **on(3)),
+                entry(10_002, "1", account_no="C1"),
+            ],
+        },
+        "invoice_no line_count local_amount account_agrees date_agrees location_agrees",
+        [(10_001, 2, 105.0, False, True, None), (10_002, 0, None, None, None, None)],
+    ),
+    "collapsed_lines_audit": Case(
+        {
+            "report_rows": [
+                *export(1, sale(10_001, "1,000"), sale(10_001, "1000.00"), sale(10_002)),
+                *export(2, sale(10_001, "1000", percent_text="9")),
+            ]
+        },
+        "txn_no copies export_count dropped_amount",
+        [(10_001, 3, 2, 2000.0)],
+    ),
+    # Only a document's two latest exports are compared.
+    "reissue_changes": Case(
+        {
+            "report_rows": [
+                *export(1, sale(10_001, "1"), sale(10_002), sale(10_003)),
+                *export(2, sale(10_001, "2")),
+                *export(5, sale(10_001, "3"), sale(10_002)),
+            ]
+        },
+        "old_export_id new_export_id change_type txn_no sales_amount",
+        [(2, 5, "removed", 10_001, 2.0), (2, 5, "added", 10_001, 3.0)],
+    ),
+    "combined_sales_history": Case(
+        {
+            "report_rows": export(1, *OPENING, sale(10_001, None), sale(10_001, "2")),
+            "flat_sales": [sale(10_001, amount, product_name="Thing") for amount in (None, "3")],
+        },
+        "sales_amount origin",
+        [(None, "both"), (2.0, "report"), (3.0, "flat")],
+    ),
+    "report_structure_audit": Case(
+        {
+            "report_rows": export(
+                1,
+                *(sale(10_001, year_text="2019"), product("HWR/1"), sale(10_002)),
+                *(customer(None, None), sale(10_003), product("HWR/2"), sale(10_004), {}),
+            )
+        },
+        "details other_rows other_year_details without_customer without_product inherited_product",
+        [(4, 1, 1, 2, 1, 1)],
+    ),
 }
 
 
