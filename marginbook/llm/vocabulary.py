@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -34,6 +35,9 @@ _SPACED_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
 # differs in their class and case. Words with other characters are left to the tokenizers library.
 _UNSETTLED = re.compile("[^\t\n\r -~\xa1-\u024f\u0400-\u045f\u2010-\u2027\u4e00-\u9fa5]")
 
+# No settled word has this character, so its token shows where each word of a joined run ends.
+_WORD_MARK = "\0"
+
 # Byte-level vocabularies spell visible bytes as themselves, and the rest from U+0100 onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _TO_SYMBOL = {byte: 0x100 + index for index, byte in enumerate(_INVISIBLE_BYTES)}
@@ -138,9 +142,9 @@ class Vocabulary:
         self._library = Tokenizer.from_str(definition)
         self._model = self._library.model
         self.specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self.specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._needs_care = re.compile(f"{_UNSETTLED.pattern}|{self._special.pattern}")
+        longest_first = list(map(re.escape, sorted(self.specials, key=len, reverse=True)))
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._needs_care = re.compile("|".join([_UNSETTLED.pattern, *longest_first]))
         size = max(self._library.get_vocab().values()) + 1
         self.tokens = np.array(list(map(self._library.id_to_token, range(size))), object)
         self._packed = Memo(self._pack)
@@ -175,8 +179,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, with nothing added, truncated or padded."""
         words = Words.of(texts)
-        packed = pa.array(map(self.pack, map(self.pretokens, words.distinct)), pa.large_binary())
-        _, ends, content = packed.take(words.indices).buffers()
+        _, ends, content = self._pack_words(words.distinct).take(words.indices).buffers()
         bounds = np.frombuffer(ends, np.int64)[words.bounds] // ID_TYPE.itemsize
         return np.split(np.frombuffer(content, ID_TYPE, bounds[-1]), bounds[1:-1])
 
@@ -196,6 +199,25 @@ class Vocabulary:
         model.end_of_word_suffix = None
         return model
 
+    def _pack_each(self, words: np.ndarray) -> pa.Array:
+        return pa.array(map(self.pack, map(self.pretokens, words)), pa.large_binary())
+
+    def _pack_words(self, words: np.ndarray) -> pa.Array:
+        """Each word's packed ids. If white space is dropped, the settled ones go as one text."""
+        mark = self.merge(_WORD_MARK)
+        if self._pattern.pattern != _SPACE_DROPPING or len(mark) != 1:
+            return self._pack_each(words)
+        apart = pc.match_substring_regex(
+            pa.array(words, pa.large_string()), self._needs_care.pattern
+        ).to_numpy(zero_copy_only=False)
+        run = f" {_WORD_MARK} ".join([*np.where(apart, "", words), ""])
+        ids = np.frombuffer(self.pack(self._split_settled(run)), ID_TYPE)
+        marks = np.flatnonzero(ids == mark[0])
+        ends = np.concatenate([[0], marks - np.arange(len(words))]) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.delete(ids, marks))]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        return pc.replace_with_mask(packed, apart, self._pack_each(words[apart]))
+
     def _split_settled(self, text: str) -> list[str]:
         return self._pattern.findall(text.lower() if self._lowers else text, concurrent=False)
 

@@ -94,6 +94,14 @@ def test_an_entry_that_its_merges_do_not_reach_is_no_whole_token():
     assert prove_whole_tokens(Vocabulary(json.dumps(spec))) == {"a", "b", "c", "bc", "ab"}
 
 
+@pytest.mark.parametrize("texts", [[""], ["\0"], ["a \0 b", "", "it's\0. <|endoftext|> it 's"]])
+def test_a_null_character_is_not_taken_for_the_end_of_a_word(texts):
+    path = tokenizer_file("word_bpe_49k.json")
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    found = Vocabulary(Path(path).read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_a_tokenizer_with_other_rules_is_refused():
     spec = json.loads(loaded("byte_bpe_50k.json")[1].to_str())
     spec["pre_tokenizer"]["add_prefix_space"] = True
