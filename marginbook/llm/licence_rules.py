@@ -79,7 +79,7 @@ _NAMES = {
     "GPL-2.0": ("copyleft", _gnu("", "gpl", "2.0")),
     "GPL-3.0": ("copyleft", _gnu("", "gpl", "3.0")),
     "GPL": ("copyleft", _gnu("", "gpl")),
-    "CC0-1.0": ("public_domain", "cc0|creative commons (?:zero|cc0)"),
+    "CC0-1.0": ("public_domain", f"(?:cc0|creative commons (?:zero|cc0))(?:{_version('1.0')})?"),
     "Unlicense": ("public_domain", "unlicense"),
     **{
         "-".join(["CC", "BY", *terms, *numbers]).upper(): (
@@ -106,6 +106,13 @@ _GRANT = (
     "(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
 
+# A short name that stands alone. Within prose, such letters are more often part of something else.
+# A bare "MIT" or "ISC" is no statement: both name organisations, and "mit" is a German word.
+_SHORT_NAME = (
+    r"^\P{L}*+(?:(?:the|gnu|new|modified|revised|simplified|original|clause)\P{L}++)*+"
+    r"(?:zlib|bsd|apache|bsl|[me]pl|[al]?gpl)(?:\P{L}*+(?:clause|version|v))?\P{L}*+$"
+)
+
 # The sentences of licence texts and standard headers.
 _CLAUSES = {
     "copyright": "copyright (?:c )?[0-9]{4}",
@@ -141,6 +148,7 @@ CATALOGUE = Catalogue(
         "licen[sc]|copyright|rights|permi(?:ssion|tted)|warrant|liable|software|distribut|domain"
         r"|commons|cc\W?(?:by|0)|subject\W++to|governed"
         r"|(?:released|available|published|provided|shared|it)\W++under"
+        f"|{_SHORT_NAME}"
     ),
     sentences={
         # A name also counts as a sentence of its own, as in a heading or a caption.

@@ -56,6 +56,22 @@ def test_each_notice_states_its_licence(spark):
     assert_rows(found, list(enumerate(CASES.values())))
 
 
+def test_a_short_name_counts_when_it_stands_alone(spark):
+    cases = {licence: [licence] for licence in CATALOGUE.categories if licence != "Public-Domain"}
+    cases |= {
+        "MIT": [],
+        "ISC": [],
+        "GPLv3": ["GPL-3.0"],
+        "## The GNU LGPL, version 2.1\n\nRead on": ["LGPL-2.1"],
+        "A harbour at dusk. (3-clause BSD)": ["BSD-3-Clause"],
+        "_Simplified BSD_": ["BSD-2-Clause"],
+        "Mit uns. Reply to the Apache pilot. Submit the disc.": [],
+    }
+    found = scan_licences(documents(spark, enumerate(cases)))
+    expected = [(doc_id, licences, 0) for doc_id, licences in enumerate(cases.values())]
+    assert_rows(found.select("doc_id", "licenses", "n_unknown"), expected)
+
+
 def test_the_strictest_licence_and_the_unknown_sentences_are_reported(spark):
     text = f"{MIT}\nAsk us about other licences. Pictures are licensed under CC BY-NC 4.0."
     sentences = ["mit_grant", "mit_notice", "no_warranty", "unknown", "under_CC-BY-NC-4.0"]
