@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import edit_texts, sha256, texts_of, whole_text
 from marginbook.llm.entities import PERSONAL_DATA, EntityKind, find_entities
-from marginbook.llm.sieve import sparse_lookup
+from marginbook.llm.sieve import sparse_join, sparse_lookup
 from marginbook.llm.spans import let, matches, outermost
 from marginbook.llm.tasks import workspace
 from marginbook.operators.lookup import lookup
@@ -64,24 +64,23 @@ class Policy:
     min_support: int = 2
     context_terms: int = 25
     generalise: Callable[[Column], Column] = initials
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 STANDARD = Policy()
 
 
 def _tokens(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The entities and terms of each distinct text that is to be sanitised, one in a row.
+    """The entities and terms of each distinct text, one in a row.
 
     Each has its ``place`` in the text, and the text has a ``digest`` and a number of ``copies``.
     """
     text = F.col("text")
     entities = find_entities(text, policy.kinds)
-    chosen = texts if policy.everywhere else texts.where(F.size(entities) > 0)
     terms = F.transform(matches(text, _TERM), lambda term: term.withField("kind", F.lit(TERM_KIND)))
     in_order = F.posexplode(F.sort_array(F.concat(entities, terms)))
     tokens = (
-        chosen.groupBy(sha256(text).alias("digest"), "text")
+        texts.groupBy(sha256(text).alias("digest"), "text")
         .agg(F.count("*").alias("copies"))
         .select("digest", "copies", in_order.alias("place", "token"))
         .select("digest", "copies", "place", "token.*")
@@ -89,6 +88,17 @@ def _tokens(texts: DataFrame, policy: Policy) -> DataFrame:
     return materialize(tokens.withColumn("value", F.lower("value")), "tokens")
 
 
+def _evidence(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The tokens of the texts with an entity; in no other can a term be near one."""
+    return _tokens(texts.where(F.size(find_entities(F.col("text"), policy.kinds)) > 0), policy)
+
+
+def _own_terms() -> Column:
+    """The lower-case terms of a text, without their places."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    return F.transform(words, lambda word: F.lower(word))
+
+
 def _disclosures(texts: DataFrame, tokens: DataFrame, policy: Policy) -> DataFrame:
     """How much each term, or general form, reveals of each entity that it is often enough near."""
     reach = policy.context_terms
@@ -114,9 +124,8 @@ def _disclosures(texts: DataFrame, tokens: DataFrame, policy: Policy) -> DataFra
     )
     pairs = counted(near, ["kind", "entity", "n_entity", "term"], "n_both")
 
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
     forms = let(
-        F.transform(words, lambda word: F.lower(word)),
+        _own_terms(),
         lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))),
     )
     occurrences = texts.select(F.explode(forms).alias("term"))
@@ -138,7 +147,7 @@ def disclosure_risks(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "disclosures") as keep:
-        return keep(_disclosures(texts, _tokens(texts, policy), policy))
+        return keep(_disclosures(texts, _evidence(texts, policy), policy))
 
 
 def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
@@ -153,13 +162,25 @@ def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
     return judged.select("value", replacement.alias("replacement"))
 
 
+def _other_holders(texts: DataFrame, evidence: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Search all texts for risky terms, and give those that have one but no entity."""
+    named = texts.select(sha256(F.col("text")).alias("digest"), "text")
+    terms = named.select("digest", F.explode(_own_terms()).alias("value"))
+    holders = sparse_join(terms, replacements, "value").select("digest").distinct()
+    with_entity = evidence.where(F.col("kind") != TERM_KIND).select("digest").distinct()
+    others = materialize(holders.join(with_entity, "digest", "left_anti"), "term-holders")
+    return sparse_join(named, others, "digest").select("text")
+
+
 def _spans_by_digest(docs: DataFrame, policy: Policy) -> DataFrame:
     """The ``spans`` of each distinct text that has any, by kind and then by start."""
     texts = texts_of(docs)
     names = [*(kind.name for kind in policy.kinds), TERM_KIND]
     with workspace(docs.sparkSession, "personal-data") as keep:
-        tokens = _tokens(texts, policy)
+        tokens = _evidence(texts, policy)
         replacements = _replacements(_disclosures(texts, tokens, policy), policy)
+        if policy.everywhere and not replacements.isEmpty():
+            tokens = tokens.union(_tokens(_other_holders(texts, tokens, replacements), policy))
         is_entity = F.col("kind") != TERM_KIND
         placeholder = F.when(is_entity, F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
         masked = sparse_lookup(tokens, replacements, "value").withColumn(

@@ -94,10 +94,17 @@ def test_revealing_terms_are_generalised_if_that_is_safe_and_else_removed(spark,
     rows = telling_rows()
     docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
     letters = [(n, f"{sentence(n, 5)} Ask qu* of [REMOVED] at [EMAIL]") for n in range(6)]
-    expected = [(doc_id, text, len(text)) for doc_id, text in letters + rows[6:]]
+    masked = [*letters, (6, "qu* wrote nothing down")]
+    expected = [(doc_id, text, len(text)) for doc_id, text in masked + rows[7:]]
     assert_rows(sanitise_documents(docs), expected)
 
 
+def test_a_revealing_term_is_found_in_a_text_without_an_entity(spark):
+    found = sanitise.find_personal_data(documents(spark, [*telling_rows(), (100, "XYTON, xyton")]))
+    spans = found.where("doc_id > 5").select("doc_id", F.inline("spans")).drop("kind")
+    assert_rows(spans, [(6, 0, 7, "qu*"), (100, 0, 5, "[REMOVED]"), (100, 7, 12, "[REMOVED]")])
+
+
 def test_a_policy_names_its_own_entities_taxonomy_and_reach(spark):
     policy = Policy(
         kinds=(EntityKind("town", "Xyton"),),
