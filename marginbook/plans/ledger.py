@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from marginbook.functions import measures
 from marginbook.operators.columns import as_doubles
@@ -17,6 +18,9 @@ LOOKED_UP_COLUMNS = ("currency", "usd_amount", "rate", "cost")
 MEASURE_COLUMNS = ("income", "line_income", "real_gross_profit", "vat")
 LEDGER_COLUMNS = (*REPORT_LINE_COLUMNS, *LOOKED_UP_COLUMNS, *MEASURE_COLUMNS)
 
+# A document of more lines than this is shared among tasks.
+MAX_GATHERED_LINES = 1 << 16
+
 
 @dataclass(frozen=True)
 class Payments:
@@ -31,8 +35,32 @@ class Payments:
     rates: DataFrame
 
 
+def can_gather(lines: DataFrame) -> bool:
+    """Whether all lines have a ``txn_no``, and each document is small enough for one task."""
+    sizes = lines.groupBy("txn_no").count()
+    return sizes.where(f"txn_no IS NULL OR count > {MAX_GATHERED_LINES}").isEmpty()
+
+
+def _paid_in_place(
+    rated: DataFrame, invoices: DataFrame, scope: Sequence[str], local_totals: bool
+) -> DataFrame:
+    """Add each document's payment and total, moving no lines that are partitioned by document."""
+    listed = {name: f"_paid_{name}" for name in ("txn_no", *scope) if name in invoices.columns}
+    # As an equality, the scope would become a join key, and the lines would be shuffled by it.
+    in_scope = [F.expr(f"{n} BETWEEN {listed[n]} AND {listed[n]}") for n in scope if n in listed]
+    is_paid = F.col("txn_no") == F.col(listed["txn_no"])
+    paid = rated.join(invoices.withColumnsRenamed(listed), [is_paid, *in_scope], "left")
+    amount = F.coalesce(F.sum("sales_amount").over(Window.partitionBy("txn_no", *scope)), F.lit(0))
+    totalled = paid.withColumn("invoice_total", F.when(is_paid | F.lit(local_totals), amount))
+    return totalled.drop(*listed.values())
+
+
 def attach_payments(
-    lines: DataFrame, payments: Payments, scope: Sequence[str] = (), local_totals: bool = False
+    lines: DataFrame,
+    payments: Payments,
+    scope: Sequence[str] = (),
+    local_totals: bool = False,
+    gathered: bool = False,
 ) -> DataFrame:
     """Add ``currency``, ``usd_amount``, ``rate`` and ``invoice_total`` to distinct sale lines.
 
@@ -46,12 +74,17 @@ def attach_payments(
         scope: Columns across whose values invoice totals must not run.
         local_totals: Whether documents paid in local money get a total too. The ledger needs
             none for them, and leaving them out shrinks the join.
+        gathered: Whether ``can_gather`` holds and no scope is null. Totals are then taken in a
+            window after all, so that the lines are read once and shuffled at most once.
     """
     rated = lookup(lines, payments.rates, ["sale_date"])
-    totals = document_totals(rated, scope).select(*scope, "txn_no", "invoice_total")
-    keys = [name for name in (*scope, "txn_no") if name in payments.invoices.columns]
-    documents = totals.join(payments.invoices, keys, "left" if local_totals else "inner")
-    paid = lookup(rated, documents, [*scope, "txn_no"])
+    if gathered:
+        paid = _paid_in_place(rated, payments.invoices, scope, local_totals)
+    else:
+        totals = document_totals(rated, scope).select(*scope, "txn_no", "invoice_total")
+        keys = [name for name in (*scope, "txn_no") if name in payments.invoices.columns]
+        documents = totals.join(payments.invoices, keys, "left" if local_totals else "inner")
+        paid = lookup(rated, documents, [*scope, "txn_no"])
     return paid.withColumn("currency", measures.paid_currency())
 
 
@@ -76,14 +109,18 @@ def with_profit(costed_lines: DataFrame, rules: Rules) -> DataFrame:
 
 
 def post_income(
-    lines: DataFrame, payments: Payments, rules: Rules, scope: Sequence[str] = ()
+    lines: DataFrame,
+    payments: Payments,
+    rules: Rules,
+    scope: Sequence[str] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     """The rows of the ledger without cost and profit, which spares income reports a join.
 
     Lines without a quantity take their share of a dollar invoice first and are dropped afterwards,
     so the posted shares can add up to less than the invoice.
     """
-    valued = with_income(attach_payments(lines, payments, scope), rules)
+    valued = with_income(attach_payments(lines, payments, scope, gathered=gathered), rules)
     return as_doubles(valued.where(measures.has_quantity()))
 
 

@@ -132,10 +132,10 @@ def rejected_cells(
     ]
     position = [name for name in position if name in details.columns]
     problem = F.when(F.col("cell_text").isNull(), "missing").otherwise("malformed")
+    # A filter on ``rejected`` would be pushed into the scan, and parse rows that a join drops.
     return (
         judged_rows(details, rules)
-        .where("rejected")
-        .select(*position, F.inline(F.array(*findings)))
+        .select(*position, F.inline(F.when(F.col("rejected"), F.array(*findings))))
         .where(F.col("column_name").isNotNull())
         .select(*position, "column_name", problem.alias("problem"), "cell_text")
     )

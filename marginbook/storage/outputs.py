@@ -90,6 +90,8 @@ class OutputFolder:
         path = self.publish(name, lambda target: write_parquet(rows, target, partition_by))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def table(self, name: str, schema: str, partition: Column) -> StoredTable:
+    def table(
+        self, name: str, schema: str, partition: Column, rebalance: bool = True
+    ) -> StoredTable:
         """The stored table of that name, which later runs on this folder go on with."""
-        return StoredTable(self.spark, self.path(name), schema, partition)
+        return StoredTable(self.spark, self.path(name), schema, partition, rebalance)

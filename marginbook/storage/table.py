@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginbook.operators.digests import digests_by
 from marginbook.operators.lookup import lookup
 from marginbook.storage.files import Folder, write_parquet
 from marginbook.storage.scratch import materialize, scratch_scope
@@ -71,13 +72,17 @@ class StoredTable:
         schema: Its columns, as DDL.
         partition: Gives a row's partition. Its values must be few, never null, and made of
             letters, digits and hyphens.
+        rebalance: Whether to shuffle rows into whole files; a few large partitions need not be.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column, rebalance: bool = True
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition = partition.cast("string")
+        self._rebalance = rebalance
         self._last = Commit()
 
     def last_commit(self) -> Commit:
@@ -100,6 +105,11 @@ class StoredTable:
         """The partitions that ``rows`` belong to."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
+    def partitions_unlike(self, rows: DataFrame) -> list[str]:
+        """The partitions in which the table differs from ``rows``. Only digests are shuffled."""
+        held, given = (digests_by(self._placed(side), "part") for side in (self.read(), rows))
+        return sorted({name for name, _ in held.items() ^ given.items()})
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or of those given."""
         folders = self.last_commit().folders
@@ -215,6 +225,10 @@ class StoredTable:
             )
         return batch == applied
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        conformed = rows.select(self._schema.names).to(self._schema)
+        return conformed.withColumn("part", self._partition)
+
     def _partitions_in(self, data_folder: str) -> list[str]:
         entries = self._folder.names(f"data/{data_folder}/part=*")
         return [entry.removeprefix("part=") for entry in entries]
@@ -243,9 +257,8 @@ class StoredTable:
         notes: Mapping[str, str] | None = None,
     ) -> None:
         last, written = self.last_commit(), uuid.uuid4().hex
-        conformed = rows.select(self._schema.names).to(self._schema)
-        placed = conformed.withColumn("part", self._partition)
-        write_parquet(placed, self._folder.child(f"data/{written}"), "part")
+        placed = self._placed(rows)
+        write_parquet(placed, self._folder.child(f"data/{written}"), "part", self._rebalance)
 
         folders = {name: list(live) for name, live in last.folders.items() if name not in replaced}
         for partition in self._partitions_in(written):

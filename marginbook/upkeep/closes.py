@@ -23,7 +23,7 @@ from marginbook.functions.cells import known
 from marginbook.jobs.quarantine import admit_inputs
 from marginbook.operators.lookup import lookup
 from marginbook.plans import lines, lookups, schemas
-from marginbook.plans.ledger import Payments, post_income, post_profit
+from marginbook.plans.ledger import LEDGER_COLUMNS, Payments, can_gather, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.inputs import Source
@@ -105,12 +105,16 @@ def _valuations(books: Books, sale_lines: DataFrame, first_close: str) -> DataFr
         allowMissingColumns=True,
     )
     documents = materialize(_stretches(events, "txn_no"), "document-stretches")
-    versions = lookup(sale_lines, documents.drop("claim"), ["txn_no"], "inner")
-    versions = materialize(versions.where("close_month <= since"), "line-versions")
+    if gathered := can_gather(sale_lines):
+        versions = sale_lines.join(documents.drop("claim"), "txn_no").where("close_month <= since")
+    else:
+        versions = lookup(sale_lines, documents.drop("claim"), ["txn_no"], "inner")
+        versions = materialize(versions.where("close_month <= since"), "line-versions", dense=True)
     invoices = documents.where(known("claim")).select(
         "txn_no", "since", "claim.currency", "claim.usd_amount"
     )
-    income = post_income(versions, Payments(invoices, books.daily_rates), books.rules, ["since"])
+    payments = Payments(invoices, books.daily_rates)
+    income = post_income(versions, payments, books.rules, ["since"], gathered)
 
     def offers(rows: DataFrame, since: Column, rank: int, order: str, cost: str) -> DataFrame:
         claim = F.expr(f"struct({rank} AS rank, {order} AS place, double({cost}) AS cost) AS claim")
@@ -127,7 +131,8 @@ def _valuations(books: Books, sale_lines: DataFrame, first_close: str) -> DataFr
         "product_id", "claim.cost", "since AS cost_since", "until AS cost_until"
     )
     both = {"since": F.greatest("since", "cost_since"), "until": F.least("until", "cost_until")}
-    return post_profit(income, costs, books.rules).withColumns(both).where("since < until")
+    valued = post_profit(income, costs, books.rules).withColumns(both).where("since < until")
+    return valued.select(*LEDGER_COLUMNS, "since", "until")
 
 
 def _figures(valuations: DataFrame, closes: list[str], preceding: DataFrame) -> DataFrame:
@@ -159,15 +164,18 @@ class MonthlyCloses:
     """
 
     def __init__(self, folder: OutputFolder) -> None:
-        def by_close(name: str, schema: str) -> StoredTable:
-            return folder.table(name, f"{schema}, close_month string", F.col("close_month"))
+        def by_close(name: str, schema: str, rebalance: bool = True) -> StoredTable:
+            columns = f"{schema}, close_month string"
+            return folder.table(name, columns, F.col("close_month"), rebalance)
 
         self.figures = folder.table("close_figures", CLOSE_FIGURES, F.col("close_month"))
         self.rejected_lines = by_close("quarantine/lines_by_close", _REJECTED_CELL)
         self.rejected_updates = by_close("quarantine/updates_by_close", _REJECTED_UPDATE)
         self._exports = by_close("closed_exports", _EXPORT)
-        self._lines = by_close("closed_lines", schemas.REPORT_LINE)
-        self._ledger = folder.table("closed_ledger", schemas.LEDGER, periods.filing_month())
+        self._lines = by_close("closed_lines", schemas.REPORT_LINE, rebalance=False)
+        self._ledger = folder.table(
+            "closed_ledger", schemas.LEDGER, periods.filing_month(), rebalance=False
+        )
 
     def last_month(self) -> str:
         """The month of the last complete close, or an empty text."""
@@ -193,9 +201,9 @@ class MonthlyCloses:
             exports = materialize(_exports(books.report_rows), "exports")
             due = sorted({month, *(m for m in _arrival_months(books, exports) if m > last)})
             self._take_in(books, exports, due)
-            sale_lines = self._lines.read()
-            valuations = materialize(_valuations(books, sale_lines, due[0]), "valuations")
-            merge_documents(self._ledger, valuations.where(F.col("until") == _NEVER), sale_lines)
+            valuations = _valuations(books, self._lines.read(), due[0])
+            valuations = materialize(valuations, "valuations", dense=True)
+            merge_documents(self._ledger, valuations.where(F.col("until") == _NEVER), covered=None)
             notes = {"closed": month, "ledger": str(self._ledger.last_commit().version)}
             self.figures.replace(_figures(valuations, due, self.figures.read([last])), due, notes)
 
@@ -210,13 +218,16 @@ class MonthlyCloses:
         def add_once(table: StoredTable, rows: DataFrame) -> None:
             closed = [month for month in table.partitions() if month <= last]
             held = table.read(closed).drop("close_month")
-            firsts = rows.groupBy(held.columns).agg(F.min("close_month").alias("close_month"))
+            # Nulls in a struct are equal, so a plain join will do; it shares the last shuffle.
+            row = F.struct(*held.columns).alias("row")
+            firsts = rows.groupBy(row).agg(F.min("close_month").alias("close_month"))
+            unseen = firsts.join(held.select(row), "row", "left_anti")
             unfinished = set(table.partitions()).difference(closed)
-            table.replace(lookup(firsts, held, held.columns, "left_anti"), unfinished.union(due))
+            table.replace(unseen.select("row.*", "close_month"), unfinished.union(due))
 
         add_once(self._exports, dated(exports, "exported_at"))
         new = self._exports.read(due).select("export_name", "close_month")
-        rows = materialize(lookup(_named(books.report_rows), new, ["export_name"], "inner"), "rows")
+        rows = lookup(_named(books.report_rows), new, ["export_name"], "inner")
         faults = lines.rejected_cells(rows, books.rules, ["export_name", "line_no", "close_month"])
         updates = lookups.typed_cost_updates(books.cost_updates).where(known("problem"))
         together(

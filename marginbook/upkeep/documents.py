@@ -13,16 +13,23 @@ from marginbook.storage.table import StoredTable
 
 
 def merge_documents(
-    table: StoredTable, rows: DataFrame, covered: DataFrame, ignoring: Sequence[str] = ()
+    table: StoredTable, rows: DataFrame, covered: DataFrame | None, ignoring: Sequence[str] = ()
 ) -> None:
     """Make the table hold just ``rows`` for each ``txn_no`` that occurs in ``covered``.
 
     Such a document may have no rows any more, and other documents stay. Only documents that differ
     outside the columns in ``ignoring`` are written, so a repeat changes nothing.
+
+    If ``covered`` is None, ``rows`` speak for all documents. A partition that holds a differing one
+    is then written from them in all columns, which needs no join.
     """
     if not table.partitions():
         table.append(rows)
         return
+    if covered is None:
+        if outdated := table.partitions_unlike(rows):
+            table.replace(rows, outdated)
+        return
     with scratch_scope():
         stored = table.read()
         rows = materialize(rows.select(stored.columns).to(stored.schema), "documents")

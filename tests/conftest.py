@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from marginbook.plans import lookups
 from marginbook.session import start_session
 from tests import samples
 
@@ -62,6 +64,23 @@ def many_tasks(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def line_shuffles(spark, configure, monkeypatch):
+    """The shuffles of whole sale lines in all that is written, if only the rates are small."""
+    found, kind = [], type(spark.range(0))
+    write, listed_rates = kind.write, lookups.listed_rates
+
+    def recorded(rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        found.extend(re.findall(r"\) Exchange\nInput .*salesperson#.*\n(.*)", plan))
+        return write.fget(rows)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lookups, "listed_rates", lambda rows: listed_rates(rows).hint("broadcast"))
+    monkeypatch.setattr(kind, "write", property(recorded))
+    return found
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Threads for running several small jobs at once; one alone leaves most cores idle."""
