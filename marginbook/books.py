@@ -15,6 +15,7 @@ from marginbook.plans.flat_ledger import lenient_costs, lenient_payments, post_f
 from marginbook.plans.ledger import (
     LEDGER_COLUMNS,
     Payments,
+    can_gather,
     post_costs,
     post_income,
     post_profit,
@@ -154,6 +155,20 @@ class Books:
         income_ledger = self._post_income(lambda: self.named_lines)
         return post_profit(income_ledger, self.costs, self.rules).select(*LEDGER_COLUMNS)
 
+    @cached_property
+    def ledger_to_write(self) -> DataFrame:
+        """The same ledger, for jobs that read it once.
+
+        Unless a document is too large for that, the lines are not stored, and one shuffle serves
+        to drop their repeats, total their invoices and join the register.
+        """
+        self.open(*layouts.LEDGER_INPUTS)
+        if not can_gather(lines.printed_documents(self.report_rows, self.rules)):
+            return self.ledger
+        gathered = lines.report_lines(self.report_rows, self.rules, gathered=True)
+        income_ledger = post_income(gathered, self.payments, self.rules, gathered=True)
+        return post_profit(income_ledger, self.costs, self.rules).select(*LEDGER_COLUMNS)
+
     @cached_property
     def profit_ledger(self) -> DataFrame:
         """The ledger without names, which is all that reports on profit need."""

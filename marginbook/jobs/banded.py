@@ -42,8 +42,8 @@ def _vetted_ledger(books: Books, folder: OutputFolder, strict: bool) -> DataFram
     quarantine = partial(quarantine_rejected_lines, books, folder, strict)
     if strict:
         quarantine()
-        return books.ledger
-    return together(books.spark, lambda: books.ledger, quarantine)[0]
+        return books.ledger_to_write
+    return together(books.spark, lambda: books.ledger_to_write, quarantine)[0]
 
 
 def flatten_sales_report(spark: SparkSession, source: Source, rules: Rules = STANDARD) -> DataFrame:

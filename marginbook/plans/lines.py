@@ -105,9 +105,21 @@ def typed_report_details(report_rows: DataFrame, rules: Rules) -> DataFrame:
     return details.where("NOT rejected").drop("rejected")
 
 
-def report_lines(report_rows: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct readable sale lines; repeats collapse within ``scope``, by default all."""
-    return typed_report_details(report_rows, rules).select(*scope, *REPORT_LINE_COLUMNS).distinct()
+def report_lines(
+    report_rows: DataFrame, rules: Rules, scope: Sequence[str] = (), gathered: bool = False
+) -> DataFrame:
+    """The distinct readable sale lines; repeats collapse within ``scope``, by default all.
+
+    If ``gathered``, the shuffle that finds the repeats leaves each document in one task.
+    """
+    details = typed_report_details(report_rows, rules).select(*scope, *REPORT_LINE_COLUMNS)
+    return (details.repartition("txn_no") if gathered else details).distinct()
+
+
+def printed_documents(report_rows: DataFrame, rules: Rules) -> DataFrame:
+    """The ``txn_no`` of each of the year's detail rows that has one."""
+    details = report_rows.where(bands.is_ledger_detail(rules))
+    return details.select(cells.document_number("txn_text", rules).alias("txn_no")).dropna()
 
 
 def lines_with_booked_cost(report_rows: DataFrame, rules: Rules) -> DataFrame:

@@ -71,9 +71,11 @@ def scan_csv_files(spark: SparkSession, inputs: Sequence[tuple[Layout, str]]) ->
         F.expr("IF(size(cells) = width, NULL, record) AS record"),
         *csv_records.bound_cells("cells", "slots", cell_names),
     )
+    exports = [name for name, layout in layouts.items() if layout.file_column]
+    stored = materialize_apart(parsed, "csv-records", "input", layouts, dense=exports)
     by_input = {
         name: _with_source_file(rows, headers.where(F.col("input") == name))
-        for name, rows in materialize_apart(parsed, "csv-records", "input", layouts).items()
+        for name, rows in stored.items()
     }
     _refuse_broken_quotes(reduce(DataFrame.union, by_input.values()))
 
@@ -124,7 +126,7 @@ def _numbered_lines(scanned: DataFrame) -> DataFrame:
         "blank": F.col("line").isin("", "\r"),
         "unbalanced": F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) & 1 = 1"""),
     }
-    lines = materialize(scanned.withColumns(marks), "csv-lines")
+    lines = materialize(scanned.withColumns(marks), "csv-lines", dense=True)
 
     split = ["input", "source_file", "split"]
     in_file = Window.partitionBy("input", "source_file")
