@@ -116,6 +116,12 @@ class StoredTable:
         wanted = folders if partitions is None else partitions
         return self._scan({name: folders.get(name, []) for name in wanted})
 
+    def read_before_batch(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of these partitions without those that a batch has only just appended."""
+        last = self.last_commit()
+        live = {name: set(last.folders.get(name, ())) - {last.batch_folder} for name in partitions}
+        return self._scan({name: sorted(folders) for name, folders in live.items()})
+
     def read_version(self, version: int) -> DataFrame:
         """All rows as they were after that many changes."""
         return self._scan(self._commit_at(version).folders)
@@ -182,7 +188,7 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """Add those of ``rows`` whose key is not stored yet, and return them.
 
-        Stored rows are first narrowed down by the first key, so that a small batch shuffles few. A
+        Both sides are first narrowed down by the first key, so that few rows are compared whole. A
         replay of the last batch adds nothing but returns the same rows, so that the work that
         follows from them can be finished.
         """
@@ -191,8 +197,12 @@ class StoredTable:
                 if self.partitions():
                     rows = materialize(rows, "changes")
                     stored = self.read(self.partitions_of(rows)).select(*keys)
-                    related = lookup(stored, rows.select(keys[0]).distinct(), keys[:1], "left_semi")
-                    rows = lookup(rows, related, keys, "left_anti")
+                    held, given = (side.select(keys[0]).distinct() for side in (stored, rows))
+                    common = materialize(lookup(held, given, keys[:1], "left_semi"), "common-keys")
+                    related = lookup(stored, common, keys[:1], "left_semi")
+                    doubtful = lookup(rows, common, keys[:1], "left_semi")
+                    unrelated = lookup(rows, common, keys[:1], "left_anti")
+                    rows = unrelated.union(lookup(doubtful, related, keys, "left_anti"))
                 self.append(rows, batch)
         last = self.last_commit()
         added = self._partitions_in(last.batch_folder) if last.batch == batch else []

@@ -17,7 +17,7 @@ from marginbook.functions.cells import EXACT, known
 from marginbook.operators.lookup import lookup
 from marginbook.operators.ordered import last_known
 from marginbook.plans import lines, schemas
-from marginbook.plans.ledger import Payments, post_income, post_profit
+from marginbook.plans.ledger import Payments, can_gather, post_income, post_profit
 from marginbook.rules import STANDARD, Rules
 from marginbook.session import together
 from marginbook.sources.inputs import Source
@@ -158,13 +158,15 @@ class LedgerKeeper(_ExportFollower):
         ranges = self._register.partitions_of(new_lines)
         invoices = self._register.read(ranges)
         extended = new_lines.where(measures.is_invoice(self.rules)).select("txn_no").distinct()
+        earlier = self.lines.read_before_batch(ranges)
+        extended = extended.join(earlier.select("txn_no"), "txn_no", "left_semi")
         reshared = materialize(extended.join(invoices, "txn_no", "left_semi"), "reshared")
-        to_post = lookup(new_lines, reshared, ["txn_no"], "left_anti").union(
-            lookup(self.lines.read(ranges), reshared, ["txn_no"], "left_semi")
-        )
-        # Stored, so that the invoice totals do not inherit these joins' hot partition.
-        to_post = materialize(to_post, "lines-to-post")
-        income_ledger = post_income(to_post, Payments(invoices, self._rates), self.rules)
+        to_post = new_lines.union(lookup(earlier, reshared, ["txn_no"], "left_semi"))
+        if not (gathered := can_gather(to_post)):
+            # Stored, so that the invoice totals do not inherit the join's hot partition.
+            to_post = materialize(to_post, "lines-to-post")
+        payments = Payments(invoices, self._rates)
+        income_ledger = post_income(to_post, payments, self.rules, gathered=gathered)
         posted = post_profit(income_ledger, self._costs, self.rules)
         self.ledger.amend(posted, reshared, ranges, batch_no)
 
