@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.aggregates import total
+from marginbook.storage.scratch import materialize
+
+# Two tables are compared in this many buckets of rows.
+_BUCKETS = 4096
+
 
 def _row_hash(columns: Sequence[str]) -> Column:
     """A row's hash, wide enough to be summed. Hashing skips nulls, so their places count too."""
@@ -32,3 +38,26 @@ def differing_keys(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
     hashed = _row_hash(one.columns)
     signed = one.select(key, hashed.alias("hash")).union(other.select(key, -hashed))
     return signed.groupBy(key).agg(F.sum("hash").alias("balance")).where("balance != 0").select(key)
+
+
+def compare_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Count the rows ``in_one`` and ``in_other``, and the distinct rows ``differing`` in number.
+
+    Rows fall into buckets by their hash, and only buckets whose digests differ are shuffled.
+    """
+    sides = ["in_one", "in_other"]
+    both = one.withColumn("in_one", F.lit(1)).unionByName(
+        other.withColumn("in_other", F.lit(1)), allowMissingColumns=True
+    )
+    hashed = both.withColumn("_hash", _row_hash(one.columns))
+    rows = hashed.withColumn("_bucket", F.pmod(F.col("_hash").cast("long"), _BUCKETS))
+    counts = [total(side).alias(side) for side in sides]
+    balance = F.expr("sum(IF(in_one = 1, _hash, -_hash)) AS balance")
+    buckets = materialize(rows.groupBy("_bucket").agg(*counts, balance), "bucket-digests")
+    unequal = buckets.where("in_one != in_other OR balance != 0").select("_bucket")
+    tallies = buckets.select(*sides, F.lit(0).alias("differing"))
+    if not unequal.isEmpty():
+        suspects = rows.join(unequal, "_bucket", "left_semi").groupBy(one.columns).agg(*counts)
+        differing = suspects.where("in_one != in_other").select(F.lit(1).alias("differing"))
+        tallies = tallies.unionByName(differing, allowMissingColumns=True)
+    return tallies.agg(*counts, total("differing").alias("differing"))

@@ -10,6 +10,7 @@ from marginbook.functions import measures
 from marginbook.functions.aggregates import total
 from marginbook.functions.cells import known
 from marginbook.jobs.flat import NULL_TEXT
+from marginbook.operators.digests import compare_rows
 from marginbook.operators.ordered import number_rows
 from marginbook.reports import income, products, profit
 from marginbook.rules import STANDARD, Rules
@@ -81,14 +82,6 @@ def write_ledger_csv(
     spark: SparkSession, source: Source, rules: Rules = STANDARD, output: str | None = None
 ) -> DataFrame:
     """Write the ledger as CSV, and count the rows that do not read back exactly as they were."""
-    ledger = materialize(Books(spark, source, rules).ledger, "ledger")
+    ledger = materialize(Books(spark, source, rules).ledger_to_write, "ledger", dense=True)
     read_back = OutputFolder(spark, output).csv("ledger", ledger)
-    both = ledger.withColumn("sent", F.lit(1)).unionByName(
-        read_back.withColumn("found", F.lit(1)), allowMissingColumns=True
-    )
-    rows = both.groupBy(*ledger.columns).agg(*(total(n).alias(n) for n in ("sent", "found")))
-    return rows.agg(
-        total("sent").alias("written_lines"),
-        total("found").alias("read_lines"),
-        F.count_if(F.col("sent") != F.col("found")).alias("differing_lines"),
-    )
+    return compare_rows(ledger, read_back).toDF("written_lines", "read_lines", "differing_lines")
