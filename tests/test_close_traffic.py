@@ -36,7 +36,8 @@ def test_a_later_close_merges_without_shuffling_the_ledger(spark, source, tmp_pa
     upkeep.next_month_close(spark, source, output=output, month="2021-01")
 
     keys = [re.search(r"(\w+)#", shuffle)[1] for shuffle in line_shuffles]
-    assert keys == ["export_name", "export_id", "txn_no", "product_id"]
+    # Rows meet the names of the arrived exports, and then those of the new ones.
+    assert keys == ["export_name", "export_name", "export_id", "txn_no", "product_id"]
     untouched = earlier.intersection(closes.ledger().inputFiles())
     assert {path.split("/")[-2] for path in untouched} == {"part=2020-10"}
     assert_rows(closes.ledger(), defined(source, "sales_ledger"))
