@@ -125,8 +125,9 @@ def encode_documents(
     in_order = F.sort_array(F.collect_list(F.struct("place", "parts")))["parts"].alias("leaves")
     gathered = encoded.groupBy("doc_id", "digest", "copies").agg(in_order).drop("digest")
     joined = map_rows(gathered, join, f"{schema}, copies long")
-    short_texts = texts.where(~is_long)
-    short = map_rows(short_texts, encode_whole, schema, lambda some: shared().encode(some))
+    short = map_rows(
+        texts.where(~is_long), encode_whole, schema, lambda some: shared().encode_in_slices(some)
+    )
     repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.union(repeated.select(*short.columns))
 

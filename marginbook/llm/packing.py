@@ -103,7 +103,7 @@ def cut_pieces(
             yield doc_id, piece, start, len(part), part.tobytes()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_rows(texts_of(docs), cut, schema, lambda texts: shared().encode(texts))
+    return map_rows(texts_of(docs), cut, schema, lambda texts: shared().encode_in_slices(texts))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

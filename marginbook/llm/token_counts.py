@@ -57,7 +57,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             rest = list(filterfalse(is_whole, pretokens))
             return len(pretokens) - len(rest), sum(map(merged_length, rest))
 
-        counts = chain.from_iterable(map(count, map(vocabulary.pretokens, words.distinct)))
+        distinct = words.distinct.to_numpy(zero_copy_only=False)
+        counts = chain.from_iterable(map(count, map(vocabulary.pretokens, distinct)))
         n_whole, n_merged = map(words.totals, np.fromiter(counts, np.int64).reshape(-1, 2).T)
         return zip(pc.binary_length(texts).to_numpy(), n_whole + n_merged, n_whole, strict=True)
 

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from marginbook.llm.tasks import slices_of
+
 # Token ids are packed as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
@@ -35,9 +37,17 @@ _SPACED_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
 # differs in their class and case. Words with other characters are left to the tokenizers library.
 _UNSETTLED = re.compile("[^\t\n\r -~\xa1-\u024f\u0400-\u045f\u2010-\u2027\u4e00-\u9fa5]")
 
-# No settled word has this character, so its token shows where each word of a joined run ends.
+# No settled word has this character, so it shows where each word of a joined run ends.
 _WORD_MARK = "\0"
 
+# Encoding takes over ten times the room of its texts, so about this much is encoded together.
+ENCODING_SLICE_BYTES = 4 << 20
+
+# So many words or pre-tokens are turned into Python objects at a time, however long a text is.
+_STRINGS_AT_ONCE = 4096
+
+_PRETOKENS = pa.large_list(pa.large_string())
+
 # Byte-level vocabularies spell visible bytes as themselves, and the rest from U+0100 onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _TO_SYMBOL = {byte: 0x100 + index for index, byte in enumerate(_INVISIBLE_BYTES)}
@@ -64,6 +74,48 @@ class Memo(dict):
         return value
 
 
+class ArrayMemo:
+    """Remembers a function's bytes for the strings that were last asked for, up to ``MAX_BYTES``.
+
+    The function maps an array of strings to an array of bytes. Both stay in Arrow arrays, where
+    they take a fraction of the room that they would in a dict.
+    """
+
+    MAX_BYTES = 8 << 20
+    _SCHEMA = pa.schema({"key": pa.large_string(), "value": pa.large_binary()})
+    _OFFSET_BYTES = 16
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
+        self._function = function
+        self._entries = pa.record_batch([[], []], schema=self._SCHEMA)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        """The result for each of some distinct strings."""
+        entries = self._entries
+        places = pc.index_in(entries["key"], keys)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(keys)), known)
+        found = entries["value"].filter(places.is_valid()), self._function(keys.take(unknown))
+        values = pa.concat_arrays(found).take(np.concatenate([known, unknown]).argsort())
+        latest = self._fitting(pa.record_batch([keys, values], schema=self._SCHEMA), self.MAX_BYTES)
+        earlier = self._fitting(entries.filter(places.is_null()), self.MAX_BYTES - latest.nbytes)
+        self._entries = pa.concat_batches([latest, earlier])
+        return values
+
+    def _fitting(self, entries: pa.RecordBatch, room: int) -> pa.RecordBatch:
+        sizes = sum(pc.binary_length(cells).to_numpy() for cells in entries.columns)
+        return entries.slice(0, (sizes + self._OFFSET_BYTES).cumsum().searchsorted(room, "right"))
+
+
+def _in_parts(
+    function: Callable[[pa.Array], pa.Array], strings: pa.Array, kind: pa.DataType
+) -> pa.Array:
+    """What a function gives for an array of strings, of which it sees only a few at a time."""
+    starts = range(0, len(strings), _STRINGS_AT_ONCE)
+    parts = [function(strings.slice(start, _STRINGS_AT_ONCE)) for start in starts]
+    return pa.chunked_array(parts, kind).combine_chunks()
+
+
 class Words(NamedTuple):
     """Many texts as one run of words, each with the white space before it.
 
@@ -75,7 +127,7 @@ class Words(NamedTuple):
         bounds: Where in the run each text starts, and where the last one ends.
     """
 
-    distinct: np.ndarray
+    distinct: pa.Array
     indices: np.ndarray
     bounds: np.ndarray
 
@@ -94,8 +146,7 @@ class Words(NamedTuple):
         cuts = np.flatnonzero(is_cut)
         run = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         coded = run.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return cls(distinct, coded.indices.to_numpy(), cuts.searchsorted(starts))
+        return cls(coded.dictionary, coded.indices.to_numpy(), cuts.searchsorted(starts))
 
     def totals(self, by_distinct_word: np.ndarray) -> np.ndarray:
         """Each text's sum of a number that is given for the distinct words."""
@@ -103,6 +154,12 @@ class Words(NamedTuple):
         return np.diff(running.cumsum(out=running)[self.bounds])
 
 
+def _settings(definition: str) -> dict:
+    """A tokenizer file without its entries and merges, which only the library has to hold."""
+    spec = json.loads(definition)
+    return spec | {"model": spec["model"] | {"vocab": None, "merges": None}}
+
+
 def _steps(part: dict | None, members: str) -> list[dict]:
     return [] if part is None else part.get(members, [part])
 
@@ -135,7 +192,7 @@ class Vocabulary:
     """The steps of one tokenizer. Together they give exactly what the tokenizers library gives."""
 
     def __init__(self, definition: str) -> None:
-        spec = json.loads(definition)
+        spec = _settings(definition)
         self._pattern = regex.compile(_split_pattern(spec))
         self._lowers = {"type": "Lowercase"} in _steps(spec["normalizer"], "normalizers")
         self._word_end = spec["model"].get("end_of_word_suffix") or ""
@@ -145,9 +202,14 @@ class Vocabulary:
         longest_first = list(map(re.escape, sorted(self.specials, key=len, reverse=True)))
         self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._needs_care = re.compile("|".join([_UNSETTLED.pattern, *longest_first]))
-        size = max(self._library.get_vocab().values()) + 1
-        self.tokens = np.array(list(map(self._library.id_to_token, range(size))), object)
         self._packed = Memo(self._pack)
+        self._recent = ArrayMemo(lambda new: _in_parts(self._pack_each, new, pa.large_binary()))
+
+    @functools.cached_property
+    def tokens(self) -> np.ndarray:
+        """The entry of each id, or None where there is none."""
+        size = max(self._library.get_vocab().values()) + 1
+        return np.array(list(map(self._library.id_to_token, range(size))), object)
 
     def pretokens(self, text: str) -> list[str]:
         """The normalised pieces that merges never cross; a special string is one of its own."""
@@ -183,6 +245,12 @@ class Vocabulary:
         bounds = np.frombuffer(ends, np.int64)[words.bounds] // ID_TYPE.itemsize
         return np.split(np.frombuffer(content, ID_TYPE, bounds[-1]), bounds[1:-1])
 
+    def encode_in_slices(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """What ``encode`` gives, in memory that does not grow with the number of texts."""
+        for some in slices_of(texts, ENCODING_SLICE_BYTES):
+            yield from self.encode(some)
+            pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, with special tokens spelt out and unknown ids skipped."""
         known = ids[(ids >= 0) & (ids < len(self.tokens))]
@@ -199,24 +267,35 @@ class Vocabulary:
         model.end_of_word_suffix = None
         return model
 
-    def _pack_each(self, words: np.ndarray) -> pa.Array:
-        return pa.array(map(self.pack, map(self.pretokens, words)), pa.large_binary())
-
-    def _pack_words(self, words: np.ndarray) -> pa.Array:
-        """Each word's packed ids. If white space is dropped, the settled ones go as one text."""
-        mark = self.merge(_WORD_MARK)
-        if self._pattern.pattern != _SPACE_DROPPING or len(mark) != 1:
-            return self._pack_each(words)
-        apart = pc.match_substring_regex(
-            pa.array(words, pa.large_string()), self._needs_care.pattern
-        ).to_numpy(zero_copy_only=False)
-        run = f" {_WORD_MARK} ".join([*np.where(apart, "", words), ""])
-        ids = np.frombuffer(self.pack(self._split_settled(run)), ID_TYPE)
-        marks = np.flatnonzero(ids == mark[0])
-        ends = np.concatenate([[0], marks - np.arange(len(words))]) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.delete(ids, marks))]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
-        return pc.replace_with_mask(packed, apart, self._pack_each(words[apart]))
+    def _pack_each(self, pretokens: pa.Array) -> pa.Array:
+        strings = pretokens.to_numpy(zero_copy_only=False)
+        return pa.array(map(self._pack, strings), pa.large_binary())
+
+    def _pack_words(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids. Words that differ in case or punctuation share pre-tokens."""
+        split = _in_parts(self._split_words, words, _PRETOKENS)
+        coded = split.values.dictionary_encode()
+        packed = self._recent(coded.dictionary).take(coded.indices)
+        by_word = pa.LargeListArray.from_arrays(split.offsets, packed)
+        return pc.binary_join(by_word, pa.scalar(b"", packed.type))
+
+    def _split_each(self, words: np.ndarray) -> pa.Array:
+        return pa.array(map(self.pretokens, words), _PRETOKENS)
+
+    def _split_words(self, words: pa.Array) -> pa.Array:
+        """Each word's pre-tokens. If white space is dropped, the settled ones go as one text."""
+        strings = words.to_numpy(zero_copy_only=False)
+        if self._pattern.pattern != _SPACE_DROPPING:
+            return self._split_each(strings)
+        needs_care = pc.match_substring_regex(words, self._needs_care.pattern)
+        apart = needs_care.to_numpy(zero_copy_only=False)
+        run = f" {_WORD_MARK} ".join([*strings[~apart], ""])
+        pieces = pa.array(self._split_settled(run), pa.large_string())
+        is_mark = pc.equal(pieces, _WORD_MARK).to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.cumsum(~is_mark)[is_mark])
+        settled = pa.LargeListArray.from_arrays(bounds, pieces.filter(~is_mark))
+        settled_first = pa.concat_arrays([settled, self._split_each(strings[apart])])
+        return settled_first.take(apart.argsort(kind="stable").argsort())
 
     def _split_settled(self, text: str) -> list[str]:
         return self._pattern.findall(text.lower() if self._lowers else text, concurrent=False)
